@@ -1,15 +1,14 @@
 """Training rows in the form that MLlib reads, and the weights that balance their classes."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.operators.frames import aggregate, collect_small, keep
+from panelrisk.operators.frames import aggregate, checkpoint, collect_small, keep
 from panelrisk.operators.scaling import Scaler
 from panelrisk.schema import LABEL, ROW_KEY, require_columns
 
@@ -37,7 +36,7 @@ class Inputs:
 
 @dataclass(frozen=True)
 class Design:
-    """Cached training rows, with their count per ``(fold, label)``."""
+    """Assembled training rows, with their count per ``(fold, label)``."""
 
     rows: DataFrame
     inputs: Inputs
@@ -56,12 +55,11 @@ class Design:
         return self.rows.where(f"fold = {fold}")
 
 
-@contextmanager
-def cached_design(train: DataFrame, inputs: Inputs) -> Iterator[Design]:
-    """Caches training rows for the fits inside the ``with`` block.
+def lay_out(train: DataFrame, inputs: Inputs) -> Design:
+    """Checkpoints training rows in a layout that depends only on their keys.
 
-    Their layout depends only on their keys. MLlib's seeded sampling then draws the same rows
-    whatever the input order, and when a lost partition is rebuilt.
+    MLlib's seeded sampling then draws the same rows whatever the input order. Its many small jobs
+    also carry no query plan along, and a lost executor costs only a re-read.
     """
     folded = train if "fold" in train.columns else train.selectExpr("*", "0 AS fold")
     sizes = collect_small(aggregate(folded, ["fold", LABEL], "count(*) AS n"))
@@ -69,15 +67,11 @@ def cached_design(train: DataFrame, inputs: Inputs) -> Iterator[Design]:
         raise ValueError("Training needs rows, and every label must be 0 or 1")
     total, cores = sum(row.n for row in sizes), train.sparkSession.sparkContext.defaultParallelism
     most, fewest = (math.ceil(total / rows) for rows in _PARTITION_ROWS)
-    laid_out = inputs.assemble(folded).repartition(max(fewest, min(most, cores)), *ROW_KEY)
+    spread = inputs.assemble(folded).repartition(max(fewest, min(most, cores)), *ROW_KEY)
     # Declaring both classes saves MLlib a pass, and keeps a fold without positives trainable.
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    rows = laid_out.sortWithinPartitions(*ROW_KEY).withMetadata(LABEL, two_classes).persist()
-    try:
-        rows.count()
-        yield Design(rows, inputs, {(row.fold, row[LABEL]): row.n for row in sizes})
-    finally:
-        rows.unpersist()
+    rows = checkpoint(spread.sortWithinPartitions(*ROW_KEY).withMetadata(LABEL, two_classes))
+    return Design(rows, inputs, {(row.fold, row[LABEL]): row.n for row in sizes})
 
 
 def balanced_weights(negatives: int, positives: int) -> tuple[float, float]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.functions.draws import DEFAULT_SEED
 from panelrisk.functions.sql import literal
-from panelrisk.learning.design import CONTEXT, Design, Inputs, cached_design
+from panelrisk.learning.design import CONTEXT, Design, Inputs, lay_out
 from panelrisk.learning.learners import Choices, Learner
 from panelrisk.model import CHANCE, LINEAR, TREE_MEAN, ModelInput, Node, StoredModel
 from panelrisk.operators.frames import collect_small
@@ -141,8 +141,7 @@ def fit_all_rows(
 ) -> Fitted:
     """Fits on every row and feature of ``train``. ``choices`` override the learner's defaults."""
     inputs = inputs_of(learner, feature_columns(train), scaler_for([learner], train))
-    with cached_design(train, inputs) as design:
-        return fit(learner, choices, design, seed)
+    return fit(learner, choices, lay_out(train, inputs), seed)
 
 
 def positive_rate(train: DataFrame) -> float:

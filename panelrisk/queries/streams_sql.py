@@ -5,8 +5,9 @@ from panelrisk.queries.preparation_sql import serving_features
 from panelrisk.queries.scoring_sql import ANSWERS, VERDICT, scored
 from panelrisk.schema import INTEGER_COLUMNS, VARIABLES
 
+# NaN is found as text, because DuckDB may answer isnan() from Parquet statistics, which omit it.
 _VALUES = ", ".join(
-    name if name in INTEGER_COLUMNS else f"if(isnan({name}), NULL, {name}) AS {name}"
+    name if name in INTEGER_COLUMNS else f"if({name}::text LIKE '%nan', NULL, {name}) AS {name}"
     for name in VARIABLES
 )
 _MESSAGES = f"""(

@@ -22,7 +22,7 @@ def _parsed(record_type: str) -> str:
     going unnoticed.
     """
     sealed = """concat('{"parts":[', body, ',{"seal":', hash(body), '}]}')"""
-    schema = f"parts array<struct<records: array<{record_type}>, seal: int>>, corrupt string"
+    schema = f"parts array<struct<records: array<{record_type}>, seal: string>>, corrupt string"
     return f"from_json({sealed}, {literal(schema)}, {_STRICT_JSON})"
 
 
@@ -42,7 +42,7 @@ def request_records(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     numeric = list(dict.fromkeys([*features, "iculos"]))
     fields = ", ".join(f"{quoted(name)}: string" for name in ("patient_id", *numeric))
-    is_whole = "json.corrupt IS NULL AND size(json.parts) = 2 AND json.parts[1].seal = hash(body)"
+    is_whole = "json.corrupt IS NULL AND get(json.parts, 1).seal = string(hash(body))"
     parsed = requests.selectExpr("*", f"{_parsed(f'struct<{fields}>')} AS json").selectExpr(
         *REQUEST_KEY, "body", f"IF({is_whole}, json.parts[0].records, NULL) AS records"
     )

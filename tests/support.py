@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -83,3 +84,31 @@ def small_limits(spark: SparkSession, group_rows: int = 4) -> Iterator[None]:
     finally:
         for key in limits:
             spark.conf.unset(key)
+
+
+def write_hospital_folders(root: Path, files: Sequence[Mapping]) -> dict[str, str]:
+    """Writes rows of ``patient_files`` as real files, and returns ``{hospital: folder}``."""
+    for file in files:
+        (root / file["hospital"]).mkdir(parents=True, exist_ok=True)
+        (root / file["hospital"] / file["file_name"]).write_bytes(file["file_text"].encode())
+    return {file["hospital"]: str(root / file["hospital"]) for file in files}
+
+
+def read_csv_report(folder: str | Path, name: str) -> pd.DataFrame:
+    """All parts of a CSV report."""
+    parts = sorted(Path(folder, f"{name}.csv").rglob("part-*.csv"))
+    return pd.concat([pd.read_csv(part) for part in parts], ignore_index=True)
+
+
+def auroc(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """By brute force: how often a positive outscores a negative, ties counting half."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    differences = scores[labels == 1][:, None] - scores[labels == 0]
+    return float((np.sign(differences).mean() + 1) / 2)
+
+
+def average_precision(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """By brute force: the mean precision at the positives' own scores, and 0 without any."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    precisions = [labels[scores >= score].mean() for score in scores[labels == 1]]
+    return float(np.mean(precisions)) if precisions else 0.0
