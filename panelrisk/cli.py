@@ -23,7 +23,7 @@ from panelrisk.queries import (
     training,
 )
 from panelrisk.session import build_session
-from panelrisk.settings import EvaluateSettings, Settings, TrainSettings, load_settings
+from panelrisk.settings import SECTIONS, Settings, load_settings
 from panelrisk.sources.models import SERVING_MODEL, load_model
 from panelrisk.sources.patient_files import read_hospital_folders
 from panelrisk.streaming.files import ingest_files
@@ -42,7 +42,7 @@ _QUERY_MODULES = (
 )
 
 # The section of a parameter file that fills a query's ``settings`` argument.
-_SECTIONS = {TrainSettings: "train", EvaluateSettings: "evaluate"}
+_SECTION_OF = {section: name for name, section in SECTIONS.items()}
 
 
 def all_queries() -> Iterator[Callable]:
@@ -84,12 +84,12 @@ def _show_model(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    given = {}
-    for option in _options_of(args.query):
-        value = getattr(args, option.name)
-        if value is not None:
-            section = _SECTIONS.get(option.annotation)
-            given[option.name] = getattr(_settings(value), section) if section else value
+    options = {option.name: option for option in _options_of(args.query)}
+    given = {name: getattr(args, name) for name in options if getattr(args, name) is not None}
+    if "settings" in given:
+        run = _settings(given["settings"])
+        given["settings"] = getattr(run, _SECTION_OF[options["settings"].annotation])
+        given = {"seed": run.seed, "output": f"{run.output}/{args.query.__name__}"} | given
     result = args.query(spark, args.data_dir, **given)
     if args.save:
         result.write.parquet(args.save)
@@ -105,8 +105,9 @@ def _add_query(command: argparse.ArgumentParser, query: Callable) -> None:
     for option in _options_of(query):
         flag = "--" + option.name.replace("_", "-")
         kind, *_ = typing.get_args(option.annotation) or (option.annotation,)
-        if kind in _SECTIONS:
-            command.add_argument("--params", dest=option.name, metavar="FILE")
+        if kind in _SECTION_OF:
+            meaning = "a parameter file with the settings, the seed and the output folder"
+            command.add_argument("--params", dest=option.name, metavar="FILE", help=meaning)
         elif kind in (str, int, float):
             command.add_argument(flag, type=kind)
         else:

@@ -71,6 +71,15 @@ def sum_of(terms: Sequence[str]) -> str:
     return f"({sum_of(terms[:middle])} + {sum_of(terms[middle:])})"
 
 
+def compiled_in_parts(number: str) -> str:
+    """The same number, but Spark compiles the projection that holds it as many small methods.
+
+    Whole-stage code generation makes one method of a projection, and the JVM only interprets a
+    method that is very long. A lambda keeps the projection out of whole-stage generation.
+    """
+    return f"({number} + aggregate(array(0), 0, (total, term) -> total + term))"
+
+
 def edges_reached(expression: str, edges: Sequence[float], passed: int = 0) -> str:
     """How many of the ascending ``edges`` are at or below the expression, by binary search."""
     if not edges:

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.operators.frames import aggregate, checkpoint, collect_small, keep
+from panelrisk.operators.frames import aggregate, checkpoint, keep
 from panelrisk.operators.scaling import Scaler
 from panelrisk.schema import LABEL, ROW_KEY, require_columns
 
@@ -16,7 +16,7 @@ from panelrisk.schema import LABEL, ROW_KEY, require_columns
 CONTEXT = ("patient_id", "time_step", "iculos", "hospital", "split", "fold", LABEL)
 
 # A fit makes hundreds of passes, so partitions below the lower size cost more than they save.
-_PARTITION_ROWS = (20_000, 500_000)
+_PARTITION_ROWS = (30_000, 500_000)
 
 
 @dataclass(frozen=True)
@@ -36,42 +36,40 @@ class Inputs:
 
 @dataclass(frozen=True)
 class Design:
-    """Assembled training rows, with their count per ``(fold, label)``."""
+    """Assembled training rows, with the number of negative and positive ones in each fold."""
 
     rows: DataFrame
     inputs: Inputs
-    counts: Mapping[tuple[int, int], int]
+    class_counts: Mapping[int, Sequence[int]]
 
     def without(self, fold: int | None) -> tuple[DataFrame, int, int]:
         """The rows outside ``fold``, or all rows, and how many are negative and positive."""
-        totals = [0, 0]
-        for (place, label), count in self.counts.items():
-            totals[label] += count if place != fold else 0
+        kept = [counts for place, counts in self.class_counts.items() if place != fold]
+        negatives, positives = (sum(counts[label] for counts in kept) for label in (0, 1))
+        if negatives + positives == 0:
+            raise ValueError("There are no training rows to fit on")
         rows = self.rows if fold is None else self.rows.where(f"fold <> {fold}")
-        return rows, *totals
+        return rows, negatives, positives
 
     def held_out(self, fold: int) -> DataFrame:
         """The rows of ``fold``."""
         return self.rows.where(f"fold = {fold}")
 
 
-def lay_out(train: DataFrame, inputs: Inputs) -> Design:
+def lay_out(train: DataFrame, inputs: Inputs, class_counts: Mapping[int, Sequence[int]]) -> Design:
     """Checkpoints training rows in a layout that depends only on their keys.
 
     MLlib's seeded sampling then draws the same rows whatever the input order. Its many small jobs
     also carry no query plan along, and a lost executor costs only a re-read.
     """
-    folded = train if "fold" in train.columns else train.selectExpr("*", "0 AS fold")
-    sizes = collect_small(aggregate(folded, ["fold", LABEL], "count(*) AS n"))
-    if not sizes or any(row[LABEL] not in (0, 1) for row in sizes):
-        raise ValueError("Training needs rows, and every label must be 0 or 1")
-    total, cores = sum(row.n for row in sizes), train.sparkSession.sparkContext.defaultParallelism
+    total = max(sum(map(sum, class_counts.values())), 1)
     most, fewest = (math.ceil(total / rows) for rows in _PARTITION_ROWS)
-    spread = inputs.assemble(folded).repartition(max(fewest, min(most, cores)), *ROW_KEY)
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    spread = inputs.assemble(train).repartition(max(fewest, min(most, cores)), *ROW_KEY)
     # Declaring both classes saves MLlib a pass, and keeps a fold without positives trainable.
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     rows = checkpoint(spread.sortWithinPartitions(*ROW_KEY).withMetadata(LABEL, two_classes))
-    return Design(rows, inputs, {(row.fold, row[LABEL]): row.n for row in sizes})
+    return Design(rows, inputs, class_counts)
 
 
 def balanced_weights(negatives: int, positives: int) -> tuple[float, float]:

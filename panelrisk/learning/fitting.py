@@ -141,7 +141,8 @@ def fit_all_rows(
 ) -> Fitted:
     """Fits on every row and feature of ``train``. ``choices`` override the learner's defaults."""
     inputs = inputs_of(learner, feature_columns(train), scaler_for([learner], train))
-    return fit(learner, choices, lay_out(train, inputs), seed)
+    class_counts = train.selectExpr(f"count_if({LABEL} <> 1)", f"count_if({LABEL} = 1)").first()
+    return fit(learner, choices, lay_out(train, inputs, {0: class_counts}), seed)
 
 
 def positive_rate(train: DataFrame) -> float:

@@ -49,17 +49,18 @@ class Learner:
                 standardization=False,
                 **_COLUMNS,
             )
-        shape = {"maxDepth": chosen["depth"], "minInstancesPerNode": chosen["leaf_rows"]}
+        # MLlib grows trees level by level, so a number of leaves becomes the depth that holds it.
+        depth = chosen["leaves"].bit_length() if "leaves" in chosen else chosen["depth"]
+        shape = {"maxDepth": depth, "minInstancesPerNode": chosen["leaf_rows"], "seed": seed}
         if self.kind == TREE_MEAN:
             return RandomForestClassifier(
-                numTrees=chosen["trees"], featureSubsetStrategy="sqrt", seed=seed, **shape, **_COLUMNS
+                numTrees=chosen["trees"], featureSubsetStrategy="sqrt", **shape, **_COLUMNS
             )
         return GBTClassifier(
             maxIter=chosen["trees"],
             stepSize=chosen["rate"],
             subsamplingRate=chosen["row_fraction"],
             featureSubsetStrategy=str(float(chosen["feature_fraction"])),
-            seed=seed,
             **shape,
             **_COLUMNS,
         )
@@ -106,12 +107,11 @@ BOOSTED = Learner(
     grid=_BOOSTING_GRID | {"depth": (3, 4, 5), "rate": (0.03, 0.05, 0.07, 0.1)},
     weights=ratio_weights,
 )
-# Depths 5, 6 and 7 allow 32, 64 and 128 leaves.
 BOOSTED_DEEP = Learner(
     "boosted_deep",
     TREE_SUM,
-    defaults=_BOOSTING_DEFAULTS | {"depth": 5},
-    grid=_BOOSTING_GRID | {"depth": (5, 6, 7), "rate": (0.03, 0.05, 0.1)},
+    defaults=_BOOSTING_DEFAULTS | {"leaves": 31},
+    grid=_BOOSTING_GRID | {"leaves": (31, 63, 127), "rate": (0.03, 0.05, 0.1)},
 )
 BOOSTED_DEEP_ABLATED = replace(
     BOOSTED_DEEP, name="boosted_deep_ablated", excluded=clinical.ADMINISTRATIVE_FEATURES

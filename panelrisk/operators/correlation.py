@@ -12,17 +12,15 @@ Measurements have few distinct values, so the rank table is usually small enough
 then no row is shuffled at all. A larger one is joined.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import batched, combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
 from panelrisk import clinical
-from panelrisk.functions.sql import column_list, measurement, quoted, rank_by
+from panelrisk.functions.sql import column_list, literal_array, measurement, quoted, rank_by
 from panelrisk.operators.frames import (
     aggregate,
     checkpoint,
@@ -33,6 +31,7 @@ from panelrisk.operators.frames import (
 )
 from panelrisk.operators.joins import fits_broadcast, salted_join
 from panelrisk.operators.ordering import with_running_sums
+from panelrisk.operators.quantiles import aggregate_values
 from panelrisk.schema import ROW_KEY, VARIABLES
 
 Pair = tuple[str, str]
@@ -71,19 +70,10 @@ def approximate_spearman(
     Every pair gets a proven bound on what binning can have changed. A pair with ``least_rows`` or
     more whose bound exceeds ``tolerance`` is computed again exactly.
     """
-    columns = _columns_of(panel, pairs)
-    values = _as_doubles(panel, columns)
-    levels = [step / bins for step in range(bins + 1)]
-    # Each cut point has an odd-numbered bin to itself, so frequent values are never merged.
-    edges = [
-        [-math.inf, *_edges_around(cuts or [0.0]), math.inf]
-        for cuts in values.approxQuantile(columns, levels, 0.5 / bins)
-    ]
-    outputs = [f"{name}_bin" for name in columns]
-    binned = Bucketizer(splitsArray=edges, inputCols=columns, outputCols=outputs).transform(values)
-    binned = keep(binned, *ROW_KEY, *outputs).toDF(*ROW_KEY, *columns)
-
-    estimates = checkpoint(_correlate(binned, pairs, is_merged="value % 2 = 0"))
+    levels = literal_array(step / bins for step in range(bins + 1))
+    sketch = f"array_distinct(percentile_approx(value, {levels}, {2 * bins}))"
+    cuts = dict(collect_small(aggregate_values(panel, _columns_of(panel, pairs), [], sketch)))
+    estimates = checkpoint(_correlate(panel, pairs, cuts))
     is_loose = f"n_pairs >= {least_rows} AND error_bound > {tolerance}"
     loose = [(row.variable_a, row.variable_b) for row in collect_small(estimates.where(is_loose))]
     result = estimates.where(f"NOT ({is_loose})").drop("error_bound")
@@ -126,44 +116,38 @@ def strongest(correlations: DataFrame, top: int = 15) -> DataFrame:
     return ranked.where(f"strength_rank <= {top}")
 
 
-def _edges_around(cuts: Sequence[float]) -> list[float]:
-    edges: list[float] = []
-    for cut in cuts:
-        if not edges or cut > edges[-1]:
-            edges += [cut, math.nextafter(cut, math.inf)]
-    return edges
-
-
 def _columns_of(panel: DataFrame, pairs: Sequence[Pair]) -> list[str]:
     wanted = {name for pair in pairs for name in pair}
     return [name for name in panel.columns if name in wanted]
 
 
-def _as_doubles(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Adding 0 turns -0.0 into 0.0, so that the two share a bin."""
-    return panel.selectExpr(*ROW_KEY, *(f"{measurement(c)} + 0D AS {quoted(c)}" for c in columns))
-
-
 def _centred_rank(count: str) -> str:
     """Twice the distance of a value's mean rank from the middle rank."""
     return f"double(2 * {count}_through - {count} - {count}_total)"
 
 
-def _correlate(panel: DataFrame, pairs: Sequence[Pair], is_merged: str = "false") -> DataFrame:
-    """Correlates the pairs. ``is_merged`` says which values stand for several true ones.
+def _correlate(
+    panel: DataFrame, pairs: Sequence[Pair], cuts: Mapping[str, Sequence[float]] | None = None
+) -> DataFrame:
+    """Correlates the pairs, on their values or on the bins that each column's ``cuts`` define.
 
-    Merging values turns a side's vector of ranks by an angle that follows from the counts alone.
-    A correlation is a cosine, so it moves by at most the sum of both angles: ``error_bound``.
+    A cut point has an odd-numbered bin to itself, so frequent values are never merged with others.
+    Merging in the even-numbered bins turns a side's vector of ranks by an angle that follows from
+    the counts. A correlation is a cosine, so it moves by at most both angles: ``error_bound``.
     """
     columns = _columns_of(panel, pairs)
     known = [pair for pair in pairs if set(pair) <= set(columns)]
     if not known or any(a == b for a, b in known):
         raise ValueError("Give at least one pair, each of two different columns of the panel")
-    places = [sorted(map(columns.index, pair)) for pair in known]
-    values = _as_doubles(panel, columns)
-    ranks = checkpoint(_rank_table(keep(values, *columns)))
-    if fits_broadcast(ranks, row_bytes=8 * (len(columns) + 1)):
-        products = _products_by_broadcast(keep(values, *columns), ranks, places)
+    placed = [(*pair, *sorted(map(columns.index, pair))) for pair in known]
+    places = sorted({(low, high) for _, _, low, high in placed})
+    values = panel.selectExpr(*ROW_KEY, *(f"{measurement(c)} AS {quoted(c)}" for c in columns))
+    is_binned = cuts is not None
+    chunks = _chunk_reader(places, [cuts.get(name, []) for name in columns] if is_binned else None)
+    ranks = checkpoint(_rank_table(keep(values, *columns), chunks))
+    # A column has at most two bins per cut point, so binned ranks need no size check.
+    if is_binned or fits_broadcast(ranks, row_bytes=8 * (len(columns) + 1)):
+        products = _products_by_broadcast(keep(values, *columns), ranks, chunks, places)
     else:
         products = _products_by_join(values, columns, ranks)
 
@@ -173,7 +157,7 @@ def _correlate(panel: DataFrame, pairs: Sequence[Pair], is_merged: str = "false"
         "variable < partner AS is_low",
         "n",
         "n * pow(ranks[partner], 2) AS squares",
-        f"IF({is_merged}, (pow(n, 3) - n) / 3, 0D) AS hidden",
+        f"IF({is_binned} AND value % 2 = 0, (pow(n, 3) - n) / 3, 0D) AS hidden",
     )
     low, high = "sum(IF(is_low, {}, 0))".format, "sum(IF(NOT is_low, {}, 0))".format
     angles = (f"atan2(sqrt({side('hidden')}), sqrt({side('squares')}))" for side in (low, high))
@@ -184,11 +168,8 @@ def _correlate(panel: DataFrame, pairs: Sequence[Pair], is_merged: str = "false"
         f"try_divide(sum(product), sqrt({low('squares')} * {high('squares')})) AS rho",
         f"{' + '.join(angles)} AS error_bound",
     )
-    wanted = local_table(
-        panel.sparkSession,
-        [(*pair, *place) for pair, place in zip(known, places, strict=True)],
-        "variable_a string, variable_b string, low int, high int",
-    )
+    schema = "variable_a string, variable_b string, low int, high int"
+    wanted = local_table(panel.sparkSession, placed, schema)
     return wanted.join(sums, ["low", "high"], "left").selectExpr(
         "variable_a",
         "variable_b",
@@ -198,29 +179,55 @@ def _correlate(panel: DataFrame, pairs: Sequence[Pair], is_merged: str = "false"
     )
 
 
-def _rank_table(values: DataFrame) -> DataFrame:
-    """Per ``variable`` and ``value``, arrays of its ``counts`` and ``ranks`` beside each partner."""
+def _chunk_reader(
+    places: Sequence[tuple[int, int]], cuts: Sequence[Sequence[float]] | None
+) -> Callable:
+    """A function that tasks use to go through their rows, some Arrow batches at a time.
+
+    For each chunk it gives every column's distinct values or bins, and for each pair of column
+    ``places`` both sides' indexes into those, over the rows that have both. Being a closure, it
+    travels with the task and needs no installed package.
+    """
+
+    def encode(place: int, column: pa.ChunkedArray) -> pa.DictionaryArray:
+        encoded = column.combine_chunks().dictionary_encode()
+        if cuts is None:
+            return encoded
+        distinct = encoded.dictionary.to_numpy()
+        bins = sum(np.searchsorted(cuts[place], distinct, side) for side in ("left", "right"))
+        return pa.array(bins.astype(float)).take(encoded.indices).dictionary_encode()
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], Iterator]]:
+        for chunk in batched(batches, _BATCHES_PER_CHUNK):
+            encoded = [encode(*column) for column in enumerate(pa.Table.from_batches(chunk).columns)]
+            present = [column.is_valid().to_numpy(zero_copy_only=False) for column in encoded]
+            codes = [column.indices.fill_null(0).to_numpy() for column in encoded]
+            shared = ((a, b, np.flatnonzero(present[a] & present[b])) for a, b in places)
+            pairs = ((a, b, codes[a][rows], codes[b][rows]) for a, b, rows in shared)
+            yield [column.dictionary.to_numpy() for column in encoded], pairs
+
+    return chunks
+
+
+def _rank_table(values: DataFrame, chunks: Callable) -> DataFrame:
+    """Per ``variable`` and ``value``, arrays of its ``counts`` and ``ranks`` by partner."""
     width = len(values.columns)
 
     def count_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(batches, _BATCHES_PER_CHUNK):
-            columns = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
-            present = np.column_stack([~np.isnan(column) for column in columns])
-            for variable, column in enumerate(columns):
-                rows = np.flatnonzero(present[:, variable])
-                if not rows.size:
-                    continue
-                rows = rows[np.argsort(column[rows])]
-                distinct, starts = np.unique(column[rows], return_index=True)
-                counts = np.add.reduceat(present[rows], starts, dtype=np.int32)
-                offsets = np.arange(0, counts.size + 1, width, dtype=np.int32)
-                yield pa.record_batch(
-                    {
-                        "variable": np.full(distinct.size, variable, np.int32),
-                        "value": distinct,
-                        "counts": pa.ListArray.from_arrays(offsets, counts.ravel()),
-                    }
-                )
+        for distinct, pairs in chunks(batches):
+            sizes = [column.size for column in distinct]
+            counts = [np.zeros((size, width), np.int32) for size in sizes]
+            for a, b, codes_a, codes_b in pairs:
+                counts[a][:, b] = np.bincount(codes_a, minlength=sizes[a])
+                counts[b][:, a] = np.bincount(codes_b, minlength=sizes[b])
+            offsets = np.arange(sum(sizes) + 1, dtype=np.int32) * width
+            yield pa.record_batch(
+                {
+                    "variable": np.arange(width, dtype=np.int32).repeat(sizes),
+                    "value": np.concatenate(distinct),
+                    "counts": pa.ListArray.from_arrays(offsets, np.concatenate(counts).ravel()),
+                }
+            )
 
     partial = values.mapInArrow(count_partners, "variable int, value double, counts array<int>")
     amounts = [f"n{partner}" for partner in range(width)]
@@ -235,7 +242,7 @@ def _rank_table(values: DataFrame) -> DataFrame:
 
 
 def _products_by_broadcast(
-    values: DataFrame, ranks: DataFrame, places: Sequence[Sequence[int]]
+    values: DataFrame, ranks: DataFrame, chunks: Callable, places: Sequence[tuple[int, int]]
 ) -> DataFrame:
     """Each task adds up its own rows and emits one ``product`` per pair of columns."""
     width = len(values.columns)
@@ -245,19 +252,17 @@ def _products_by_broadcast(
     shared = values.sparkSession.sparkContext.broadcast(
         [(distinct[owner == v], np.ascontiguousarray(matrix[owner == v].T)) for v in range(width)]
     )
-    lows, highs = np.unique(np.array(places, np.int32), axis=0).T
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, beside = zip(*shared.value)
-        sums = np.zeros(lows.size)
-        for chunk in batched(batches, _BATCHES_PER_CHUNK):
-            columns = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
-            present = [~np.isnan(column) for column in columns]
-            slots = [np.searchsorted(known[v], column) for v, column in enumerate(columns)]
-            for pair, (a, b) in enumerate(zip(lows, highs)):
-                rows = np.flatnonzero(present[a] & present[b])
-                sums[pair] += (beside[a][b][slots[a][rows]] * beside[b][a][slots[b][rows]]).sum()
-        yield pa.record_batch({"low": lows, "high": highs, "product": sums})
+        sums = np.zeros(len(places))
+        for seen, pairs in chunks(batches):
+            beside = [
+                by_partner[:, np.searchsorted(known, column)]
+                for (known, by_partner), column in zip(shared.value, seen)
+            ]
+            sums += [(beside[a][b][at_a] * beside[b][a][at_b]).sum() for a, b, at_a, at_b in pairs]
+        low, high = np.array(places, np.int32).T
+        yield pa.record_batch({"low": low, "high": high, "product": sums})
 
     return values.mapInArrow(multiply, "low int, high int, product double")
 

@@ -8,10 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from panelrisk.functions.sql import literal, literal_array, measurement, percent, rank_by
+from panelrisk.functions.sql import literal_array, percent, rank_by
 from panelrisk.operators.frames import aggregate, fill_grid
 from panelrisk.operators.joins import join_lookup
-from panelrisk.operators.quantiles import MEAN, STD, quantile
+from panelrisk.operators.quantiles import MEAN, STD, aggregate_values, quantile
 
 PERCENTILES = {f"p{pct:02d}": pct / 100 for pct in (1, 5, 25, 50, 75, 95, 99)}
 
@@ -19,16 +19,6 @@ PERCENTILES = {f"p{pct:02d}": pct / 100 for pct in (1, 5, 25, 50, 75, 95, 99)}
 NEAR_CONSTANT_PCT = 95
 
 
-def per_variable(panel: DataFrame, variables: Sequence[str], *aggregates: str) -> DataFrame:
-    """Evaluates SQL ``aggregates`` of ``{value}`` for each variable, in one pass over the panel."""
-    rows = (
-        f"struct({literal(name)} AS variable_name, "
-        f"{', '.join(aggregates).format(value=measurement(name))})"
-        for name in variables
-    )
-    return panel.selectExpr(f"array({', '.join(rows)}) AS rows").selectExpr("inline(rows)")
-
-
 def describe(spread: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Count, mean, standard deviation, extremes and exact percentiles of each variable."""
     described = aggregate(
@@ -53,16 +43,18 @@ def approximate_profile(
     error of 0.8%.
     """
     levels, accuracy = literal_array(PERCENTILES.values()), round(2 / rank_error)
-    hashed = "IF({value} IS NULL, NULL, xxhash64({value} + 0D))"
-    sketched = per_variable(
+    sketched = aggregate_values(
         panel,
         variables,
-        "count({value}) AS n_values",
-        f"hll_sketch_estimate(hll_sketch_agg({hashed}, 14)) AS approx_distinct",
-        f"percentile_approx({{value}}, {levels}, {accuracy}) AS levels",
+        [],
+        "count(*) AS n_values",
+        "hll_sketch_estimate(hll_sketch_agg(xxhash64(value + 0D), 14)) AS approx_distinct",
+        f"percentile_approx(value, {levels}, {accuracy}) AS levels",
     )
+    grid = {"variable_name": variables}
     named = (f"levels[{index}] AS {name}" for index, name in enumerate(PERCENTILES))
-    return sketched.selectExpr("* EXCEPT (levels)", *named)
+    whole = fill_grid(sketched, [], grid, zeros=["n_values", "approx_distinct"])
+    return whole.selectExpr("* EXCEPT (levels)", *named)
 
 
 def variability(spread: DataFrame, variables: Sequence[str]) -> DataFrame:
@@ -84,14 +76,15 @@ def skewness(panel: DataFrame, variables: Sequence[str]) -> DataFrame:
 
     It is null below three values, and 0 for a constant. Spark's own is the population form.
     """
-    moments = per_variable(
+    moments = aggregate_values(
         panel,
         variables,
-        "count({value}) AS n",
-        "min({value}) = max({value}) AS constant",
-        "skewness({value}) AS population",
+        [],
+        "count(*) AS n",
+        "min(value) = max(value) AS constant",
+        "skewness(value) AS population",
     )
-    corrected = moments.selectExpr(
+    corrected = fill_grid(moments, [], {"variable_name": variables}, zeros=["n"]).selectExpr(
         "variable_name",
         "n AS n_values",
         """CASE WHEN n < 3 THEN NULL WHEN constant THEN 0D

@@ -16,15 +16,21 @@ from panelrisk.operators.frames import aggregate
 from panelrisk.operators.ordering import with_running_sums
 
 
-def value_counts(frame: DataFrame, variables: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Counts the non-null values of all ``variables`` in one scan, per group of ``by``."""
+def aggregate_values(
+    frame: DataFrame, variables: Sequence[str], keys: Sequence[str], *aggregates: str
+) -> DataFrame:
+    """Aggregates each variable's non-null ``value`` per group of ``keys``, in one scan."""
     values = ", ".join(map(measurement, variables))
-    cells = frame.selectExpr(*by, f"posexplode(array({values})) AS (_variable, value)")
-    counts = aggregate(
-        cells.where("value IS NOT NULL"), [*by, "_variable", "value"], "count(*) AS n"
-    )
+    context = [key for key in keys if key != "value"]
+    cells = frame.selectExpr(*context, f"posexplode(array({values})) AS (_variable, value)")
+    totals = aggregate(cells.where("value IS NOT NULL"), ["_variable", *keys], *aggregates)
     name = f"{literal_array(variables)}[_variable] AS variable_name"
-    return counts.selectExpr(*by, name, "value", "n")
+    return totals.selectExpr(name, "* EXCEPT (_variable)")
+
+
+def value_counts(frame: DataFrame, variables: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Counts how often each variable takes each value, per group of ``by``."""
+    return aggregate_values(frame, variables, [*by, "value"], "count(*) AS n")
 
 
 def merge_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

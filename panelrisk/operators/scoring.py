@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.functions.alerts import risk_level
 from panelrisk.functions.draws import DEFAULT_SEED, uniform_draw
-from panelrisk.functions.sql import literal, measurement, quoted, sum_of
+from panelrisk.functions.sql import compiled_in_parts, literal, measurement, quoted, sum_of
 from panelrisk.model import CHANCE, LINEAR, TREE_MEAN, StoredModel
 from panelrisk.operators.frames import with_columns
 from panelrisk.schema import ROW_KEY, require_columns
@@ -87,12 +87,11 @@ def _with_alerts(scored: DataFrame) -> DataFrame:
 
 
 def _linear_sum(model: StoredModel) -> str:
-    return sum_of(
-        [
-            f"{literal(item.weight)} * (_x{index} - {literal(item.center)}) / {literal(item.spread)}"
-            for index, item in enumerate(model.inputs)
-        ]
-    )
+    terms = [
+        f"{literal(item.weight)} * (_x{index} - {literal(item.center)}) / {literal(item.spread)}"
+        for index, item in enumerate(model.inputs)
+    ]
+    return compiled_in_parts(sum_of(terms))
 
 
 def _compiled_leaf_sum(model: StoredModel) -> str:
@@ -106,10 +105,7 @@ def _compiled_leaf_sum(model: StoredModel) -> str:
             return f"IF({value} > {split}, {reached(node.right)}, {reached(node.left)})"
         return f"IF({value} <= {split}, {reached(node.left)}, {reached(node.right)})"
 
-    # Whole-stage code generation would put all trees into one method, too large for the JVM. A
-    # lambda keeps this projection out of it, and Spark then compiles the trees as small methods.
-    zero = "aggregate(array(0D), 0D, (total, term) -> total + term)"
-    return sum_of([*map(reached, model.roots), zero])
+    return compiled_in_parts(sum_of([reached(root) for root in model.roots]))
 
 
 def _traversed_leaf_sum(spark: SparkSession, model: StoredModel) -> Column:

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelrisk.functions.draws import DEFAULT_SEED
 from panelrisk.functions.sql import literal
 from panelrisk.operators import metrics, selection, thresholds
 from panelrisk.operators.frames import keep
@@ -84,6 +85,7 @@ def evaluate_models(
     data_dir: str,
     output: str | None = None,
     settings: EvaluateSettings = EvaluateSettings(),
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Ranks the models on their test predictions, explains the best and publishes it."""
     folder = output or scratch_folder(spark, "evaluation")
@@ -96,6 +98,7 @@ def evaluate_models(
         folder=folder,
         serving_folder=f"{folder}/serving",
         settings=settings,
+        seed=seed,
     )
 
 

@@ -28,4 +28,4 @@ def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists each line that would not load, with its reason, for the hospital to correct."""
-    return patient_files.bad_lines(patient_files.parse_lines(*_delivery(spark, data_dir)))
+    return patient_files.bad_lines(*_delivery(spark, data_dir))

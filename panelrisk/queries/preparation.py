@@ -1,21 +1,26 @@
 """Splitting, sampling, cleaning and feature engineering."""
 
 import logging
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrisk import clinical
+from panelrisk.functions.draws import DEFAULT_SEED
 from panelrisk.functions.sql import literal
 from panelrisk.operators import cohort, missingness, sampling, scaling, temporal
 from panelrisk.operators.checks import require_complete
 from panelrisk.operators.cleaning import CLINICAL_RULES, clean
 from panelrisk.operators.frames import aggregate, keep, union_all
+from panelrisk.operators.joins import join_patients
 from panelrisk.operators.preprocessing import FeatureRecipe, decide_preprocessing, indicator_name
 from panelrisk.plans import prepare
 from panelrisk.queries.reporting import reported
 from panelrisk.schema import KEYS, LABEL, ROW_KEY, feature_columns
 from panelrisk.session import in_parallel, scratch_folder
-from panelrisk.sources.models import read_inputs
+from panelrisk.settings import PreprocessSettings
+from panelrisk.sources import storage
+from panelrisk.sources.models import load_inputs
 from panelrisk.sources.tables import read_features, read_panel
 
 logger = logging.getLogger(__name__)
@@ -24,9 +29,10 @@ logger = logging.getLogger(__name__)
 SAMPLE_SIZES = (200_000, 2_000)
 
 
-def patient_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Holds out a random fifth of the patients for testing, with a fifth of the septic ones."""
-    return sampling.split_patients(read_panel(spark, data_dir))
+    patients = sampling.patient_outcomes(read_panel(spark, data_dir))
+    return sampling.split_patients(patients.drop("n_positive_rows"), seed=seed)
 
 
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,32 +40,39 @@ def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.split_balance(read_features(spark, data_dir))
 
 
-def negative_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_downsample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Picks the rows for searching settings: all septic training patients, and two others each."""
-    chosen = sampling.downsample_negatives(read_features(spark, data_dir, "train"))
-    return keep(chosen, *ROW_KEY, LABEL, "septic")
+    train = read_features(spark, data_dir, "train")
+    chosen = sampling.downsample_negatives(sampling.patient_outcomes(train), seed=seed)
+    return join_patients(keep(train, *ROW_KEY, LABEL), keep(chosen, "patient_id", "septic"))
 
 
 def group_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assigns each training patient to one of five folds with about equal row counts."""
-    return sampling.deal_folds(read_features(spark, data_dir, "train"))
+    patients = sampling.patient_outcomes(read_features(spark, data_dir, "train"))
+    return sampling.deal_folds(keep(patients, "patient_id", "n_rows"))
 
 
-def row_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_sample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draws a large and a small repeatable sample of the panel's key variables."""
     rows = keep(read_panel(spark, data_dir), *KEYS, *clinical.KEY_VARIABLES, LABEL)
 
     def draw(size: int) -> DataFrame:
-        return sampling.sample_rows(rows, size).selectExpr(f"{size} AS sample_size", "*")
+        return sampling.sample_rows(rows, size, seed).selectExpr(f"{size} AS sample_size", "*")
 
     return union_all(in_parallel(spark, draw, SAMPLE_SIZES))
 
 
-def clean_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drops unused variables, repairs the oxygen fraction and caps impossible laboratory values."""
+def clean_measurements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Drops unused variables, repairs the oxygen fraction and caps impossible laboratory values.
+
+    The columns dropped and the bounds applied are logged, and written to ``cleaning.json``.
+    """
     panel = read_panel(spark, data_dir)
     rules = CLINICAL_RULES.for_columns(panel.columns)
     logger.info("Dropping %s; fractions %s; caps %s", rules.dropped, rules.fractions, rules.caps)
+    folder = output or scratch_folder(spark, "cleaning")
+    storage.write_json(spark, f"{folder}/cleaning.json", asdict(rules))
     return clean(panel, rules)
 
 
@@ -84,14 +97,20 @@ def preprocessing_decisions(
     return reported(decisions, "preprocessing_decisions", output)
 
 
-def preprocess_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def preprocess_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: PreprocessSettings = PreprocessSettings(),
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """Makes model-ready train and test rows from the raw panel, learning from train only.
 
     Which indicators exist depends on the data. To keep a fixed schema, the result names each row's
     raised ones in ``missing_flags``; the written table has a 0/1 column for each.
     """
     folder = output or scratch_folder(spark, "features")
-    rows, recipe = prepare.preprocess_panel(read_panel(spark, data_dir), folder)
+    rows, recipe = prepare.preprocess_panel(read_panel(spark, data_dir), folder, settings, seed)
     indicators = {indicator_name(name): name for name in sorted(recipe.flagged)}
     raised = [f"IF({flag} = 1, {literal(name)}, NULL)" for flag, name in indicators.items()]
     flags = f"concat_ws({', '.join([literal(','), *raised])}) AS missing_flags"
@@ -99,9 +118,11 @@ def preprocess_dataset(spark: SparkSession, data_dir: str, output: str | None =
     return rows.selectExpr(*KEYS, "split", *recipe.variables, flags, *trends, LABEL)
 
 
-def apply_stored_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_stored_preprocessing(
+    spark: SparkSession, data_dir: str, model_location: str | None = None
+) -> DataFrame:
     """Makes the serving model's features from a raw panel, with the model's own fill values."""
-    inputs = read_inputs(spark, data_dir)
+    inputs = load_inputs(spark, model_location or data_dir)
     features = [item.name for item in inputs]
     rows = FeatureRecipe.of_inputs(inputs).apply(read_panel(spark, data_dir))
     return require_complete(keep(rows, *ROW_KEY, *features), features)

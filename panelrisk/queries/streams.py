@@ -11,7 +11,7 @@ from panelrisk import schema
 from panelrisk.operators.preprocessing import FeatureRecipe
 from panelrisk.session import scratch_folder
 from panelrisk.sources.catalogue import read_catalogue
-from panelrisk.sources.models import load_model, read_inputs
+from panelrisk.sources.models import load_inputs, load_model
 from panelrisk.sources.tables import table_path
 from panelrisk.streaming import files, requests, ward
 from panelrisk.streaming.runtime import read_stream
@@ -66,11 +66,15 @@ def stream_alert_totals(
 
 
 def stream_features(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model_location: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Makes the serving model's features from each ward message and its patient's history."""
     folder = output or scratch_folder(spark, "feature-stream")
-    recipe = FeatureRecipe.of_inputs(read_inputs(spark, data_dir))
+    recipe = FeatureRecipe.of_inputs(load_inputs(spark, model_location or data_dir))
     ward.engineer_features(_feed(spark, data_dir), recipe, folder, every).awaitTermination()
     return read_appended(spark, folder, "features")
 

@@ -10,6 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrisk.functions.alerts import DEFAULT_THRESHOLD
+from panelrisk.functions.draws import DEFAULT_SEED
 from panelrisk.functions.sql import literal, look_up
 from panelrisk.learning import design, fitting, validation
 from panelrisk.learning.fitting import fit_all_rows
@@ -134,9 +135,15 @@ def grouped_cv_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.fold_report(validation.out_of_fold_predictions(LOGISTIC, rows))
 
 
-def logistic_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def logistic_search(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: TrainSettings = TrainSettings(),
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """Tries ten penalties and strengths for the logistic model, each on the same five folds."""
-    trials = validation.search(read_features(spark, data_dir, "train"), [LOGISTIC], TrainSettings())
+    trials = validation.search(read_features(spark, data_dir, "train"), [LOGISTIC], settings, seed)
     results = validation.search_table(spark, trials).selectExpr(
         "candidate_no",
         "get_json_object(settings, '$.penalty') AS penalty",
@@ -154,10 +161,11 @@ def tree_search(
     data_dir: str,
     output: str | None = None,
     settings: TrainSettings = QUICK_SEARCH,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Tries random settings for the forest and both boosted families, all on the same folds."""
     rows = read_features(spark, data_dir, "train")
-    trials = validation.search(rows, [FOREST, BOOSTED, BOOSTED_DEEP], settings)
+    trials = validation.search(rows, [FOREST, BOOSTED, BOOSTED_DEEP], settings, seed)
     results = validation.search_table(spark, trials)
     write_report(results, output or scratch_folder(spark, "search"), "search", ["model_name"])
     return results
@@ -168,11 +176,13 @@ def feature_ablation(
     data_dir: str,
     output: str | None = None,
     settings: TrainSettings = QUICK_SEARCH,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Tunes and tests the deep model with and without the admission time, to see what it adds."""
     variants = {BOOSTED_DEEP.name: "full", BOOSTED_DEEP_ABLATED.name: "ablated"}
     folder = output or scratch_folder(spark, "ablation")
-    train.train_all(read_features(spark, data_dir), folder, replace(settings, models=[*variants]))
+    both = replace(settings, models=tuple(variants))
+    train.train_all(read_features(spark, data_dir), folder, both, seed)
     return train.read_test_metrics(spark, folder).selectExpr(
         f"{look_up('model_name', variants)} AS variant",
         "case_level",
@@ -205,10 +215,11 @@ def train_models(
     data_dir: str,
     output: str | None = None,
     settings: TrainSettings = QUICK_SEARCH,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Tunes, fits and saves all six models, and returns their out-of-fold and test predictions."""
     folder = output or scratch_folder(spark, "training")
-    predictions = train.train_all(read_features(spark, data_dir), folder, settings)
+    predictions = train.train_all(read_features(spark, data_dir), folder, settings, seed)
     return keep(
         predictions, "model_name", *ROW_KEY, "split", "y_true", "y_prob", "threshold", "y_pred"
     )
@@ -219,10 +230,12 @@ def run_all_stages(
     data_dir: str,
     output: str | None = None,
     settings: TrainSettings = QUICK_RUN,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Goes from patient files to a published model, and scores every hour with that model."""
     output = output or scratch_folder(spark, "run")
-    stages.run_stages(spark, Settings(output, InputSettings(tables=data_dir), train=settings))
+    run = Settings(output, InputSettings(tables=data_dir), seed, train=settings)
+    stages.run_stages(spark, run)
     folders = stages.Folders.under(output)
     rows, winner = read_features(spark, folders.features), load_bundle(spark, folders.serving)
     shown = (LABEL, "split", "model_name", "sepsis_probability", "threshold", "alert")

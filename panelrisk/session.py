@@ -12,10 +12,15 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 GROUP_ROWS = "spark.panelrisk.groupRows"
 BROADCAST_BYTES = "spark.panelrisk.broadcastBytes"
 
+# Streams remember every id that they have seen, which belongs on disk and not on the heap.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

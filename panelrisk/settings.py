@@ -72,7 +72,7 @@ class Settings:
     evaluate: EvaluateSettings = EvaluateSettings()
 
 
-_SECTIONS = {
+SECTIONS = {
     "input": InputSettings,
     "preprocess": PreprocessSettings,
     "train": TrainSettings,
@@ -85,7 +85,7 @@ def load_settings(path: str) -> Settings:
     with open(path, "rb") as file:
         given = tomllib.load(file)
     try:
-        sections = {name: section(**given.get(name, {})) for name, section in _SECTIONS.items()}
+        sections = {name: section(**given.get(name, {})) for name, section in SECTIONS.items()}
         return Settings(**given | sections)
     except TypeError as error:
         raise ValueError(f"Invalid parameter file {path}: {error}") from error

@@ -91,12 +91,14 @@ def read_thresholds(spark: SparkSession, folder: str) -> dict[str, float]:
     return {card.model_name: card.threshold for card in cards if card.threshold is not None}
 
 
-def read_inputs(spark: SparkSession, folder: str, name: str = SERVING_MODEL) -> list[ModelInput]:
-    """The ordered inputs of a registry's model, without loading the model itself."""
-    stored = read_table(spark, folder, "model_inputs", _REGISTRY["model_inputs"])
+def load_inputs(spark: SparkSession, location: str, name: str = SERVING_MODEL) -> list[ModelInput]:
+    """The ordered inputs of the model that :func:`load_model` would load."""
+    if storage.exists(spark, f"{location}/{_BUNDLE_FILE}"):
+        return list(load_bundle(spark, location).inputs)
+    stored = read_table(spark, location, "model_inputs", _REGISTRY["model_inputs"])
     inputs = _inputs_of(name, collect_small(stored))
     if not inputs:
-        raise ValueError(f"Model {name} has no feature list in {folder}")
+        raise ValueError(f"Model {name} has no feature list in {location}")
     return inputs
 
 

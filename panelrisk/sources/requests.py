@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from panelrisk.functions.numbers import is_decimal
-from panelrisk.functions.sql import literal, literal_array, quoted
+from panelrisk.functions.sql import compiled_in_parts, literal, literal_array, quoted
 
 REQUEST_KEY = ("request_id", "received_at")
 
@@ -80,7 +80,7 @@ def request_records(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     )
     return records.selectExpr(
         *REQUEST_KEY,
-        "coalesce(at + 1, 0) AS record_no",
+        f"{compiled_in_parts('coalesce(at + 1, 0)')} AS record_no",
         "status",
         "reason",
         "record.patient_id",

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from panelrisk import clinical
-from panelrisk.operators.frames import checkpoint
 from panelrisk.sources import patient_files
 from panelrisk.streaming.runtime import start
 from panelrisk.streaming.sinks import append_batch
@@ -21,8 +20,7 @@ def ingest_files(
     """Appends each file's good lines to ``icu_hours`` and its bad ones to ``quarantine``, once."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        lines = checkpoint(patient_files.parse_lines(batch, headers))
-        append_batch(patient_files.bad_lines(lines), folder, "quarantine", batch_id)
-        append_batch(patient_files.good_rows(lines), folder, "icu_hours", batch_id)
+        append_batch(patient_files.bad_lines(batch, headers), folder, "quarantine", batch_id)
+        append_batch(patient_files.good_rows(batch, headers), folder, "icu_hours", batch_id)
 
     return start(files, folder, load, every)

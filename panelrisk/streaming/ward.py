@@ -15,7 +15,7 @@ from panelrisk.model import StoredModel
 from panelrisk.operators import scoring
 from panelrisk.operators.cleaning import nan_as_null
 from panelrisk.operators.frames import checkpoint, keep, union_all
-from panelrisk.operators.joins import join_patients
+from panelrisk.operators.joins import join_lookup, join_patients
 from panelrisk.operators.ordering import with_prior_max
 from panelrisk.operators.preprocessing import FeatureRecipe
 from panelrisk.schema import KEYS, ROW_KEY, VARIABLES
@@ -43,15 +43,19 @@ def _engineer(messages: DataFrame, past: DataFrame | None, recipe: FeatureRecipe
 
     ``past`` rows have no message id and no arrival time, so they sort before all new messages.
     """
-    arrivals = messages.where(_IS_IDENTIFIED)
+    rows = messages.where(_IS_IDENTIFIED)
     if past is not None:
-        arrivals = union_all([arrivals, past])
+        rows = union_all([rows, past])
     order = ["received_at", "message_id", "time_step"]
-    marked = checkpoint(with_prior_max(arrivals, ["patient_id"], order, "time_step"))
-    on_time = marked.where("prior_max IS NULL OR time_step > prior_max")
-    features = recipe.apply(on_time, carry=_MESSAGE_KEY).where("message_id IS NOT NULL")
-    late = keep(marked.where("time_step <= prior_max"), *messages.columns)
-    return _Sorted(checkpoint(features), late, _unidentified(messages))
+    arrivals = with_prior_max(keep(rows, "patient_id", *order), ["patient_id"], order, "time_step")
+    late_ids = arrivals.where("time_step <= prior_max").selectExpr("message_id", "true AS _late")
+    marked = join_lookup(rows, late_ids, ["message_id"], spread_by=ROW_KEY, how="left")
+    features = recipe.apply(marked.where("_late IS NULL"), carry=_MESSAGE_KEY)
+    return _Sorted(
+        features=checkpoint(features.where("message_id IS NOT NULL")),
+        late=keep(marked.where("_late"), *messages.columns),
+        unidentified=_unidentified(messages),
+    )
 
 
 def _start_engineering(

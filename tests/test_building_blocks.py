@@ -126,7 +126,7 @@ def test_blocks_with_context_equal_one_window_per_patient(spark, records, window
         expected[temporal.difference_name(name)] = record.diff().fillna(0)
     with small_limits(spark):
         trends = temporal.trends({"filled": "filled", "raw": "raw"}, window)
-        found = temporal.over_history(frame, ["filled"], trends, window - 1)
+        found = temporal.over_history(frame, ["filled"], trends)
         assert_same_rows(found, as_arrow(expected))
 
 

@@ -34,7 +34,7 @@ def test_all_features_take_one_shuffle_and_one_sort(spark, odd_dir, plan_of):
 
 def test_files_are_parsed_once_and_without_a_shuffle(spark, odd_dir, plan_of):
     files = checkpoint(read_table(spark, odd_dir, "patient_files").repartition(64))
-    plan = plan_of(patient_files.good_rows(patient_files.parse_lines(files, clinical.HEADER_NAMES)))
+    plan = plan_of(patient_files.good_rows(files, clinical.HEADER_NAMES))
     assert steps(plan, "Exchange") == 0
     assert plan.count("split(") == 3
 

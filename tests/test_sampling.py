@@ -5,6 +5,7 @@ import math
 import pytest
 
 from panelrisk.operators import sampling
+from panelrisk.operators.sampling import patient_outcomes
 from panelrisk.queries import preparation
 from tests.support import assert_same_rows, data_dir, rows_of, run_sql, small_limits
 
@@ -21,7 +22,7 @@ def panel_of(spark, patients: int, septic: int):
 
 @pytest.mark.parametrize(("patients", "septic"), [(1, 0), (1, 1), (6, 6), (15, 3), (11, 9), (203, 22)])
 def test_split_sizes_are_exact_and_stratified(spark, patients, septic):
-    assigned = sampling.split_patients(panel_of(spark, patients, septic)).collect()
+    assigned = sampling.split_patients(patient_outcomes(panel_of(spark, patients, septic))).collect()
     test = [row for row in assigned if row.split == "test"]
     assert len(assigned) == patients
     assert len(test) == -(-patients // 5)
@@ -30,38 +31,55 @@ def test_split_sizes_are_exact_and_stratified(spark, patients, septic):
 
 def test_split_depends_on_the_seed_alone(spark):
     panel = panel_of(spark, 400, 40)
-    split = sampling.split_patients(panel)
+    split = sampling.split_patients(patient_outcomes(panel))
     with small_limits(spark):
-        assert_same_rows(sampling.split_patients(panel.repartition(5, "time_step")), split)
-    assert rows_of(sampling.split_patients(panel, seed=7)) != rows_of(split)
+        scattered = patient_outcomes(panel.repartition(5, "time_step"))
+        assert_same_rows(sampling.split_patients(scattered), split)
+    assert rows_of(sampling.split_patients(patient_outcomes(panel), seed=7)) != rows_of(split)
     assert 25 <= split.where("split = 'test' AND patient_id < 'p0200'").count() <= 55
 
 
+def test_every_row_gets_its_patients_split(spark):
+    panel = panel_of(spark, 400, 40)
+    patients = sampling.split_patients(patient_outcomes(panel))
+    joined = panel.join(patients.select("patient_id", "split"), "patient_id")
+    assert_same_rows(sampling.with_split(panel, patients), joined)
+
+
 @pytest.mark.parametrize(("septic", "others_kept"), [(4, 8), (25, 15)])
-def test_downsampling_keeps_whole_patients(spark, septic, others_kept):
-    panel = panel_of(spark, 40, septic)
-    kept = sampling.downsample_negatives(panel)
-    patients = kept.select("patient_id", "septic").distinct()
-    assert dict(patients.groupBy("septic").count().collect()) == {1: septic, 0: others_kept}
-    assert_same_rows(kept.drop("septic"), panel.join(patients, "patient_id", "left_semi"))
+def test_downsampling_keeps_two_others_per_septic_patient(spark, septic, others_kept):
+    patients = patient_outcomes(panel_of(spark, 40, septic))
+    kept = sampling.downsample_negatives(patients)
+    assert dict(kept.groupBy("septic").count().collect()) == {1: septic, 0: others_kept}
     with small_limits(spark):
-        assert_same_rows(sampling.downsample_negatives(panel.repartition(3)), kept)
+        assert_same_rows(sampling.downsample_negatives(patients.repartition(3)), kept)
+
+
+def test_the_search_subsample_has_all_training_rows_of_its_patients(spark):
+    folder = data_dir("sf0.01")
+    kept = preparation.negative_downsample(spark, folder).toArrow()
+    whole_records = """
+        SELECT patient_id, time_step, sepsis_label,
+               max(sepsis_label) OVER (PARTITION BY patient_id) AS septic
+        FROM feature_rows WHERE split = 'train'
+        QUALIFY septic = 1 OR patient_id IN (SELECT patient_id FROM kept)"""
+    assert_same_rows(kept, run_sql(folder, whole_records, kept=kept))
 
 
 def test_downsampling_needs_a_septic_patient(spark):
     with pytest.raises(ValueError, match="no septic patient"):
-        sampling.downsample_negatives(panel_of(spark, 5, 0))
+        sampling.downsample_negatives(patient_outcomes(panel_of(spark, 5, 0)))
 
 
 @pytest.mark.parametrize("patients", [5, 23, 200])
 def test_folds_are_balanced_and_repeatable(spark, patients):
-    panel = panel_of(spark, patients, 1)
-    dealt = sampling.deal_folds(panel)
+    outcomes = patient_outcomes(panel_of(spark, patients, 1))
+    dealt = sampling.deal_folds(outcomes)
     totals = dict(dealt.groupBy("fold").sum("n_rows").collect())
     assert sorted(totals) == [0, 1, 2, 3, 4]
     assert max(totals.values()) - min(totals.values()) <= min(patients, 7)
     with small_limits(spark):
-        assert_same_rows(sampling.deal_folds(panel.repartition(3)), dealt)
+        assert_same_rows(sampling.deal_folds(outcomes.repartition(3)), dealt)
 
 
 @pytest.mark.parametrize("size", [0, 1, 300, 1993, 1994, 5000])
