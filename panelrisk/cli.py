@@ -124,7 +124,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("params", help="the parameter file")
     run.add_argument("--stage", choices=list(stages.STAGES), help="stop after this stage")
 
-    watch = commands.add_parser("watch", help="Load patient files from hospital folders as they land.")
+    watch = commands.add_parser("watch", help="Load files from hospital folders as they land.")
     watch.set_defaults(action=_watch)
     watch.add_argument("params", help="the parameter file")
     watch.add_argument("--every", help="keep running with this interval, such as '1 minute'")
@@ -136,8 +136,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     for query in all_queries():
         purpose = inspect.getdoc(query)
-        command = commands.add_parser(query.__name__, help=purpose.split("\n")[0], description=purpose)
-        _add_query(command, query)
+        texts = {"help": purpose.splitlines()[0], "description": purpose}
+        _add_query(commands.add_parser(query.__name__, **texts), query)
     return parser
 
 

@@ -44,8 +44,10 @@ def is_in(expression: str, values: Iterable[Scalar]) -> str:
 
 def look_up(expression: str, table: Mapping[Scalar, Scalar], default: Scalar = None) -> str:
     """The entry of a small Python mapping that the expression selects."""
+    if not table:
+        return literal(default)
     branches = " ".join(f"WHEN {literal(key)} THEN {literal(to)}" for key, to in table.items())
-    return f"CASE {expression} {branches} ELSE {literal(default)} END" if table else literal(default)
+    return f"CASE {expression} {branches} ELSE {literal(default)} END"
 
 
 def measurement(name: str) -> str:

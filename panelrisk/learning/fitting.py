@@ -13,13 +13,12 @@ from panelrisk.functions.draws import DEFAULT_SEED
 from panelrisk.functions.sql import literal
 from panelrisk.learning.design import CONTEXT, Design, Inputs, lay_out
 from panelrisk.learning.learners import Choices, Learner
-from panelrisk.model import CHANCE, LINEAR, TREE_MEAN, ModelInput, Node, StoredModel
+from panelrisk.model import CHANCE, LINEAR, MAX_NODES, TREE_MEAN, ModelInput, Node, StoredModel
 from panelrisk.operators.frames import collect_small
 from panelrisk.operators.scaling import Scaler
 from panelrisk.operators.scoring import chance_score
 from panelrisk.schema import LABEL, feature_columns
 from panelrisk.session import scratch_folder
-from panelrisk.sources.models import MAX_NODES
 
 # The part of MLlib's saved ensembles that is read back. Python offers no other way to the nodes.
 _SAVED_NODES = """treeID int, nodeData struct<

@@ -16,7 +16,7 @@ from pyspark.ml.classification import (
 
 from panelrisk import clinical
 from panelrisk.learning.design import balanced_weights, ratio_weights
-from panelrisk.model import LINEAR, TREE_MEAN, TREE_SUM
+from panelrisk.model import LINEAR, MAX_NODES, TREE_MEAN, TREE_SUM
 from panelrisk.schema import LABEL
 from panelrisk.settings import TrainSettings
 
@@ -25,6 +25,20 @@ Choices = Mapping[str, Any]
 _COLUMNS = {"labelCol": LABEL, "weightCol": "weight"}
 
 
+def _tree_shape(chosen: Choices) -> dict[str, float]:
+    """MLlib grows trees level by level, so a number of leaves becomes the depth that holds it.
+
+    Deep trees would grow with the data. A least weight per leaf keeps them within ``MAX_NODES``.
+    """
+    depth = chosen["leaves"].bit_length() if "leaves" in chosen else chosen["depth"]
+    most_leaves = MAX_NODES // (2 * chosen["trees"])
+    return {
+        "maxDepth": depth,
+        "minInstancesPerNode": chosen["leaf_rows"],
+        "minWeightFractionPerNode": 1 / most_leaves if 2**depth > most_leaves else 0.0,
+    }
+
+
 @dataclass(frozen=True)
 class Learner:
     """A model family. Only the linear one sees scaled features."""
@@ -49,20 +63,17 @@ class Learner:
                 standardization=False,
                 **_COLUMNS,
             )
-        # MLlib grows trees level by level, so a number of leaves becomes the depth that holds it.
-        depth = chosen["leaves"].bit_length() if "leaves" in chosen else chosen["depth"]
-        shape = {"maxDepth": depth, "minInstancesPerNode": chosen["leaf_rows"], "seed": seed}
+        common = {"seed": seed, **_tree_shape(chosen), **_COLUMNS}
         if self.kind == TREE_MEAN:
             return RandomForestClassifier(
-                numTrees=chosen["trees"], featureSubsetStrategy="sqrt", **shape, **_COLUMNS
+                numTrees=chosen["trees"], featureSubsetStrategy="sqrt", **common
             )
         return GBTClassifier(
             maxIter=chosen["trees"],
             stepSize=chosen["rate"],
             subsamplingRate=chosen["row_fraction"],
             featureSubsetStrategy=str(float(chosen["feature_fraction"])),
-            **shape,
-            **_COLUMNS,
+            **common,
         )
 
     def draw_candidates(self, settings: TrainSettings, seed: int) -> list[dict[str, Any]]:

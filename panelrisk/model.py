@@ -12,6 +12,9 @@ TREE_MEAN = "tree_mean"
 CHANCE = "chance"
 KINDS = (LINEAR, TREE_SUM, TREE_MEAN, CHANCE)
 
+# Every executor holds a copy of the model. At this size, that takes about 300 MB.
+MAX_NODES = 5_000_000
+
 
 class ModelInput(NamedTuple):
     """A feature, what stands in for it until it is measured, and its term in a linear model."""
@@ -72,6 +75,8 @@ class StoredModel:
             raise ValueError(f"Model {self.name} has no feature list")
         if self.has_trees and not self.roots:
             raise ValueError(f"Model {self.name} has no trees")
+        if len(self.nodes) > MAX_NODES:
+            raise ValueError(f"Model {self.name} has more than {MAX_NODES} nodes")
 
     @property
     def features(self) -> list[str]:

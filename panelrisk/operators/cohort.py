@@ -67,23 +67,18 @@ def patient_rollup(panel: DataFrame) -> DataFrame:
 
 def panel_summary(panel: DataFrame) -> DataFrame:
     """Rows, patients and positive rows per hospital, and for ``ALL`` of them."""
-    totals = (
-        stays(panel, ["hospital"])
-        .rollup("hospital")
-        .agg(
-            F.expr("grouping(hospital) = 1 AS overall"),
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("count(DISTINCT patient_id) AS n_patients"),
-            F.expr("sum(n_positive_rows) AS n_positive_rows"),
-        )
-    )
-    return totals.selectExpr(
-        "IF(overall, 'ALL', hospital) AS hospital",
-        "n_rows",
-        "n_patients",
-        "n_positive_rows",
-        f"{percent('n_positive_rows', 'n_rows')} AS positive_row_pct",
-    )
+    parts = stays(panel, ["hospital"])
+
+    def totals(patients: str) -> list[str]:
+        return [
+            "coalesce(sum(n_rows), 0) AS n_rows",
+            f"count({patients}) AS n_patients",
+            "coalesce(sum(n_positive_rows), 0) AS n_positive_rows",
+            f"{percent('sum(n_positive_rows)', 'sum(n_rows)')} AS positive_row_pct",
+        ]
+
+    overall = parts.selectExpr("'ALL' AS hospital", *totals("DISTINCT patient_id"))
+    return aggregate(parts, ["hospital"], *totals("*")).unionByName(overall)
 
 
 def patient_timeline(panel: DataFrame, patient_id: str | None = None) -> DataFrame:

@@ -87,7 +87,8 @@ def redundant_pairs(correlations: DataFrame, least_rho: float = REDUNDANT_RHO) -
     strong = correlations.where(
         f"round(abs(rho), 9) >= {least_rho} AND 'sepsis_label' NOT IN (variable_a, variable_b)"
     )
-    return strong.selectExpr("*", f"{rank_by('abs(rho)', 9, 'variable_a, variable_b')} AS pair_rank")
+    rank = rank_by("abs(rho)", 9, "variable_a, variable_b")
+    return strong.selectExpr("*", f"{rank} AS pair_rank")
 
 
 def label_correlations(counts: DataFrame) -> DataFrame:
@@ -199,7 +200,8 @@ def _chunk_reader(
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], Iterator]]:
         for chunk in batched(batches, _BATCHES_PER_CHUNK):
-            encoded = [encode(*column) for column in enumerate(pa.Table.from_batches(chunk).columns)]
+            columns = pa.Table.from_batches(chunk).columns
+            encoded = [encode(place, column) for place, column in enumerate(columns)]
             present = [column.is_valid().to_numpy(zero_copy_only=False) for column in encoded]
             codes = [column.indices.fill_null(0).to_numpy() for column in encoded]
             shared = ((a, b, np.flatnonzero(present[a] & present[b])) for a, b in places)
@@ -268,7 +270,7 @@ def _products_by_broadcast(
 
 
 def _products_by_join(values: DataFrame, columns: Sequence[str], ranks: DataFrame) -> DataFrame:
-    """Joins each cell to its ranks and puts the row, at most one entry per column, together again."""
+    """Joins each cell to its ranks and gathers each row again, one entry per column."""
     cells = values.selectExpr(
         *ROW_KEY, f"posexplode(array({column_list(columns)})) AS (variable, value)"
     ).where("value IS NOT NULL")

@@ -19,11 +19,11 @@ PERCENTILES = {f"p{pct:02d}": pct / 100 for pct in (1, 5, 25, 50, 75, 95, 99)}
 NEAR_CONSTANT_PCT = 95
 
 
-def describe(spread: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Count, mean, standard deviation, extremes and exact percentiles of each variable."""
+def describe(spread: DataFrame, variables: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Count, mean, standard deviation, extremes and exact percentiles per variable and group."""
     described = aggregate(
         spread,
-        ["variable_name"],
+        [*by, "variable_name"],
         "sum(n) AS n_values",
         f"{MEAN} AS mean",
         f"{STD} AS std",
@@ -31,7 +31,7 @@ def describe(spread: DataFrame, variables: Sequence[str]) -> DataFrame:
         *(f"{quantile(level)} AS {name}" for name, level in PERCENTILES.items()),
         "max(value) AS max_value",
     )
-    return fill_grid(described, [], {"variable_name": variables}, zeros=["n_values"])
+    return fill_grid(described, by, {"variable_name": variables}, zeros=["n_values"])
 
 
 def approximate_profile(

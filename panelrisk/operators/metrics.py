@@ -138,7 +138,7 @@ def _curve_points(curve: DataFrame, coordinates: Mapping[str, tuple[str, str]])
         "model_name",
         "point_no",
         "IF(point_no = 0, NULL, y_prob) AS threshold",
-        *(f"IF(point_no = 0, {start}, {at}) AS {name}" for name, (start, at) in coordinates.items()),
+        *(f"IF(point_no = 0, {zero}, {at}) AS {name}" for name, (zero, at) in coordinates.items()),
     )
 
 

@@ -43,8 +43,9 @@ class Scaler:
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> "Scaler":
         """Learns the scaling from training rows."""
-        found = {row.feature_name: row for row in collect_small(scaling_statistics(train, features))}
-        rows = [found[name] for name in features if not found[name].is_binary]
+        if train.isEmpty():
+            raise ValueError("There are no training rows to learn the scaling from")
+        rows = sorted(collect_small(scaling_statistics(train, features).where("NOT is_binary")))
         return cls({row.feature_name: (row.center, row.spread) for row in rows})
 
     def expression(self, feature: str) -> str:

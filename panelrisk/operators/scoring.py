@@ -4,13 +4,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.functions.alerts import risk_level
 from panelrisk.functions.draws import DEFAULT_SEED, uniform_draw
 from panelrisk.functions.sql import compiled_in_parts, literal, measurement, quoted, sum_of
-from panelrisk.model import CHANCE, LINEAR, TREE_MEAN, StoredModel
+from panelrisk.model import CHANCE, LINEAR, TREE_MEAN, Node, StoredModel
 from panelrisk.operators.frames import with_columns
 from panelrisk.schema import ROW_KEY, require_columns
 
@@ -77,6 +78,15 @@ def chance_score(rate: str, seed: int, keys: Sequence[str] = ROW_KEY) -> str:
     return f"IF({uniform_draw(keys, 'chance', seed)} < {rate}, 1D, 0D)"
 
 
+def broadcast_nodes(spark: SparkSession, model: StoredModel) -> Broadcast:
+    """Sends the trees, at most ``MAX_NODES``, to all tasks: an array per field, and ``parent``."""
+    nodes = {name: np.array(values) for name, values in zip(Node._fields, zip(*model.nodes))}
+    inner = np.flatnonzero(nodes["left"] != nodes["right"])
+    parent = np.full(len(model.nodes), -1)
+    parent[nodes["left"][inner]] = parent[nodes["right"][inner]] = inner
+    return spark.sparkContext.broadcast(nodes | {"parent": parent})
+
+
 def _sigmoid(margin: str) -> str:
     return f"1 / (1 + exp(-({margin})))"
 
@@ -109,12 +119,11 @@ def _compiled_leaf_sum(model: StoredModel) -> str:
 
 
 def _traversed_leaf_sum(spark: SparkSession, model: StoredModel) -> Column:
-    shared = spark.sparkContext.broadcast([np.array(field) for field in zip(*model.nodes)])
-    roots = list(model.roots)
+    shared, roots = broadcast_nodes(spark, model), list(model.roots)
 
     @F.arrow_udf("double")
     def leaf_sum(*columns: pa.Array) -> pa.Array:
-        feature, split, missing_left, left, right, leaf_value, _ = shared.value
+        feature, split, missing_left, left, right, leaf_value, *_ = shared.value.values()
         values = np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
         total = np.zeros(values.shape[1])
         for root in roots:

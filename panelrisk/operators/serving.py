@@ -23,8 +23,7 @@ def answer_every_copy(requests: DataFrame, model: StoredModel) -> DataFrame:
         "reason",
         "patient_id",
         "iculos",
-        *(f"IF(status = 'ok', {name}, NULL) AS {name}" for name in VERDICT),
-        "model_name",
+        *(f"IF(status = 'ok', {name}, NULL) AS {name}" for name in (*VERDICT, "model_name")),
     )
 
 

@@ -20,6 +20,8 @@ from panelrisk.schema import KEYS, LABEL, require_columns
 from panelrisk.session import in_parallel
 from panelrisk.sources.tables import write_reports
 
+_SUMMARY = ("n_values", "missing_pct", "hospital_gap", "mean", "median", "outlier_pct", "label_rho")
+
 
 def explore_panel(panel: DataFrame, families: Mapping[str, str], folder: str) -> DataFrame:
     """Writes the cohort, missingness, distribution, outlier and correlation reports as CSV.
@@ -89,6 +91,5 @@ def explore_panel(panel: DataFrame, families: Mapping[str, str], folder: str) ->
             with_label.selectExpr("variable_name", "rho AS label_rho"),
         ]
     )
-    shown = ("n_values", "missing_pct", "hospital_gap", "mean", "median", "outlier_pct", "label_rho")
     family = f"{look_up('variable_name', families)} AS family_name"
-    return aggregate(facts, ["variable_name"], family, *(f"max({c}) AS {c}" for c in shown))
+    return aggregate(facts, ["variable_name"], family, *(f"max({c}) AS {c}" for c in _SUMMARY))

@@ -20,7 +20,9 @@ def patient_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.patient_rollup(read_panel(spark, data_dir))
 
 
-def patient_timeline(spark: SparkSession, data_dir: str, patient_id: str | None = None) -> DataFrame:
+def patient_timeline(
+    spark: SparkSession, data_dir: str, patient_id: str | None = None
+) -> DataFrame:
     """Fetches one patient's whole record; without an id, that of the first septic patient."""
     return cohort.patient_timeline(read_panel(spark, data_dir), patient_id)
 

@@ -64,14 +64,14 @@ GROUP BY variable_name
 """
 
 STAY_LENGTH_TAILS = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT patient_id, n_rows, count(*) OVER () AS patients,
            round(quantile_cont(n_rows, 0.01) OVER (), 9) AS low,
            round(quantile_cont(n_rows, 0.99) OVER (), 9) AS high
     FROM {PATIENTS})
 SELECT patient_id, n_rows, if(n_rows < low, 'short', 'long') AS tail,
        if(n_rows < low, low, high) AS cutoff, 100.0 * count(*) OVER () / patients AS tails_pct
-FROM judged WHERE n_rows < low OR n_rows > high
+FROM checked WHERE n_rows < low OR n_rows > high
 """
 
 STAY_BY_OUTCOME = f"""

@@ -13,7 +13,8 @@ def spearman_of(pairs: list[tuple[str, str]]) -> str:
     return f"""
     WITH pairs(variable_a, variable_b) AS (VALUES {", ".join(map(str, pairs))}),
     cells AS MATERIALIZED (
-        SELECT * FROM {cells_of("icu_hours", columns, "patient_id, time_step")} WHERE value NOTNULL),
+        SELECT * FROM {cells_of("icu_hours", columns, "patient_id, time_step")}
+        WHERE value NOTNULL),
     together AS MATERIALIZED (
         SELECT a.variable_name AS variable_a, b.variable_name AS variable_b,
                a.value AS x, b.value AS y

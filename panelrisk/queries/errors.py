@@ -69,6 +69,6 @@ def delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_and_missed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Orders septic patients for a clinician to look at: latest catches and nearest misses first."""
+    """Orders septic patients for clinicians to study: latest catches and nearest misses first."""
     ranked = delays.review_order(delays.detection_delays(*_tested(spark, data_dir)))
     return reported(ranked, "late_and_missed", output, ["outcome"])

@@ -96,7 +96,8 @@ FROM chosen LEFT JOIN ({_swept("test")}) USING (model_name, threshold)
 
 CONFUSION_CELLS = f"""
 SELECT model_name, case_level, actual AS y_true, predicted AS y_pred,
-       count(*) FILTER (cases.y_true = actual AND (y_prob >= threshold)::int = predicted) AS n_cases,
+       count(*) FILTER (cases.y_true = actual AND (y_prob >= threshold)::int = predicted)
+           AS n_cases,
        n_cases / greatest(count(*) FILTER (cases.y_true = actual), 1) AS class_share
 FROM (SELECT *, unnest([0, 0, 1, 1]) AS actual, unnest([0, 1, 0, 1]) AS predicted FROM {_BY_LEVEL})
     cases
@@ -115,10 +116,11 @@ QUALIFY row_number() OVER (
     PARTITION BY case_level, metric ORDER BY round(metric_value, 4) DESC, model_name) = 1
 """
 
+_FACTS = {"count": "n_cases", "positives": "n_positives"} | {name: name for name in _METRICS}
 _SIDE_BY_SIDE = ", ".join(
     f'by_{level}."{column}" AS {level}_{name}'
     for level in ("row", "patient")
-    for name, column in zip(["count", "positives", *_METRICS], ["n_cases", "n_positives", *_METRICS])
+    for name, column in _FACTS.items()
 )
 
 EVALUATE_MODELS = f"""

@@ -1,4 +1,4 @@
-"""The ingestion queries in DuckDB SQL. Every field becomes a row, and good lines are pivoted back."""
+"""The ingestion queries in DuckDB SQL. Fields become rows, and good lines are pivoted back."""
 
 from panelrisk.schema import INTEGER_COLUMNS, LABEL, VARIABLES, sql_type
 
@@ -29,7 +29,7 @@ findings AS (
            arg_min(header_name, ordinal) FILTER (NOT readable) AS unreadable,
            max(try_cast(field AS int)) FILTER (variable_name = '{LABEL}') AS label
     FROM cells GROUP BY ALL),
-judged AS (
+checked AS (
     SELECT hospital, file_name, time_step, line,
            CASE WHEN len(string_split(line, '|')) <> len(header)
                 THEN len(string_split(line, '|')) || ' fields under a header of ' || len(header)
@@ -46,20 +46,20 @@ _PIVOTED = ", ".join(
 BUILD_DATASET = f"""
 WITH {_LINES}
 SELECT hospital || '_' || file_name[:-5] AS patient_id, hospital, time_step, {_PIVOTED}
-FROM cells JOIN judged USING (hospital, file_name, time_step)
+FROM cells JOIN checked USING (hospital, file_name, time_step)
 WHERE reason IS NULL GROUP BY hospital, file_name, time_step
 """
 
 QUARANTINED_LINES = f"""
 WITH {_LINES}
-SELECT hospital, file_name, time_step AS position, reason, line FROM judged WHERE reason NOTNULL
+SELECT hospital, file_name, time_step AS position, reason, line FROM checked WHERE reason NOTNULL
 """
 
 FILE_AUDIT = f"""
 WITH {_LINES},
 counted AS (
     SELECT hospital, file_name, count(*) AS n_lines, count(reason) AS n_bad_lines
-    FROM judged GROUP BY ALL),
+    FROM checked GROUP BY ALL),
 layouts AS (
     SELECT hospital, file_name,
            ((SELECT count(*) FROM panel_variables) - count(variable_name))::int AS n_absent_columns,
@@ -70,5 +70,6 @@ SELECT hospital, file_name,
        CASE WHEN NOT is_patient THEN 'ignored' WHEN n_lines ISNULL THEN 'no_data' ELSE 'read' END
            AS status,
        n_lines, n_bad_lines, n_absent_columns, n_unknown_columns
-FROM files LEFT JOIN counted USING (hospital, file_name) LEFT JOIN layouts USING (hospital, file_name)
+FROM files LEFT JOIN counted USING (hospital, file_name)
+LEFT JOIN layouts USING (hospital, file_name)
 """

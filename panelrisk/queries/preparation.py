@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from panelrisk import clinical
 from panelrisk.functions.draws import DEFAULT_SEED
 from panelrisk.functions.sql import literal
-from panelrisk.operators import cohort, missingness, sampling, scaling, temporal
+from panelrisk.operators import cohort, distributions, missingness, sampling, scaling, temporal
 from panelrisk.operators.checks import require_complete
 from panelrisk.operators.cleaning import CLINICAL_RULES, clean
 from panelrisk.operators.frames import aggregate, keep, union_all
 from panelrisk.operators.joins import join_patients
 from panelrisk.operators.preprocessing import FeatureRecipe, decide_preprocessing, indicator_name
+from panelrisk.operators.quantiles import distribution, value_counts
 from panelrisk.plans import prepare
 from panelrisk.queries.reporting import reported
 from panelrisk.schema import KEYS, LABEL, ROW_KEY, feature_columns
@@ -40,6 +41,14 @@ def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.split_balance(read_features(spark, data_dir))
 
 
+def split_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describes every feature in train and in test, so that a shift between them shows."""
+    rows = read_features(spark, data_dir)
+    features = feature_columns(rows)
+    spread = distribution(value_counts(rows, features, ["split"]), ["split", "variable_name"])
+    return distributions.describe(spread, features, by=["split"])
+
+
 def negative_downsample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Picks the rows for searching settings: all septic training patients, and two others each."""
     train = read_features(spark, data_dir, "train")

@@ -46,10 +46,9 @@ def cleaned(table: str) -> str:
 def serving_features(table: str, carry: str = "patient_id, time_step") -> str:
     """The serving model's features for the raw rows of ``table``."""
     flags = ", ".join(f"({name} IS NULL)::int AS {name}_missing" for name in FLAGGED)
+    stored = "SELECT max(fill_value) FROM model_inputs WHERE model_name = 'boosted'"
     imputed = ", ".join(
-        f"""coalesce({name}, (SELECT max(fill_value) FROM model_inputs
-                              WHERE model_name = 'boosted' AND feature_name = '{name}')) AS {name}"""
-        for name in IMPUTED
+        f"coalesce({name}, ({stored} AND feature_name = '{name}')) AS {name}" for name in IMPUTED
     )
     return f"""
     WITH flagged AS (SELECT *, {flags} FROM ({cleaned(table)})),
@@ -100,6 +99,18 @@ FROM patients GROUP BY split
 
 _FEATURE_CELLS = cells_of("feature_rows", [*KEPT, *DERIVED], "split")
 
+_PERCENTILES = ", ".join(
+    f"quantile_cont(value, {pct / 100}) AS p{pct:02d}" for pct in (1, 5, 25, 50, 75, 95, 99)
+)
+DESCRIPTION = f"""
+count(value) AS n_values, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min_value,
+{_PERCENTILES}, max(value) AS max_value
+"""
+
+SPLIT_DISTRIBUTIONS = f"""
+SELECT split, variable_name, {DESCRIPTION} FROM {_FEATURE_CELLS} GROUP BY split, variable_name
+"""
+
 SCALING_STATISTICS = f"""
 WITH described AS (
     SELECT variable_name AS feature_name, bool_and(value IN (0, 1)) AS is_binary,

@@ -8,7 +8,7 @@ from panelrisk.clinical import (
 )
 from panelrisk.queries.cohort_sql import PATIENTS, histogram_of
 from panelrisk.queries.correlation_sql import spearman_of
-from panelrisk.queries.preparation_sql import cells_of
+from panelrisk.queries.preparation_sql import DESCRIPTION, cells_of
 from panelrisk.schema import LABEL, VARIABLES
 
 _HOURS = "(SELECT *, max(sepsis_label) OVER (PARTITION BY patient_id) AS septic FROM icu_hours)"
@@ -77,13 +77,8 @@ SELECT interval_no, step_interval, count(pct) AS n_rows, avg(pct) AS mean_missin
 FROM phases LEFT JOIN hours ON time_step BETWEEN low AND high GROUP BY interval_no, step_interval
 """
 
-_PERCENTILES = ", ".join(
-    f"quantile_cont(value, {pct / 100}) AS p{pct:02d}" for pct in (1, 5, 25, 50, 75, 95, 99)
-)
-
 DESCRIBE_VARIABLES = f"""
-SELECT variable_name, family_name, count(value) AS n_values, avg(value) AS mean,
-       stddev_samp(value) AS std, min(value) AS min_value, {_PERCENTILES}, max(value) AS max_value
+SELECT variable_name, family_name, {DESCRIPTION}
 FROM {_CELLS} JOIN panel_variables USING (variable_name) GROUP BY variable_name, family_name
 """
 
@@ -157,7 +152,8 @@ IQR_OUTLIERS = f"SELECT * FROM ({_ALL_OUTLIERS}) WHERE variable_name IN {tuple(P
 RANGE_VIOLATIONS = f"""
 WITH ranges(variable_name, low, high) AS (
     VALUES {", ".join(str((name, *bounds)) for name, bounds in PLAUSIBLE_RANGES.items())})
-SELECT variable_name, low::double AS range_low, high::double AS range_high, count(value) AS n_values,
+SELECT variable_name, low::double AS range_low, high::double AS range_high,
+       count(value) AS n_values,
        count(*) FILTER (value < low) AS n_below, count(*) FILTER (value > high) AS n_above,
        100.0 * (n_below + n_above) / nullif(n_values, 0) AS violation_pct
 FROM ranges JOIN {_CELLS} USING (variable_name) GROUP BY variable_name, low, high

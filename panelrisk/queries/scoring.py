@@ -7,10 +7,9 @@ registry among the tables, with its serving model.
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrisk import schema
-from panelrisk.model import CHANCE
+from panelrisk.model import LINEAR, TREE_MEAN, TREE_SUM
 from panelrisk.operators import attribution, scoring, serving
 from panelrisk.operators.frames import use_all_cores
-from panelrisk.operators.sampling import sample_rows
 from panelrisk.plans import serve
 from panelrisk.session import scratch_folder
 from panelrisk.sources.models import load_model, load_registry
@@ -46,7 +45,7 @@ def score_raw_panel(
 
 def score_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores the test rows with each stored model that has inputs, for comparison."""
-    models = [model for model in load_registry(spark, data_dir) if model.kind != CHANCE]
+    models = load_registry(spark, data_dir, kinds=(LINEAR, TREE_MEAN, TREE_SUM))
     return scoring.score_side_by_side(read_features(spark, data_dir, "test"), models)
 
 
@@ -68,6 +67,16 @@ def request_totals(
     return serving.request_totals(serving.answer_requests(_requests(spark, data_dir), model))
 
 
+def request_responses(
+    spark: SparkSession, data_dir: str, model_location: str | None = None
+) -> DataFrame:
+    """Gives the JSON text with which each accepted request is answered."""
+    model = load_model(spark, model_location or data_dir)
+    responses = serving.responses(serving.answer_requests(_requests(spark, data_dir), model))
+    body = "struct(predictions, total_records, total_alerts), map('ignoreNullFields', 'false')"
+    return responses.selectExpr("request_id", f"to_json({body}) AS response")
+
+
 def feature_attribution(
     spark: SparkSession, data_dir: str, model_location: str | None = None
 ) -> DataFrame:
@@ -89,5 +98,4 @@ def sampled_attribution_summary(
 ) -> DataFrame:
     """Estimates the same list from a repeatable sample of test rows."""
     model = load_model(spark, model_location or data_dir)
-    sample = sample_rows(read_features(spark, data_dir, "test"), rows)
-    return attribution.attribution_summary(sample, model).withColumnRenamed("n_rows", "n_sampled")
+    return attribution.sampled_summary(read_features(spark, data_dir, "test"), model, rows)

@@ -17,7 +17,7 @@ def scored(
     models: str = "model_name = 'boosted'",
     features: list[str] = SERVING_FEATURES,
 ) -> str:
-    """``model_name``, the ``keys`` and the verdict for each row of a query and each chosen model."""
+    """``model_name``, the ``keys`` and the verdict for each row of a query and chosen model."""
     return f"""
     WITH RECURSIVE
     cases AS MATERIALIZED (
@@ -38,7 +38,8 @@ def scored(
         FROM walk JOIN nodes USING (node_id) WHERE is_leaf
         UNION ALL
         SELECT case_no, model_name, weight * (value - center) / spread
-        FROM (SELECT case_no, unnest({features}) AS feature_name, unnest(inputs) AS value FROM cases)
+        FROM (SELECT case_no, unnest({features}) AS feature_name, unnest(inputs) AS value
+              FROM cases)
         JOIN model_inputs USING (feature_name) JOIN cards USING (model_name)
         WHERE model_kind = 'linear'),
     probabilities AS (
@@ -101,14 +102,15 @@ findings AS (
 statuses AS MATERIALIZED (
     SELECT request_id, received_at,
            CASE WHEN json_type(listed) IS DISTINCT FROM 'ARRAY' OR request_id IN (
-                    SELECT request_id FROM records WHERE json_type(record) IS DISTINCT FROM 'OBJECT')
+                    SELECT request_id FROM records
+                    WHERE json_type(record) IS DISTINCT FROM 'OBJECT')
                 THEN 'malformed'
                 WHEN json_array_length(listed) = 0 THEN 'empty'
                 WHEN features IS DISTINCT FROM {len(SERVING_FEATURES)} THEN 'missing_feature'
                 WHEN NOT readable THEN 'bad_value' ELSE 'ok' END AS status
     FROM bodies LEFT JOIN findings USING (request_id))
 SELECT request_id, received_at, coalesce(record_no, 0) AS record_no, status, patient_id, iculos,
-       {VERDICT}, 'boosted' AS model_name
+       {VERDICT}, model_name
 FROM statuses LEFT JOIN ({scored(_ACCEPTED, "request_id, record_no, patient_id, iculos")})
     USING (request_id)
 """

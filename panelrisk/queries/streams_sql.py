@@ -35,7 +35,8 @@ FROM ({ANSWERS}) GROUP BY hour_start
 """
 
 STREAM_FEATURES = f"""
-SELECT * FROM (SELECT {_KEY}, is_late FROM {_ARRIVALS}) LEFT JOIN ({_ON_TIME_FEATURES}) USING ({_KEY})
+SELECT * FROM (SELECT {_KEY}, is_late FROM {_ARRIVALS})
+LEFT JOIN ({_ON_TIME_FEATURES}) USING ({_KEY})
 """
 
 STREAM_RAW_SCORES = f"SELECT {_KEY}, {VERDICT} FROM ({scored(_ON_TIME_FEATURES, _KEY)})"

@@ -1,8 +1,8 @@
 """Saving, loading and publishing models.
 
 A model lives either in a *bundle*, a folder with one ``model.json``, or in a *registry*, a folder
-with the tables ``model_cards``, ``model_inputs`` and ``tree_nodes`` for several models. A bundle is a
-single document so that replacing it can never pair new trees with an old threshold.
+with the tables ``model_cards``, ``model_inputs`` and ``tree_nodes`` for several models. A bundle is
+a single document, so that replacing it can never pair new trees with an old threshold.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import Row, SparkSession
 
 from panelrisk.functions.alerts import DEFAULT_THRESHOLD
 from panelrisk.functions.sql import literal
-from panelrisk.model import ModelInput, Node, StoredModel
+from panelrisk.model import KINDS, MAX_NODES, ModelInput, Node, StoredModel
 from panelrisk.operators.frames import collect_small
 from panelrisk.session import in_parallel
 from panelrisk.sources import storage
@@ -22,9 +22,6 @@ from panelrisk.sources.tables import read_table, table_path
 # The registry model that answers requests unless another is named.
 SERVING_MODEL = "boosted"
 
-# Every executor holds a copy of the model. At this size, that takes about 250 MB.
-MAX_NODES = 5_000_000
-
 _BUNDLE_FILE = "model.json"
 _REGISTRY = {
     "model_cards": "model_name string, model_kind string, threshold double, base_margin double",
@@ -61,14 +58,17 @@ def load_model(spark: SparkSession, location: str, name: str = SERVING_MODEL) ->
         return load_bundle(spark, location)
     if not storage.exists(spark, table_path(location, "model_cards")):
         raise FileNotFoundError(f"There is no model at {location}")
-    found = load_registry(spark, location, f"model_name = {literal(name)}")
+    found = load_registry(spark, location, name)
     if not found:
         raise ValueError(f"Model {name} has no card in {location}")
     return found[0]
 
 
-def load_registry(spark: SparkSession, folder: str, condition: str = "true") -> list[StoredModel]:
-    """Loads the registry's models whose ``model_name`` meets the SQL ``condition``."""
+def load_registry(
+    spark: SparkSession, folder: str, name: str | None = None, kinds: Sequence[str] = KINDS
+) -> list[StoredModel]:
+    """Loads a registry's models of the given ``kinds``: all of them, or the one called ``name``."""
+    condition = "true" if name is None else f"model_name = {literal(name)}"
 
     def rows_of(table: str) -> list[Row]:
         stored = read_table(spark, folder, table, _REGISTRY[table])
@@ -82,6 +82,7 @@ def load_registry(spark: SparkSession, folder: str, condition: str = "true") ->
             [row for row in nodes if row.model_name == card.model_name],
         )
         for card in sorted(cards, key=lambda card: card.model_name)
+        if card.model_kind in kinds
     ]
 
 
@@ -103,8 +104,11 @@ def load_inputs(spark: SparkSession, location: str, name: str = SERVING_MODEL) -
 
 
 def _inputs_of(name: str, rows: Sequence[Row]) -> list[ModelInput]:
-    own = sorted((r for r in rows if r.model_name == name), key=lambda r: (r.ordinal, r.feature_name))
-    return [ModelInput(r.feature_name, r.fill_value, r.center, r.spread, r.weight) for r in own]
+    return [
+        ModelInput(row.feature_name, row.fill_value, row.center, row.spread, row.weight)
+        for row in sorted(rows, key=lambda row: (row.ordinal, row.feature_name))
+        if row.model_name == name
+    ]
 
 
 def _assemble(card: Row, inputs: Sequence[ModelInput], nodes: Sequence[Row]) -> StoredModel:
@@ -116,9 +120,8 @@ def _assemble(card: Row, inputs: Sequence[ModelInput], nodes: Sequence[Row]) ->
         raise ValueError(f"The feature list of model {card.model_name} lacks {', '.join(unlisted)}")
 
     def node_of(row: Row) -> Node:
-        feature = 0 if row.is_leaf else input_at[row.feature_name]
-        left, right = node_at[row.left_id], node_at[row.right_id]
-        return Node(feature, row.split_value, row.missing_left, left, right, row.leaf_value, row.cover)
+        test = (0 if row.is_leaf else input_at[row.feature_name], row.split_value, row.missing_left)
+        return Node(*test, node_at[row.left_id], node_at[row.right_id], row.leaf_value, row.cover)
 
     return StoredModel(
         name=card.model_name,

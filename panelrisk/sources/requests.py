@@ -52,7 +52,8 @@ def request_records(requests: DataFrame, features: Sequence[str]) -> DataFrame:
 
     names = literal_array(features)
     # A null and an absent key parse alike, so the keys are read too, but only if there is a doubt.
-    keys = f"flatten(transform({_parsed('map<string, string>')}.parts[0].records, r -> map_keys(r)))"
+    as_maps = f"{_parsed('map<string, string>')}.parts[0].records"
+    keys = f"flatten(transform({as_maps}, r -> map_keys(r)))"
     in_doubt = f"exists({values_of('records[0]')}, value -> value IS NULL)"
     absent = f"IF({in_doubt}, array_except({names}, {keys}), array())"
     wrong = f"transform({values_of('r')}, (v, i) -> IF(NOT {is_decimal('v')}, {names}[i], NULL))"

@@ -45,7 +45,9 @@ def write_table(
     return keep(stored, *frame.columns)
 
 
-def write_report(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> None:
+def write_report(
+    frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+) -> None:
     """Writes the CSV report ``name`` in place of its earlier version. Lists are written as JSON."""
     lists = [column for column, kind in frame.dtypes if kind.startswith("array")]
     flat = with_columns(frame, {column: f"to_json({quoted(column)})" for column in lists})

@@ -34,7 +34,8 @@ def measurements(draw: random.Random) -> dict:
         if name in INTEGER_COLUMNS:
             values[name] = draw.randint(0, 1)
         else:
-            values[name] = float(draw.choice(_EDGE_VALUES.get(name, [round(draw.gauss(50, 30), 1)])))
+            ordinary = round(draw.gauss(50, 30), 1)
+            values[name] = float(draw.choice(_EDGE_VALUES.get(name, [ordinary])))
     return values | {"age": 40.0 + draw.randint(0, 2), "gender": 1, "iculos": draw.randint(1, 90)}
 
 
@@ -47,7 +48,7 @@ def icu_hours() -> list[dict]:
         "B_single": ([7], {7}),
         "B_recovers": (range(1, 9), {2, 3}),
         "C_élan": (range(12, 15), set()),
-        **{f"{'AB'[n % 2]}_p{n}": (range(1, 4 + n), {3} if n % 5 == 0 else set()) for n in range(19)},
+        **{f"{'AB'[n % 2]}_p{n}": (range(1, 4 + n), set() if n % 5 else {3}) for n in range(19)},
     }
     rows = []
     for patient, (steps, positive) in records.items():
@@ -81,7 +82,7 @@ def feature_rows() -> list[dict]:
 
 
 def model_scores() -> list[dict]:
-    """Models with tied scores, scores on thresholds, a single class, one split, or nothing usable."""
+    """Models with ties, scores on thresholds, a single class, one split, or nothing usable."""
     draw = random.Random(3)
     models = {
         "boosted": lambda label: (label, round(draw.betavariate(2 + 2 * label, 3), 6)),
@@ -166,7 +167,7 @@ def score_requests() -> list[dict]:
 
 
 def monitor_feed() -> list[dict]:
-    """In arrival order, with repeats, corrections, late and simultaneous messages, NaN and nulls."""
+    """In arrival order, with repeated, corrected, late and simultaneous messages, and NaN."""
     draw = random.Random(6)
     rows = []
     for number in range(120):
@@ -175,7 +176,8 @@ def monitor_feed() -> list[dict]:
         keys = {"message_id": number, "patient_id": patient, "hospital": "A", "time_step": step}
         arrival = START + timedelta(hours=number // 3 + draw.choice([0] * 9 + [30]))
         oddity = draw.choice([{}, {}, {"hr": float("nan")}, {"age": float("nan"), "iculos": None}])
-        rows += [keys | {"received_at": arrival} | measurements(draw) | oddity] * draw.choice([1, 1, 2])
+        message = keys | {"received_at": arrival} | measurements(draw) | oddity
+        rows += [message] * draw.choice([1, 1, 2])
     return sorted(rows, key=lambda row: (row["received_at"], row["message_id"]))
 
 

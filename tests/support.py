@@ -34,7 +34,8 @@ def write_rows(folder: Path, name: str, rows: Sequence[Mapping]) -> None:
 def copy_tables(folder: Path, *names: str, scale: str = "sf0.001") -> None:
     """Copies given tables into ``folder``."""
     for name in names:
-        pq.write_table(pq.read_table(f"{data_dir(scale)}/{name}.parquet"), folder / f"{name}.parquet")
+        table = pq.read_table(f"{data_dir(scale)}/{name}.parquet")
+        pq.write_table(table, folder / f"{name}.parquet")
 
 
 def run_sql(folder: str | Path, statement: str, **extra: pa.Table) -> pa.Table:
@@ -76,7 +77,11 @@ def rows_of(frame: DataFrame, *order: str) -> list[tuple]:
 @contextmanager
 def small_limits(spark: SparkSession, group_rows: int = 4) -> Iterator[None]:
     """Makes a few rows count as huge, so that groups are split and nothing is broadcast."""
-    limits = {GROUP_ROWS: group_rows, BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    limits = {
+        GROUP_ROWS: group_rows,
+        BROADCAST_BYTES: 0,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
     for key, value in limits.items():
         spark.conf.set(key, str(value))
     try:

@@ -60,13 +60,15 @@ def test_running_sums_and_positions(spark, any_size, skewed):
 def test_prior_max_excludes_the_row_itself(spark, any_size, skewed):
     rising = skewed.sort_values("name").assign(size=lambda rows: rows["size"] + np.arange(301) // 9)
     earlier = rising.groupby("key")["size"].transform(lambda sizes: sizes.cummax().shift())
-    found = ordering.with_prior_max(spark.createDataFrame(as_arrow(rising)), ["key"], ["name"], "size")
+    frame = spark.createDataFrame(as_arrow(rising))
+    found = ordering.with_prior_max(frame, ["key"], ["name"], "size")
     assert_same_rows(found, as_arrow(rising.assign(prior_max=earlier)))
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_join_equals_a_plain_join(spark, any_size, how):
-    rows = spark.range(300).selectExpr("IF(id < 200, id % 2, id % 9) AS patient_id", "id AS time_step")
+    two_are_hot = "IF(id < 200, id % 2, id % 9) AS patient_id"
+    rows = spark.range(300).selectExpr(two_are_hot, "id AS time_step")
     patients = spark.range(1, 12).selectExpr("id AS patient_id", "id * 10 AS fact")
     assert_same_rows(join_patients(rows, patients, how), rows.join(patients, "patient_id", how))
 
@@ -77,7 +79,7 @@ def test_salted_join_deals_a_hot_key_to_many_tasks(spark):
     try:
         with small_limits(spark):
             joined = salted_join(rows, spark.range(1).toDF("key"), ["key"], spread_by=["id"])
-            tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+            tasks = joined.selectExpr("spark_partition_id() AS id").groupBy("id").count().collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert sum(task["count"] for task in tasks) == 4000
@@ -115,7 +117,8 @@ RECORDS = st.dictionaries(
 @given(records=RECORDS, window=st.sampled_from([6, 3, 1]))
 def test_blocks_with_context_equal_one_window_per_patient(spark, records, window):
     rows = [(*key, *values) for key, values in records.items()]
-    frame = local_table(spark, rows, "patient_id string, time_step bigint, filled double, raw double")
+    schema = "patient_id string, time_step bigint, filled double, raw double"
+    frame = local_table(spark, rows, schema)
     expected = pd.DataFrame(rows, columns=frame.columns).astype({"filled": float, "raw": float})
     expected = expected.sort_values("time_step")
     expected["filled"] = expected.groupby("patient_id")["filled"].ffill()
@@ -139,11 +142,12 @@ def test_a_value_is_carried_across_the_whole_range_of_steps(spark):
 
 def test_trends_skip_absent_variables(spark):
     frame = local_table(spark, [("a", 1, 5.0)], "patient_id string, time_step bigint, hr double")
-    assert temporal.with_trends(frame, ["hr", "sbp"]).columns[3:] == ["hr_rolling_mean_6h", "hr_diff_1h"]
+    added = temporal.with_trends(frame, ["hr", "sbp"]).columns[3:]
+    assert added == ["hr_rolling_mean_6h", "hr_diff_1h"]
 
 
 def test_grid_adds_the_missing_cells(spark):
-    report = local_table(spark, [("m", "b", 3, 0.5)], "key string, cell string, n bigint, mean double")
+    report = local_table(spark, [("m", "b", 3, 0.5)], "key string, cell string, n int, mean double")
     whole = fill_grid(report, ["key"], {"cell": ["a", "b"]}, zeros=["n"])
     assert rows_of(whole, "cell") == [("m", "a", 0, None), ("m", "b", 3, 0.5)]
 

@@ -23,7 +23,10 @@ from tests.support import (
     write_rows,
 )
 
-SCORES = "model_name string, split string, patient_id string, time_step bigint, y_true int, y_prob double"
+SCORES = (
+    "model_name string, split string, patient_id string, time_step bigint, "
+    "y_true int, y_prob double"
+)
 
 
 def scores_of(spark, labels, scores, model="m", split="oof"):
@@ -87,7 +90,8 @@ def test_approximate_areas_stay_within_their_tolerance(spark, distort):
 
 def test_rewriting_one_model_leaves_the_others(spark, tmp_path):
     folder = str(tmp_path)
-    both = scores_of(spark, [0, 1], [0.1, 0.6], "007").union(scores_of(spark, [0, 1], [0.2, 0.7], "b/c"))
+    both = scores_of(spark, [0, 1], [0.1, 0.6], "007")
+    both = both.union(scores_of(spark, [0, 1], [0.2, 0.7], "b/c"))
     predictions.write_predictions(both, {}, folder)
     predictions.write_predictions(scores_of(spark, [1], [0.8], "b/c"), {"b/c": 0.9}, folder)
     stored = predictions.read_predictions(spark, folder)
@@ -105,8 +109,8 @@ def tables_with_models(folder, keep: dict[str, str]) -> str:
     folder.mkdir()
     copy_tables(folder, "feature_rows", *odd_tables.FIXED_TABLES)
     logged = pq.read_table(f"{data_dir('sf0.01')}/model_scores.parquet").to_pylist()
-    kept = [row | {"model_name": keep[row["model_name"]]} for row in logged if row["model_name"] in keep]
-    write_rows(folder, "model_scores", kept)
+    renamed = [row | {"model_name": keep.get(row["model_name"])} for row in logged]
+    write_rows(folder, "model_scores", [row for row in renamed if row["model_name"]])
     return str(folder)
 
 
@@ -118,14 +122,16 @@ def test_the_winner_is_explained_and_replaces_the_published_model(spark, tmp_pat
         published = load_model(spark, str(output / "serving"))
         assert published.name == comparison.where("is_best").first().model_name == winner
 
-    assert published.threshold == 0.58 and published.nodes == load_model(spark, tables, winner).nodes
+    assert published.threshold == 0.58
+    assert published.nodes == load_model(spark, tables, winner).nodes
     assert published.metadata["selected_by"] == {"metric": "auprc", "level": "row"}
     best = json.loads((output / "best_model.json").read_text())
     assert best["row_auprc"] == round(comparison.where("is_best").first().row_auprc, 4)
     assert list(read_csv_report(output, "comparison").model_name) == ["forest", "baseline"]
     for curve in ("roc_points", "precision_recall_points"):
         assert set(read_csv_report(output, curve).model_name) == {"forest", "baseline"}
-    sizes = {"confusion": 8, "forest_importance": 20, "forest_attribution": 20}
+    explanations = ("logistic_importance", "forest_importance", "forest_attribution")
+    sizes = {"confusion": 8} | dict.fromkeys(explanations, 20)
     assert {name: len(read_csv_report(output, name)) for name in sizes} == sizes
 
 

@@ -1,4 +1,4 @@
-"""Learners find a planted signal, without ever seeing the patients that they are judged on."""
+"""Learners find a planted signal, without ever seeing the patients that they are measured on."""
 
 import json
 from dataclasses import replace
@@ -10,8 +10,8 @@ import pytest
 
 from panelrisk.learning import fitting, validation
 from panelrisk.learning.learners import BOOSTED, BOOSTED_DEEP, FOREST, LEARNERS, LOGISTIC
-from panelrisk.operators import scoring
-from panelrisk.operators.frames import with_columns
+from panelrisk.operators import attribution, scoring
+from panelrisk.operators.frames import aggregate, with_columns
 from panelrisk.plans import train
 from panelrisk.queries import training
 from panelrisk.settings import ALL_MODELS, TrainSettings
@@ -60,15 +60,23 @@ def test_a_learner_generalises_and_its_stored_form_scores_alike(spark, cohort_di
     predictions = fitted.predict(rows)
     held_out = predictions.where("split = 'test'").toPandas()
     assert auroc(held_out.y_true, held_out.y_prob) > 0.85
-    assert held_out.y_prob.between(0, 1).all() and held_out.y_prob[held_out.y_true == 1].mean() > 0.5
-    stored = scoring.with_probability(rows, fitted.to_stored(spark), "y_prob")
-    shown = ("patient_id", "time_step", "y_prob")
-    assert_same_rows(stored.select(*shown), predictions.select(*shown))
+    assert held_out.y_prob.between(0, 1).all()
+    assert held_out.y_prob[held_out.y_true == 1].mean() > 0.5
+    model, keys = fitted.to_stored(spark), ["patient_id", "time_step"]
+    wanted = predictions.select(*keys, "y_prob")
+    rescored = scoring.with_probability(rows, model, "y_prob")
+    assert_same_rows(rescored.select(*keys, "y_prob"), wanted)
+    if model.has_trees:
+        output = "sum(contribution) + max(base_value)"
+        probability = output if learner is FOREST else f"1 / (1 + exp(-({output})))"
+        parts = attribution.contributions(rows, model)
+        assert_same_rows(aggregate(parts, keys, f"{probability} AS y_prob"), wanted)
 
 
 def test_a_fit_ignores_row_order_and_test_rows(spark, cohort_dir, tmp_path):
     rows = read_features(spark, cohort_dir)
-    flipped = with_columns(rows, {"sepsis_label": "IF(split = 'test', 1 - sepsis_label, sepsis_label)"})
+    wrong_in_test = "IF(split = 'test', 1 - sepsis_label, sepsis_label)"
+    flipped = with_columns(rows, {"sepsis_label": wrong_in_test})
     write_table(flipped.repartition(5, "hr"), str(tmp_path), "feature_rows")
     first, second = (training.boosted_model(spark, f, trees=3) for f in (cohort_dir, str(tmp_path)))
     assert_same_rows(first.drop("y_true"), second.drop("y_true"))
@@ -79,7 +87,8 @@ def test_coefficients_reach_the_optimum_that_newtons_method_finds(spark):
     rows = read_features(spark, folder, "train").toPandas()
     labels, values = rows.sepsis_label.to_numpy(), rows.iloc[:, 4:-1].astype(float)
     ranges = (values.quantile(0.75) - values.quantile(0.25)).replace(0, 1)
-    scaled = ((values - values.median()) / ranges).assign(**values.loc[:, values.isin([0, 1]).all()])
+    binary = values.loc[:, values.isin([0, 1]).all()]
+    scaled = ((values - values.median()) / ranges).assign(**binary)
     matrix = scaled.assign(intercept=1.0).to_numpy()
     weights = strength * len(labels) / (2 * np.bincount(labels)[labels])
     penalised = np.r_[np.ones(values.shape[1]), 0]
@@ -95,7 +104,8 @@ def test_coefficients_reach_the_optimum_that_newtons_method_finds(spark):
         best -= np.linalg.solve(curvature, matrix.T @ (weights * (p - labels)) + penalised * best)
 
     found = training.logistic_coefficients(spark, folder).toPandas().set_index("feature_name")
-    assert objective(found.coefficient[[*values, "intercept"]].to_numpy()) < 1.0002 * objective(best)
+    fitted = found.coefficient[[*values, "intercept"]].to_numpy()
+    assert objective(fitted) < 1.0002 * objective(best)
     ranked = found.dropna().sort_values("size_rank")
     assert list(ranked.size_rank) == list(range(1, 58))
     assert ranked.coefficient.abs().is_monotonic_decreasing
@@ -180,10 +190,12 @@ def trained(spark, cohort_dir, tmp_path_factory):
 
 def test_every_model_predicts_every_row_at_its_best_threshold(cohort, trained):
     _, predictions = trained
-    assert predictions.groupby("model_name").size().to_dict() == dict.fromkeys(ALL_MODELS, len(cohort))
+    sizes = predictions.groupby("model_name").size()
+    assert sizes.to_dict() == dict.fromkeys(ALL_MODELS, len(cohort))
     assert (predictions.y_pred == (predictions.y_prob >= predictions.threshold)).all()
     for name in LEARNERS:
-        oof, test = (predictions.query(f"model_name == '{name}' & split == '{s}'") for s in ("oof", "test"))
+        own = predictions[predictions.model_name == name]
+        oof, test = own[own.split == "oof"], own[own.split == "test"]
         grid = np.arange(5, 96) / 100
         alerts = oof.y_prob.to_numpy() >= grid[:, None]
         f1 = 2 * (alerts @ oof.y_true) / (alerts.sum(axis=1) + oof.y_true.sum())
@@ -217,6 +229,6 @@ def test_training_saves_models_and_reports(spark, trained):
         ("split = 'test' OR sepsis_label = 0", TrainSettings(), "no septic patient"),
     ],
 )
-def test_training_refuses_a_hopeless_run(spark, cohort_dir, tmp_path, condition, settings, complaint):
+def test_a_hopeless_run_is_refused(spark, cohort_dir, tmp_path, condition, settings, complaint):
     with pytest.raises(ValueError, match=complaint):
         train.train_all(read_features(spark, cohort_dir).where(condition), str(tmp_path), settings)

@@ -22,7 +22,7 @@ HOURS = "patient_id string, time_step bigint, hr double"
 
 
 def hours_of(spark, **records):
-    rows = [(name, step, hr) for name, values in records.items() for step, hr in enumerate(values, 1)]
+    rows = [(name, step, hr) for name in records for step, hr in enumerate(records[name], 1)]
     return local_table(spark, rows, HOURS)
 
 
@@ -75,7 +75,8 @@ def test_a_variable_without_training_values_is_an_error(spark):
 
 
 def test_a_recipe_is_recovered_from_a_models_inputs():
-    recipe = FeatureRecipe(["hr", "bun", "age"], {"hr": 80.0, "bun": 9.0}, ["bun"], ["hr"], window=4)
+    fills = {"hr": 80.0, "bun": 9.0}
+    recipe = FeatureRecipe(["hr", "bun", "age"], fills, ["bun"], ["hr"], window=4)
     inputs = [ModelInput(name, recipe.fill_values.get(name)) for name in recipe.features]
     assert FeatureRecipe.of_inputs(inputs) == recipe
     with pytest.raises(ValueError, match="without its fill values"):

@@ -7,10 +7,15 @@ import pytest
 from panelrisk.cli import all_queries
 from tests.support import assert_same_rows, data_dir, run_sql, small_limits
 
+
+def statement_of(query) -> str | None:
+    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+
+
 STATED = [
-    pytest.param(query, statement, id=query.__name__)
+    pytest.param(query, statement_of(query), id=query.__name__)
     for query in all_queries()
-    if (statement := getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None))
+    if statement_of(query)
 ]
 
 

@@ -3,16 +3,18 @@
 import json
 import math
 
+import pyarrow as pa
 import pytest
 
 from panelrisk import schema
 from panelrisk.model import TREE_SUM, ModelInput, Node, StoredModel
 from panelrisk.operators.frames import local_table
 from panelrisk.plans import serve
+from panelrisk.queries import scoring, scoring_sql
 from panelrisk.sources.requests import request_records
 from panelrisk.sources.tables import read_table
 from tests.odd_tables import START
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of, run_sql
 
 GOOD = '{"hr": 1, "age": 2}'
 
@@ -105,3 +107,13 @@ def test_responses_and_rejections_are_written(spark, tmp_path):
     }
     rejected = read_table(spark, str(tmp_path), "rejected")
     assert rows_of(rejected) == [(1, START, "missing_feature", "no record has hr")]
+
+
+def test_response_texts_parse_back_to_the_answers(spark, odd_dir):
+    parsed = [
+        {"request_id": request_id, "record_no": number, **prediction}
+        for request_id, text in scoring.request_responses(spark, odd_dir).collect()
+        for number, prediction in enumerate(json.loads(text)["predictions"], start=1)
+    ]
+    accepted = f"SELECT * EXCLUDE (status) FROM ({scoring_sql.SERVE_REQUESTS}) WHERE status = 'ok'"
+    assert_same_rows(pa.Table.from_pylist(parsed), run_sql(odd_dir, accepted))

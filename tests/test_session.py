@@ -32,7 +32,8 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 
 def test_a_local_session_gets_one_folder_of_its_own():
     session = session_stub("local[2]", {})
-    assert shared_folder(session) == shared_folder(session) == session.sparkContext.getCheckpointDir()
+    first = shared_folder(session)
+    assert first == shared_folder(session) == session.sparkContext.getCheckpointDir()
 
 
 def test_parallel_work_keeps_order_and_raises_failures(spark):

@@ -46,12 +46,14 @@ def test_from_raw_files_to_a_model_that_scores_raw_rows(spark, tmp_path, capsys)
     params, at = write_params(tmp_path, files), stages.Folders.under(f"{tmp_path}/out")
     cli.main(["run", params])
     cli.main(["run", params])
-    assert capsys.readouterr().out.splitlines() == [f"Ran {', '.join(ALL)}", "Everything is up to date"]
+    printed = capsys.readouterr().out.splitlines()
+    assert printed == [f"Ran {', '.join(ALL)}", "Everything is up to date"]
     cli.main(["model", at.serving])
     assert json.loads(capsys.readouterr().out)["name"] == "boosted"
 
     backfilled = scoring.score_raw_panel(spark, at.panel, model_location=at.serving)
-    trained = read_predictions(spark, at.training).where("model_name = 'boosted' AND split = 'test'")
+    stored = read_predictions(spark, at.training)
+    trained = stored.where("model_name = 'boosted' AND split = 'test'")
     keys = ["patient_id", "time_step"]
     assert_same_rows(
         backfilled.join(trained, keys, "left_semi").select(*keys, "sepsis_probability", "alert"),
@@ -121,9 +123,9 @@ def test_half_replaced_outputs_are_redone_even_with_the_old_parameters(spark, se
 
 def test_the_shipped_parameter_file_states_the_defaults():
     shipped = load_settings(str(Path(__file__).parents[1] / "params.toml"))
-    train = replace(shipped.train, models=tuple(shipped.train.models), thresholds=(0.05, 0.95, 0.01))
+    lists = {name: tuple(getattr(shipped.train, name)) for name in ("models", "thresholds")}
+    train = replace(shipped.train, **lists)
     assert replace(shipped, train=train) == Settings(shipped.output, shipped.input)
-    assert tuple(shipped.train.thresholds) == train.thresholds
 
 
 def test_a_misspelt_parameter_is_an_error(tmp_path):
@@ -144,3 +146,11 @@ def test_a_query_runs_from_the_command_line_with_its_options(spark, odd_dir, tmp
     saved = str(tmp_path / "result")
     cli.main(["selected_pairs", odd_dir, "--pairs", "hr,sbp", "resp,age", "--save", saved])
     assert {row.variable_a for row in spark.read.parquet(saved).collect()} == {"hr", "resp"}
+
+
+def test_a_query_takes_its_settings_from_a_parameter_file(spark, odd_dir, tmp_path):
+    params = tmp_path / "params.toml"
+    params.write_text(f'output = "{tmp_path}"\nseed = 7\n[preprocess]\nwindow = 3\n')
+    cli.main(["preprocess_dataset", odd_dir, "--params", str(params), "--show", "1"])
+    metadata = json.loads((tmp_path / "preprocess_dataset" / "metadata.json").read_text())
+    assert (metadata["settings"]["seed"], metadata["recipe"]["window"]) == (7, 3)

@@ -81,7 +81,8 @@ def test_sketched_percentiles_and_distinct_counts(spark, sparse):
 def test_skewness_is_bias_corrected(spark):
     columns = pd.DataFrame({"x": [1, 2, 4, 10], "flat": 0.1, "few": [1, 2, None, None]})
     found = rows_of(distributions.skewness(panel_of(spark, columns), list(columns)), "skew_rank")
-    assert found == [("x", 4, pytest.approx(columns.x.skew()), 1), ("flat", 4, 0, 2), ("few", 2, None, 3)]
+    wanted = pytest.approx(columns.x.skew())
+    assert found == [("x", 4, wanted, 1), ("flat", 4, 0, 2), ("few", 2, None, 3)]
 
 
 def test_a_named_patients_timeline(spark, odd_dir):

@@ -1,5 +1,6 @@
 """A stream's result depends neither on how it is cut into batches, nor on stops and crashes."""
 
+import os
 import random
 from pathlib import Path
 
@@ -9,46 +10,77 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelrisk.operators.frames import local_table
+from panelrisk.operators.preprocessing import FeatureRecipe
 from panelrisk.queries import streams, streams_sql
-from panelrisk.streaming import sinks
+from panelrisk.schema import MONITOR_FEED
+from panelrisk.sources.models import load_inputs
+from panelrisk.streaming import sinks, ward
+from panelrisk.streaming.runtime import read_stream
 from tests import odd_tables
-from tests.support import assert_same_rows, copy_tables, rows_of, run_sql, table_schema
+from tests.support import (
+    assert_same_rows,
+    copy_tables,
+    rows_of,
+    run_sql,
+    small_limits,
+    table_schema,
+)
+
+
+@pytest.fixture(autouse=True)
+def two_state_partitions(spark):
+    """Every partition opens its own state store on each of the many restarts below."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2")
+    yield
+    spark.conf.set(key, before)
 
 
 def land(folder: Path, table: str, rows: list[dict]) -> None:
-    """Adds one file to a table."""
+    """Adds one file to a table, dated clearly after the earlier ones."""
     target = folder / f"{table}.parquet"
     target.mkdir(exist_ok=True)
-    name = f"part-{len(list(target.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, table_schema(table)), target / name)
-
-
-def run_in_pieces(spark, query, table, pieces, folder, monkeypatch, last_write):
-    """Restarts the job for each piece. In the second, it first crashes just before committing."""
-    copy_tables(folder, *odd_tables.FIXED_TABLES)
-    write_batch = sinks._write_batch
-
-    def write_then_crash(frame, path, batch_id):
-        write_batch(frame, path, batch_id)
-        if last_write in path.removeprefix(str(folder)):
-            raise RuntimeError("made-up crash")
-
-    for number, piece in enumerate(pieces):
-        land(folder, table, piece)
-        if number == 1:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                patch.setattr(sinks, "_write_batch", write_then_crash)
-                query(spark, str(folder), str(folder / "out"))
-        result = query(spark, str(folder), str(folder / "out"))
-    assert_same_rows(result, run_sql(folder, getattr(streams_sql, query.__name__.upper())))
-    return str(folder / "out")
-
-
-def test_files_load_once(spark, tmp_path, monkeypatch):
+    number = len(list(target.iterdir()))
+    file = target / f"part-{number}.parquet"
+    pq.write_table(pa.Table.from_pylist(rows, table_schema(table)), file)
+    landed = file.stat().st_mtime + number
+    os.utime(file, (landed, landed))
+
+
+@pytest.fixture
+def run_in_pieces(spark, tmp_path, monkeypatch):
+    """Restarts a job for each piece of its input, and compares its final table with SQL.
+
+    On the second piece, the job first crashes right after writing to the table ``last_write``.
+    """
+    copy_tables(tmp_path, *odd_tables.FIXED_TABLES)
+    write_batch, output = sinks._write_batch, str(tmp_path / "out")
+
+    def run(query, table: str, pieces: list[list[dict]], last_write: str) -> str:
+        def write_then_crash(frame, path, batch_id):
+            write_batch(frame, path, batch_id)
+            if last_write in path.removeprefix(output):
+                raise RuntimeError("made-up crash")
+
+        for number, piece in enumerate(pieces):
+            land(tmp_path, table, piece)
+            if number == 1:
+                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+                    patch.setattr(sinks, "_write_batch", write_then_crash)
+                    query(spark, str(tmp_path), output)
+            result = query(spark, str(tmp_path), output)
+        assert_same_rows(result, run_sql(tmp_path, getattr(streams_sql, query.__name__.upper())))
+        return output
+
+    return run
+
+
+def test_files_load_once(spark, run_in_pieces):
     files = odd_tables.patient_files()
     pieces = [files[:1], files[1:4], files[4:]]
     query = streams.stream_ingest_files
-    output = run_in_pieces(spark, query, "patient_files", pieces, tmp_path, monkeypatch, "icu_hours")
+    output = run_in_pieces(query, "patient_files", pieces, "icu_hours")
     assert sinks.read_appended(spark, output, "quarantine").count() == 15
 
 
@@ -57,16 +89,16 @@ def request_pieces() -> list[list[dict]]:
     return [requests[:4], requests[5:22], [requests[4], *requests[22:]]]
 
 
-def test_requests_are_scored_or_rejected_once(spark, tmp_path, monkeypatch):
+def test_requests_are_scored_or_rejected_once(spark, run_in_pieces):
     query, pieces = streams.stream_score_requests, request_pieces()
-    output = run_in_pieces(spark, query, "score_requests", pieces, tmp_path, monkeypatch, "predictions")
+    output = run_in_pieces(query, "score_requests", pieces, "predictions")
     rejected = sinks.read_appended(spark, output, "rejected")
     assert [row[0] for row in rows_of(rejected)] == [0, *range(9, 27)]
 
 
-def test_late_requests_count_in_their_own_hour(spark, tmp_path, monkeypatch):
+def test_late_requests_count_in_their_own_hour(run_in_pieces):
     query, pieces = streams.stream_alert_totals, request_pieces()
-    run_in_pieces(spark, query, "score_requests", pieces, tmp_path, monkeypatch, "hourly_totals")
+    run_in_pieces(query, "score_requests", pieces, "hourly_totals")
 
 
 def feed_pieces() -> list[list[dict]]:
@@ -75,27 +107,42 @@ def feed_pieces() -> list[list[dict]]:
     return [feed[:31], feed[31:36], feed[36:100], [*feed[100:], *feed[:9]]]
 
 
-def test_features_remember_history_across_restarts(spark, tmp_path, monkeypatch):
+def test_features_remember_history_across_restarts(spark, tmp_path, run_in_pieces):
     query, pieces = streams.stream_features, feed_pieces()
-    output = run_in_pieces(spark, query, "monitor_feed", pieces, tmp_path, monkeypatch, "history")
-    keyless = "SELECT DISTINCT message_id FROM monitor_feed WHERE patient_id ISNULL OR time_step ISNULL"
+    output = run_in_pieces(query, "monitor_feed", pieces, "history")
+    keyless = """
+        SELECT DISTINCT message_id FROM monitor_feed WHERE patient_id ISNULL OR time_step ISNULL"""
     set_aside = sinks.read_appended(spark, output, "set_aside")
     assert_same_rows(set_aside.select("message_id"), run_sql(tmp_path, keyless))
 
 
-def test_every_message_is_scored_or_set_aside_once(spark, tmp_path, monkeypatch):
+def test_every_message_is_scored_or_set_aside_once(spark, tmp_path, run_in_pieces):
     query, pieces = streams.stream_raw_scores, [[], *feed_pieces()[::2]]
-    output = run_in_pieces(spark, query, "monitor_feed", pieces, tmp_path, monkeypatch, "scores")
+    output = run_in_pieces(query, "monitor_feed", pieces, "scores")
     scored, unused = (sinks.read_appended(spark, output, name) for name in ("scores", "set_aside"))
     handled = scored.select("message_id").union(unused.select("message_id"))
     assert_same_rows(handled, run_sql(tmp_path, "SELECT DISTINCT message_id FROM monitor_feed"))
 
 
-def test_the_panel_is_the_same_in_any_arrival_order(spark, tmp_path, monkeypatch):
+def test_the_panel_is_the_same_in_any_arrival_order(run_in_pieces):
     feed = odd_tables.monitor_feed()
     random.Random(14).shuffle(feed)
     query, pieces = streams.stream_panel_upsert, [feed[start::5] for start in range(5)]
-    run_in_pieces(spark, query, "monitor_feed", pieces, tmp_path, monkeypatch, "panel")
+    run_in_pieces(query, "monitor_feed", pieces, "panel")
+
+
+def test_one_run_works_through_a_backlog_file_by_file(spark, tmp_path):
+    copy_tables(tmp_path, "model_inputs")
+    for piece in feed_pieces():
+        land(tmp_path, "monitor_feed", piece)
+    feed = read_stream(spark, f"{tmp_path}/monitor_feed.parquet", MONITOR_FEED, files_per_batch=1)
+    recipe, output = FeatureRecipe.of_inputs(load_inputs(spark, str(tmp_path))), f"{tmp_path}/out"
+    with small_limits(spark, group_rows=16):
+        job = ward.engineer_features(feed, recipe, output)
+        job.awaitTermination()
+    assert job.lastProgress.batchId == 3
+    found = sinks.read_appended(spark, output, "features")
+    assert_same_rows(found, run_sql(tmp_path, streams_sql.STREAM_FEATURES))
 
 
 def test_small_batches_are_added_and_only_sometimes_merged(spark, tmp_path):
