@@ -19,6 +19,11 @@ CONTEXT = ("patient_id", "time_step", "iculos", "hospital", "split", "fold", LAB
 _PARTITION_ROWS = (30_000, 500_000)
 
 
+def context_of(frame: DataFrame) -> list[str]:
+    """Those :data:`CONTEXT` columns that the frame has."""
+    return [name for name in CONTEXT if name in frame.columns]
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The ordered features of a model, and their scaling."""
@@ -26,12 +31,12 @@ class Inputs:
     features: Sequence[str]
     scaler: Scaler
 
-    def assemble(self, frame: DataFrame) -> DataFrame:
-        """The frame's :data:`CONTEXT` columns, and the scaled features as one vector."""
+    def assemble(self, frame: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """The :data:`CONTEXT` and ``carry`` columns, and the scaled features as one vector."""
         require_columns(frame, self.features, "The model's input")
         values = F.expr(f"array({', '.join(map(self.scaler.expression, self.features))})")
-        context = [name for name in CONTEXT if name in frame.columns]
-        return keep(frame.withColumn("features", array_to_vector(values)), *context, "features")
+        assembled = frame.withColumn("features", array_to_vector(values))
+        return keep(assembled, *context_of(frame), *carry, "features")
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.functions.draws import DEFAULT_SEED
 from panelrisk.functions.sql import literal
-from panelrisk.learning.design import CONTEXT, Design, Inputs, lay_out
+from panelrisk.learning.design import Design, Inputs, context_of, lay_out
 from panelrisk.learning.learners import Choices, Learner
 from panelrisk.model import CHANCE, LINEAR, MAX_NODES, TREE_MEAN, ModelInput, Node, StoredModel
 from panelrisk.operators.frames import collect_small
@@ -27,11 +27,6 @@ _SAVED_NODES = """treeID int, nodeData struct<
     split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
 
 
-def _as_predictions(frame: DataFrame, probability: str) -> DataFrame:
-    context = [name for name in CONTEXT if name in frame.columns]
-    return frame.selectExpr(*context, f"{probability} AS y_prob").withColumnRenamed(LABEL, "y_true")
-
-
 @dataclass(frozen=True)
 class Fitted:
     """An MLlib model together with the inputs and the choices that it was fitted with."""
@@ -41,14 +36,16 @@ class Fitted:
     inputs: Inputs
     model: ProbabilisticClassificationModel
 
-    def predict(self, frame: DataFrame) -> DataFrame:
-        """Scores unscaled feature rows: their context, ``y_true`` and ``y_prob``."""
-        return self.predict_assembled(self.inputs.assemble(frame))
+    def predict(self, frame: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """Scores unscaled rows: their context and ``carry`` columns, ``y_true`` and ``y_prob``."""
+        return self.predict_assembled(self.inputs.assemble(frame, carry))
 
     def predict_assembled(self, rows: DataFrame) -> DataFrame:
         """Scores rows of a design."""
-        scored = self.model.transform(rows).withColumn("p", vector_to_array(F.col("probability")))
-        return _as_predictions(scored, "p[1]")
+        kept = [name for name in rows.columns if name != "features"]
+        probability = vector_to_array(F.col("probability"))[1].alias("y_prob")
+        scored = self.model.transform(rows).select(*kept, probability)
+        return scored.withColumnRenamed(LABEL, "y_true")
 
     def coefficients(self) -> dict[str, float]:
         """A linear model's weight on each scaled feature."""
@@ -154,7 +151,8 @@ def positive_rate(train: DataFrame) -> float:
 
 def chance_predictions(frame: DataFrame, rate: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The floor for every model: a score of 1 with probability ``rate``, an SQL expression."""
-    return _as_predictions(frame, chance_score(rate, seed))
+    guessed = frame.selectExpr(*context_of(frame), f"{chance_score(rate, seed)} AS y_prob")
+    return guessed.withColumnRenamed(LABEL, "y_true")
 
 
 def chance_model(name: str, rate: float, seed: int = DEFAULT_SEED) -> StoredModel:

@@ -1,38 +1,17 @@
-"""Spearman correlation between sparse variables.
+"""Spearman correlation between sparse variables, each pair on the rows that have both."""
 
-Each pair uses the rows where both sides are present and ranks them anew, so a value has a different
-rank beside each partner. Writing out every pair of every row would shuffle the panel some seventy
-times over. Instead:
+from collections.abc import Mapping, Sequence
+from itertools import combinations
 
-1. One pass counts, for each variable and value, the rows in which each partner is present.
-2. Running totals turn those counts into the value's centred mean rank beside each partner.
-3. A second pass looks up the ranks of each row and adds up their products.
-
-Measurements have few distinct values, so the rank table is usually small enough to broadcast, and
-then no row is shuffled at all. A larger one is joined.
-"""
-
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import batched, combinations
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from panelrisk import clinical
-from panelrisk.functions.sql import column_list, literal_array, measurement, quoted, rank_by
-from panelrisk.operators.frames import (
-    aggregate,
-    checkpoint,
-    collect_small,
-    keep,
-    local_table,
-    union_all,
-)
-from panelrisk.operators.joins import fits_broadcast, salted_join
+from panelrisk.functions.sql import literal_array, rank_by
+from panelrisk.operators.frames import aggregate, checkpoint, collect_small, local_table
 from panelrisk.operators.ordering import with_running_sums
+from panelrisk.operators.pairwise_ranks import centred_rank, rank_sums
 from panelrisk.operators.quantiles import aggregate_values
-from panelrisk.schema import ROW_KEY, VARIABLES
+from panelrisk.schema import VARIABLES
 
 Pair = tuple[str, str]
 
@@ -41,9 +20,6 @@ ORDERED_VARIABLES = tuple(name for name in VARIABLES if name not in clinical.CAT
 # From this absolute correlation on, one variable of a pair adds little to the other.
 REDUNDANT_RHO = 0.7
 
-# Arrow batches that a task counts at once. More batches mean fewer partial counts to merge.
-_BATCHES_PER_CHUNK = 16
-
 
 def all_pairs(variables: Sequence[str]) -> list[Pair]:
     """Each pair of different columns once, in column order."""
@@ -103,7 +79,7 @@ def label_correlations(counts: DataFrame) -> DataFrame:
         "sum(IF(sepsis_label = 1, n, 0)) AS positives",
     )
     ranked = with_running_sums(labelled, ["variable_name"], ["value"], ["n"])
-    rank = _centred_rank("n")
+    rank = centred_rank("n")
     label_squares = "double(sum(positives)) * sum(n - positives) / sum(n)"
     spread = f"sqrt(sum(n * pow({rank}, 2)) * {label_squares})"
     rho = f"try_divide(sum(positives * {rank}), {spread}) AS rho"
@@ -122,19 +98,13 @@ def _columns_of(panel: DataFrame, pairs: Sequence[Pair]) -> list[str]:
     return [name for name in panel.columns if name in wanted]
 
 
-def _centred_rank(count: str) -> str:
-    """Twice the distance of a value's mean rank from the middle rank."""
-    return f"double(2 * {count}_through - {count} - {count}_total)"
-
-
 def _correlate(
     panel: DataFrame, pairs: Sequence[Pair], cuts: Mapping[str, Sequence[float]] | None = None
 ) -> DataFrame:
     """Correlates the pairs, on their values or on the bins that each column's ``cuts`` define.
 
-    A cut point has an odd-numbered bin to itself, so frequent values are never merged with others.
-    Merging in the even-numbered bins turns a side's vector of ranks by an angle that follows from
-    the counts. A correlation is a cosine, so it moves by at most both angles: ``error_bound``.
+    Binning turns a side's vector of ranks by an angle that the counts bound. A correlation is a
+    cosine, so it moves by at most the sum of both angles: ``error_bound``.
     """
     columns = _columns_of(panel, pairs)
     known = [pair for pair in pairs if set(pair) <= set(columns)]
@@ -142,144 +112,16 @@ def _correlate(
         raise ValueError("Give at least one pair, each of two different columns of the panel")
     placed = [(*pair, *sorted(map(columns.index, pair))) for pair in known]
     places = sorted({(low, high) for _, _, low, high in placed})
-    values = panel.selectExpr(*ROW_KEY, *(f"{measurement(c)} AS {quoted(c)}" for c in columns))
-    is_binned = cuts is not None
-    chunks = _chunk_reader(places, [cuts.get(name, []) for name in columns] if is_binned else None)
-    ranks = checkpoint(_rank_table(keep(values, *columns), chunks))
-    # A column has at most two bins per cut point, so binned ranks need no size check.
-    if is_binned or fits_broadcast(ranks, row_bytes=8 * (len(columns) + 1)):
-        products = _products_by_broadcast(keep(values, *columns), ranks, chunks, places)
-    else:
-        products = _products_by_join(values, columns, ranks)
+    sums = rank_sums(panel, columns, places, [cuts.get(c, []) for c in columns] if cuts else None)
 
-    sides = ranks.selectExpr("*", "posexplode(counts) AS (partner, n)").selectExpr(
-        "least(variable, partner) AS low",
-        "greatest(variable, partner) AS high",
-        "variable < partner AS is_low",
-        "n",
-        "n * pow(ranks[partner], 2) AS squares",
-        f"IF({is_binned} AND value % 2 = 0, (pow(n, 3) - n) / 3, 0D) AS hidden",
-    )
-    low, high = "sum(IF(is_low, {}, 0))".format, "sum(IF(NOT is_low, {}, 0))".format
-    angles = (f"atan2(sqrt({side('hidden')}), sqrt({side('squares')}))" for side in (low, high))
-    sums = aggregate(
-        union_all([sides, products]),
-        ["low", "high"],
-        f"{low('n')} AS n_pairs",
-        f"try_divide(sum(product), sqrt({low('squares')} * {high('squares')})) AS rho",
-        f"{' + '.join(angles)} AS error_bound",
-    )
     schema = "variable_a string, variable_b string, low int, high int"
     wanted = local_table(panel.sparkSession, placed, schema)
+    rho = "try_divide(product, sqrt(low_squares * high_squares))"
+    angles = (f"atan2(sqrt({side}_hidden), sqrt({side}_squares))" for side in ("low", "high"))
     return wanted.join(sums, ["low", "high"], "left").selectExpr(
         "variable_a",
         "variable_b",
         "coalesce(n_pairs, 0) AS n_pairs",
-        "IF(abs(rho) > 1, signum(rho), rho) AS rho",
-        "coalesce(error_bound, 0D) AS error_bound",
-    )
-
-
-def _chunk_reader(
-    places: Sequence[tuple[int, int]], cuts: Sequence[Sequence[float]] | None
-) -> Callable:
-    """A function that tasks use to go through their rows, some Arrow batches at a time.
-
-    For each chunk it gives every column's distinct values or bins, and for each pair of column
-    ``places`` both sides' indexes into those, over the rows that have both. Being a closure, it
-    travels with the task and needs no installed package.
-    """
-
-    def encode(place: int, column: pa.ChunkedArray) -> pa.DictionaryArray:
-        encoded = column.combine_chunks().dictionary_encode()
-        if cuts is None:
-            return encoded
-        distinct = encoded.dictionary.to_numpy()
-        bins = sum(np.searchsorted(cuts[place], distinct, side) for side in ("left", "right"))
-        return pa.array(bins.astype(float)).take(encoded.indices).dictionary_encode()
-
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], Iterator]]:
-        for chunk in batched(batches, _BATCHES_PER_CHUNK):
-            columns = pa.Table.from_batches(chunk).columns
-            encoded = [encode(place, column) for place, column in enumerate(columns)]
-            present = [column.is_valid().to_numpy(zero_copy_only=False) for column in encoded]
-            codes = [column.indices.fill_null(0).to_numpy() for column in encoded]
-            shared = ((a, b, np.flatnonzero(present[a] & present[b])) for a, b in places)
-            pairs = ((a, b, codes[a][rows], codes[b][rows]) for a, b, rows in shared)
-            yield [column.dictionary.to_numpy() for column in encoded], pairs
-
-    return chunks
-
-
-def _rank_table(values: DataFrame, chunks: Callable) -> DataFrame:
-    """Per ``variable`` and ``value``, arrays of its ``counts`` and ``ranks`` by partner."""
-    width = len(values.columns)
-
-    def count_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for distinct, pairs in chunks(batches):
-            sizes = [column.size for column in distinct]
-            counts = [np.zeros((size, width), np.int32) for size in sizes]
-            for a, b, codes_a, codes_b in pairs:
-                counts[a][:, b] = np.bincount(codes_a, minlength=sizes[a])
-                counts[b][:, a] = np.bincount(codes_b, minlength=sizes[b])
-            offsets = np.arange(sum(sizes) + 1, dtype=np.int32) * width
-            yield pa.record_batch(
-                {
-                    "variable": np.arange(width, dtype=np.int32).repeat(sizes),
-                    "value": np.concatenate(distinct),
-                    "counts": pa.ListArray.from_arrays(offsets, np.concatenate(counts).ravel()),
-                }
-            )
-
-    partial = values.mapInArrow(count_partners, "variable int, value double, counts array<int>")
-    amounts = [f"n{partner}" for partner in range(width)]
-    totals = (f"sum(counts[{partner}]) AS {amount}" for partner, amount in enumerate(amounts))
-    merged = aggregate(partial, ["variable", "value"], *totals)
-    return with_running_sums(merged, ["variable"], ["value"], amounts).selectExpr(
-        "variable",
-        "value",
-        f"array({', '.join(amounts)}) AS counts",
-        f"array({', '.join(map(_centred_rank, amounts))}) AS ranks",
-    )
-
-
-def _products_by_broadcast(
-    values: DataFrame, ranks: DataFrame, chunks: Callable, places: Sequence[tuple[int, int]]
-) -> DataFrame:
-    """Each task adds up its own rows and emits one ``product`` per pair of columns."""
-    width = len(values.columns)
-    table = keep(ranks, "variable", "value", "ranks").toArrow().sort_by("value")
-    owner, distinct = table["variable"].to_numpy(), table["value"].to_numpy()
-    matrix = table["ranks"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    shared = values.sparkSession.sparkContext.broadcast(
-        [(distinct[owner == v], np.ascontiguousarray(matrix[owner == v].T)) for v in range(width)]
-    )
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(len(places))
-        for seen, pairs in chunks(batches):
-            beside = [
-                by_partner[:, np.searchsorted(known, column)]
-                for (known, by_partner), column in zip(shared.value, seen)
-            ]
-            sums += [(beside[a][b][at_a] * beside[b][a][at_b]).sum() for a, b, at_a, at_b in pairs]
-        low, high = np.array(places, np.int32).T
-        yield pa.record_batch({"low": low, "high": high, "product": sums})
-
-    return values.mapInArrow(multiply, "low int, high int, product double")
-
-
-def _products_by_join(values: DataFrame, columns: Sequence[str], ranks: DataFrame) -> DataFrame:
-    """Joins each cell to its ranks and gathers each row again, one entry per column."""
-    cells = values.selectExpr(
-        *ROW_KEY, f"posexplode(array({column_list(columns)})) AS (variable, value)"
-    ).where("value IS NOT NULL")
-    ranked = salted_join(cells, ranks.drop("counts"), ["variable", "value"], spread_by=ROW_KEY)
-    gathered = "map_from_entries(collect_list(struct(variable, ranks))) AS ranks"
-    return (
-        aggregate(ranked, ROW_KEY, gathered)
-        .selectExpr("ranks", "explode(ranks) AS (low, low_ranks)")
-        .selectExpr("low", "low_ranks", "explode(ranks) AS (high, high_ranks)")
-        .where("low < high")
-        .selectExpr("low", "high", "low_ranks[high] * high_ranks[low] AS product")
+        f"IF(abs({rho}) > 1, signum(product), {rho}) AS rho",
+        f"coalesce({' + '.join(angles)}, 0D) AS error_bound",
     )

@@ -74,10 +74,13 @@ def confusion_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_cells(tested, read_thresholds(spark, data_dir))
 
 
-def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names the winner under each metric and level, to show how much the choice of rule matters."""
-    tested = _scores(spark, data_dir, "test")
-    return selection.winners(metrics.metrics_by_level(tested, read_thresholds(spark, data_dir)))
+def best_model(spark: SparkSession, data_dir: str, split: str = "test") -> DataFrame:
+    """Names the winner under each metric and level, to show how much the choice of rule matters.
+
+    Choosing on the ``oof`` split keeps the winner's test metrics an honest estimate.
+    """
+    scores = _scores(spark, data_dir, split)
+    return selection.winners(metrics.metrics_by_level(scores, read_thresholds(spark, data_dir)))
 
 
 def evaluate_models(

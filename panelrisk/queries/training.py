@@ -106,19 +106,14 @@ def model_bundle_reload(spark: SparkSession, data_dir: str, output: str | None =
     fitted = fit_all_rows(LOGISTIC, rows.where("split = 'train'"))
     save_bundle(spark, fitted.to_stored(spark), folder)
     reloaded = load_bundle(spark, folder)
-    rescored = keep(scoring.score(test, reloaded), *ROW_KEY, *scoring.VERDICT)
-    return (
-        fitted.predict(test)
-        .join(rescored, list(ROW_KEY))
-        .selectExpr(
-            *ROW_KEY,
-            "y_true",
-            "y_prob AS y_prob_fitted",
-            "sepsis_probability AS y_prob_reloaded",
-            "threshold",
-            f"{len(reloaded.inputs)} AS n_features",
-            "alert",
-        )
+    return fitted.predict(scoring.score(test, reloaded), carry=scoring.VERDICT).selectExpr(
+        *ROW_KEY,
+        "y_true",
+        "y_prob AS y_prob_fitted",
+        "sepsis_probability AS y_prob_reloaded",
+        "threshold",
+        f"{len(reloaded.inputs)} AS n_features",
+        "alert",
     )
 
 

@@ -42,6 +42,7 @@ class TrainSettings:
     others_per_septic: int = 2
     forest_scale: float = 1.0
     boosting_scale: float = 1.0
+    ablation_reuses_settings: bool = False
     threshold_metric: str = "f1"
     thresholds: Sequence[float] = (0.05, 0.95, 0.01)
     parallel_fits: int = 8

@@ -6,6 +6,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_CLAIMS = "_outputs"
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -32,6 +34,20 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(located).getLength()
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Notes that ``path`` is an output of this library, which a rerun may replace, and returns it.
+
+    Fails if something else is there, so that a mistaken output folder never costs an input table.
+    """
+    folder, _, name = path.rpartition("/")
+    system, note = _locate(spark, f"{folder}/{_CLAIMS}/{name}")
+    if not system.exists(note):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} is not the output of an earlier run, so it is kept")
+        system.create(note).close()
+    return path
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Reads one JSON document."""
     system, located = _locate(spark, path)
@@ -46,7 +62,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:
     """Writes one JSON document. It is renamed into place, so no reader sees half of it."""
-    system, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    system, draft = _locate(spark, f"{claim(spark, path)}.{uuid.uuid4().hex}.draft")
     stream = system.create(draft)
     try:
         stream.write(json.dumps(document, indent=indent).encode())

@@ -1,4 +1,4 @@
-"""Parquet tables and CSV reports."""
+"""Parquet tables, CSV reports and JSON lines."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -8,6 +8,7 @@ from panelrisk.functions.sql import quoted
 from panelrisk.operators.frames import keep, with_columns
 from panelrisk.schema import KEYS, LABEL, require_columns
 from panelrisk.session import in_parallel
+from panelrisk.sources.storage import claim
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -39,7 +40,7 @@ def write_table(
     frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Writes the table ``name`` in place of its earlier version, and returns the stored rows."""
-    path = table_path(folder, name)
+    path = claim(frame.sparkSession, table_path(folder, name))
     frame.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return keep(stored, *frame.columns)
@@ -52,7 +53,14 @@ def write_report(
     lists = [column for column, kind in frame.dtypes if kind.startswith("array")]
     flat = with_columns(frame, {column: f"to_json({quoted(column)})" for column in lists})
     writer = flat.write.partitionBy(*partition_by) if partition_by else flat.write
-    writer.csv(f"{folder}/{name}.csv", mode="overwrite", header=True, escape='"')
+    path = claim(frame.sparkSession, f"{folder}/{name}.csv")
+    writer.csv(path, mode="overwrite", header=True, escape='"')
+
+
+def write_json_lines(frame: DataFrame, folder: str, name: str) -> None:
+    """Writes one JSON line per row, nulls included, in place of the earlier version of ``name``."""
+    path = claim(frame.sparkSession, f"{folder}/{name}.json")
+    frame.write.json(path, mode="overwrite", ignoreNullFields=False)
 
 
 def write_reports(

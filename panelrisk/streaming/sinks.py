@@ -15,7 +15,8 @@ from panelrisk.sources.tables import table_path
 
 def _write_batch(frame: DataFrame, path: str, batch_id: int) -> None:
     writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(f"{path}/batch_id={batch_id}", mode="overwrite")
+    table = storage.claim(frame.sparkSession, path)
+    writer.parquet(f"{table}/batch_id={batch_id}", mode="overwrite")
 
 
 def append_batch(frame: DataFrame, folder: str, name: str, batch_id: int) -> None:

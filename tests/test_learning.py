@@ -232,3 +232,22 @@ def test_training_saves_models_and_reports(spark, trained):
 def test_a_hopeless_run_is_refused(spark, cohort_dir, tmp_path, condition, settings, complaint):
     with pytest.raises(ValueError, match=complaint):
         train.train_all(read_features(spark, cohort_dir).where(condition), str(tmp_path), settings)
+
+
+def test_ablation_compares_both_variants_and_can_share_one_search(spark, cohort_dir, tmp_path):
+    settings = replace(SMALL_SEARCH, ablation_reuses_settings=True)
+    found = training.feature_ablation(spark, cohort_dir, str(tmp_path), settings).toPandas()
+    sizes = found.set_index(["variant", "case_level"]).n_cases.unstack().to_dict("index")
+    assert sizes == dict.fromkeys(["ablated", "full"], {"patient": 30, "row": 360})
+    assert (found.tp + found.fp + found.fn + found.tn == found.n_cases).all()
+    assert len(read_csv_report(tmp_path, "search")) == 2
+
+
+@pytest.mark.parametrize("query", [training.logistic_search, training.tree_search])
+def test_a_search_marks_and_writes_its_best_candidates(spark, cohort_dir, tmp_path, query):
+    found = query(spark, cohort_dir, str(tmp_path), SMALL_SEARCH).toPandas()
+    assert list(found.mean_score) == pytest.approx(list(found.fold_scores.map(np.mean)))
+    for _, trials in found.groupby((found.candidate_no == 1).cumsum()):
+        assert list(trials.mean_score[trials.is_best]) == [trials.mean_score.max()]
+    assert found.mean_score.min() > 2 / 9, "a ninth of the searched rows are positive"
+    assert len(read_csv_report(tmp_path, "search")) == len(found)

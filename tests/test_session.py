@@ -47,7 +47,16 @@ def test_a_json_document_is_replaced_whole(spark, tmp_path):
     storage.write_json(spark, path, {"old": list(range(100))})
     storage.write_json(spark, path, {"new": "再測定"})
     assert storage.read_json(spark, path) == {"new": "再測定"}
-    assert storage.child_names(spark, f"{tmp_path}/new folder") == ["state.json"]
+    assert [file.name for file in tmp_path.glob("new folder/state*")] == ["state.json"]
+
+
+def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/theirs.parquet")
+    with pytest.raises(FileExistsError):
+        tables.write_table(spark.range(1), str(tmp_path), "theirs")
+    assert tables.read_table(spark, str(tmp_path), "theirs").count() == 3
+    tables.write_table(spark.range(3), str(tmp_path), "ours")
+    assert tables.write_table(spark.range(1), str(tmp_path), "ours").count() == 1
 
 
 def test_a_report_reads_back_unchanged(spark, tmp_path):
