@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 # The copies of one key are first dealt to at most this many tasks.
 _COPY_SALTS = 64
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
@@ -44,9 +46,21 @@ def start(
     It takes a batch ``every`` interval, such as ``"1 minute"``. Without one, it works through what
     has landed and ends. A batch may be replayed, so ``handle_batch`` must be idempotent.
     """
+    adaptive = stream.sparkSession.conf.get(_ADAPTIVE)
+
+    def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
+        """A stateful stream turns adaptive execution off, also for the plain jobs in its sink."""
+        conf = batch.sparkSession.conf
+        for_stream = conf.get(_ADAPTIVE)
+        conf.set(_ADAPTIVE, adaptive)
+        try:
+            handle_batch(batch, batch_id)
+        finally:
+            conf.set(_ADAPTIVE, for_stream)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(handle_batch)
+        stream.writeStream.foreachBatch(handle_adaptively)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**trigger)

@@ -63,9 +63,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         if pa.types.is_floating(field.type):
             assert found.is_null().equals(wanted.is_null()), f"Nulls differ in {field.name}"
             np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-9, err_msg=field.name)
-        else:
+        elif not found.equals(wanted):
             differing = [(a, b) for a, b in zip(found.to_pylist(), wanted.to_pylist()) if a != b]
-            assert not differing, f"{field.name}: {differing[:5]}"
+            raise AssertionError(f"{field.name}: {differing[:5]}")
 
 
 def rows_of(frame: DataFrame, *order: str) -> list[tuple]:
