@@ -30,6 +30,9 @@ BY_OUTCOME = Comparison("outcome", "septic", "0", "1", clinical.COHORT_VARIABLES
 BY_LABEL = Comparison("label", "sepsis_label", "0", "1", clinical.KEY_VARIABLES)
 COMPARISONS = (BY_HOSPITAL, BY_OUTCOME, BY_LABEL)
 
+# Value counts by these columns can be added up to the groups of every comparison.
+GROUPINGS = tuple(each.column for each in COMPARISONS)
+
 
 def with_outcome(panel: DataFrame) -> DataFrame:
     """Adds ``septic``, which is 1 on every row of a patient who is ever positive, else 0."""
@@ -37,11 +40,6 @@ def with_outcome(panel: DataFrame) -> DataFrame:
     return with_columns(join_patients(panel, septic, "left"), {"septic": "coalesce(septic, 0)"})
 
 
-def grouped_counts(panel: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Value counts by hospital, outcome and label, from which every comparison can be added up."""
-    return value_counts(with_outcome(panel), variables, [each.column for each in COMPARISONS])
-
-
 def _is_compared(comparisons: Sequence[Comparison]) -> str:
     return " OR ".join(
         f"(comparison = {literal(each.name)} AND {is_in('variable_name', each.variables)})"

@@ -17,9 +17,14 @@ ERROR_GROUPS = ("TP", "FN", "FP", "TN")
 _GROUP = ["model_name", "error_group"]
 
 
+def _with_hours(predictions: DataFrame, hours: DataFrame, how: str) -> DataFrame:
+    """Both sides grow with the data, and compress so well that Spark might try a broadcast."""
+    return predictions.join(hours.hint("merge"), list(ROW_KEY), how)
+
+
 def score_alignment(predictions: DataFrame, hours: DataFrame) -> DataFrame:
     """Per model, whether its scores and the patient-hours match one to one by key."""
-    matched = predictions.join(hours.selectExpr(*ROW_KEY, "true AS found"), list(ROW_KEY), "left")
+    matched = _with_hours(predictions, hours.selectExpr(*ROW_KEY, "true AS found"), "left")
     counts = aggregate(
         matched,
         ["model_name"],
@@ -66,7 +71,7 @@ def feature_profile(
 ) -> DataFrame:
     """Median and mean of clinical values in each group, over predictions whose hour is known."""
     keys = [*_GROUP, "variable_name"]
-    cases = keep(tagged, *_GROUP, *ROW_KEY).join(keep(hours, *ROW_KEY, *features), list(ROW_KEY))
+    cases = _with_hours(tagged, keep(hours, *ROW_KEY, *features), "inner")
     described = aggregate(
         distribution(value_counts(cases, features, _GROUP), keys),
         keys,

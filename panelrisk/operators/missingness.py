@@ -1,4 +1,8 @@
-"""How often variables go unmeasured: overall, by family, by hospital, by outcome and over time."""
+"""How often variables go unmeasured: overall, by family, by hospital, by outcome and over time.
+
+Reports take the ``counts`` of :func:`missing_counts` and add them up to the groups that they need,
+so one scan of the panel can serve them all.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,7 +12,6 @@ from panelrisk import clinical
 from panelrisk.functions.sql import (
     Scalar,
     edges_reached,
-    is_in,
     literal,
     literal_array,
     look_up,
@@ -24,6 +27,8 @@ from panelrisk.operators.quantiles import MEAN, MEDIAN, distribution, value_coun
 NEARLY_COMPLETE_PCT = 5
 DROP_PCT = 95
 
+_MISSING_PCT = percent("sum(n_missing)", "sum(n_rows)")
+
 _ADVICE = """
     CASE WHEN missing_pct >= 90 THEN 'discard'
          WHEN missing_pct >= 60 THEN 'study'
@@ -54,9 +59,24 @@ def missing_counts(panel: DataFrame, variables: Sequence[str], by: Sequence[str]
     return _per_variable(aggregate(panel, by, *_presence(variables)), variables, by)
 
 
-def missing_profile(panel: DataFrame, variables: Sequence[str]) -> DataFrame:
+def missing_counts_by_outcome(panel: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """:func:`missing_counts` by ``septic``, which holds for all rows of a septic patient.
+
+    Values are counted per patient along with the outcome, so no outcome is joined back to rows.
+    """
+    outcome = "max(sepsis_label) AS septic"
+    patients = aggregate(panel, ["patient_id"], outcome, *_presence(variables))
+    sums = ", ".join(f"sum(present[{index}])" for index in range(len(variables)))
+    totals = aggregate(patients, ["septic"], "sum(n_rows) AS n_rows", f"array({sums}) AS present")
+    return _per_variable(totals, variables, ["septic"])
+
+
+def missing_profile(counts: DataFrame) -> DataFrame:
     """Ranks variables by how often they are missing, with advice on how to treat each."""
-    return missing_counts(panel, variables).selectExpr(
+    overall = aggregate(
+        counts, ["variable_name"], "sum(n_missing) AS n_missing", f"{_MISSING_PCT} AS missing_pct"
+    )
+    return overall.selectExpr(
         "variable_name",
         "n_missing",
         "missing_pct",
@@ -67,49 +87,43 @@ def missing_profile(panel: DataFrame, variables: Sequence[str]) -> DataFrame:
     )
 
 
-def missing_by_family(rates: DataFrame, families: Mapping[str, str]) -> DataFrame:
-    """The plain mean of the variables' ``missing_pct`` in each family of ``{variable: family}``."""
-    named = rates.selectExpr(f"{look_up('variable_name', families)} AS family_name", "missing_pct")
+def missing_by_family(counts: DataFrame, families: Mapping[str, str]) -> DataFrame:
+    """The plain mean of the missing percents in each family of ``{variable: family}``."""
+    family = f"{look_up('variable_name', families)} AS family_name"
+    named = missing_profile(counts).selectExpr(family, "missing_pct")
     return aggregate(
         named, ["family_name"], "count(*) AS n_variables", "avg(missing_pct) AS mean_missing_pct"
     )
 
 
 def _ranked_gaps(
-    rates: DataFrame, variables: Sequence[str], group: str, sides: Mapping[str, Scalar]
+    counts: DataFrame, variables: Sequence[str], group: str, sides: Mapping[str, Scalar]
 ) -> DataFrame:
     """Sets two groups' rates side by side, as ``{column: group value}``, and ranks their gap."""
     first, second = sides
-    paired = aggregate(
-        rates,
-        ["variable_name"],
-        *(f"max(IF({group} = {literal(v)}, missing_pct, NULL)) AS {c}" for c, v in sides.items()),
-    )
+
+    def rate(column: str) -> str:
+        inside = f"FILTER (WHERE {group} = {literal(sides[column])})"
+        return f"{percent(f'sum(n_missing) {inside}', f'sum(n_rows) {inside}')} AS {column}"
+
+    paired = aggregate(counts, ["variable_name"], rate(first), rate(second))
     whole = fill_grid(paired, [], {"variable_name": variables})
     gaps = whole.selectExpr("*", f"abs({first} - {second}) AS gap")
     return gaps.selectExpr("*", f"{rank_by('gap', 6, 'variable_name')} AS gap_rank")
 
 
 def missing_by_hospital(
-    panel: DataFrame, variables: Sequence[str], hospitals: tuple[str, str] = clinical.HOSPITALS
+    counts: DataFrame, variables: Sequence[str], hospitals: tuple[str, str] = clinical.HOSPITALS
 ) -> DataFrame:
     """Ranks variables by how differently two hospitals record them."""
-    rates = missing_counts(panel.where(is_in("hospital", hospitals)), variables, ["hospital"])
     sides = {"missing_pct_a": hospitals[0], "missing_pct_b": hospitals[1]}
-    return _ranked_gaps(rates, variables, "hospital", sides)
-
+    return _ranked_gaps(counts, variables, "hospital", sides)
 
-def missing_by_outcome(panel: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Ranks variables by how differently they are recorded for septic and for other patients.
 
-    Values are counted per patient along with the outcome, so no outcome is joined back to rows.
-    """
-    outcome = "max(sepsis_label) AS septic"
-    patients = aggregate(panel, ["patient_id"], outcome, *_presence(variables))
-    sums = ", ".join(f"sum(present[{index}])" for index in range(len(variables)))
-    totals = aggregate(patients, ["septic"], "sum(n_rows) AS n_rows", f"array({sums}) AS present")
+def missing_by_outcome(counts: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Ranks variables by how differently they are recorded for septic and for other patients."""
     sides = {"missing_pct_septic": 1, "missing_pct_other": 0}
-    return _ranked_gaps(_per_variable(totals, variables, ["septic"]), variables, "septic", sides)
+    return _ranked_gaps(counts, variables, "septic", sides)
 
 
 def missing_over_time(

@@ -15,7 +15,7 @@ from panelrisk.operators import (
     outliers,
 )
 from panelrisk.operators.frames import aggregate, checkpoint, keep, union_all
-from panelrisk.operators.quantiles import distribution
+from panelrisk.operators.quantiles import distribution, value_counts
 from panelrisk.schema import KEYS, LABEL, require_columns
 from panelrisk.session import in_parallel
 from panelrisk.sources.tables import write_reports
@@ -26,8 +26,8 @@ _SUMMARY = ("n_values", "missing_pct", "hospital_gap", "mean", "median", "outlie
 def explore_panel(panel: DataFrame, families: Mapping[str, str], folder: str) -> DataFrame:
     """Writes the cohort, missingness, distribution, outlier and correlation reports as CSV.
 
-    ``families`` maps each variable to its family. Returns a summary with one row per variable. All
-    distribution reports share one count of values, and all cohort reports one table of stays.
+    ``families`` maps each variable to its family. Returns a summary with one row per variable. Most
+    reports are derived from three small tables: value counts, missing counts and stays.
     """
     spark, variables = panel.sparkSession, list(families)
     require_columns(panel, (*KEYS, *variables, LABEL), "The panel")
@@ -36,16 +36,18 @@ def explore_panel(panel: DataFrame, families: Mapping[str, str], folder: str) ->
     def computed(*makers) -> list[DataFrame]:
         return in_parallel(spark, lambda make: checkpoint(make()), makers)
 
-    matrix, counts, stays, missing, hospital_gaps, violations = computed(
+    hours = comparisons.with_outcome(panel)
+    matrix, counts, gaps, stays, violations = computed(
         lambda: correlation.spearman(panel, correlation.all_pairs([*ordered, LABEL])),
-        lambda: comparisons.grouped_counts(panel, variables),
+        lambda: value_counts(hours, variables, comparisons.GROUPINGS),
+        lambda: missingness.missing_counts(hours, variables, ["hospital", "septic"]),
         lambda: cohort.stays(panel),
-        lambda: missingness.missing_profile(panel, variables),
-        lambda: missingness.missing_by_hospital(panel, variables),
         lambda: outliers.range_violations(panel),
     )
     spread = checkpoint(distribution(counts))
-    described, fenced, with_label = computed(
+    missing, hospital_gaps, described, fenced, with_label = computed(
+        lambda: missingness.missing_profile(gaps),
+        lambda: missingness.missing_by_hospital(gaps, variables),
         lambda: distributions.describe(spread, variables),
         lambda: outliers.iqr_outliers(spread, variables),
         lambda: correlation.label_correlations(counts),
@@ -65,9 +67,9 @@ def explore_panel(panel: DataFrame, families: Mapping[str, str], folder: str) ->
         "label_trajectories": lambda: cohort.label_trajectories(stays),
         "onset_summary": lambda: cohort.onset_summary(stays),
         "missing_profile": lambda: missing,
-        "missing_by_family": lambda: missingness.missing_by_family(missing, families),
+        "missing_by_family": lambda: missingness.missing_by_family(gaps, families),
         "missing_by_hospital": lambda: hospital_gaps,
-        "missing_by_outcome": lambda: missingness.missing_by_outcome(panel, variables),
+        "missing_by_outcome": lambda: missingness.missing_by_outcome(gaps, variables),
         "missing_over_time": lambda: missingness.missing_over_time(panel, variables),
         "describe_variables": lambda: described,
         "variability": lambda: distributions.variability(spread, variables),

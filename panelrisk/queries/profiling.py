@@ -34,24 +34,27 @@ def exploratory_report(spark: SparkSession, data_dir: str, output: str | None =
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders the variables from most to least often missing, with a treatment for each."""
-    return missingness.missing_profile(read_panel(spark, data_dir), VARIABLES)
+    counts = missingness.missing_counts(read_panel(spark, data_dir), VARIABLES)
+    return missingness.missing_profile(counts)
 
 
 def missing_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Averages the missing percents of vital signs, laboratory values and demographics."""
     families = read_catalogue(spark, data_dir).families
-    rates = missingness.missing_counts(read_panel(spark, data_dir), list(families))
-    return missingness.missing_by_family(rates, families)
+    counts = missingness.missing_counts(read_panel(spark, data_dir), list(families))
+    return missingness.missing_by_family(counts, families)
 
 
 def missing_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows which variables one hospital records much more often than the other."""
-    return missingness.missing_by_hospital(read_panel(spark, data_dir), VARIABLES)
+    counts = missingness.missing_counts(read_panel(spark, data_dir), VARIABLES, ["hospital"])
+    return missingness.missing_by_hospital(counts, VARIABLES)
 
 
 def missing_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows which variables are recorded more or less often for patients who get sepsis."""
-    return missingness.missing_by_outcome(read_panel(spark, data_dir), VARIABLES)
+    counts = missingness.missing_counts_by_outcome(read_panel(spark, data_dir), VARIABLES)
+    return missingness.missing_by_outcome(counts, VARIABLES)
 
 
 def missing_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +93,8 @@ def variable_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows which key variables' medians set hospitals, outcomes and labels furthest apart."""
-    counts = comparisons.grouped_counts(read_panel(spark, data_dir), clinical.KEY_VARIABLES)
+    hours = comparisons.with_outcome(read_panel(spark, data_dir))
+    counts = value_counts(hours, clinical.KEY_VARIABLES, comparisons.GROUPINGS)
     return comparisons.median_gaps(counts)
 
 

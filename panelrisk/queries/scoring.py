@@ -12,6 +12,7 @@ from panelrisk.operators import attribution, scoring, serving
 from panelrisk.operators.frames import use_all_cores
 from panelrisk.plans import serve
 from panelrisk.session import scratch_folder
+from panelrisk.settings import ATTRIBUTION_ROWS
 from panelrisk.sources.models import load_model, load_registry
 from panelrisk.sources.tables import read_features, read_table
 
@@ -94,7 +95,10 @@ def attribution_summary(
 
 
 def sampled_attribution_summary(
-    spark: SparkSession, data_dir: str, model_location: str | None = None, rows: int = 2000
+    spark: SparkSession,
+    data_dir: str,
+    model_location: str | None = None,
+    rows: int = ATTRIBUTION_ROWS,
 ) -> DataFrame:
     """Estimates the same list from a repeatable sample of test rows."""
     model = load_model(spark, model_location or data_dir)

@@ -22,8 +22,10 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stream(spark, table_path(data_dir, "score_requests"), schema.SCORE_REQUESTS)
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stream(spark, table_path(data_dir, "monitor_feed"), schema.MONITOR_FEED)
+def _feed_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A backlog's files may be in any order, so it is read as one batch, which is then sorted."""
+    path = table_path(data_dir, "monitor_feed")
+    return read_stream(spark, path, schema.MONITOR_FEED, batch_bytes=None)
 
 
 def stream_ingest_files(
@@ -75,7 +77,8 @@ def stream_features(
     """Makes the serving model's features from each ward message and its patient's history."""
     folder = output or scratch_folder(spark, "feature-stream")
     recipe = FeatureRecipe.of_inputs(load_inputs(spark, model_location or data_dir))
-    ward.engineer_features(_feed(spark, data_dir), recipe, folder, every).awaitTermination()
+    feed = _feed_in_order(spark, data_dir)
+    ward.engineer_features(feed, recipe, folder, every).awaitTermination()
     return read_appended(spark, folder, "features")
 
 
@@ -89,7 +92,7 @@ def stream_raw_scores(
     """Turns each on-time ward message into a probability, an alert and a risk level."""
     folder = output or scratch_folder(spark, "alert-stream")
     model = load_model(spark, model_location or data_dir)
-    ward.raise_alerts(_feed(spark, data_dir), model, folder, every).awaitTermination()
+    ward.raise_alerts(_feed_in_order(spark, data_dir), model, folder, every).awaitTermination()
     return read_appended(spark, folder, "scores")
 
 
@@ -98,5 +101,6 @@ def stream_panel_upsert(
 ) -> DataFrame:
     """Maintains a raw panel from the ward feed, in which corrections replace their originals."""
     folder = output or scratch_folder(spark, "panel-stream")
-    ward.upsert_panel(_feed(spark, data_dir), folder, every).awaitTermination()
+    feed = read_stream(spark, table_path(data_dir, "monitor_feed"), schema.MONITOR_FEED)
+    ward.upsert_panel(feed, folder, every).awaitTermination()
     return ward.current_panel(folder).read(spark)

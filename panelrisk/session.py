@@ -12,23 +12,30 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 GROUP_ROWS = "spark.panelrisk.groupRows"
 BROADCAST_BYTES = "spark.panelrisk.broadcastBytes"
 
-# Streams remember every id that they have seen, which belongs on disk and not on the heap.
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-_SESSION_DEFAULTS = {
+_AT_START = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Streams remember every id that they have seen, which belongs on disk and not on the heap.
+_UNLESS_SET = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(options: dict[str, str] | None = None) -> SparkSession:
     """Starts a session. Master and resources come from ``spark-submit`` or from ``options``."""
-    settings = _SESSION_DEFAULTS | (options or {})
-    return SparkSession.builder.appName("panelrisk").config(map=settings).getOrCreate()
+    builder = SparkSession.builder.appName("panelrisk").config(map=_AT_START | (options or {}))
+    spark = builder.getOrCreate()
+    for key, value in _UNLESS_SET.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def group_rows(spark: SparkSession) -> int:

@@ -7,6 +7,20 @@ from dataclasses import dataclass, field
 from panelrisk import clinical
 from panelrisk.functions.draws import DEFAULT_SEED
 
+TEST_SHARE = 0.2
+ROLLING_WINDOW = 6
+FOLDS = 5
+OTHERS_PER_SEPTIC = 2
+TOP_FEATURES = 20
+ATTRIBUTION_ROWS = 2000
+
+# A variable missing in more than this percent of training rows gets an indicator: that it was
+# measured at all says something about the patient.
+INDICATOR_PCT = 70
+
+# The first and the last candidate for an alert threshold, and the step between candidates.
+THRESHOLDS = (0.05, 0.95, 0.01)
+
 ALL_MODELS = ("baseline", "logistic", "forest", "boosted", "boosted_deep", "boosted_deep_ablated")
 
 
@@ -23,9 +37,9 @@ class InputSettings:
 class PreprocessSettings:
     """The share of test patients, the rolling window, and the missing percent for an indicator."""
 
-    test_share: float = 0.2
-    window: int = 6
-    indicator_pct: float = 70
+    test_share: float = TEST_SHARE
+    window: int = ROLLING_WINDOW
+    indicator_pct: float = INDICATOR_PCT
 
 
 @dataclass(frozen=True)
@@ -33,18 +47,17 @@ class TrainSettings:
     """Which models to train, and how much effort to spend on them.
 
     ``forest_scale`` and ``boosting_scale`` multiply the tree counts of the search grids.
-    ``thresholds`` is the first candidate, the last one and the step between them.
     """
 
     models: Sequence[str] = ALL_MODELS
     candidates: int = 10
-    folds: int = 5
-    others_per_septic: int = 2
+    folds: int = FOLDS
+    others_per_septic: int = OTHERS_PER_SEPTIC
     forest_scale: float = 1.0
     boosting_scale: float = 1.0
     ablation_reuses_settings: bool = False
     threshold_metric: str = "f1"
-    thresholds: Sequence[float] = (0.05, 0.95, 0.01)
+    thresholds: Sequence[float] = THRESHOLDS
     parallel_fits: int = 8
 
 
@@ -56,8 +69,8 @@ class EvaluateSettings:
     level: str = "row"
     importance: bool = True
     attribution: bool = True
-    attribution_rows: int = 2000
-    top_features: int = 20
+    attribution_rows: int = ATTRIBUTION_ROWS
+    top_features: int = TOP_FEATURES
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+# A large backlog is worked off in batches of this size, so that a stop loses little progress.
+BATCH_BYTES = 64 * 2**30
+
 # The copies of one key are first dealt to at most this many tasks.
 _COPY_SALTS = 64
 
@@ -12,13 +15,13 @@ _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
-    """Follows a Parquet file or folder. Without a cap, a batch takes all files that have landed."""
+    """Follows a Parquet file or folder. Without a size, a batch takes all that has landed."""
     parent, _, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # As a pattern, the path may also name a single file, which Spark would otherwise refuse.
     return reader.parquet(f"{parent or '.'}/{{{name}}}")
 

@@ -56,7 +56,7 @@ def test_an_unknown_threshold_metric_is_an_error(spark):
 
 
 def test_the_grid_holds_the_nearest_doubles():
-    assert thresholds.threshold_grid() == [percent / 100 for percent in range(5, 96)]
+    assert list(thresholds.DEFAULT_GRID) == [percent / 100 for percent in range(5, 96)]
 
 
 def test_an_early_alert_is_not_a_detection(spark):

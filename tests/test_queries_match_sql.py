@@ -1,5 +1,7 @@
 """Every query that has an SQL statement returns the same rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib import import_module
 
 import pytest
@@ -12,20 +14,26 @@ def statement_of(query) -> str | None:
     return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
 
 
-STATED = [
-    pytest.param(query, statement_of(query), id=query.__name__)
-    for query in all_queries()
-    if statement_of(query)
-]
+@pytest.fixture(scope="module", params=["sample_tables", "odd_rows_with_the_plans_for_huge_data"])
+def results(request, spark, odd_dir):
+    """The tables, and the outcome of each selected query on them. Queries run side by side."""
+    cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    selected = [case["query"] for case in cases if case.get("results") == request.param]
+    if request.param == "sample_tables":
+        folder, limits = data_dir("sf0.001"), nullcontext()
+    else:
+        folder, limits = odd_dir, small_limits(spark, group_rows=20)
 
+    def run(query):
+        return query(spark, folder).toArrow()
 
-@pytest.mark.parametrize(("query", "statement"), STATED)
-def test_on_sample_tables(spark, query, statement):
-    folder = data_dir("sf0.001")
-    assert_same_rows(query(spark, folder), run_sql(folder, statement))
+    with limits, ThreadPoolExecutor(4) as pool:
+        return folder, {query: pool.submit(run, query) for query in selected}
 
 
-@pytest.mark.parametrize(("query", "statement"), STATED)
-def test_on_odd_rows_with_the_plans_for_huge_data(spark, odd_dir, query, statement):
-    with small_limits(spark, group_rows=20):
-        assert_same_rows(query(spark, odd_dir), run_sql(odd_dir, statement))
+@pytest.mark.parametrize(
+    "query", list(filter(statement_of, all_queries())), ids=lambda query: query.__name__
+)
+def test_query_matches_sql(results, query):
+    folder, outcomes = results
+    assert_same_rows(outcomes[query].result(), run_sql(folder, statement_of(query)))

@@ -135,7 +135,7 @@ def test_one_run_works_through_a_backlog_file_by_file(spark, tmp_path):
     copy_tables(tmp_path, "model_inputs")
     for piece in feed_pieces():
         land(tmp_path, "monitor_feed", piece)
-    feed = read_stream(spark, f"{tmp_path}/monitor_feed.parquet", MONITOR_FEED, files_per_batch=1)
+    feed = read_stream(spark, f"{tmp_path}/monitor_feed.parquet", MONITOR_FEED, batch_bytes=1)
     recipe, output = FeatureRecipe.of_inputs(load_inputs(spark, str(tmp_path))), f"{tmp_path}/out"
     with small_limits(spark, group_rows=16):
         job = ward.engineer_features(feed, recipe, output)
