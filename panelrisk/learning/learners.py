@@ -86,6 +86,7 @@ class Learner:
         return random.Random(seed).sample(points, min(settings.candidates, len(points)))
 
 
+# Each family has ``defaults`` for a single fit, and a ``grid`` of values that a search draws from.
 _BOOSTING_DEFAULTS = {
     "trees": 100,
     "rate": 0.1,
@@ -128,6 +129,7 @@ BOOSTED_DEEP_ABLATED = replace(
     BOOSTED_DEEP, name="boosted_deep_ablated", excluded=clinical.ADMINISTRATIVE_FEATURES
 )
 
+# From the quickest to fit to the slowest.
 LEARNERS = {
     learner.name: learner
     for learner in (LOGISTIC, FOREST, BOOSTED, BOOSTED_DEEP, BOOSTED_DEEP_ABLATED)

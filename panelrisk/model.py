@@ -54,6 +54,7 @@ class StoredModel:
     A margin ``m`` means the probability ``1 / (1 + exp(-m))``. By ``kind``:
 
     - ``linear``: the margin is ``base_margin`` plus each ``weight * (value - center) / spread``.
+      A missing value counts as its ``center``.
     - ``tree_sum``: the margin is ``base_margin`` plus the leaves reached.
     - ``tree_mean``: the probability is the mean of the leaves reached.
     - ``chance``: the score is 1 with the probability of ``base_margin``, and otherwise 0.

@@ -29,6 +29,7 @@ DROP_PCT = 95
 
 _MISSING_PCT = percent("sum(n_missing)", "sum(n_rows)")
 
+# How to treat a variable, by the percent of rows in which it is missing.
 _ADVICE = """
     CASE WHEN missing_pct >= 90 THEN 'discard'
          WHEN missing_pct >= 60 THEN 'study'

@@ -13,6 +13,7 @@ from panelrisk.operators.quantiles import QUARTILES
 # The tolerance keeps a value that lies on a fence from becoming an outlier by rounding error.
 _IS_OUTLIER = "(value < fence_low - 1e-9 OR value > fence_high + 1e-9)"
 
+# How to treat a variable, by its percent of implausible readings and of outliers.
 _ADVICE = """
     CASE WHEN violation_pct > 0 THEN 'review'
          WHEN outlier_pct >= 10 THEN 'scale_or_clip'

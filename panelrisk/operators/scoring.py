@@ -97,11 +97,12 @@ def _with_alerts(scored: DataFrame) -> DataFrame:
 
 
 def _linear_sum(model: StoredModel) -> str:
-    terms = [
-        f"{literal(item.weight)} * (_x{index} - {literal(item.center)}) / {literal(item.spread)}"
-        for index, item in enumerate(model.inputs)
-    ]
-    return compiled_in_parts(sum_of(terms))
+    def term(index: int) -> str:
+        item = model.inputs[index]
+        offset = f"coalesce(_x{index} - {literal(item.center)}, 0D)"
+        return f"{literal(item.weight)} * {offset} / {literal(item.spread)}"
+
+    return compiled_in_parts(sum_of([term(index) for index in range(len(model.inputs))]))
 
 
 def _compiled_leaf_sum(model: StoredModel) -> str:

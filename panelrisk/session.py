@@ -16,6 +16,9 @@ _AT_START = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Folds and micro-batches repeat the same wide plans. These two let them share compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Streams remember every id that they have seen, which belongs on disk and not on the heap.

@@ -5,9 +5,6 @@ import pytest
 from panelrisk.session import build_session
 from tests import odd_tables
 
-# The tests run thousands of tiny jobs, which never repay the JVM's optimising compiler.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,7 +14,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -8,7 +8,7 @@ import pytest
 
 from panelrisk.operators import delays, metrics, thresholds
 from panelrisk.operators.frames import local_table
-from panelrisk.queries import errors, evaluation
+from panelrisk.queries import errors, evaluation, evaluation_sql
 from panelrisk.settings import EvaluateSettings
 from panelrisk.sources import predictions
 from panelrisk.sources.models import load_model
@@ -20,6 +20,7 @@ from tests.support import (
     data_dir,
     read_csv_report,
     rows_of,
+    run_sql,
     write_rows,
 )
 
@@ -88,6 +89,14 @@ def test_approximate_areas_stay_within_their_tolerance(spark, distort):
     assert found.approx_auprc == pytest.approx(average_precision(labels, scores), abs=0.005)
 
 
+def test_estimated_areas_on_odd_rows_agree_with_the_exact_sql(spark, odd_dir):
+    exact = run_sql(odd_dir, evaluation_sql.ROW_METRICS).to_pandas()
+    both = evaluation.approx_ranking_metrics(spark, odd_dir).toPandas().merge(exact)
+    assert len(both) == len(exact)
+    for area in ("auroc", "auprc"):
+        np.testing.assert_allclose(both[f"approx_{area}"], both[area], atol=0.005)
+
+
 def test_rewriting_one_model_leaves_the_others(spark, tmp_path):
     folder = str(tmp_path)
     both = scores_of(spark, [0, 1], [0.1, 0.6], "007")

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -73,6 +74,31 @@ def test_a_learner_generalises_and_its_stored_form_scores_alike(spark, cohort_di
         assert_same_rows(aggregate(parts, keys, f"{probability} AS y_prob"), wanted)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        training.logistic_model,
+        partial(training.forest_model, trees=5),
+        partial(training.boosted_deep_model, trees=3),
+    ],
+    ids=["logistic", "forest", "boosted_deep"],
+)
+def test_a_model_query_scores_every_row_once(spark, cohort, cohort_dir, query):
+    scored = query(spark, cohort_dir).toPandas().merge(cohort, validate="one_to_one")
+    assert len(scored) == len(cohort) and (scored.y_true == scored.sepsis_label).all()
+    held_out = scored[scored.split == "test"]
+    assert auroc(held_out.y_true, held_out.y_prob) > 0.85
+
+
+def test_cross_validation_covers_the_training_rows_and_beats_chance(spark, cohort_dir):
+    scores = training.out_of_fold_scores(spark, cohort_dir, trees=3).toPandas()
+    assert scores.groupby("fold").size().to_dict() == dict.fromkeys(range(5), 288)
+    assert auroc(scores.y_true, scores.y_prob) > 0.85
+    report = training.grouped_cv_score(spark, cohort_dir).toPandas()
+    assert report.n_positives.sum() == scores.y_true.sum()
+    assert report.fold_score.min() > 2 * scores.y_true.mean()
+
+
 def test_a_fit_ignores_row_order_and_test_rows(spark, cohort_dir, tmp_path):
     rows = read_features(spark, cohort_dir)
     wrong_in_test = "IF(split = 'test', 1 - sepsis_label, sepsis_label)"

@@ -108,3 +108,16 @@ def test_row_samples_mirror_the_panel(spark):
         share = (whole[column] == value).mean()
         standard_error = math.sqrt(share * (1 - share) / 2000)
         assert abs((small[column] == value).mean() - share) < 5 * standard_error
+
+
+def test_the_split_and_the_folds_list_each_of_their_patients_once(spark, odd_dir):
+    patients = """
+        SELECT patient_id, max(sepsis_label) AS septic, count(*) AS n_rows
+        FROM icu_hours GROUP BY patient_id"""
+    split = preparation.patient_split(spark, odd_dir)
+    assert_same_rows(split.drop("split"), run_sql(odd_dir, patients))
+    trained = """
+        SELECT patient_id, count(*) AS n_rows
+        FROM feature_rows WHERE split = 'train' GROUP BY patient_id"""
+    folds = preparation.group_folds(spark, odd_dir)
+    assert_same_rows(folds.drop("fold"), run_sql(odd_dir, trained))

@@ -9,7 +9,7 @@ import pytest
 
 from panelrisk import cli
 from panelrisk.plans import stages
-from panelrisk.queries import scoring
+from panelrisk.queries import ingestion_sql, scoring, training
 from panelrisk.settings import (
     EvaluateSettings,
     InputSettings,
@@ -21,7 +21,7 @@ from panelrisk.settings import (
 from panelrisk.sources.predictions import read_predictions
 from panelrisk.streaming.sinks import read_appended
 from tests import odd_tables
-from tests.support import assert_same_rows, data_dir, write_hospital_folders
+from tests.support import assert_same_rows, data_dir, run_sql, write_hospital_folders
 
 ALL = list(stages.STAGES)
 
@@ -61,6 +61,18 @@ def test_from_raw_files_to_a_model_that_scores_raw_rows(spark, tmp_path, capsys)
     )
 
 
+def test_a_run_from_tables_scores_every_loaded_row_and_repeats_itself(spark, odd_dir, tmp_path):
+    folder, only_chance = data_dir("sf0.001"), TrainSettings(models=("baseline",))
+    first = training.run_all_stages(spark, folder, str(tmp_path), only_chance).toArrow()
+    loaded = ["patient_id", "time_step", "sepsis_label"]
+    panel = run_sql(folder, ingestion_sql.BUILD_DATASET)
+    assert_same_rows(first.select(loaded), panel.select(loaded))
+    assert set(first["sepsis_probability"].to_pylist()) == {0, 1}
+    assert_same_rows(training.run_all_stages(spark, folder, str(tmp_path), only_chance), first)
+    answers = scoring.serve_requests(spark, odd_dir, model_location=f"{tmp_path}/serving")
+    assert {row.status for row in answers.collect()} == {"ok", "empty", "malformed"}
+
+
 @pytest.fixture
 def failing() -> set[str]:
     """The names of the stages that are to fail."""

@@ -6,8 +6,9 @@ import pyarrow as pa
 import pytest
 
 from panelrisk.operators import correlation, distributions
-from panelrisk.queries import cohort, profiling
-from tests.support import read_csv_report, rows_of, small_limits
+from panelrisk.queries import cohort, correlation_sql, profiling, profiling_sql
+from panelrisk.queries.correlation import approx_spearman_matrix
+from tests.support import read_csv_report, rows_of, run_sql, small_limits
 
 
 def panel_of(spark, columns: pd.DataFrame):
@@ -78,6 +79,17 @@ def test_sketched_percentiles_and_distinct_counts(spark, sparse):
                 assert (values <= row[name]).sum() >= (level - 0.001) * len(values) - 1
 
 
+def test_estimates_on_odd_rows_agree_with_the_exact_sql(spark, odd_dir):
+    exact = run_sql(odd_dir, correlation_sql.SPEARMAN_MATRIX).to_pandas()
+    pairs = approx_spearman_matrix(spark, odd_dir).toPandas().merge(exact)
+    assert len(pairs) == 703
+    np.testing.assert_allclose(pairs.approx_rho, pairs.rho, atol=0.02)
+    exact = run_sql(odd_dir, profiling_sql.VARIABILITY).to_pandas()
+    variables = profiling.approx_variable_profile(spark, odd_dir).toPandas().merge(exact)
+    assert len(variables) == 40
+    np.testing.assert_allclose(variables.approx_distinct, variables.n_distinct, rtol=0.05)
+
+
 def test_skewness_is_bias_corrected(spark):
     columns = pd.DataFrame({"x": [1, 2, 4, 10], "flat": 0.1, "few": [1, 2, None, None]})
     found = rows_of(distributions.skewness(panel_of(spark, columns), list(columns)), "skew_rank")
