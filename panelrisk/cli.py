@@ -44,6 +44,13 @@ _QUERY_MODULES = (
 # The section of a parameter file that fills a query's ``settings`` argument.
 _SECTION_OF = {section: name for name, section in SECTIONS.items()}
 
+_OPTION_HELP = {
+    "output": "the folder for written files; by default a new one under spark.checkpoint.dir",
+    "settings": "a parameter file with the settings, the seed and the output folder",
+    "model_location": "a serving folder, a saved model or a registry; by default the tables' own",
+    "every": "keep running with this interval, such as '1 minute'",
+}
+
 
 def all_queries() -> Iterator[Callable]:
     """Every public function of the query modules."""
@@ -106,12 +113,12 @@ def _add_query(command: argparse.ArgumentParser, query: Callable) -> None:
         flag = "--" + option.name.replace("_", "-")
         kind, *_ = typing.get_args(option.annotation) or (option.annotation,)
         if kind in _SECTION_OF:
-            meaning = "a parameter file with the settings, the seed and the output folder"
-            command.add_argument("--params", dest=option.name, metavar="FILE", help=meaning)
+            flag, parsing = "--params", {"metavar": "FILE"}
         elif kind in (str, int, float):
-            command.add_argument(flag, type=kind)
+            parsing = {"type": kind}
         else:
-            command.add_argument(flag, nargs="+", metavar="A,B", type=lambda t: tuple(t.split(",")))
+            parsing = {"nargs": "+", "metavar": "A,B", "type": lambda pair: tuple(pair.split(","))}
+        command.add_argument(flag, dest=option.name, help=_OPTION_HELP.get(option.name), **parsing)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -119,17 +126,17 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="panelrisk", description="Sepsis early warning on Spark.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
 
-    run = commands.add_parser("run", help="Bring the stages from files to a model up to date.")
+    run = commands.add_parser("run", help="Brings the stages from files to a model up to date.")
     run.set_defaults(action=_run)
     run.add_argument("params", help="the parameter file")
     run.add_argument("--stage", choices=list(stages.STAGES), help="stop after this stage")
 
-    watch = commands.add_parser("watch", help="Load files from hospital folders as they land.")
+    watch = commands.add_parser("watch", help="Loads files from hospital folders as they land.")
     watch.set_defaults(action=_watch)
     watch.add_argument("params", help="the parameter file")
-    watch.add_argument("--every", help="keep running with this interval, such as '1 minute'")
+    watch.add_argument("--every", help=_OPTION_HELP["every"])
 
-    model = commands.add_parser("model", help="Check that a model loads, and describe it.")
+    model = commands.add_parser("model", help="Checks that a model loads, and describes it.")
     model.set_defaults(action=_show_model)
     model.add_argument("location", help="a serving folder, a saved model or a registry")
     model.add_argument("--name", default=SERVING_MODEL, help="the model to take from a registry")

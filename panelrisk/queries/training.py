@@ -227,7 +227,10 @@ def run_all_stages(
     settings: TrainSettings = QUICK_RUN,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Goes from patient files to a published model, and scores every hour with that model."""
+    """Goes from patient files to a published model, and scores every hour with that model.
+
+    Only training can be configured here. ``plans.stages.run_stages`` takes all settings.
+    """
     output = output or scratch_folder(spark, "run")
     run = Settings(output, InputSettings(tables=data_dir), seed, train=settings)
     stages.run_stages(spark, run)

@@ -14,9 +14,20 @@ _STRICT_JSON = """map(
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'corrupt')"""
 
+_STATUS_AND_REASON = """
+    CASE WHEN records IS NULL OR exists(records, record -> record IS NULL)
+             THEN ('malformed', 'not a JSON object with a list of records')
+         WHEN size(records) = 0 THEN ('empty', 'no records')
+         WHEN size(absent) > 0
+             THEN ('missing_feature', concat('no record has ', array_join(absent, ', ')))
+         WHEN size(unreadable) > 0
+             THEN ('bad_value', concat('not a number in ', array_join(unreadable, ', ')))
+         ELSE ('ok', NULL) END
+"""
+
 
 def _parsed(record_type: str) -> str:
-    """Parses the body between two brackets and before a seal.
+    """Parses the body as the first item of a list whose second item is a seal.
 
     Spark stops reading after the first JSON value. Text that follows it breaks the seal instead of
     going unnoticed.
@@ -26,6 +37,30 @@ def _parsed(record_type: str) -> str:
     return f"from_json({sealed}, {literal(schema)}, {_STRICT_JSON})"
 
 
+def _absent_features(features: Sequence[str]) -> str:
+    """The features that are a key in none of the ``records``.
+
+    A null and an absent key parse alike, so the body is read again for its keys, but only if the
+    first record leaves a doubt.
+    """
+    as_maps = f"{_parsed('map<string, string>')}.parts[0].records"
+    keys = f"flatten(transform({as_maps}, record -> map_keys(record)))"
+    in_doubt = f"exists({_values_of('get(records, 0)', features)}, value -> value IS NULL)"
+    unseen = f"array_except({literal_array(features)}, {keys})"
+    return f"IF(size(records) > 0 AND {in_doubt}, {unseen}, array())"
+
+
+def _unreadable_features(features: Sequence[str]) -> str:
+    """The features for which some of the ``records`` holds neither a number nor null."""
+    name_if_wrong = f"IF(NOT {is_decimal('value')}, {literal_array(features)}[place], NULL)"
+    wrong = f"transform({_values_of('record', features)}, (value, place) -> {name_if_wrong})"
+    return f"array_compact(array_distinct(flatten(transform(records, record -> {wrong}))))"
+
+
+def _values_of(record: str, features: Sequence[str]) -> str:
+    return f"array({', '.join(f'{record}.{quoted(name)}' for name in features)})"
+
+
 def request_records(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     """Validates requests and gives one row per record, with the ``features`` as doubles.
 
@@ -46,35 +81,12 @@ def request_records(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     parsed = requests.selectExpr("*", f"{_parsed(f'struct<{fields}>')} AS json").selectExpr(
         *REQUEST_KEY, "body", f"IF({is_whole}, json.parts[0].records, NULL) AS records"
     )
-
-    def values_of(record: str) -> str:
-        return f"array({', '.join(f'{record}.{quoted(name)}' for name in features)})"
-
-    names = literal_array(features)
-    # A null and an absent key parse alike, so the keys are read too, but only if there is a doubt.
-    as_maps = f"{_parsed('map<string, string>')}.parts[0].records"
-    keys = f"flatten(transform({as_maps}, r -> map_keys(r)))"
-    in_doubt = f"exists({values_of('records[0]')}, value -> value IS NULL)"
-    absent = f"IF({in_doubt}, array_except({names}, {keys}), array())"
-    wrong = f"transform({values_of('r')}, (v, i) -> IF(NOT {is_decimal('v')}, {names}[i], NULL))"
-    unreadable = f"array_compact(array_distinct(flatten(transform(records, r -> {wrong}))))"
     checked = parsed.selectExpr(
-        *REQUEST_KEY,
-        "records",
-        f"IF(size(records) > 0, {absent}, NULL) AS absent",
-        f"{unreadable} AS unreadable",
+        "*",
+        f"{_absent_features(features)} AS absent",
+        f"{_unreadable_features(features)} AS unreadable",
     ).selectExpr(
-        *REQUEST_KEY,
-        "records",
-        """inline(array(CASE
-            WHEN records IS NULL OR exists(records, r -> r IS NULL)
-                THEN ('malformed', 'not a JSON object with a list of records')
-            WHEN size(records) = 0 THEN ('empty', 'no records')
-            WHEN size(absent) > 0
-                THEN ('missing_feature', concat('no record has ', array_join(absent, ', ')))
-            WHEN size(unreadable) > 0
-                THEN ('bad_value', concat('not a number in ', array_join(unreadable, ', ')))
-            ELSE ('ok', NULL) END)) AS (status, reason)""",
+        *REQUEST_KEY, "records", f"inline(array({_STATUS_AND_REASON})) AS (status, reason)"
     )
     records = checked.selectExpr(
         "* EXCEPT (records)", "posexplode_outer(IF(status = 'ok', records, NULL)) AS (at, record)"

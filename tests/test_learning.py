@@ -252,6 +252,8 @@ def test_training_saves_models_and_reports(spark, trained):
         ("true", TrainSettings(models=()), "No model is enabled"),
         ("true", TrainSettings(models=("magic",)), "Unknown models magic"),
         ("true", TrainSettings(threshold_metric="luck"), "Unknown threshold metric"),
+        ("true", TrainSettings(thresholds=(0.9, 0.1, 0.1)), "No thresholds"),
+        ("true", TrainSettings(candidates=0), "at least one candidate"),
         ("split = 'test' OR sepsis_label = 0", TrainSettings(), "no septic patient"),
     ],
 )
