@@ -46,23 +46,31 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    counted_in: str | None = None,
 ) -> DataFrame:
     """A shuffle join in which the rows of a hot key are dealt to many tasks.
 
     ``spread_by`` names columns of ``rows`` that vary within a key. Only the lookup rows of hot
-    keys are repeated, once per task that their rows go to.
+    keys are repeated, once per task that their rows go to. Rows with a null key match nothing and
+    are dealt to all tasks. If the lookup already holds each key's number of rows, ``counted_in``
+    names that column, which saves a pass over ``rows``.
     """
     spark, keys = rows.sparkSession, list(keys)
     limit, most_salts = group_rows(spark), 4 * shuffle_partitions(spark)
-    sizes = aggregate(rows, keys, "count(*) AS _rows").where(f"_rows > {limit}")
-    heaviest = sizes.orderBy(F.desc("_rows")).limit(_SALTED_KEYS)
+    if counted_in:
+        sizes = lookup.selectExpr(*keys, f"{counted_in} AS _rows")
+    else:
+        sizes = aggregate(rows, keys, "count(*) AS _rows")
+    heaviest = sizes.where(f"_rows > {limit}").orderBy(F.desc("_rows")).limit(_SALTED_KEYS)
     salts = heaviest.selectExpr(*keys, f"least(_rows div {limit} + 1, {most_salts}) AS _salts")
     salts = F.broadcast(checkpoint(salts))
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
         return frame.join(salts, keys, "left").selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
 
-    dealt = salted(rows, f"pmod(xxhash64({column_list(spread_by)}), coalesce(_salts, 1))")
+    keyless = " OR ".join(f"{key} IS NULL" for key in keys)
+    ways = f"if({keyless}, {most_salts}, coalesce(_salts, 1))"
+    dealt = salted(rows, f"pmod(xxhash64({column_list(spread_by)}), {ways})")
     repeated = salted(lookup, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
     return dealt.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
