@@ -1,5 +1,6 @@
 """Everyday DataFrame steps that the other operators share."""
 
+from collections import namedtuple
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -10,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelrisk.functions.sql import Scalar, column_list, literal_array, quoted
-from panelrisk.session import shared_folder
+from panelrisk.session import scratch_folder, shared_folder
 
 # A generous bound for tables with one row per variable, model, fold or candidate.
 SUMMARY_ROWS = 100_000
@@ -46,6 +47,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as a table that is read by column and has a known size."""
+    spark = frame.sparkSession
+    path = scratch_folder(spark, purpose)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def exceeds(frame: DataFrame, rows: int) -> bool:
     """Whether ``frame`` has more than ``rows`` rows. Reading stops as soon as that is known."""
     return bool(frame.select().offset(rows).take(1))
@@ -59,6 +68,14 @@ def collect_small(frame: DataFrame, limit: int = SUMMARY_ROWS) -> list[Row]:
     return rows
 
 
+def collect_columnar(frame: DataFrame, limit: int) -> list[tuple]:
+    """:func:`collect_small` through Arrow, for up to millions of flat rows. Gives named tuples."""
+    table = frame.limit(limit + 1).toArrow()
+    if len(table) > limit:
+        raise ValueError(f"Expected at most {limit} rows with columns {frame.columns}")
+    return list(map(namedtuple("Record", frame.columns), *table.to_pydict().values()))
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few Python rows. It goes through Arrow, so it needs no Python worker."""
     fields = StructType.fromDDL(schema)

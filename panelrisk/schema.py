@@ -9,6 +9,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from panelrisk.functions.sql import quoted
+
 KEYS = ("patient_id", "hospital", "time_step")
 ROW_KEY = ("patient_id", "time_step")
 LABEL = "sepsis_label"
@@ -32,12 +34,17 @@ def sql_type(column: str) -> str:
     return "int" if column in INTEGER_COLUMNS else "double"
 
 
+def declaration(columns: Iterable[str]) -> str:
+    """Variables, or the label, as a part of a schema."""
+    return ", ".join(f"{quoted(name)} {sql_type(name)}" for name in columns)
+
+
+PANEL_KEYS = "patient_id string, hospital string, time_step bigint"
+VERDICT = "sepsis_probability double, threshold double, alert boolean, risk_level string"
 PATIENT_FILES = "file_name string, hospital string, landed_at timestamp_ntz, file_text string"
 SCORE_REQUESTS = "request_id bigint, received_at timestamp_ntz, body string"
-MONITOR_FEED = (
-    "message_id bigint, received_at timestamp_ntz, patient_id string, hospital string, "
-    "time_step bigint, " + ", ".join(f"{name} {sql_type(name)}" for name in VARIABLES)
-)
+ARRIVAL = "message_id bigint, received_at timestamp_ntz"
+MONITOR_FEED = f"{ARRIVAL}, {PANEL_KEYS}, {declaration(VARIABLES)}"
 PREDICTIONS = (
     "patient_id string, time_step bigint, iculos int, hospital string, y_true int, "
     "y_prob double, y_pred int, model_name string, split string"

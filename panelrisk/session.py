@@ -1,4 +1,4 @@
-"""The Spark session, and what the library reads from it: a shared folder and two size limits."""
+"""The Spark session, and what the library reads from it: a shared folder and size limits."""
 
 import tempfile
 import uuid
@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 GROUP_ROWS = "spark.panelrisk.groupRows"
 BROADCAST_BYTES = "spark.panelrisk.broadcastBytes"
+STEP_ROWS = "spark.panelrisk.stepRows"
 
 _AT_START = {
     "spark.ui.enabled": "false",
@@ -51,6 +52,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(128 * 2**20)))
 
 
+def step_rows(spark: SparkSession) -> int:
+    """About how many messages of a backlog a stream works off between two commits."""
+    return max(1, int(spark.conf.get(STEP_ROWS, "200000000")))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the cluster wants after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

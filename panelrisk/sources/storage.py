@@ -14,10 +14,14 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` with the scheme and host of the file system that Spark would look for it in."""
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI under which PyArrow, on any machine, finds what Spark finds at ``path``.
+
+    A path without a scheme belongs to Spark's default file system, not to a machine's own disk.
+    """
     system, located = _locate(spark, path)
-    return system.makeQualified(located).toString()
+    scheme, _, rest = system.makeQualified(located).toUri().toASCIIString().partition(":")
+    return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -34,6 +38,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(located)]
 
 
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the files that match a glob, also of those that Spark's readers would hide."""
+    system, located = _locate(spark, pattern)
+    found = system.globStatus(located) or ()
+    return [status.getPath().toString() for status in found if status.isFile()]
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of everything at or under ``path``."""
     system, located = _locate(spark, path)

@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import duckdb
@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrisk.session import BROADCAST_BYTES, GROUP_ROWS
@@ -17,6 +18,8 @@ from panelrisk.session import BROADCAST_BYTES, GROUP_ROWS
 
 def data_dir(scale: str) -> str:
     """The folder of tables at one scale, such as ``sf0.001``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -74,21 +77,31 @@ def rows_of(frame: DataFrame, *order: str) -> list[tuple]:
     return [tuple(row) for row in sorted(frame.collect(), key=lambda row: [row[n] for n in names])]
 
 
+def assert_rows(frame: DataFrame, *expected: tuple) -> None:
+    """The frame's rows, in ascending order, are the ``expected`` ones up to rounding."""
+    assert sorted(map(tuple, frame.collect())) == [pytest.approx(row) for row in expected]
+
+
 @contextmanager
-def small_limits(spark: SparkSession, group_rows: int = 4) -> Iterator[None]:
+def configured(spark: SparkSession, options: Mapping[str, object]) -> Iterator[None]:
+    """Sets session options that are otherwise unset."""
+    for key, value in options.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key in options:
+            spark.conf.unset(key)
+
+
+def small_limits(spark: SparkSession, group_rows: int = 4) -> AbstractContextManager:
     """Makes a few rows count as huge, so that groups are split and nothing is broadcast."""
     limits = {
         GROUP_ROWS: group_rows,
         BROADCAST_BYTES: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
-    for key, value in limits.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key in limits:
-            spark.conf.unset(key)
+    return configured(spark, limits)
 
 
 def write_hospital_folders(root: Path, files: Sequence[Mapping]) -> dict[str, str]:
@@ -108,8 +121,9 @@ def read_csv_report(folder: str | Path, name: str) -> pd.DataFrame:
 def auroc(labels: Sequence[int], scores: Sequence[float]) -> float:
     """By brute force: how often a positive outscores a negative, ties counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores)
-    differences = scores[labels == 1][:, None] - scores[labels == 0]
-    return float((np.sign(differences).mean() + 1) / 2)
+    negatives = scores[labels == 0]
+    wins = [np.sign(score - negatives).mean() for score in scores[labels == 1]]
+    return float((np.mean(wins) + 1) / 2)
 
 
 def average_precision(labels: Sequence[int], scores: Sequence[float]) -> float:
