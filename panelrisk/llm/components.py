@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.llm.tables import stored
+from panelrisk.operators.frames import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:

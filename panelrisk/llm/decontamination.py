@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.llm.arrays import lists_of, per_text, struct_of, text_chunks
-from panelrisk.llm.tables import attach, column, fingerprint, packed, stored, text_of, unpacked
+from panelrisk.llm.tables import attach, column, fingerprint, packed, text_of, unpacked
 from panelrisk.llm.words import Words
+from panelrisk.operators.frames import stored
 
 # The sieve has 64 bits in each cell, 4 MiB in all.
 _SIEVE_CELLS = 1 << 19

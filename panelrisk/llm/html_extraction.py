@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from panelrisk.llm.arrays import arrow_schema, chunk_slices, per_text
 from panelrisk.llm.html_templates import Classes, Template, main_text
 from panelrisk.llm.html_tokens import Page
-from panelrisk.llm.tables import attach, column, stored, text_of
+from panelrisk.llm.tables import attach, column, text_of
+from panelrisk.operators.frames import stored
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)"
 

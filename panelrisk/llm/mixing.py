@@ -16,17 +16,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.llm.tables import (
-    attach,
-    column,
-    constant,
-    number_repeats,
-    packed,
-    stored,
-    uniform,
-    unpacked,
-)
-from panelrisk.operators.frames import union_all
+from panelrisk.llm.tables import attach, column, constant, number_repeats, packed, uniform, unpacked
+from panelrisk.operators.frames import stored, union_all
 from panelrisk.operators.ordering import with_running_sums
 
 # Mass is counted in whole fractions of a unit of size, so that duels lose nothing to rounding.

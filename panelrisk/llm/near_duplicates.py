@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from panelrisk.llm.arrays import per_text, struct_of, text_chunks
 from panelrisk.llm.components import connected_components
 from panelrisk.llm.probminhash import Bags, Similarity, merge_labels, signatures
-from panelrisk.llm.tables import attach, column, fingerprint, packed, stored, text_of, unpacked
+from panelrisk.llm.tables import attach, column, fingerprint, packed, text_of, unpacked
+from panelrisk.operators.frames import stored
 from panelrisk.operators.joins import salted_join
 
 BLOCK_TEXTS = 512

@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrisk.llm.tables import attach, column, stored
+from panelrisk.llm.tables import attach, column
 from panelrisk.llm.vantage_tree import Search, VantageTree
+from panelrisk.operators.frames import stored
 from panelrisk.session import shuffle_partitions
 
 _TREE = "dimensions int, shard long, leaf_rows long, ids binary, vectors binary, radii binary"

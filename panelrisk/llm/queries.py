@@ -16,7 +16,8 @@ from panelrisk.llm import (
     toxicity,
     warc,
 )
-from panelrisk.llm.tables import stored, text_of
+from panelrisk.llm.tables import text_of
+from panelrisk.operators.frames import stored
 from panelrisk.session import scratch_folder
 from panelrisk.sources.tables import read_table
 

@@ -14,7 +14,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrisk.llm.tables import constant, stored, uniform
+from panelrisk.llm.tables import constant, uniform
+from panelrisk.operators.frames import stored
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _DRAWS_PER_PIECE = 24

@@ -42,17 +42,6 @@ def constant(value: Any, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
-def stored(frame: DataFrame, purpose: str) -> DataFrame:
-    """Computes ``frame`` once into a table in the shared folder, where it outlives any executor.
-
-    Unlike a checkpoint, the table can be read column by column and has a known size.
-    """
-    spark = frame.sparkSession
-    path = scratch_folder(spark, purpose)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def attach(
     rows: DataFrame,
     lookup: DataFrame,

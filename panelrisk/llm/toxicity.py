@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from panelrisk.llm.arrays import lists_of, per_text, struct_of
 from panelrisk.llm.label_model import LabelModel, fit_label_model, logistic
-from panelrisk.llm.tables import column, stored, text_of, with_fields
+from panelrisk.llm.tables import column, text_of, with_fields
 from panelrisk.llm.terms import Counts, telling_terms, word_terms
 from panelrisk.llm.voters import LEXICONS, PATTERNS, Signs, Voters, learn_lexicon
-from panelrisk.operators.frames import collect_small, local_table, union_all
+from panelrisk.operators.frames import collect_small, local_table, stored, union_all
 
 # There are at most two to this power patterns of votes, whatever the corpus.
 _MOST_VOTERS = 20

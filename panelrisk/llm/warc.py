@@ -17,7 +17,6 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, count, groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,10 +25,11 @@ from pyspark.sql import functions as F
 
 from panelrisk.llm.arrays import arrow_schema, text_chunks
 from panelrisk.llm.splitters import KeyRange, cut_ranges, range_number, weigh_keys
-from panelrisk.llm.tables import attach, column, stored, text_of
+from panelrisk.llm.tables import attach, column, text_of
 from panelrisk.llm.warc_records import Capture, Record, info_record, page_record, read_records
+from panelrisk.operators.frames import stored
 from panelrisk.session import shuffle_partitions
-from panelrisk.sources.storage import exists, qualified
+from panelrisk.sources.storage import arrow_uri, exists
 
 MANIFEST = "manifest.parquet"
 
@@ -77,7 +77,6 @@ def write_warc(
     gives an empty manifest. Other columns are ignored. A folder with a manifest is refused.
     """
     spark = pages.sparkSession
-    folder = qualified(spark, folder)
     if exists(spark, f"{folder}/{MANIFEST}"):
         raise FileExistsError(f"{folder} already holds an archive")
     rows = pages.select(
@@ -95,12 +94,12 @@ def write_warc(
         .repartition("shard")
         .sortWithinPartitions("shard", "key", "tie")
     )
-    schema = arrow_schema(_MANIFEST_ROW)
+    uri, schema = arrow_uri(spark, folder), arrow_schema(_MANIFEST_ROW)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for chunk in text_chunks(batches) for row in chunk.to_pylist())
         for shard, pages in groupby(rows, itemgetter("shard")):
-            files = _roll_files(_encode(pages, layout.date), folder, shard, layout)
+            files = _roll_files(_encode(pages, layout.date), uri, shard, layout)
             yield pa.RecordBatch.from_pylist(list(files), schema)
 
     files = stored(ordered.mapInArrow(write, _MANIFEST_ROW), "written-files")
@@ -120,11 +119,11 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
     record against its digests, and any mismatch fails the job. Without ``payloads``, that column
     is null and the checks still run.
     """
-    folder, schema = qualified(spark, folder), arrow_schema(_RECORD)
+    uri, schema = arrow_uri(spark, folder), arrow_schema(_RECORD)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = (entry for batch in batches for entry in batch.to_pylist())
-        records = (record for entry in entries for record in _read_file(folder, entry))
+        records = (record for entry in entries for record in _read_file(uri, entry))
         wanted = (record if payloads else record._replace(payload=None) for record in records)
         for some in batched(wanted, _RECORDS_PER_BATCH):
             yield pa.record_batch(list(zip(*some)), schema=schema)
@@ -159,12 +158,6 @@ def _shards(digests: DataFrame, layout: Layout) -> list[KeyRange]:
     return cut_ranges(keys, lambda span: math.ceil(2 * span.size / most) if span.size > most else 1)
 
 
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a folder that is named as Hadoop names it."""
-    scheme, _, rest = folder.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
-
-
 def _encode(rows: Iterable[dict], date: str) -> Iterator[tuple[int | None, bytes]]:
     """The page id and the compressed record of each row."""
     for identity, repeats in groupby(rows, itemgetter("page_id", "url", "digest")):
@@ -175,10 +168,10 @@ def _encode(rows: Iterable[dict], date: str) -> Iterator[tuple[int | None, bytes
 
 
 def _roll_files(
-    records: Iterator[tuple[int | None, bytes]], folder: str, shard: int, layout: Layout
+    records: Iterator[tuple[int | None, bytes]], uri: str, shard: int, layout: Layout
 ) -> Iterator[dict]:
     """Writes a shard's records, and gives a manifest row for each file."""
-    system, root = _open_folder(folder)
+    system, root = fs.FileSystem.from_uri(uri)
     system.create_dir(root)
     page_id, record = next(records)
     for serial in count():
@@ -200,8 +193,8 @@ def _roll_files(
             return
 
 
-def _read_file(folder: str, entry: dict) -> Iterator[Record]:
-    system, root = _open_folder(folder)
+def _read_file(uri: str, entry: dict) -> Iterator[Record]:
+    system, root = fs.FileSystem.from_uri(uri)
     path, seen = f"{root}/{entry['file_name']}", 0
     with io.BufferedReader(system.open_input_stream(path, "gzip"), 1 << 18) as stream:
         for record in read_records(stream):
