@@ -17,7 +17,8 @@ from panelrisk.llm.mixing import mix_sources, repeat_rows
 from panelrisk.llm.near_duplicates import drop_near_duplicates
 from panelrisk.llm.recipe import SHARDS, language_model, record_bytes, source_weights, word_count
 from panelrisk.llm.sharding import assign_shards, write_shards
-from panelrisk.llm.tables import packed, stored, unpacked
+from panelrisk.llm.tables import packed, unpacked
+from panelrisk.operators.frames import stored
 from panelrisk.session import build_session
 from panelrisk.sources.tables import read_table
 
