@@ -167,7 +167,8 @@ def main_text(page: Page, template: Template | None) -> str:
         return ""
 
     def importance(box: Element) -> tuple[float, int]:
-        return template.weight(box) * (_CONTENT_BONUS if box.in_content else 1), box.chars
+        bonus = _CONTENT_BONUS if box.in_content else 1
+        return bonus * template.weight(box), box.chars - box.link_chars
 
     def is_wanted(block: Block) -> bool:
         return not (block.element.is_furniture or block.token in template.constants)
