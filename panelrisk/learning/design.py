@@ -16,7 +16,9 @@ from panelrisk.schema import LABEL, ROW_KEY, require_columns
 CONTEXT = ("patient_id", "time_step", "iculos", "hospital", "split", "fold", LABEL)
 
 # A fit makes hundreds of passes, so partitions below the lower size cost more than they save.
+# They grow towards the upper size once there are enough of them to keep a cluster busy.
 _PARTITION_ROWS = (30_000, 500_000)
+_ENOUGH_PARTITIONS = 256
 
 
 def context_of(frame: DataFrame) -> list[str]:
@@ -64,13 +66,13 @@ class Design:
 def lay_out(train: DataFrame, inputs: Inputs, class_counts: Mapping[int, Sequence[int]]) -> Design:
     """Checkpoints training rows in a layout that depends only on their keys.
 
-    MLlib's seeded sampling then draws the same rows whatever the input order. Its many small jobs
-    also carry no query plan along, and a lost executor costs only a re-read.
+    MLlib samples per partition, and so draws the same rows in any input order and on any cluster.
+    Its many small jobs also carry no query plan along, and a lost executor costs only a re-read.
     """
     total = max(sum(map(sum, class_counts.values())), 1)
     most, fewest = (math.ceil(total / rows) for rows in _PARTITION_ROWS)
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    spread = inputs.assemble(train).repartition(max(fewest, min(most, cores)), *ROW_KEY)
+    partitions = max(fewest, min(most, _ENOUGH_PARTITIONS))
+    spread = inputs.assemble(train).repartition(partitions, *ROW_KEY)
     # Declaring both classes saves MLlib a pass, and keeps a fold without positives trainable.
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     rows = checkpoint(spread.sortWithinPartitions(*ROW_KEY).withMetadata(LABEL, two_classes))

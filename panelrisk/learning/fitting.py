@@ -14,7 +14,7 @@ from panelrisk.functions.sql import literal
 from panelrisk.learning.design import Design, Inputs, context_of, lay_out
 from panelrisk.learning.learners import Choices, Learner
 from panelrisk.model import CHANCE, LINEAR, MAX_NODES, TREE_MEAN, ModelInput, Node, StoredModel
-from panelrisk.operators.frames import collect_small
+from panelrisk.operators.frames import collect_columnar
 from panelrisk.operators.scaling import Scaler
 from panelrisk.operators.scoring import chance_score
 from panelrisk.schema import LABEL, feature_columns
@@ -84,8 +84,12 @@ class Fitted:
         folder = scratch_folder(spark, "ensemble")
         self.model.save(folder)
         saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/data")
-        rows = collect_small(saved.selectExpr("treeID AS tree", "nodeData.*"), MAX_NODES)
-        rows.sort(key=lambda row: (row.tree, row.id))
+        flat = saved.selectExpr("treeID AS tree", "nodeData.*").selectExpr(
+            "* EXCEPT (split)",
+            "split.featureIndex AS feature",
+            "get(split.leftCategoriesOrThreshold, 0) AS split_value",
+        )
+        rows = sorted(collect_columnar(flat, MAX_NODES), key=lambda row: (row.tree, row.id))
         place = {(row.tree, row.id): index for index, row in enumerate(rows)}
         tree_weights = self.model.treeWeights
 
@@ -101,8 +105,7 @@ class Fitted:
             left, right = place[row.tree, row.leftChild], place[row.tree, row.rightChild]
             # Training sees no nulls, so a null goes where most training rows went.
             missing_left = rows[left].rawCount >= rows[right].rawCount
-            feature, (split_value,) = row.split
-            return Node(feature, split_value, missing_left, left, right, 0.0, row.rawCount)
+            return Node(row.feature, row.split_value, missing_left, left, right, 0.0, row.rawCount)
 
         nodes = [node_of(index, row) for index, row in enumerate(rows)]
         return nodes, [place[tree, 0] for tree in range(len(tree_weights))]

@@ -16,9 +16,9 @@ from pyspark.ml.classification import (
 
 from panelrisk import clinical
 from panelrisk.learning.design import balanced_weights, ratio_weights
-from panelrisk.model import LINEAR, MAX_NODES, TREE_MEAN, TREE_SUM
+from panelrisk.model import LINEAR, TREE_MEAN, TREE_SUM
 from panelrisk.schema import LABEL
-from panelrisk.settings import TrainSettings
+from panelrisk.settings import TREE_BINS, TrainSettings
 
 Choices = Mapping[str, Any]
 
@@ -26,16 +26,12 @@ _COLUMNS = {"labelCol": LABEL, "weightCol": "weight"}
 
 
 def _tree_shape(chosen: Choices) -> dict[str, float]:
-    """MLlib grows trees level by level, so a number of leaves becomes the depth that holds it.
-
-    Deep trees would grow with the data. A least weight per leaf keeps them within ``MAX_NODES``.
-    """
-    depth = chosen["leaves"].bit_length() if "leaves" in chosen else chosen["depth"]
-    most_leaves = MAX_NODES // (2 * chosen["trees"])
+    """MLlib grows trees level by level, so a number of leaves becomes the depth that holds it."""
     return {
-        "maxDepth": depth,
+        "maxDepth": chosen["leaves"].bit_length() if "leaves" in chosen else chosen["depth"],
         "minInstancesPerNode": chosen["leaf_rows"],
-        "minWeightFractionPerNode": 1 / most_leaves if 2**depth > most_leaves else 0.0,
+        "minInfoGain": chosen["min_gain"],
+        "maxBins": chosen["bins"],
     }
 
 
@@ -82,12 +78,17 @@ class Learner:
         if "trees" in grid:
             scale = settings.forest_scale if self.kind == TREE_MEAN else settings.boosting_scale
             grid["trees"] = sorted({math.ceil(scale * trees) for trees in grid["trees"]})
+            grid["bins"] = [settings.tree_bins]
+        if self.kind == TREE_SUM:
+            grid["leaf_rows"] = settings.boosting_leaf_rows
+            grid["min_gain"] = settings.boosting_min_gains
         points = [dict(zip(grid, values, strict=True)) for values in product(*grid.values())]
         return random.Random(seed).sample(points, min(settings.candidates, len(points)))
 
 
 # Each family has ``defaults`` for a single fit, and a ``grid`` of values that a search draws from.
-_BOOSTING_DEFAULTS = {
+_TREE_DEFAULTS = {"min_gain": 0.0, "bins": TREE_BINS}
+_BOOSTING_DEFAULTS = _TREE_DEFAULTS | {
     "trees": 100,
     "rate": 0.1,
     "row_fraction": 0.8,
@@ -109,7 +110,7 @@ LOGISTIC = Learner(
 FOREST = Learner(
     "forest",
     TREE_MEAN,
-    defaults={"trees": 50, "depth": 8, "leaf_rows": 10},
+    defaults=_TREE_DEFAULTS | {"trees": 50, "depth": 8, "leaf_rows": 10},
     grid={"trees": (50, 100, 200), "depth": (8, 10, 20), "leaf_rows": (1, 4, 10)},
 )
 BOOSTED = Learner(

@@ -1,0 +1,32 @@
+"""Short runs of the jobs that search for settings, to try out a new cluster or delivery.
+
+A full search fits hundreds of ensembles. A rehearsal takes every step of the same job, on all rows
+and for all models, with two candidates, two folds and few trees. Its models are not for service.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from panelrisk.queries import training
+from panelrisk.settings import TrainSettings
+
+REHEARSAL = TrainSettings(candidates=2, folds=2, forest_scale=0.2, boosting_scale=0.05)
+
+
+def rehearse_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Runs ``tree_search`` with little effort."""
+    return training.tree_search(spark, data_dir, output, settings=REHEARSAL)
+
+
+def rehearse_ablation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Runs ``feature_ablation`` with little effort."""
+    return training.feature_ablation(spark, data_dir, output, settings=REHEARSAL)
+
+
+def rehearse_training(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Runs ``train_models`` with little effort."""
+    return training.train_models(spark, data_dir, output, settings=REHEARSAL)
+
+
+def rehearse_stages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Runs ``run_all_stages`` with little effort."""
+    return training.run_all_stages(spark, data_dir, output, settings=REHEARSAL)

@@ -1,9 +1,4 @@
-"""Fitting, validating and tuning models on the model-ready cohort.
-
-These queries use every row, but fewer trees, candidates and folds than a full run, so that they
-answer quickly. The ``trees`` and ``settings`` arguments restore the full effort, which is also what
-``params.toml`` asks for.
-"""
+"""Fitting, validating and tuning models on the model-ready cohort."""
 
 from dataclasses import replace
 
@@ -31,10 +26,6 @@ from panelrisk.settings import InputSettings, Settings, TrainSettings
 from panelrisk.sources.models import load_bundle, save_bundle
 from panelrisk.sources.tables import read_features, write_report
 
-QUICK_TREES = 20
-QUICK_SEARCH = TrainSettings(candidates=2, folds=2, forest_scale=0.2, boosting_scale=0.05)
-QUICK_RUN = replace(QUICK_SEARCH, models=("baseline", "logistic", "boosted"))
-
 
 def _fit_and_score(
     spark: SparkSession, data_dir: str, learner: Learner, **choices: float
@@ -74,12 +65,12 @@ def forest_model(spark: SparkSession, data_dir: str, trees: int = 50) -> DataFra
     return _fit_and_score(spark, data_dir, FOREST, trees=trees)
 
 
-def boosted_model(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
+def boosted_model(spark: SparkSession, data_dir: str, trees: int = 100) -> DataFrame:
     """Scores every row with shallow boosted trees that weigh positives up."""
     return _fit_and_score(spark, data_dir, BOOSTED, trees=trees)
 
 
-def boosted_deep_model(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
+def boosted_deep_model(spark: SparkSession, data_dir: str, trees: int = 100) -> DataFrame:
     """Scores every row with deeper, balanced boosted trees."""
     return _fit_and_score(spark, data_dir, BOOSTED_DEEP, trees=trees)
 
@@ -117,7 +108,7 @@ def model_bundle_reload(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def out_of_fold_scores(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
+def out_of_fold_scores(spark: SparkSession, data_dir: str, trees: int = 100) -> DataFrame:
     """Scores each training row with boosted trees that were fitted without its patient."""
     rows = read_features(spark, data_dir, "train")
     scored = validation.out_of_fold_predictions(BOOSTED, rows, trees=trees)
@@ -155,7 +146,7 @@ def tree_search(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    settings: TrainSettings = QUICK_SEARCH,
+    settings: TrainSettings = TrainSettings(),
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Tries random settings for the forest and both boosted families, all on the same folds."""
@@ -170,7 +161,7 @@ def feature_ablation(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    settings: TrainSettings = QUICK_SEARCH,
+    settings: TrainSettings = TrainSettings(),
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Tunes and tests the deep model with and without the admission time, to see what it adds."""
@@ -189,15 +180,13 @@ def feature_ablation(
     )
 
 
-def feature_importance(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, trees: int = 100) -> DataFrame:
     """Lists the 20 features whose splits gain most in freshly fitted boosted trees."""
     fitted = fit_all_rows(BOOSTED, read_features(spark, data_dir, "train"), trees=trees)
     return attribution.importance_ranking(spark, fitted.importances())
 
 
-def fitted_model_attribution(
-    spark: SparkSession, data_dir: str, trees: int = QUICK_TREES
-) -> DataFrame:
+def fitted_model_attribution(spark: SparkSession, data_dir: str, trees: int = 100) -> DataFrame:
     """Lists the 20 features that move freshly fitted boosted trees' test predictions most."""
     rows = read_features(spark, data_dir)
     fitted = fit_all_rows(BOOSTED, rows.where("split = 'train'"), trees=trees)
@@ -209,7 +198,7 @@ def train_models(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    settings: TrainSettings = QUICK_SEARCH,
+    settings: TrainSettings = TrainSettings(),
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Tunes, fits and saves all six models, and returns their out-of-fold and test predictions."""
@@ -224,7 +213,7 @@ def run_all_stages(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    settings: TrainSettings = QUICK_RUN,
+    settings: TrainSettings = TrainSettings(),
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Goes from patient files to a published model, and scores every hour with that model.

@@ -13,6 +13,7 @@ FOLDS = 5
 OTHERS_PER_SEPTIC = 2
 TOP_FEATURES = 20
 ATTRIBUTION_ROWS = 2000
+TREE_BINS = 32
 
 # A variable missing in more than this percent of training rows gets an indicator: that it was
 # measured at all says something about the patient.
@@ -46,7 +47,10 @@ class PreprocessSettings:
 class TrainSettings:
     """Which models to train, and how much effort to spend on them.
 
-    ``forest_scale`` and ``boosting_scale`` multiply the tree counts of the search grids.
+    ``forest_scale`` and ``boosting_scale`` multiply the tree counts of the search grids. The
+    search ranks candidates by ``search_metric``. It regularises boosted trees by trying the least
+    rows per leaf in ``boosting_leaf_rows`` and the least gains per split in ``boosting_min_gains``.
+    Trees cut each feature into ``tree_bins`` bins.
     """
 
     models: Sequence[str] = ALL_MODELS
@@ -55,6 +59,10 @@ class TrainSettings:
     others_per_septic: int = OTHERS_PER_SEPTIC
     forest_scale: float = 1.0
     boosting_scale: float = 1.0
+    search_metric: str = "auprc"
+    boosting_leaf_rows: Sequence[int] = (5, 20, 100)
+    boosting_min_gains: Sequence[float] = (0.0, 0.001, 0.01)
+    tree_bins: int = TREE_BINS
     ablation_reuses_settings: bool = False
     threshold_metric: str = "f1"
     thresholds: Sequence[float] = THRESHOLDS
@@ -75,12 +83,16 @@ class EvaluateSettings:
 
 @dataclass(frozen=True)
 class Settings:
-    """A whole run. Every stage writes to its own folder under ``output``."""
+    """A whole run. Every stage writes to its own folder under ``output``.
+
+    ``columns`` maps the names of the keys and the label to what input tables call them.
+    """
 
     output: str
     input: InputSettings
     seed: int = DEFAULT_SEED
     log_level: str = "INFO"
+    columns: Mapping[str, str] = field(default_factory=dict)
     preprocess: PreprocessSettings = PreprocessSettings()
     train: TrainSettings = TrainSettings()
     evaluate: EvaluateSettings = EvaluateSettings()
@@ -98,8 +110,13 @@ def load_settings(path: str) -> Settings:
     """Reads a parameter file. Absent parameters take their defaults; unknown ones are an error."""
     with open(path, "rb") as file:
         given = tomllib.load(file)
+
+    def parameters(section: str) -> dict:
+        stated = given.get(section, {}).items()
+        return {key: tuple(value) if isinstance(value, list) else value for key, value in stated}
+
     try:
-        sections = {name: section(**given.get(name, {})) for name, section in SECTIONS.items()}
+        sections = {name: section(**parameters(name)) for name, section in SECTIONS.items()}
         return Settings(**given | sections)
     except TypeError as error:
         raise ValueError(f"Invalid parameter file {path}: {error}") from error

@@ -9,12 +9,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import SparkSession
 
 from panelrisk.functions.alerts import DEFAULT_THRESHOLD
 from panelrisk.functions.sql import literal
 from panelrisk.model import KINDS, MAX_NODES, ModelInput, Node, StoredModel
-from panelrisk.operators.frames import collect_small
+from panelrisk.operators.frames import collect_columnar, collect_small
 from panelrisk.session import in_parallel
 from panelrisk.sources import storage
 from panelrisk.sources.tables import read_table, table_path
@@ -70,9 +70,9 @@ def load_registry(
     """Loads a registry's models of the given ``kinds``: all of them, or the one called ``name``."""
     condition = "true" if name is None else f"model_name = {literal(name)}"
 
-    def rows_of(table: str) -> list[Row]:
+    def rows_of(table: str) -> list[tuple]:
         stored = read_table(spark, folder, table, _REGISTRY[table])
-        return collect_small(stored.where(condition), MAX_NODES)
+        return collect_columnar(stored.where(condition), MAX_NODES)
 
     cards, inputs, nodes = in_parallel(spark, rows_of, _REGISTRY)
     return [
@@ -103,7 +103,7 @@ def load_inputs(spark: SparkSession, location: str, name: str = SERVING_MODEL) -
     return inputs
 
 
-def _inputs_of(name: str, rows: Sequence[Row]) -> list[ModelInput]:
+def _inputs_of(name: str, rows: Sequence[tuple]) -> list[ModelInput]:
     return [
         ModelInput(row.feature_name, row.fill_value, row.center, row.spread, row.weight)
         for row in sorted(rows, key=lambda row: (row.ordinal, row.feature_name))
@@ -111,7 +111,7 @@ def _inputs_of(name: str, rows: Sequence[Row]) -> list[ModelInput]:
     ]
 
 
-def _assemble(card: Row, inputs: Sequence[ModelInput], nodes: Sequence[Row]) -> StoredModel:
+def _assemble(card: tuple, inputs: Sequence[ModelInput], nodes: Sequence[tuple]) -> StoredModel:
     nodes = sorted(nodes, key=lambda row: row.node_id)
     input_at = {item.name: place for place, item in enumerate(inputs)}
     node_at = {row.node_id: place for place, row in enumerate(nodes)}
@@ -119,7 +119,7 @@ def _assemble(card: Row, inputs: Sequence[ModelInput], nodes: Sequence[Row]) ->
     if unlisted:
         raise ValueError(f"The feature list of model {card.model_name} lacks {', '.join(unlisted)}")
 
-    def node_of(row: Row) -> Node:
+    def node_of(row: tuple) -> Node:
         test = (0 if row.is_leaf else input_at[row.feature_name], row.split_value, row.missing_left)
         return Node(*test, node_at[row.left_id], node_at[row.right_id], row.leaf_value, row.cover)
 

@@ -10,6 +10,18 @@ from panelrisk.schema import KEYS, LABEL, require_columns
 from panelrisk.session import in_parallel
 from panelrisk.sources.storage import claim
 
+# The session setting that holds another name for a key or for the label.
+_COLUMN_NAME = "spark.panelrisk.column.{}"
+_RENAMEABLE = (*KEYS, LABEL)
+
+
+def use_column_names(spark: SparkSession, names: Mapping[str, str]) -> None:
+    """Says what input tables call the keys and the label, as ``{standard name: their name}``."""
+    if unknown := sorted(set(names) - set(_RENAMEABLE)):
+        raise ValueError(f"Cannot rename {', '.join(unknown)}; choose from {_RENAMEABLE}")
+    for name in _RENAMEABLE:
+        spark.conf.set(_COLUMN_NAME.format(name), names.get(name, name))
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a folder of tables keeps the table ``name``, as one file or as a folder of files."""
@@ -19,9 +31,14 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(
     spark: SparkSession, data_dir: str, name: str, schema: str | None = None
 ) -> DataFrame:
-    """Reads a table. Without a declared ``schema``, the files' own is used."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    """Reads a table by a declared ``schema``, or by its own with standard names for the keys."""
+    if schema:
+        return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    table = spark.read.parquet(table_path(data_dir, name))
+    absent = (column for column in _RENAMEABLE if column not in table.columns)
+    return table.withColumnsRenamed(
+        {spark.conf.get(_COLUMN_NAME.format(column), column): column for column in absent}
+    )
 
 
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,7 +168,37 @@ def test_candidates_differ_and_come_from_the_grid():
         drawn = learner.draw_candidates(TrainSettings(), seed=42)
         assert drawn == learner.draw_candidates(TrainSettings(), seed=42)
         assert len({tuple(choices.values()) for choices in drawn}) == 10
-        assert all(value in learner.grid[name] for each in drawn for name, value in each.items())
+        grid = {"bins": [32], "leaf_rows": [5, 20, 100], "min_gain": [0, 0.001, 0.01]}
+        grid |= learner.grid
+        assert all(value in grid[name] for each in drawn for name, value in each.items())
+
+
+def test_a_deep_forest_runs_with_just_the_settings_that_it_reports(spark, cohort_dir):
+    rows = read_features(spark, cohort_dir, "train")
+    fitted = fitting.fit_all_rows(FOREST, rows, trees=10, depth=20, leaf_rows=4)
+    model, reported = fitted.model, fitted.to_stored(spark).metadata["settings"]
+    assert reported == {"trees": 10, "depth": 20, "leaf_rows": 4, "min_gain": 0, "bins": 32}
+    assert (model.getMaxDepth(), model.getMinInstancesPerNode()) == (20, 4)
+    assert (model.getMinWeightFractionPerNode(), model.getMinInfoGain()) == (0, 0)
+
+
+def test_regularisation_and_bins_reach_the_boosted_trees(spark):
+    settings = TrainSettings(boosting_leaf_rows=[7], boosting_min_gains=[0.25], tree_bins=64)
+    trees = BOOSTED.estimator(BOOSTED.draw_candidates(settings, seed=1)[0], 1.0, seed=1)
+    assert trees.getMinInstancesPerNode() == 7
+    assert (trees.getMinInfoGain(), trees.getMaxBins()) == (0.25, 64)
+
+
+def test_the_search_ranks_by_the_chosen_metric(spark, cohort_dir):
+    rows = read_features(spark, cohort_dir, "train")
+
+    def score(metric: str) -> float:
+        settings = TrainSettings(candidates=1, folds=2, search_metric=metric)
+        return validation.search(rows, [LOGISTIC], settings)[0].mean_score
+
+    assert score("auprc") < score("auroc") <= 1
+    with pytest.raises(ValueError, match="search metric"):
+        score("f1")
 
 
 def test_a_tie_goes_to_the_earliest_candidate():

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
@@ -11,7 +12,8 @@ from tests.support import assert_same_rows, data_dir, run_sql, small_limits
 
 
 def statement_of(query) -> str | None:
-    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+    module = f"{query.__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), query.__name__.upper(), None)
 
 
 @pytest.fixture(scope="module", params=["sample_tables", "odd_rows_with_the_plans_for_huge_data"])

@@ -9,8 +9,9 @@ import pytest
 
 from panelrisk import cli
 from panelrisk.plans import stages
-from panelrisk.queries import ingestion_sql, scoring, training
+from panelrisk.queries import ingestion_sql, rehearsals, scoring, training
 from panelrisk.settings import (
+    ALL_MODELS,
     EvaluateSettings,
     InputSettings,
     PreprocessSettings,
@@ -19,9 +20,10 @@ from panelrisk.settings import (
     load_settings,
 )
 from panelrisk.sources.predictions import read_predictions
+from panelrisk.sources.tables import read_panel, use_column_names
 from panelrisk.streaming.sinks import read_appended
 from tests import odd_tables
-from tests.support import assert_same_rows, data_dir, run_sql, write_hospital_folders
+from tests.support import assert_same_rows, auroc, data_dir, run_sql, write_hospital_folders
 
 ALL = list(stages.STAGES)
 
@@ -61,6 +63,13 @@ def test_from_raw_files_to_a_model_that_scores_raw_rows(spark, tmp_path, capsys)
     )
 
 
+def test_a_rehearsal_trains_all_models_and_publishes_a_learner(spark, tmp_path):
+    scored = rehearsals.rehearse_stages(spark, data_dir("sf0.01"), str(tmp_path)).toPandas()
+    assert {path.name for path in tmp_path.glob("training/models/*")} == set(ALL_MODELS)
+    assert set(scored.model_name) < set(ALL_MODELS) - {"baseline"}
+    assert auroc(scored.sepsis_label, scored.sepsis_probability) > 0.7
+
+
 def test_a_run_from_tables_scores_every_loaded_row_and_repeats_itself(spark, odd_dir, tmp_path):
     folder, only_chance = data_dir("sf0.001"), TrainSettings(models=("baseline",))
     first = training.run_all_stages(spark, folder, str(tmp_path), only_chance).toArrow()
@@ -135,9 +144,7 @@ def test_half_replaced_outputs_are_redone_even_with_the_old_parameters(spark, se
 
 def test_the_shipped_parameter_file_states_the_defaults():
     shipped = load_settings(str(Path(__file__).parents[1] / "params.toml"))
-    lists = {name: tuple(getattr(shipped.train, name)) for name in ("models", "thresholds")}
-    train = replace(shipped.train, **lists)
-    assert replace(shipped, train=train) == Settings(shipped.output, shipped.input)
+    assert shipped == Settings(shipped.output, shipped.input)
 
 
 def test_a_misspelt_parameter_is_an_error(tmp_path):
@@ -166,3 +173,20 @@ def test_a_query_takes_its_settings_from_a_parameter_file(spark, odd_dir, tmp_pa
     cli.main(["preprocess_dataset", odd_dir, "--params", str(params), "--show", "1"])
     metadata = json.loads((tmp_path / "preprocess_dataset" / "metadata.json").read_text())
     assert (metadata["settings"]["seed"], metadata["recipe"]["window"]) == (7, 3)
+
+
+def test_keys_and_label_may_have_other_names(spark, odd_dir, tmp_path):
+    names = {"patient_id": "stay_no", "sepsis_label": "Outcome"}
+    panel = read_panel(spark, odd_dir)
+    panel.withColumnsRenamed(names).write.parquet(f"{tmp_path}/icu_hours.parquet")
+    params = tmp_path / "params.toml"
+    params.write_text(
+        f'output = "{tmp_path}"\n[columns]\npatient_id = "stay_no"\nsepsis_label = "Outcome"\n'
+    )
+    try:
+        cli.main(["preprocess_dataset", str(tmp_path), "--params", str(params), "--show", "1"])
+        assert_same_rows(read_panel(spark, str(tmp_path)), panel)
+    finally:
+        use_column_names(spark, {})
+    with pytest.raises(ValueError, match="Cannot rename hr"):
+        use_column_names(spark, {"hr": "pulse"})
