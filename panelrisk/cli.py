@@ -18,6 +18,7 @@ from panelrisk.queries import (
     ingestion,
     preparation,
     profiling,
+    rehearsals,
     scoring,
     streams,
     training,
@@ -25,8 +26,8 @@ from panelrisk.queries import (
 from panelrisk.session import build_session
 from panelrisk.settings import SECTIONS, Settings, load_settings
 from panelrisk.sources.models import SERVING_MODEL, load_model
-from panelrisk.sources.patient_files import read_hospital_folders
-from panelrisk.streaming.files import ingest_files
+from panelrisk.sources.tables import use_column_names
+from panelrisk.streaming.files import watch_folders
 
 _QUERY_MODULES = (
     ingestion,
@@ -35,6 +36,7 @@ _QUERY_MODULES = (
     correlation,
     preparation,
     training,
+    rehearsals,
     evaluation,
     errors,
     scoring,
@@ -65,23 +67,24 @@ def _options_of(query: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(query).parameters.values())[2:]
 
 
-def _settings(path: str) -> Settings:
+def _settings(spark: SparkSession, path: str) -> Settings:
     settings = load_settings(path)
+    use_column_names(spark, settings.columns)
     logging.getLogger("panelrisk").setLevel(settings.log_level)
     return settings
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    executed = stages.run_stages(spark, _settings(args.params), args.stage)
+    executed = stages.run_stages(spark, _settings(spark, args.params), args.stage)
     print(f"Ran {', '.join(executed)}" if executed else "Everything is up to date")
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    settings = _settings(args.params)
+    settings = _settings(spark, args.params)
     if not settings.input.folders:
         raise ValueError(f"{args.params} names no hospital folders to watch")
-    landing = read_hospital_folders(spark, settings.input.folders, streaming=True)
-    ingest_files(landing, f"{settings.output}/live_panel", every=args.every).awaitTermination()
+    output = f"{settings.output}/live_panel"
+    watch_folders(spark, settings.input.folders, output, args.every).awaitTermination()
 
 
 def _show_model(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,7 +97,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {option.name: option for option in _options_of(args.query)}
     given = {name: getattr(args, name) for name in options if getattr(args, name) is not None}
     if "settings" in given:
-        run = _settings(given["settings"])
+        run = _settings(spark, given["settings"])
         given["settings"] = getattr(run, _SECTION_OF[options["settings"].annotation])
         given = {"seed": run.seed, "output": f"{run.output}/{args.query.__name__}"} | given
     result = args.query(spark, args.data_dir, **given)

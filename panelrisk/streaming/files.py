@@ -1,16 +1,24 @@
 """Adding patient files to the panel as they land."""
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from panelrisk import clinical
+from panelrisk.operators.frames import checkpoint
 from panelrisk.sources import patient_files
 from panelrisk.streaming.runtime import start
 from panelrisk.streaming.sinks import append_batch
 
 
+def _load(folder: str, headers: Mapping[str, str], batch: DataFrame, batch_id: int) -> None:
+    lines = checkpoint(patient_files.parse_lines(batch, headers))
+    append_batch(patient_files.bad_lines(lines), folder, "quarantine", batch_id)
+    append_batch(patient_files.good_rows(lines), folder, "icu_hours", batch_id)
+
+
 def ingest_files(
     files: DataFrame,
     folder: str,
@@ -18,9 +26,27 @@ def ingest_files(
     every: str | None = None,
 ) -> StreamingQuery:
     """Appends each file's good lines to ``icu_hours`` and its bad ones to ``quarantine``, once."""
+    return start(files, folder, partial(_load, folder, headers), every)
+
+
+def watch_folders(
+    spark: SparkSession, folders: Mapping[str, str], output: str, every: str | None = None
+) -> StreamingQuery:
+    """:func:`ingest_files` on ``{hospital: folder}``.
+
+    A stream cannot read a file whose name begins with a dot or an underscore. Rather than lose
+    that patient, the job fails and names the file, at its start or with its next batch.
+    """
+
+    def require_visible() -> None:
+        for folder in folders.values():
+            if hidden := patient_files.hidden_files(spark, folder):
+                raise ValueError(f"Rename these files to begin with a letter: {', '.join(hidden)}")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        append_batch(patient_files.bad_lines(batch, headers), folder, "quarantine", batch_id)
-        append_batch(patient_files.good_rows(batch, headers), folder, "icu_hours", batch_id)
+        require_visible()
+        _load(output, clinical.HEADER_NAMES, batch, batch_id)
 
-    return start(files, folder, load, every)
+    require_visible()
+    landing = patient_files.read_hospital_folders(spark, folders, streaming=True)
+    return start(landing, output, load, every)
