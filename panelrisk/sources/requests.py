@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from panelrisk.functions.numbers import is_decimal
-from panelrisk.functions.sql import compiled_in_parts, literal, literal_array, quoted
+from panelrisk.functions.sql import compiled_in_parts, is_in, literal, literal_array, quoted
 
 REQUEST_KEY = ("request_id", "received_at")
 
@@ -25,25 +25,42 @@ _STATUS_AND_REASON = """
          ELSE ('ok', NULL) END
 """
 
+_IS_WHOLE = "json.corrupt IS NULL AND get(json.parts, 1).seal = string(hash(body))"
 
-def _parsed(record_type: str) -> str:
+# Spark renders a JSON number that is too large for a double like this, quotes included.
+_OVERFLOWS = ('"Infinity"', '"-Infinity"')
+
+
+def _parsed(records_type: str, body: str = "body") -> str:
     """Parses the body as the first item of a list whose second item is a seal.
 
     Spark stops reading after the first JSON value. Text that follows it breaks the seal instead of
     going unnoticed.
     """
-    sealed = """concat('{"parts":[', body, ',{"seal":', hash(body), '}]}')"""
-    schema = f"parts array<struct<records: array<{record_type}>, seal: string>>, corrupt string"
+    sealed = f"""concat('{{"parts":[', {body}, ',{{"seal":', hash(body), '}}]}}')"""
+    schema = f"parts array<struct<records: {records_type}, seal: string>>, corrupt string"
     return f"from_json({sealed}, {literal(schema)}, {_STRICT_JSON})"
 
 
+def _with_last_records_only() -> str:
+    """The body, cut down to its last ``records`` if it may have several.
+
+    Spark would reject it for the shape of an earlier one. Read as text, any shape will do, and a
+    string is spoiled first so that its content cannot pass for a list.
+    """
+    spoiled = f"regexp_replace(body, {literal(r'"records"\s*:\s*"')}, '$0?')"
+    last = f"""IF({_IS_WHOLE}, concat('{{"records":', json.parts[0].records, '}}'), NULL)"""
+    reduced = f"transform(array({_parsed('string', spoiled)}), json -> {last})[0]"
+    return f"""IF(regexp_count(body, '"records"') > 1, {reduced}, body)"""
+
+
 def _absent_features(features: Sequence[str]) -> str:
     """The features that are a key in none of the ``records``.
 
     A null and an absent key parse alike, so the body is read again for its keys, but only if the
     first record leaves a doubt.
     """
-    as_maps = f"{_parsed('map<string, string>')}.parts[0].records"
+    as_maps = f"{_parsed('array<map<string, string>>')}.parts[0].records"
     keys = f"flatten(transform({as_maps}, record -> map_keys(record)))"
     in_doubt = f"exists({_values_of('get(records, 0)', features)}, value -> value IS NULL)"
     unseen = f"array_except({literal_array(features)}, {keys})"
@@ -52,11 +69,17 @@ def _absent_features(features: Sequence[str]) -> str:
 
 def _unreadable_features(features: Sequence[str]) -> str:
     """The features for which some of the ``records`` holds neither a number nor null."""
-    name_if_wrong = f"IF(NOT {is_decimal('value')}, {literal_array(features)}[place], NULL)"
+    overflows = f"{is_in('value', _OVERFLOWS)} AND NOT contains(body, {literal(r'Infinity\"')})"
+    is_number = f"({is_decimal('value')} OR {overflows})"
+    name_if_wrong = f"IF(NOT {is_number}, {literal_array(features)}[place], NULL)"
     wrong = f"transform({_values_of('record', features)}, (value, place) -> {name_if_wrong})"
     return f"array_compact(array_distinct(flatten(transform(records, record -> {wrong}))))"
 
 
+def _as_double(value: str) -> str:
+    return f"""try_cast(replace({value}, '"', '') AS double)"""
+
+
 def _values_of(record: str, features: Sequence[str]) -> str:
     return f"array({', '.join(f'{record}.{quoted(name)}' for name in features)})"
 
@@ -73,13 +96,14 @@ def request_records(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     - ``ok``.
 
     A faulty request is rejected whole: it gives a single row with ``record_no`` 0 and no values.
-    Keys are case-sensitive, and the last of a repeated key counts.
+    Keys are case-sensitive, and the last of a repeated key counts. A number beyond the range of a
+    double is infinite.
     """
     numeric = list(dict.fromkeys([*features, "iculos"]))
     fields = ", ".join(f"{quoted(name)}: string" for name in ("patient_id", *numeric))
-    is_whole = "json.corrupt IS NULL AND get(json.parts, 1).seal = string(hash(body))"
-    parsed = requests.selectExpr("*", f"{_parsed(f'struct<{fields}>')} AS json").selectExpr(
-        *REQUEST_KEY, "body", f"IF({is_whole}, json.parts[0].records, NULL) AS records"
+    bodies = requests.selectExpr(*REQUEST_KEY, f"{_with_last_records_only()} AS body")
+    parsed = bodies.selectExpr("*", f"{_parsed(f'array<struct<{fields}>>')} AS json").selectExpr(
+        *REQUEST_KEY, "body", f"IF({_IS_WHOLE}, json.parts[0].records, NULL) AS records"
     )
     checked = parsed.selectExpr(
         "*",
@@ -97,5 +121,5 @@ def request_records(requests: DataFrame, features: Sequence[str]) -> DataFrame:
         "status",
         "reason",
         "record.patient_id",
-        *(f"try_cast(record.{quoted(name)} AS double) AS {quoted(name)}" for name in numeric),
+        *(f"{_as_double(f'record.{quoted(name)}')} AS {quoted(name)}" for name in numeric),
     )

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from panelrisk import clinical, schema
+from panelrisk.functions.sql import compiled_in_parts
 from panelrisk.operators import scoring, serving
 from panelrisk.operators.frames import checkpoint
 from panelrisk.queries import cohort, errors, preparation
@@ -34,7 +35,7 @@ def test_all_features_take_one_shuffle_and_one_sort(spark, odd_dir, plan_of):
 
 def test_files_are_parsed_once_and_without_a_shuffle(spark, odd_dir, plan_of):
     files = checkpoint(read_table(spark, odd_dir, "patient_files").repartition(64))
-    plan = plan_of(patient_files.good_rows(files, clinical.HEADER_NAMES))
+    plan = plan_of(patient_files.parse_lines(files, clinical.HEADER_NAMES))
     assert steps(plan, "Exchange") == 0
     assert plan.count("split(") == 3
 
@@ -45,7 +46,7 @@ def test_scoring_stays_in_the_jvm_and_shuffles_nothing(spark, odd_dir, plan_of):
     answers = plan_of(serving.answer_every_copy(requests, model).where("status = 'ok'"))
     for plan in (answers, plan_of(scoring.score(read_features(spark, odd_dir), model))):
         assert steps(plan, "Exchange") == 0 and "Python" not in plan
-    assert answers.count("from_json(") == 2
+    assert answers.count("from_json(") == 3
 
 
 def test_filters_and_projections_reach_the_scan(spark, odd_dir, plan_of):
@@ -53,3 +54,11 @@ def test_filters_and_projections_reach_the_scan(spark, odd_dir, plan_of):
     assert "EqualTo(patient_id,A_gaps)" in plan_of(cohort.patient_timeline(spark, odd_dir))
     read = "ReadSchema: struct<patient_id:string,sepsis_label:int>"
     assert read in plan_of(cohort.class_balance(spark, odd_dir))
+
+
+def test_a_long_projection_can_be_kept_out_of_whole_stage_generation(spark, plan_of):
+    fused = r"Project \[codegen id"
+    assert re.search(fused, plan_of(spark.range(3).selectExpr("id + 1")))
+    in_parts = spark.range(3).selectExpr(compiled_in_parts("id + 1"))
+    assert not re.search(fused, plan_of(in_parts))
+    assert [number for (number,) in in_parts.collect()] == [1, 2, 3]

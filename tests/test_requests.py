@@ -41,6 +41,10 @@ STATUS_OF_BODY = {
     "{'records': [{'hr': 1, 'age': 2}]}": "malformed",
     '{"records": [{"hr": NaN, "age": 2}]}': "malformed",
     '{"records": [{"hr": 01, "age": 2}]}': "malformed",
+    f'{{"records": [{GOOD}], "records": 5}}': "malformed",
+    f'{{"records": [{GOOD}], "records": null}}': "malformed",
+    f'{{"records": 5, "records": {json.dumps(f"[{GOOD}]")}}}': "malformed",
+    f'{{"records": 5, "records": [{GOOD}]}} junk': "malformed",
     '{"records": []}': "empty",
     f'{{"records": [{GOOD}], "records": []}}': "empty",
     '{"records": [{}]}': "missing_feature",
@@ -51,7 +55,12 @@ STATUS_OF_BODY = {
         for value in ("true", '""', '" 1"', '"1\\n"', '"1d"', '"NaN"', '"1,5"', "[1]", '{"v": 1}')
     },
     '{"records": [{"hr": 1, "age": 2, "hr": "x"}]}': "bad_value",
+    '{"records": [{"hr": "Infinity", "age": 2}]}': "bad_value",
+    '{"records": [{"hr": "\\"Infinity\\"", "age": 2}]}': "bad_value",
     '{"records": [{"hr": "x", "age": 2, "hr": 1}]}': "ok",
+    '{"records": [{"hr": 1e400, "age": -1e400}]}': "ok",
+    f'{{"records": 5, "records": [{GOOD}]}}': "ok",
+    f'{{"records": [1, [2]], "about": {{"records": "x"}}, "records": [{GOOD}]}}': "ok",
     '{"records": [{"hr": null, "age": null, "age": null}]}': "ok",
     '{"records": [{"hr": 1}, {}, {"age": "-2.5e1"}]}': "ok",
     f' \n{{"id": [1], "seal": "x", "corrupt": 1, "records": [{GOOD}]}}\n': "ok",
@@ -72,6 +81,12 @@ def test_each_body_gets_the_first_status_that_applies(spark):
     assert all(row.record_no == 0 and row.reason and row.hr is None for row in rejected)
 
 
+def test_a_number_beyond_doubles_is_infinite(spark):
+    requests = requests_of(spark, ['{"records": [{"hr": 1e400, "age": -1e400}]}'])
+    (record,) = request_records(requests, ["hr", "age"]).collect()
+    assert (record.hr, record.age) == (math.inf, -math.inf)
+
+
 def test_values_are_read_exactly_and_in_order(spark):
     body = """{"records": [
         {"age": 0.30000000000000004, "hr": 9, "hr": "1e-7", "patient_id": "再測定", "iculos": 3},
