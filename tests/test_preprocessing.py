@@ -15,8 +15,16 @@ from panelrisk.operators.scaling import Scaler
 from panelrisk.plans import prepare
 from panelrisk.queries import preparation, preparation_sql
 from panelrisk.schema import feature_columns
+from panelrisk.session import GROUP_ROWS
 from panelrisk.sources.tables import read_features, read_panel
-from tests.support import assert_same_rows, read_csv_report, rows_of, run_sql, small_limits
+from tests.support import (
+    assert_same_rows,
+    configured,
+    read_csv_report,
+    rows_of,
+    run_sql,
+    small_limits,
+)
 
 HOURS = "patient_id string, time_step bigint, hr double"
 
@@ -140,10 +148,31 @@ def test_a_gap_in_a_never_imputed_variable_fails_before_writing(spark, odd_dir,
     assert not any(tmp_path.iterdir())
 
 
-def test_splits_with_different_columns_are_refused(spark):
-    train = hours_of(spark, a=[1])
-    with pytest.raises(ValueError, match="differ in columns: hr"):
-        checks.require_same_columns(train, train.drop("hr"))
+@pytest.mark.parametrize("declared", [{}, {"hr": "int"}, {"hr": "double", "hr_diff_1h": "double"}])
+def test_features_other_than_the_declared_ones_are_refused(spark, declared):
+    with pytest.raises(ValueError, match="differ from those declared: hr"):
+        checks.require_features(hours_of(spark, a=[1]), declared)
+
+
+@pytest.mark.parametrize(("group_rows", "scans"), [(100_000, 2), (50, 4)])
+def test_the_panel_is_scanned_few_times(spark, odd_dir, tmp_path, group_rows, scans):
+    panel, rows_read = read_panel(spark, odd_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    panel = panel.where("time_step < 100000")
+    with configured(spark, {GROUP_ROWS: group_rows}):
+        prepare.preprocess_panel(panel.mapInArrow(counted, panel.schema), str(tmp_path))
+    assert rows_read.value == scans * panel.count()
+
+
+def test_the_learned_recipe_gives_the_same_features_when_applied_anew(spark, odd_dir, preprocessed):
+    folder, _ = preprocessed
+    again = prepare.read_recipe(spark, str(folder)).apply(read_panel(spark, odd_dir))
+    assert_same_rows(read_features(spark, str(folder)).select(again.columns), again)
 
 
 @pytest.mark.parametrize(
