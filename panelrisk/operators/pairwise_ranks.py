@@ -8,22 +8,24 @@ times over. Instead:
 2. Running totals turn those counts into the value's centred mean rank beside each partner.
 3. A second pass looks up the ranks of each row and adds up their products.
 
-Measurements have few distinct values, so the rank table is usually small enough to broadcast, and
-then no row is shuffled at all. A larger one is joined.
+Measurements have few distinct values, so their ranks are usually small enough to broadcast, and
+then no row is shuffled at all. Only the ranks of columns that don't fit are joined to the rows.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import batched
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from panelrisk.functions.sql import column_list, measurement, quoted
-from panelrisk.operators.frames import aggregate, checkpoint, keep, union_all
-from panelrisk.operators.joins import fits_broadcast, salted_join
+from panelrisk.functions.sql import is_in, measurement, quoted
+from panelrisk.operators.frames import aggregate, checkpoint, collect_small, keep, union_all
+from panelrisk.operators.joins import salted_join
 from panelrisk.operators.ordering import with_running_sums
 from panelrisk.schema import ROW_KEY
+from panelrisk.session import broadcast_bytes
 
 # The positions of two columns, the lower one first.
 Places = tuple[int, int]
@@ -53,10 +55,9 @@ def rank_sums(
     values, chunks = keep(keyed, *columns), _chunk_reader(places, cuts)
     ranks = checkpoint(_rank_table(values, chunks))
     # A column has about two bins per cut point, so binned ranks need no size check.
-    if cuts or fits_broadcast(ranks, row_bytes=8 * (len(columns) + 1)):
-        products = _products_by_broadcast(values, ranks, chunks, places)
-    else:
-        products = _products_by_join(keyed, columns, ranks)
+    large = [] if cuts else _too_large_to_broadcast(ranks, len(columns))
+    rows = _with_ranks_of(large, keyed, columns, ranks) if large else values
+    products = _products(rows, ranks, large, _chunk_reader(places, cuts, len(large)), places)
 
     hidden = "IF(value % 2 = 0, (pow(n, 3) - n) / 3, 0D)" if cuts else "0D"
     sides = ranks.selectExpr("*", "posexplode(counts) AS (partner, n)").selectExpr(
@@ -80,12 +81,14 @@ def rank_sums(
     )
 
 
-def _chunk_reader(places: Sequence[Places], cuts: Sequence[Sequence[float]] | None) -> Callable:
+def _chunk_reader(
+    places: Sequence[Places], cuts: Sequence[Sequence[float]] | None, joined: int = 0
+) -> Callable:
     """A function that tasks use to go through their rows, some Arrow batches at a time.
 
-    For each chunk it gives every column's distinct values or bins, and for each pair of column
-    ``places`` both sides' indexes into those, over the rows that have both. Being a closure, it
-    travels with the task and needs no installed package.
+    It gives each chunk, every column's distinct values or bins, and for each pair of column
+    ``places`` both sides' indexes into those, over the rows that have both. The last ``joined``
+    columns hold ranks and are skipped. Being a closure, it needs no installed package.
     """
 
     def encode(place: int, column: pa.ChunkedArray) -> pa.DictionaryArray:
@@ -96,15 +99,16 @@ def _chunk_reader(places: Sequence[Places], cuts: Sequence[Sequence[float]] | No
         bins = sum(np.searchsorted(cuts[place], distinct, side) for side in ("left", "right"))
         return pa.array(bins.astype(float)).take(encoded.indices).dictionary_encode()
 
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], Iterator]]:
-        for chunk in batched(batches, _BATCHES_PER_CHUNK):
-            columns = pa.Table.from_batches(chunk).columns
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list, Iterator]]:
+        for some in batched(batches, max(_BATCHES_PER_CHUNK // (1 + joined), 1)):
+            chunk = pa.Table.from_batches(some)
+            columns = chunk.columns[: chunk.num_columns - joined]
             encoded = [encode(place, column) for place, column in enumerate(columns)]
             present = [column.is_valid().to_numpy(zero_copy_only=False) for column in encoded]
             codes = [column.indices.fill_null(0).to_numpy() for column in encoded]
             shared = ((a, b, np.flatnonzero(present[a] & present[b])) for a, b in places)
             pairs = ((a, b, codes[a][rows], codes[b][rows]) for a, b, rows in shared)
-            yield [column.dictionary.to_numpy() for column in encoded], pairs
+            yield chunk, [column.dictionary.to_numpy() for column in encoded], pairs
 
     return chunks
 
@@ -114,7 +118,7 @@ def _rank_table(values: DataFrame, chunks: Callable) -> DataFrame:
     width = len(values.columns)
 
     def count_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for distinct, pairs in chunks(batches):
+        for _, distinct, pairs in chunks(batches):
             sizes = [column.size for column in distinct]
             counts = [np.zeros((size, width), np.int32) for size in sizes]
             for a, b, codes_a, codes_b in pairs:
@@ -143,43 +147,72 @@ def _rank_table(values: DataFrame, chunks: Callable) -> DataFrame:
     )
 
 
-def _products_by_broadcast(
-    values: DataFrame, ranks: DataFrame, chunks: Callable, places: Sequence[Places]
+def _too_large_to_broadcast(ranks: DataFrame, width: int) -> list[int]:
+    """The columns that are left when the broadcast limit is filled from the smallest on."""
+    sizes = collect_small(aggregate(ranks, ["variable"], "count(*) AS n").orderBy("n", "variable"))
+    most = broadcast_bytes(ranks.sparkSession) // (8 * (width + 1))
+    totals = accumulate(row.n for row in sizes)
+    return [row.variable for row, total in zip(sizes, totals) if total > most]
+
+
+def _with_ranks_of(
+    large: Sequence[int], rows: DataFrame, columns: Sequence[str], ranks: DataFrame
+) -> DataFrame:
+    """The ``columns``, followed by each row's ranks in each of the ``large`` ones.
+
+    Rows join the ranks of the last of these directly. The others are ranked cell by cell and
+    gathered, so that rows are shuffled at most twice however many columns are large.
+    """
+    *others, last = large
+    if others:
+        cells = ", ".join(f"{place}, {quoted(columns[place])}" for place in others)
+        cells = rows.selectExpr(*ROW_KEY, f"stack({len(others)}, {cells}) AS (variable, value)")
+        theirs = ranks.where(is_in("variable", others)).drop("counts")
+        ranked = salted_join(cells.dropna(), theirs, ["variable", "value"], spread_by=ROW_KEY)
+        gathered = "map_from_entries(collect_list(struct(variable, ranks))) AS _others"
+        rows = rows.join(aggregate(ranked, ROW_KEY, gathered), list(ROW_KEY), "left")
+    own = ranks.where(f"variable = {last}").selectExpr(
+        "value AS _value", "ranks AS _last", "array_max(counts) AS _count"
+    )
+    rows = rows.selectExpr("*", f"{quoted(columns[last])} AS _value")
+    joined = salted_join(rows, own, ["_value"], ROW_KEY, "left", counted_in="_count")
+    return joined.selectExpr(*map(quoted, columns), *(f"_others[{p}]" for p in others), "_last")
+
+
+def _products(
+    rows: DataFrame,
+    ranks: DataFrame,
+    large: Sequence[int],
+    chunks: Callable,
+    places: Sequence[Places],
 ) -> DataFrame:
     """Each task adds up its own rows and emits one ``product`` per pair of columns."""
-    width = len(values.columns)
-    table = keep(ranks, "variable", "value", "ranks").toArrow().sort_by("value")
+    width = len(rows.columns) - len(large)
+    small = ranks.where(f"NOT {is_in('variable', large)}")
+    table = keep(small, "variable", "value", "ranks").toArrow().sort_by("value")
     owner, distinct = table["variable"].to_numpy(), table["value"].to_numpy()
-    matrix = table["ranks"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    shared = values.sparkSession.sparkContext.broadcast(
+
+    def as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
+        return lists.combine_chunks().flatten().to_numpy().reshape(-1, width)
+
+    matrix = as_matrix(table["ranks"])
+    shared = rows.sparkSession.sparkContext.broadcast(
         [(distinct[owner == v], np.ascontiguousarray(matrix[owner == v].T)) for v in range(width)]
     )
 
+    def ranks_by_partner(chunk: pa.Table, place: int, values: np.ndarray) -> np.ndarray:
+        if place in large:
+            first_rows = pc.index_in(values, chunk.column(place).combine_chunks())
+            return as_matrix(chunk.column(width + large.index(place)).take(first_rows)).T
+        known, by_partner = shared.value[place]
+        return by_partner[:, np.searchsorted(known, values)]
+
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(len(places))
-        for seen, pairs in chunks(batches):
-            beside = [
-                by_partner[:, np.searchsorted(known, column)]
-                for (known, by_partner), column in zip(shared.value, seen)
-            ]
+        for chunk, seen, pairs in chunks(batches):
+            beside = [ranks_by_partner(chunk, place, values) for place, values in enumerate(seen)]
             sums += [(beside[a][b][at_a] * beside[b][a][at_b]).sum() for a, b, at_a, at_b in pairs]
         low, high = np.array(places, np.int32).T
         yield pa.record_batch({"low": low, "high": high, "product": sums})
 
-    return values.mapInArrow(multiply, "low int, high int, product double")
-
-
-def _products_by_join(values: DataFrame, columns: Sequence[str], ranks: DataFrame) -> DataFrame:
-    """Joins each cell to its ranks and gathers each row again, one entry per column."""
-    cells = values.selectExpr(
-        *ROW_KEY, f"posexplode(array({column_list(columns)})) AS (variable, value)"
-    ).where("value IS NOT NULL")
-    ranked = salted_join(cells, ranks.drop("counts"), ["variable", "value"], spread_by=ROW_KEY)
-    gathered = "map_from_entries(collect_list(struct(variable, ranks))) AS ranks"
-    return (
-        aggregate(ranked, ROW_KEY, gathered)
-        .selectExpr("ranks", "explode(ranks) AS (low, low_ranks)")
-        .selectExpr("low", "low_ranks", "explode(ranks) AS (high, high_ranks)")
-        .where("low < high")
-        .selectExpr("low", "high", "low_ranks[high] * high_ranks[low] AS product")
-    )
+    return rows.mapInArrow(multiply, "low int, high int, product double")

@@ -5,10 +5,11 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from panelrisk.operators import correlation, distributions
+from panelrisk.operators import correlation, distributions, pairwise_ranks
 from panelrisk.queries import cohort, correlation_sql, profiling, profiling_sql
 from panelrisk.queries.correlation import approx_spearman_matrix
-from tests.support import read_csv_report, rows_of, run_sql, small_limits
+from panelrisk.session import BROADCAST_BYTES
+from tests.support import configured, read_csv_report, rows_of, run_sql, small_limits
 
 
 def panel_of(spark, columns: pd.DataFrame):
@@ -58,6 +59,20 @@ def test_spearman_equals_pandas_by_broadcast_and_by_join(spark, sparse):
     np.testing.assert_allclose(joined, pandas_matrix(sparse), atol=1e-12)
 
 
+def test_only_an_unrounded_column_is_joined(spark, sparse, monkeypatch):
+    columns, joined, join = sparse.drop(columns="skewed"), [], pairwise_ranks._with_ranks_of
+
+    def noting(large, *arguments):
+        joined.extend(large)
+        return join(large, *arguments)
+
+    monkeypatch.setattr(pairwise_ranks, "_with_ranks_of", noting)
+    with configured(spark, {BROADCAST_BYTES: 10_000}):
+        found = correlation.spearman(panel_of(spark, columns), correlation.all_pairs(columns))
+    np.testing.assert_allclose(as_matrix(found, columns), pandas_matrix(columns), atol=1e-12)
+    assert joined == [0]
+
+
 @pytest.mark.parametrize("bins", [512, 4], ids=["fine bins", "bins too coarse"])
 def test_approximate_spearman_stays_within_its_tolerance(spark, sparse, bins):
     pairs = correlation.all_pairs(sparse.columns)
