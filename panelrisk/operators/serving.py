@@ -8,8 +8,6 @@ from panelrisk.operators.frames import aggregate, use_all_cores
 from panelrisk.operators.scoring import VERDICT, score
 from panelrisk.sources.requests import REQUEST_KEY, request_records
 
-ANSWER_KEY = ("request_id", "record_no")
-
 _PREDICTION = ("patient_id", "iculos", *VERDICT, "model_name")
 
 

@@ -8,6 +8,7 @@ keeps running instead.
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrisk import schema
+from panelrisk.functions.sql import quoted
 from panelrisk.operators.preprocessing import FeatureRecipe
 from panelrisk.session import scratch_folder
 from panelrisk.sources.catalogue import read_catalogue
@@ -17,13 +18,16 @@ from panelrisk.streaming import files, requests, ward
 from panelrisk.streaming.runtime import read_stream
 from panelrisk.streaming.sinks import read_appended
 
+_MESSAGE = "message_id bigint, patient_id string, time_step bigint"
+_RECORD = "request_id bigint, record_no int, patient_id string, iculos double"
+
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stream(spark, table_path(data_dir, "score_requests"), schema.SCORE_REQUESTS)
 
 
 def _feed_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A backlog's files may be in any order, so it is read as one batch, which is then sorted."""
+    """A backlog's files may be in any order, so all are taken at once and sorted into steps."""
     path = table_path(data_dir, "monitor_feed")
     return read_stream(spark, path, schema.MONITOR_FEED, batch_bytes=None)
 
@@ -36,7 +40,8 @@ def stream_ingest_files(
     landing = read_stream(spark, table_path(data_dir, "patient_files"), schema.PATIENT_FILES)
     headers = read_catalogue(spark, data_dir).headers
     files.ingest_files(landing, folder, headers, every).awaitTermination()
-    return read_appended(spark, folder, "icu_hours")
+    columns = f"{schema.PANEL_KEYS}, {schema.declaration(headers)}"
+    return read_appended(spark, folder, "icu_hours", columns)
 
 
 def stream_score_requests(
@@ -50,7 +55,8 @@ def stream_score_requests(
     folder = output or scratch_folder(spark, "request-stream")
     model = load_model(spark, model_location or data_dir)
     requests.score_requests(_requests(spark, data_dir), model, folder, every).awaitTermination()
-    return read_appended(spark, folder, "predictions").drop("received_at", "model_name")
+    predictions = read_appended(spark, folder, "predictions", f"{_RECORD}, {schema.VERDICT}")
+    return predictions.drop("received_at", "model_name")
 
 
 def stream_alert_totals(
@@ -79,7 +85,8 @@ def stream_features(
     recipe = FeatureRecipe.of_inputs(load_inputs(spark, model_location or data_dir))
     feed = _feed_in_order(spark, data_dir)
     ward.engineer_features(feed, recipe, folder, every).awaitTermination()
-    return read_appended(spark, folder, "features")
+    features = ", ".join(f"{quoted(name)} {kind}" for name, kind in recipe.types.items())
+    return read_appended(spark, folder, "features", f"{_MESSAGE}, is_late boolean, {features}")
 
 
 def stream_raw_scores(
@@ -93,7 +100,7 @@ def stream_raw_scores(
     folder = output or scratch_folder(spark, "alert-stream")
     model = load_model(spark, model_location or data_dir)
     ward.raise_alerts(_feed_in_order(spark, data_dir), model, folder, every).awaitTermination()
-    return read_appended(spark, folder, "scores")
+    return read_appended(spark, folder, "scores", f"{_MESSAGE}, {schema.VERDICT}")
 
 
 def stream_panel_upsert(

@@ -10,9 +10,14 @@ from panelrisk.operators.frames import checkpoint
 from panelrisk.streaming.runtime import once_each, start
 from panelrisk.streaming.sinks import LatestRows, append_batch
 
+HOURLY_TOTALS = (
+    "hour_start timestamp_ntz, n_requests bigint, n_rejected bigint, total_records bigint, "
+    "total_alerts bigint"
+)
+
 
 def _answers(requests: DataFrame, model: StoredModel) -> DataFrame:
-    return once_each(serving.answer_every_copy(requests, model), serving.ANSWER_KEY)
+    return serving.answer_every_copy(once_each(requests, "request_id"), model)
 
 
 def score_requests(
@@ -31,7 +36,7 @@ def score_requests(
 
 def hourly_totals(folder: str) -> LatestRows:
     """The table that :func:`total_alerts` keeps. An hour's request count only ever grows."""
-    return LatestRows(f"{folder}/hourly_totals", ["hour_start"], version="n_requests")
+    return LatestRows(f"{folder}/hourly_totals", HOURLY_TOTALS, ["hour_start"], "n_requests")
 
 
 def total_alerts(

@@ -1,16 +1,15 @@
 """What all streaming jobs share: their source, the removal of repeats, and how they start."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 # A large backlog is worked off in batches of this size, so that a stop loses little progress.
 BATCH_BYTES = 64 * 2**30
 
-# The copies of one key are first dealt to at most this many tasks.
-_COPY_SALTS = 64
-
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
@@ -26,15 +25,19 @@ def read_stream(
     return reader.parquet(f"{parent or '.'}/{{{name}}}")
 
 
-def once_each(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+def once_each(stream: DataFrame, key: str) -> DataFrame:
     """Passes each key on once, however late it comes again.
 
     There is no watermark, because it would drop late rows; the state store keeps every key. Unlike
-    an aggregate, a stream's ``dropDuplicates`` does not thin out copies before its shuffle. A
-    salted first step does, so that a flood of retries cannot swamp one task.
+    an aggregate, a stream's ``dropDuplicates`` does not thin out copies before its shuffle. Tasks
+    do that first, one Arrow batch at a time, so that a flood of retries cannot swamp one of them.
     """
-    salted = stream.selectExpr("*", f"spark_partition_id() % {_COPY_SALTS} AS _salt")
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
 def start(

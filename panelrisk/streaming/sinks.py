@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelrisk.operators.frames import local_table
 from panelrisk.sources import storage
 from panelrisk.sources.tables import table_path
 
@@ -24,8 +25,12 @@ def append_batch(frame: DataFrame, folder: str, name: str, batch_id: int) -> Non
     _write_batch(frame, table_path(folder, name), batch_id)
 
 
-def read_appended(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """All rows that were appended to the table ``name``."""
+def read_appended(
+    spark: SparkSession, folder: str, name: str, schema: str | None = None
+) -> DataFrame:
+    """All rows that were appended to the table ``name``. Before any batch, none of ``schema``."""
+    if schema and not storage.exists(spark, table_path(folder, name)):
+        return local_table(spark, [], schema)
     return spark.read.parquet(table_path(folder, name)).drop("batch_id")
 
 
@@ -39,6 +44,7 @@ class LatestRows:
     """
 
     path: str
+    schema: str
     keys: Sequence[str]
     version: str
     depth: int = 1
@@ -65,18 +71,22 @@ class LatestRows:
         generation = self._generation(spark, before)
         if generation is None:
             return None
-        stored = spark.read.parquet(self._folder(generation))
+        stored = self._rows(spark, generation)
         return stored.where(f"batch_id < {before}").drop("batch_id")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table as it is now."""
+        """The table as it is now. It starts empty."""
         generation = self._generation(spark)
         if generation is None:
-            raise FileNotFoundError(f"No batch has been written to {self.path}")
-        stored = spark.read.parquet(self._folder(generation)).drop("batch_id")
+            return local_table(spark, [], self.schema)
+        stored = self._rows(spark, generation).drop("batch_id")
         has_additions = len(storage.child_names(spark, self._folder(generation))) > 1
         return self.latest(stored) if has_additions else stored
 
+    def _rows(self, spark: SparkSession, generation: int) -> DataFrame:
+        reader = spark.read.schema(f"{self.schema}, batch_id bigint")
+        return reader.parquet(self._folder(generation))
+
     def _folder(self, generation: int) -> str:
         return f"{self.path}/generation-{generation}"
 

@@ -3,6 +3,10 @@
 Features come from the batch operators, run on each micro-batch together with the last few stored
 rows of its patients. Training and live scoring thus share one definition of every feature, and a
 patient who dominates a batch is split across tasks, which a per-key state function could not do.
+
+Within a batch, the order of files doesn't matter. A message that lands only after a later arrival
+of its patient was handled cannot change what is already written. It is taken as arriving now, and
+is listed in the table ``out_of_order``; while that is empty, no result depends on the batches.
 """
 
 from collections.abc import Callable
@@ -18,16 +22,19 @@ from panelrisk.operators.frames import checkpoint, keep, union_all
 from panelrisk.operators.joins import join_lookup, join_patients
 from panelrisk.operators.ordering import with_prior_max
 from panelrisk.operators.preprocessing import FeatureRecipe
-from panelrisk.schema import KEYS, ROW_KEY, VARIABLES
+from panelrisk.schema import ARRIVAL, KEYS, PANEL_KEYS, ROW_KEY, VARIABLES, declaration
+from panelrisk.streaming.backlog import in_steps
 from panelrisk.streaming.runtime import once_each, start
 from panelrisk.streaming.sinks import LatestRows, append_batch
 
 _MESSAGE_KEY = ("message_id", *ROW_KEY)
+_ARRIVAL_ORDER = ("received_at", "message_id")
+_ARRIVAL = f"struct({', '.join(_ARRIVAL_ORDER)})"
 _IS_IDENTIFIED = "patient_id IS NOT NULL AND time_step IS NOT NULL"
 
 
 class _Sorted(NamedTuple):
-    """A batch's messages: the features of those on time, the late ones, and those without keys."""
+    """A step's messages: the features of those on time, and with a ``reason`` all the others."""
 
     features: DataFrame
     late: DataFrame
@@ -38,24 +45,34 @@ def _unidentified(messages: DataFrame) -> DataFrame:
     return messages.where(f"NOT ({_IS_IDENTIFIED})").selectExpr("*", "'unidentified' AS reason")
 
 
-def _engineer(messages: DataFrame, past: DataFrame | None, recipe: FeatureRecipe) -> _Sorted:
-    """A message is late if an earlier arrival of its patient had the same or a later step.
+def _mark_late(messages: DataFrame, past: DataFrame | None) -> DataFrame:
+    """Adds ``_late`` where an earlier arrival of the patient had the same or a later step.
 
     ``past`` rows have no message id and no arrival time, so they sort before all new messages.
     """
-    rows = messages.where(_IS_IDENTIFIED)
-    if past is not None:
-        rows = union_all([rows, past])
-    order = ["received_at", "message_id", "time_step"]
-    arrivals = with_prior_max(keep(rows, "patient_id", *order), ["patient_id"], order, "time_step")
+    order = [*_ARRIVAL_ORDER, "time_step"]
+    known = keep(messages if past is None else union_all([messages, past]), "patient_id", *order)
+    arrivals = with_prior_max(known, ["patient_id"], order, "time_step")
     late_ids = arrivals.where("time_step <= prior_max").selectExpr("message_id", "true AS _late")
-    marked = join_lookup(rows, late_ids, ["message_id"], spread_by=ROW_KEY, how="left")
-    features = recipe.apply(marked.where("_late IS NULL"), carry=_MESSAGE_KEY)
-    return _Sorted(
-        features=checkpoint(features.where("message_id IS NOT NULL")),
-        late=keep(marked.where("_late"), *messages.columns),
-        unidentified=_unidentified(messages),
-    )
+    return join_lookup(messages, late_ids, ["message_id"], spread_by=ROW_KEY, how="left")
+
+
+def _mark_overtaken(messages: DataFrame, last_arrivals: DataFrame | None) -> DataFrame:
+    """Adds ``_overtaken``: whether a later arrival of the patient was in an earlier batch."""
+    if last_arrivals is None:
+        return messages.selectExpr("*", "false AS _overtaken")
+    last = last_arrivals.selectExpr("patient_id", f"{_ARRIVAL} AS _last")
+    overtaken = f"coalesce({_ARRIVAL} < _last, false) AS _overtaken"
+    return join_patients(messages, last, "left").selectExpr("* EXCEPT (_last)", overtaken)
+
+
+def _remembered(table: LatestRows, messages: DataFrame, step_id: int) -> DataFrame | None:
+    """What earlier steps stored about the patients of these messages."""
+    rows = table.unmerged(messages.sparkSession, before=step_id)
+    if rows is None:
+        return None
+    patients = messages.select("patient_id").distinct()
+    return table.latest(join_lookup(rows, patients, ["patient_id"], spread_by=rows.columns))
 
 
 def _start_engineering(
@@ -65,18 +82,29 @@ def _start_engineering(
     store: Callable[[_Sorted, int], None],
     every: str | None,
 ) -> StreamingQuery:
-    history = LatestRows(f"{folder}/history", ["patient_id"], "time_step", depth=recipe.lookback)
+    hours = f"patient_id string, time_step bigint, {declaration(recipe.variables)}"
+    history = LatestRows(f"{folder}/history", hours, ["patient_id"], "time_step", recipe.lookback)
+    arrivals = LatestRows(
+        f"{folder}/last_arrivals", f"patient_id string, {ARRIVAL}", ["patient_id"], _ARRIVAL
+    )
+
+    def process(messages: DataFrame, step_id: int) -> None:
+        rows = messages.where(_IS_IDENTIFIED)
+        past, last = (_remembered(table, rows, step_id) for table in (history, arrivals))
+        marked = _mark_overtaken(_mark_late(rows, past), last)
+        on_time = keep(marked.where("_late IS NULL"), *_MESSAGE_KEY, *recipe.variables)
+        record = on_time if past is None else union_all([on_time, past])
+        features = checkpoint(recipe.apply(record, _MESSAGE_KEY).where("message_id IS NOT NULL"))
+        reason = "IF(_overtaken, 'out_of_order', 'late') AS reason"
+        late = marked.where("_late").selectExpr(*messages.columns, reason)
+        overtaken = marked.where("_overtaken").selectExpr(*_MESSAGE_KEY, "received_at", reason)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        messages = checkpoint(batch)
-        past = history.unmerged(messages.sparkSession, before=batch_id)
-        if past is not None:
-            past = history.latest(join_patients(past, messages.select("patient_id").distinct()))
-        outcome = _engineer(messages, past, recipe)
-        store(outcome, batch_id)
-        history.merge(keep(outcome.features, *ROW_KEY, *recipe.variables), batch_id)
+        store(_Sorted(features, late, _unidentified(messages)), step_id)
+        append_batch(overtaken, folder, "out_of_order", step_id)
+        arrivals.merge(keep(rows, "patient_id", *_ARRIVAL_ORDER), step_id)
+        history.merge(keep(features, *ROW_KEY, *recipe.variables), step_id)
 
-    return start(once_each(feed, ["message_id"]), folder, process, every)
+    return start(once_each(feed, "message_id"), folder, in_steps(folder, process), every)
 
 
 def engineer_features(
@@ -84,8 +112,7 @@ def engineer_features(
 ) -> StreamingQuery:
     """Appends a row per message to ``features``, and messages without keys to ``set_aside``.
 
-    A late message is flagged, has no features and affects no other row. Batches must follow each
-    other in order of arrival; within a batch, order doesn't matter.
+    A late message is flagged, has no features and affects no other row.
     """
 
     def store(batch: _Sorted, batch_id: int) -> None:
@@ -105,7 +132,7 @@ def raise_alerts(
     """Appends a verdict per on-time message to ``scores``, and all others to ``set_aside``."""
 
     def store(batch: _Sorted, batch_id: int) -> None:
-        unused = union_all([batch.unidentified, batch.late.selectExpr("*", "'late' AS reason")])
+        unused = union_all([batch.unidentified, batch.late])
         scores = keep(scoring.score(batch.features, model), *_MESSAGE_KEY, *scoring.VERDICT)
         append_batch(unused, folder, "set_aside", batch_id)
         append_batch(scores, folder, "scores", batch_id)
@@ -115,7 +142,8 @@ def raise_alerts(
 
 def current_panel(folder: str) -> LatestRows:
     """The table that :func:`upsert_panel` keeps."""
-    return LatestRows(f"{folder}/panel", ROW_KEY, version="message_id")
+    hours = f"{PANEL_KEYS}, {declaration(VARIABLES)}, {ARRIVAL}"
+    return LatestRows(f"{folder}/panel", hours, ROW_KEY, version="message_id")
 
 
 def upsert_panel(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

@@ -21,7 +21,7 @@ from panelrisk.operators.frames import (
     union_all,
 )
 from panelrisk.operators.joins import join_patients, salted_join
-from tests.support import assert_same_rows, rows_of, small_limits
+from tests.support import assert_same_rows, configured, rows_of, small_limits
 
 
 @pytest.fixture(params=["whole", "split"])
@@ -171,3 +171,13 @@ def test_literals_survive_the_trip_through_sql(spark):
 def test_edges_reached_counts_an_edge_that_is_met_exactly(spark):
     found = spark.range(0, 8).selectExpr("id", edges_reached("id", [1, 2, 5, 6, 6.5]))
     assert [count for _, count in rows_of(found)] == [0, 1, 2, 2, 2, 3, 4, 5]
+
+
+def test_rows_without_a_key_are_dealt_to_many_tasks(spark):
+    rows = spark.range(4000).selectExpr("id", "IF(id < 10, id, NULL) AS key")
+    lookup = spark.range(10).selectExpr("id AS key", "true AS found")
+    with small_limits(spark), configured(spark, {"spark.sql.adaptive.enabled": False}):
+        joined = salted_join(rows, lookup, ["key"], ["id"], "left")
+        placed = joined.selectExpr("spark_partition_id() AS task", "found").toPandas()
+    assert (len(placed), placed.found.count()) == (4000, 10)
+    assert placed.task.value_counts().max() < 1500

@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,13 +13,16 @@ from pyspark.errors import StreamingQueryException
 from panelrisk.operators.frames import local_table
 from panelrisk.operators.preprocessing import FeatureRecipe
 from panelrisk.queries import streams, streams_sql
-from panelrisk.schema import MONITOR_FEED
-from panelrisk.sources.models import load_inputs
+from panelrisk.schema import MONITOR_FEED, SCORE_REQUESTS
+from panelrisk.session import STEP_ROWS
+from panelrisk.sources.models import load_inputs, load_model
 from panelrisk.streaming import sinks, ward
+from panelrisk.streaming.requests import score_requests
 from panelrisk.streaming.runtime import read_stream
 from tests import odd_tables
 from tests.support import (
     assert_same_rows,
+    configured,
     copy_tables,
     rows_of,
     run_sql,
@@ -52,7 +56,8 @@ def land(folder: Path, table: str, rows: list[dict]) -> None:
 def run_in_pieces(spark, tmp_path, monkeypatch):
     """Restarts a job for each piece of its input, and compares its final table with SQL.
 
-    On the second piece, the job first crashes right after writing to the table ``last_write``.
+    It first finds its landing folder empty. On the second piece, it crashes once, right after
+    writing to the table ``last_write``.
     """
     copy_tables(tmp_path, *odd_tables.FIXED_TABLES)
     write_batch, output = sinks._write_batch, str(tmp_path / "out")
@@ -63,6 +68,9 @@ def run_in_pieces(spark, tmp_path, monkeypatch):
             if last_write in path.removeprefix(output):
                 raise RuntimeError("made-up crash")
 
+        (tmp_path / f"{table}.parquet").mkdir()
+        at_first = query(spark, str(tmp_path), output)
+        assert at_first.collect() == []
         for number, piece in enumerate(pieces):
             land(tmp_path, table, piece)
             if number == 1:
@@ -70,6 +78,7 @@ def run_in_pieces(spark, tmp_path, monkeypatch):
                     patch.setattr(sinks, "_write_batch", write_then_crash)
                     query(spark, str(tmp_path), output)
             result = query(spark, str(tmp_path), output)
+        assert result.dtypes == at_first.dtypes
         assert_same_rows(result, run_sql(tmp_path, getattr(streams_sql, query.__name__.upper())))
         return output
 
@@ -145,8 +154,61 @@ def test_one_run_works_through_a_backlog_file_by_file(spark, tmp_path):
     assert_same_rows(found, run_sql(tmp_path, streams_sql.STREAM_FEATURES))
 
 
+def test_a_shuffled_backlog_is_worked_off_in_steps_that_survive_a_crash(
+    spark, tmp_path, monkeypatch
+):
+    copy_tables(tmp_path, "model_inputs")
+    feed = odd_tables.monitor_feed()
+    random.Random(15).shuffle(feed)
+    for start in range(4):
+        land(tmp_path, "monitor_feed", feed[start::4])
+    append, steps = ward.append_batch, []
+
+    def crash_once(frame, folder, name, step):
+        append(frame, folder, name, step)
+        if name == "features":
+            steps.append(step)
+            if steps == [0, 1]:
+                raise RuntimeError("made-up crash")
+
+    monkeypatch.setattr(ward, "append_batch", crash_once)
+    with configured(spark, {STEP_ROWS: len(feed) // 3 + 1}):
+        with pytest.raises(StreamingQueryException):
+            streams.stream_features(spark, str(tmp_path), f"{tmp_path}/out")
+        found = streams.stream_features(spark, str(tmp_path), f"{tmp_path}/out")
+    assert steps == [0, 1, 1, 2]
+    assert_same_rows(found, run_sql(tmp_path, streams_sql.STREAM_FEATURES))
+    assert sinks.read_appended(spark, f"{tmp_path}/out", "out_of_order").collect() == []
+
+
+def test_a_message_that_lands_after_a_later_arrival_is_reported(spark, tmp_path):
+    copy_tables(tmp_path, *odd_tables.FIXED_TABLES)
+
+    def message(number: int, step: int) -> dict:
+        received = odd_tables.START + timedelta(hours=number)
+        return {"message_id": number, "received_at": received, "patient_id": "p", "time_step": step}
+
+    for piece in ([message(2, step=2)], [message(1, step=1), message(3, step=2)]):
+        land(tmp_path, "monitor_feed", piece)
+        streams.stream_raw_scores(spark, str(tmp_path), f"{tmp_path}/out")
+    unused, reported = (
+        sinks.read_appended(spark, f"{tmp_path}/out", name).select("message_id", "reason")
+        for name in ("set_aside", "out_of_order")
+    )
+    assert rows_of(unused) == [(1, "out_of_order"), (3, "late")]
+    assert rows_of(reported) == [(1, "out_of_order")]
+
+
+def test_the_state_holds_each_request_once(spark, odd_dir, tmp_path):
+    requests = read_stream(spark, f"{odd_dir}/score_requests.parquet", SCORE_REQUESTS)
+    job = score_requests(requests, load_model(spark, odd_dir), str(tmp_path))
+    job.awaitTermination()
+    distinct = {request["request_id"] for request in odd_tables.score_requests()}
+    assert [state.numRowsTotal for state in job.lastProgress.stateOperators] == [len(distinct)]
+
+
 def test_small_batches_are_added_and_only_sometimes_merged(spark, tmp_path):
-    table, wanted = sinks.LatestRows(str(tmp_path), ["key"], "version"), {}
+    table, wanted = sinks.LatestRows(str(tmp_path), "key int, version int", ["key"], "version"), {}
     for batch_id in range(8):
         size = 2000 if batch_id == 0 else 700
         rows = [(key, (key + batch_id * 5) % 8) for key in range(size)]
