@@ -6,6 +6,7 @@ counted twice. Its whole input is the number of texts with each pattern of votes
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -13,25 +14,49 @@ _SMOOTHING = 0.05
 _ITERATIONS = 100
 
 
+class VoterTree(NamedTuple):
+    """How the voters behave on the texts of one label.
+
+    ``firing[v, p]`` is the chance that voter ``v`` fires if its parent's vote is ``p``. A parent
+    of -1 never fires.
+    """
+
+    correlations: np.ndarray
+    parents: np.ndarray
+    firing: np.ndarray
+
+    @classmethod
+    def fit(cls, votes: np.ndarray, texts: np.ndarray, min_correlation: float) -> "VoterTree":
+        """The tree of strongest correlations, if each row of ``votes`` has so many ``texts``."""
+        rates = (texts @ votes + _SMOOTHING) / (texts.sum() + 2 * _SMOOTHING)
+        scatter = ((votes - rates).T * texts) @ (votes - rates)
+        spread = np.sqrt(np.diag(scatter) + _SMOOTHING)
+        correlations = scatter / np.outer(spread, spread)
+        parents = _spanning_forest(np.abs(correlations), min_correlation)
+        cases = np.stack([_parent_votes(votes, parents) == vote for vote in (0, 1)])
+        firing = (texts @ (cases * votes) + rates) / (texts @ cases + 1)
+        return cls(correlations, parents, np.clip(firing.T, 1e-12, 1 - 1e-12))
+
+    def log_likelihood(self, votes: np.ndarray) -> np.ndarray:
+        """The log of the chance of each row of 0/1 ``votes``."""
+        chances = self.firing[np.arange(len(self.parents)), _parent_votes(votes, self.parents)]
+        return np.log(np.where(votes, chances, 1 - chances)).sum(axis=1)
+
+
 @dataclass(frozen=True)
 class LabelModel:
-    """The ``prior`` of label 1, and how each voter depends on the label and on its parent.
+    """The ``prior`` of label 1 and a tree per label.
 
-    ``firing[y, v, p]`` is the chance that voter ``v`` fires given label ``y`` and its parent's
-    vote ``p``; a parent of -1 never fires. ``accuracies[v]`` is the chance of label 1 where ``v``
-    fires, and ``correlations`` holds the voters' correlations once the label is known.
+    ``accuracies[v]`` is the chance of label 1 where voter ``v`` fires.
     """
 
     prior: float
-    parents: np.ndarray
-    firing: np.ndarray
+    trees: tuple[VoterTree, VoterTree]
     accuracies: np.ndarray
-    correlations: np.ndarray
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each row of 0/1 ``votes``."""
-        chances = self.firing[:, np.arange(len(self.parents)), _parent_votes(votes, self.parents)]
-        against, in_favour = np.log(np.where(votes, chances, 1 - chances)).sum(axis=2)
+        against, in_favour = (tree.log_likelihood(votes) for tree in self.trees)
         return logistic(np.log(self.prior / (1 - self.prior)) + in_favour - against)
 
 
@@ -45,7 +70,7 @@ def fit_label_model(
     counts: np.ndarray,
     guesses: np.ndarray,
     known: np.ndarray,
-    min_correlation: float = 0.3,
+    min_correlation: float = 0.2,
 ) -> LabelModel:
     """Expectation maximisation over distinct rows of ``votes``, each seen ``counts`` times.
 
@@ -68,20 +93,10 @@ def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
 def _maximise(votes: np.ndarray, masses: np.ndarray, min_correlation: float) -> LabelModel:
     """The likeliest model if each row has ``masses[y]`` texts with label ``y``."""
     totals, fired = masses.sum(axis=1), masses @ votes
-    rates = (fired + _SMOOTHING) / (totals[:, None] + 2 * _SMOOTHING)
-    scatter = sum(((votes - rate).T * mass) @ (votes - rate) for rate, mass in zip(rates, masses))
-    spread = np.sqrt(np.diag(scatter) + _SMOOTHING)
-    correlations = scatter / np.outer(spread, spread)
-    parents = _spanning_forest(np.abs(correlations), min_correlation)
-    sides = np.stack([_parent_votes(votes, parents) == side for side in (0, 1)], axis=2)
-    seen = np.einsum("yr,rvp->yvp", masses, sides)
-    hits = np.einsum("yr,rvp->yvp", masses, sides * votes[..., None])
     return LabelModel(
         prior=float((totals[1] + _SMOOTHING) / (totals.sum() + 1)),
-        parents=parents,
-        firing=np.clip((hits + rates[..., None]) / (seen + 1), 1e-12, 1 - 1e-12),
+        trees=tuple(VoterTree.fit(votes, texts, min_correlation) for texts in masses),
         accuracies=(fired[1] + _SMOOTHING) / (fired.sum(axis=0) + 2 * _SMOOTHING),
-        correlations=correlations,
     )
 
 

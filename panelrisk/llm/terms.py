@@ -1,7 +1,7 @@
 """Words and word stems as features of a text.
 
-A *term* is a whole word or its first four to eight bytes. Stems let one entry of a lexicon stand
-for all inflections of a word, in any language.
+A *term* is a whole word, or a stem: the first four to eight bytes of a longer word. Stems let one
+entry of a lexicon stand for all inflections of a word, in any language.
 """
 
 from collections.abc import Iterable, Iterator
@@ -26,7 +26,7 @@ def terms_of(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     heads, everyone = words.leading_bytes(words.starts, lengths), np.arange(len(lengths))
     places = everyone
     for kind, width in enumerate(_STEM_BYTES):
-        places = places[lengths[places] >= width]
+        places = places[lengths[places] > width]
         yield _tagged((heads[places] & np.uint64((1 << 8 * width) - 1)) * GOLDEN, kind), places
     yield _tagged(words.hashes(), len(_STEM_BYTES)), everyone
 

@@ -23,7 +23,7 @@ from panelrisk.llm.arrays import lists_of, per_text, struct_of
 from panelrisk.llm.label_model import LabelModel, fit_label_model, logistic
 from panelrisk.llm.tables import column, text_of, with_fields
 from panelrisk.llm.terms import Counts, telling_terms, word_terms
-from panelrisk.llm.voters import LEXICONS, PATTERNS, Signs, Voters, learn_lexicon
+from panelrisk.llm.voters import LEXICONS, PATTERNS, RATES, Signs, Voters, learn_lexicon
 from panelrisk.operators.frames import collect_small, local_table, stored, union_all
 
 # There are at most two to this power patterns of votes, whatever the corpus.
@@ -81,7 +81,7 @@ def train_toxicity_model(
     read. An empty corpus gives a model that finds nothing toxic. The model depends on the rows and
     the seed, not on their order or partitioning.
     """
-    if len(lexicons) + len(patterns) + supervision.learned_lexicons + 2 > _MOST_VOTERS:
+    if len(lexicons) + len(patterns) + supervision.learned_lexicons + len(RATES) > _MOST_VOTERS:
         raise ValueError(f"There may be at most {_MOST_VOTERS} voters; merge some lexicons")
     corpus = docs.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
     corpus = corpus.withColumn("draw", F.xxhash64(F.lit(supervision.seed), "text"))

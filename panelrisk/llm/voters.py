@@ -30,7 +30,10 @@ PATTERNS = {
     "masked_profanity": r"(?i)\b(?:f[*#@]+c?k|sh[*!1]t|b[*!1]tch|a[$*]{2}hole|[i1]d[i1]0t)",
 }
 
-# Rates are counted per passage of so many words. Hits are dense from one per passage on.
+# Voters on the hits of all lexicons together: so many at least, and one in so many words.
+RATES = {"some_hits": (1, 500), "repeated_hits": (2, 250), "dense_hits": (2, 100)}
+
+# A classifier's rates are counted per passage of so many words.
 _PASSAGE_WORDS = 200
 
 # A text counts at most this often for one term, so that a repeated line proves little.
@@ -51,8 +54,8 @@ class Signs(NamedTuple):
     def votes(self) -> np.ndarray:
         """Whether each voter fires on each text."""
         total = self.hits[:, -1]
-        is_dense = (total > 0) & (total * _PASSAGE_WORDS >= self.n_words)
-        return np.column_stack([self.hits[:, :-1] > 0, self.matches, total >= 2, is_dense])
+        by_rate = ((total >= n) & (total * every >= self.n_words) for n, every in RATES.values())
+        return np.column_stack([self.hits[:, :-1] > 0, self.matches, *by_rate])
 
     def features(self) -> Counts:
         """A classifier's input: hits as counts and as rates, matches, and then rates of terms."""
@@ -67,7 +70,7 @@ class Signs(NamedTuple):
 
 
 class Voters:
-    """One voter per lexicon and per pattern, one for repeated hits and one for dense hits.
+    """One voter per lexicon, per pattern and per rate of hits.
 
     ``more_terms`` are counted as well, for a classifier, but cast no vote.
     """
@@ -78,7 +81,7 @@ class Voters:
         patterns: Mapping[str, str],
         more_terms: Sequence[int] | np.ndarray = (),
     ):
-        self.names = (*lexicons, *patterns, "repeated_hits", "dense_hits")
+        self.names = (*lexicons, *patterns, *RATES)
         self.patterns = tuple(patterns.values())
         known = np.concatenate([np.array(more_terms, np.int64), *lexicons.values()])
         self.vocabulary = Vocabulary(known)

@@ -32,7 +32,8 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_any_label():
     model = fit_label_model(patterns, counts, patterns.mean(axis=1), np.zeros(len(counts), bool))
     assert model.prior == pytest.approx(0.2, abs=0.02)
     assert model.accuracies == pytest.approx([truth[v == 1].mean() for v in votes.T], abs=0.03)
-    assert model.parents.tolist() == [-1, -1, -1, -1, -1, 4] and model.correlations[4, 5] > 0.99
+    for tree in model.trees:
+        assert tree.parents.tolist() == [-1, -1, -1, -1, -1, 4] and tree.correlations[4, 5] > 0.99
 
 
 def test_patterns_vote_on_phrases():
