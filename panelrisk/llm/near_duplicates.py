@@ -8,9 +8,10 @@ the threshold. A class is a connected component of such links.
    node form a *neighbourhood*, so a text travels once for all the bands it shares with a partner.
 3. A task verifies a *tile* of bounded size, and returns a spanning forest and not all pairs.
    A neighbourhood is one tile, or if it is crowded, many blocks that overlap a little.
-4. That usually leaves a crowded neighbourhood with one large class. The nodes outside it then meet
-   all the others, block against block, so no link is lost. Only this step grows faster than the
-   corpus: with the product of those outsiders and the size of their neighbourhood.
+4. That usually leaves a crowd with one large class. Members with too much text of their own, such
+   as pages that share only a long notice, provably have no link. The other outsiders meet the
+   whole crowd, block against block, so no link is lost. Only this step can grow faster than the
+   corpus: with the product of those borderline texts and the size of their crowd.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 
 from panelrisk.llm.arrays import per_text, struct_of, text_chunks
 from panelrisk.llm.components import connected_components
-from panelrisk.llm.probminhash import Bags, Similarity, merge_labels, signatures
-from panelrisk.llm.tables import attach, column, fingerprint, packed, text_of, unpacked
+from panelrisk.llm.probminhash import ROUNDING, Bags, Similarity, merge_labels, signatures
+from panelrisk.llm.tables import attach, column, fingerprint, packed, text_of, unpacked, with_fields
 from panelrisk.operators.frames import stored
 from panelrisk.operators.joins import salted_join
 
@@ -55,8 +56,9 @@ def near_duplicate_classes(
     with only null ids has a null ``class_id``. Other columns are ignored. ``block_texts`` bounds
     what one task holds, and never changes the result.
     """
-    sketches = _sketches(docs, id_column, text_column, similarity)
-    classes = _classes(sketches, docs.select(text_of(text_column)), similarity, block_texts)
+    corpus = _corpus(docs, id_column, text_column).drop("row")
+    sketches = _sketches(corpus, similarity)
+    classes = _classes(sketches, corpus, similarity, block_texts)
     rows = sketches.select("id", "fingerprint")
     rows = salted_join(rows, classes, ["fingerprint"], ["id"], "left", counted_in="n_rows")
     class_id = F.coalesce("class_id", "id")
@@ -75,10 +77,10 @@ def drop_near_duplicates(
 
     It is the row with the smallest id, nulls last. Among rows that tie, their content decides.
     """
-    sketches = _sketches(docs, id_column, text_column, similarity)
-    classes = _classes(sketches, docs.select(text_of(text_column)), similarity, block_texts)
-    rows = packed(docs, id=column(id_column), fingerprint=fingerprint(text_of(text_column)))
-    kept = attach(rows, classes, ["fingerprint"], ["id"], "left").where(
+    corpus = _corpus(docs, id_column, text_column)
+    sketches = _sketches(corpus, similarity)
+    classes = _classes(sketches, corpus.drop("row"), similarity, block_texts)
+    kept = attach(corpus, classes, ["fingerprint"], ["id"], "left", counted_in="n_rows").where(
         "is_kept_text IS NULL OR (is_kept_text AND id <=> class_id)"
     )
     if sketches.groupBy("fingerprint", "id").count().where("count > 1").isEmpty():
@@ -88,9 +90,12 @@ def drop_near_duplicates(
     return unpacked(kept.where("coalesce(n_rows, 1) = 1")).union(unpacked(untied))
 
 
-def _sketches(
-    docs: DataFrame, id_column: str, text_column: str, similarity: Similarity
-) -> DataFrame:
+def _corpus(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    text = text_of(text_column)
+    return packed(docs, id=column(id_column), text=text, fingerprint=fingerprint(text))
+
+
+def _sketches(corpus: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``id``, ``fingerprint``, number of distinct ``shingles`` and ``signature``."""
 
     def sketch(texts: pa.Array) -> pa.Array:
@@ -98,13 +103,8 @@ def _sketches(
         tags = [row.tobytes() for row in signatures(bags, similarity)]
         return struct_of(shingles=np.diff(bags.bounds), signature=pa.array(tags, pa.binary()))
 
-    text = text_of(text_column)
-    sketched = docs.select(
-        column(id_column).alias("id"),
-        fingerprint(text).alias("fingerprint"),
-        per_text(sketch, "shingles long, signature binary")(text).alias("sketch"),
-    )
-    return stored(sketched.select("id", "fingerprint", "sketch.*"), "sketches")
+    sketched = with_fields(corpus, per_text(sketch, "shingles long, signature binary")("text"))
+    return stored(sketched.select("id", "fingerprint", "shingles", "signature"), "sketches")
 
 
 def _classes(
@@ -115,7 +115,7 @@ def _classes(
         F.min("id").alias("id"), F.count("*").alias("n_rows")
     )
     nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    roots = _link(nodes, corpus.toDF("text"), similarity, block_texts)
+    roots = _link(nodes, corpus, similarity, block_texts)
     texts = _with_root(nodes.select("node", "fingerprint", "id", "n_rows"), roots)
     first = F.min(F.struct(F.isnull("id"), "id", "fingerprint"))
     classes = texts.groupBy("root").agg(
@@ -140,13 +140,9 @@ def _link(
 ) -> DataFrame:
     """The ``root`` of every ``node`` that is linked to a smaller one."""
     members = _neighbourhoods(nodes, similarity, block_texts)
-    wanted = nodes.join(members, "node", "left_semi").select("fingerprint", "node")
-    # Equal texts differ in nothing that could spread them, so their input partition does.
-    located = corpus.withColumns(
-        {"fingerprint": fingerprint(F.col("text")), "part": F.spark_partition_id()}
-    )
-    texts = attach(located, wanted, ["fingerprint"], ["part"]).select("node", "text")
-    texts = stored(texts.distinct(), "candidate-texts")
+    wanted = nodes.join(members, "node", "left_semi").select("fingerprint", "node", "n_rows")
+    texts = attach(corpus, wanted, ["fingerprint"], ["id"], counted_in="n_rows")
+    texts = stored(texts.select("node", "text").distinct(), "candidate-texts")
 
     sizes = members.groupBy("leader").agg(
         F.count("*").alias("n_members"), F.ceil(F.sum("places") / block_texts).alias("blocks")
@@ -156,8 +152,10 @@ def _link(
     roots = connected_components(_verify(_first_seats(members), texts, similarity))
     if crowded.isEmpty():
         return roots
-    crowds = _with_root(members.where("blocks > 1").select("leader", "node", "places"), roots)
-    seats = _outsider_seats(stored(crowds, "crowds"), block_texts)
+    crowds = members.where("blocks > 1").select("leader", "node", "places")
+    loners = _loners(texts.join(crowds, "node", "left_semi"), similarity)
+    crowds = stored(_with_root(crowds.join(loners, "node", "left_anti"), roots), "crowds")
+    seats = _outsider_seats(crowds, block_texts)
     missed = stored(_verify(seats, texts, similarity), "links")
     return roots if missed.isEmpty() else connected_components(missed.union(roots))
 
@@ -195,6 +193,28 @@ def _first_seats(members: DataFrame) -> DataFrame:
     return seats.selectExpr("*", "low_block AS high_block", "node AS root", "node AS side")
 
 
+def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes with too much weight on shingles of their own to be linked to any of ``texts``."""
+
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            bags = Bags(chunk["text"], similarity.shingle_words)
+            owners = np.repeat(np.arange(len(chunk)), np.diff(bags.bounds))
+            shares = bags.weights / np.bincount(owners, bags.weights)[owners]
+            columns = [chunk["node"].take(owners), bags.shingles.view(np.int64), shares]
+            yield pa.record_batch(columns, names=["node", "shingle", "share"])
+
+    return (
+        texts.mapInArrow(weigh, "node long, shingle long, share double")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n"), F.max("node").alias("node"), F.max("share").alias("own"))
+        .where("n = 1")
+        .groupBy("node")
+        .agg(F.sum("own").alias("own"))
+        .where(1 - F.col("own") < similarity.threshold - ROUNDING)
+    )
+
+
 def _outsider_seats(crowds: DataFrame, block_texts: int) -> DataFrame:
     """Seats the members outside a neighbourhood's largest class with every one of its blocks."""
     classes = crowds.groupBy("leader", "root").agg(

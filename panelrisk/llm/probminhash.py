@@ -16,7 +16,9 @@ from panelrisk.llm.arrays import GOLDEN, bounds_of, runs, scramble
 from panelrisk.llm.words import Words
 
 _TAG = np.uint64(0xFFFF)
-_ROUNDING = 1e-9
+
+# A pair right on the threshold is linked, even if its sum comes out lower by this much.
+ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -169,7 +171,7 @@ def merge_labels(
     ``tags`` holds the signatures. A pair is verified if it shares a band, agrees in enough
     registers, stands on different ``sides`` and is not connected yet.
     """
-    labels, threshold = labels.copy(), similarity.threshold - _ROUNDING
+    labels, threshold = labels.copy(), similarity.threshold - ROUNDING
     factors = scramble(np.arange(1, similarity.band_rows + 1, dtype=np.uint64))
     bands = tags.reshape(len(bags), similarity.bands, -1).astype(np.uint64) @ factors
     overlaps = _Overlaps(bags)

@@ -48,12 +48,13 @@ def attach(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Joins ``rows`` (inner or left) to a ``lookup`` whose rows may be of any length.
 
     The lookup is stored and its bytes are measured. Up to the session's broadcast limit it is
-    copied to the executors, so ``rows`` stay where they are. Beyond that both sides are shuffled,
-    and the rows of a hot key are dealt to many tasks by their ``spread_by`` columns.
+    copied to the executors, so ``rows`` stay where they are. Beyond that, both sides go through
+    :func:`salted_join`, which deals the rows of a hot key to many tasks.
     """
     spark = rows.sparkSession
     path, limit = scratch_folder(spark, "lookup"), broadcast_bytes(spark)
@@ -62,7 +63,7 @@ def attach(
     in_memory = F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)
     if stored_bytes(spark, path) <= limit and (lookup.agg(in_memory).first()[0] or 0) <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, spread_by, how)
+    return salted_join(rows, lookup, keys, spread_by, how, counted_in)
 
 
 def with_fields(frame: DataFrame, fields: Column) -> DataFrame:

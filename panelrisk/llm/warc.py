@@ -140,10 +140,9 @@ def _mark_revisits(rows: DataFrame, digests: DataFrame, layout: Layout) -> DataF
         .groupBy(*payload)
         .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("pages"))
         .where("pages > 1")
-        .drop("pages")
     )
     is_revisit = F.expr("original IS NOT NULL AND NOT original.page_id <=> page_id")
-    return attach(rows, originals, payload, ["key", "tie"], "left").withColumns(
+    return attach(rows, originals, payload, ["key", "tie"], "left", counted_in="pages").withColumns(
         {
             "original": F.when(is_revisit, F.col("original")),
             "text": F.when(is_revisit, F.lit(b"")).otherwise(F.col("text")),
