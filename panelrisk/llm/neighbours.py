@@ -2,7 +2,7 @@
 
 Vectors are dealt by hash into shards of bounded size, and queries into blocks. A task searches one
 tree with one block, and only its ``k`` best rows per query are shuffled and merged. Neither side is
-broadcast or collected, and equal vectors spread over shards like any others.
+broadcast or collected, and equal vectors and repeated rows spread over shards like any others.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrisk.llm.tables import attach, column
+from panelrisk.llm.tables import attach, column, number_repeats, packed, unpacked
 from panelrisk.llm.vantage_tree import Search, VantageTree
 from panelrisk.operators.frames import stored
 from panelrisk.session import shuffle_partitions
@@ -111,10 +111,12 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 def _deal(rows: DataFrame, part_rows: int) -> DataFrame:
     """Adds ``dimensions``, a ``key`` for the row, and its ``part`` among vectors of that length."""
     rows = rows.withColumns({"dimensions": F.size("vector"), "key": F.xxhash64("id", "vector")})
+    keys = stored(rows.groupBy("dimensions", "key").count(), "vector-keys")
     fitting = F.least(F.lit(part_rows), F.ceil(_MOST_VALUES / F.col("dimensions")))
-    parts = rows.groupBy("dimensions").agg(F.ceil(F.count("*") / fitting).alias("parts"))
-    dealt = attach(rows, parts, ["dimensions"], ["key"])
-    return dealt.withColumn("part", F.pmod("key", "parts")).drop("parts")
+    parts = keys.groupBy("dimensions").agg(F.ceil(F.sum("count") / fitting).alias("parts"))
+    numbered = number_repeats(packed(rows, key=F.col("key")), keys.where("count > 1").select("key"))
+    dealt = attach(unpacked(numbered, "copy"), parts, ["dimensions"], ["key", "copy"])
+    return dealt.withColumn("part", F.pmod(F.xxhash64("key", "copy"), "parts"))
 
 
 def _pair_up(index: DataFrame, blocks: DataFrame) -> DataFrame:
