@@ -18,7 +18,10 @@ from panelrisk.llm.tables import constant, uniform
 from panelrisk.operators.frames import stored
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
+
+# Together these bound the sample of one range, which a single task sorts.
 _DRAWS_PER_PIECE = 24
+_MOST_PIECES = 4096
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,7 @@ def cut_ranges(keys: DataFrame, pieces: Callable[[KeyRange], int]) -> list[KeyRa
     splitters = []
     for attempt in count():
         ranges = _measure(keys, splitters)
-        wanted = [pieces(span) if span.is_divisible else 1 for span in ranges]
+        wanted = [min(pieces(span), _MOST_PIECES) if span.is_divisible else 1 for span in ranges]
         if max(wanted, default=1) <= 1:
             return ranges
         drawn = _draw_splitters(keys, ranges, wanted, attempt)
