@@ -55,9 +55,9 @@ class Layout:
 
     prefix: str = "pages"
     date: str = "1970-01-01T00:00:00Z"
-    file_bytes: int = 256 << 20
-    shard_bytes: int = 4 << 30
-    min_shards: int = 32
+    file_bytes: int = 128 << 20
+    shard_bytes: int = 1 << 30
+    min_shards: int = 128
     revisit_bytes: int = 1000
 
 
