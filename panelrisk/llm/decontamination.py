@@ -10,8 +10,8 @@ share of those shingles at the same offsets; a share of one means word for word.
 3. Length and position bounds drop candidates for which the document leaves no room.
 4. The rest are verified on the words themselves, so no hash collision can make a hit.
 
-Both scans pass their shingles through a bitmap of fixed size. Only the few that may belong to the
-benchmark leave a task, however large either side is, and no text is shuffled.
+Both scans pass their shingles through a sieve of bounded size. Only those that may belong to the
+benchmark leave a task, and no text is shuffled.
 """
 
 from collections.abc import Iterable, Iterator
@@ -26,9 +26,12 @@ from panelrisk.llm.arrays import lists_of, per_text, struct_of, text_chunks
 from panelrisk.llm.tables import attach, column, fingerprint, packed, text_of, unpacked
 from panelrisk.llm.words import Words
 from panelrisk.operators.frames import stored
+from panelrisk.session import broadcast_bytes
 
-# The sieve has 64 bits in each cell, 4 MiB in all.
-_SIEVE_CELLS = 1 << 19
+# The parts of a shingle's hash that choose its bits in a cell of a sieve, and the cell.
+_BIT_SHIFTS = (0, 6, 12, 18)
+_CELL_SHIFT = 24
+_FEWEST_CELLS = 1 << 16
 
 _PROBES = """n_words long, probes array<struct<
     shingle: long, position: long, context_start: long, context: array<string>>>"""
@@ -98,15 +101,29 @@ def drop_contaminated(
 
 
 class _Sieve:
-    """A bitmap that passes every shingle of a table, and few others."""
+    """A Bloom filter that passes every shingle of a table, and about 1 in 20,000 others.
+
+    A shingle sets a few bits of one 64-bit cell. The filter grows with the table up to the
+    broadcast limit; beyond that it passes more, which costs time and changes no result.
+    """
 
     def __init__(self, shingles: DataFrame, widths: list[int]):
-        cell = F.expr(f"shiftrightunsigned(shingle, 12) % {_SIEVE_CELLS}").alias("cell")
-        bits = "bit_or(shiftleft(1L, int(shingle & 63)) | shiftleft(1L, int(shingle >> 6 & 63)))"
-        filled = shingles.groupBy(cell).agg(F.expr(bits).alias("bits")).toArrow()
-        self.widths = widths
-        self.cells = np.zeros(_SIEVE_CELLS, np.int64)
-        self.cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+        spark = shingles.sparkSession
+        wanted = max(min(4 * shingles.count(), broadcast_bytes(spark) // 8), _FEWEST_CELLS)
+        cells = np.zeros(1 << (wanted.bit_length() - 1), np.int64)
+        cell = F.expr(f"shiftright(shingle, {_CELL_SHIFT}) & {len(cells) - 1}").alias("cell")
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {n}) & 63))" for n in _BIT_SHIFTS)
+        filled = shingles.groupBy(cell).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
+        cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+        self.widths, self.cells = widths, spark.sparkContext.broadcast(cells)
+
+    def _passing(self, shingles: np.ndarray) -> np.ndarray:
+        cells = self.cells.value[(shingles >> _CELL_SHIFT) & (len(self.cells.value) - 1)]
+        passed = np.flatnonzero(cells)
+        for shift in _BIT_SHIFTS:
+            bit = (shingles[passed] >> shift) & 63
+            passed = passed[(cells[passed] >> bit) & 1 == 1]
+        return passed
 
     def sift(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The passing shingles in the order of their texts, with those texts and positions."""
@@ -114,9 +131,7 @@ class _Sieve:
         for width in self.widths:
             hashes, bounds = words.shingles(width)
             shingles = hashes.view(np.int64)
-            cells = self.cells[(shingles >> 12) & (_SIEVE_CELLS - 1)]
-            both_bits = (cells >> (shingles & 63)) & (cells >> (shingles >> 6 & 63))
-            passed = np.flatnonzero(both_bits & 1)
+            passed = self._passing(shingles)
             texts = np.searchsorted(bounds, passed, "right") - 1
             found.append(np.stack([shingles[passed], texts, passed - bounds[texts]]))
         found = np.concatenate(found, axis=1)
