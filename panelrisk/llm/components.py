@@ -17,16 +17,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     Components" (2019): links never multiply, and a chain's length halves with every pass. Both
     sides of each join are stored tables, which lets adaptive execution split a hub's partition.
     """
-    links = stored(links.select("node", "parent", F.lit(True).alias("moved")).distinct(), "links")
-    while not links.where("moved").isEmpty():
-        smallest = stored(links.groupBy("node").agg(F.min("parent").alias("own")), "parents")
-        above = smallest.selectExpr("node AS parent", "own AS above")
-        placed = links.join(smallest, "node").join(above, "parent", "left")
-        ends = placed.selectExpr(
-            "if(parent = own, node, own) AS one",
-            "coalesce(above, parent) AS other",
-            "parent != own OR above IS NOT NULL AS moved",
-        ).where("one != other")
-        pair = F.greatest("one", "other").alias("node"), F.least("one", "other").alias("parent")
-        links = stored(ends.groupBy(*pair).agg(F.max("moved").alias("moved")), "links")
-    return links.selectExpr("node", "parent AS root")
+    links = stored(links, "links")
+    while True:
+        parents = stored(_smallest_parents(links), "parents")
+        if parents.where("NOT is_settled").isEmpty():
+            return parents.selectExpr("node", "own AS root")
+        above = parents.selectExpr("node AS parent", "own AS above")
+        placed = links.join(parents, "node").join(above, "parent", "left")
+        ends = "if(parent = own, node, own), coalesce(above, parent)"
+        moved = placed.selectExpr(f"greatest({ends}) AS node", f"least({ends}) AS parent")
+        links = stored(moved.where("node != parent"), "links")
+
+
+def _smallest_parents(links: DataFrame) -> DataFrame:
+    """Each node's ``own`` parent. A node is settled if it has no other, and no children."""
+    both_ends = links.selectExpr("stack(2, node, parent, parent, bigint(NULL)) AS (node, parent)")
+    is_settled = F.expr("min(parent) = max(parent) AND count(parent) = count(*) AS is_settled")
+    nodes = both_ends.groupBy("node").agg(F.min("parent").alias("own"), is_settled)
+    return nodes.where("own IS NOT NULL")

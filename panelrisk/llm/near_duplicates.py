@@ -156,8 +156,9 @@ def _link(
     loners = _loners(texts.join(crowds, "node", "left_semi"), similarity)
     crowds = stored(_with_root(crowds.join(loners, "node", "left_anti"), roots), "crowds")
     seats = _outsider_seats(crowds, block_texts)
-    missed = stored(_verify(seats, texts, similarity), "links")
-    return roots if missed.isEmpty() else connected_components(missed.union(roots))
+    merged = connected_components(_verify(seats, texts, similarity))
+    moved = roots.join(merged.selectExpr("node AS root", "root AS lower"), "root", "left")
+    return moved.selectExpr("node", "coalesce(lower, root) AS root").union(merged)
 
 
 def _neighbourhoods(nodes: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
