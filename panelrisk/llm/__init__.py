@@ -7,5 +7,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with its task, so executors need no copy of the library.
+# Task code travels with its task, so executors need no copy of the library. For that to hold,
+# whatever a task uses may refer to nothing of the library outside this subpackage.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

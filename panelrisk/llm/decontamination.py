@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,22 +101,12 @@ def drop_contaminated(
     return unpacked(marked.where("contaminated IS NULL"))
 
 
+@dataclass(frozen=True)
 class _Sieve:
-    """A Bloom filter that passes every shingle of a table, and about 1 in 20,000 others.
-
-    A shingle sets a few bits of one 64-bit cell. The filter grows with the table up to the
-    broadcast limit; beyond that it passes more, which costs time and changes no result.
-    """
+    """A Bloom filter for shingles of some ``widths``, each of which sets a few bits of one cell."""
 
-    def __init__(self, shingles: DataFrame, widths: list[int]):
-        spark = shingles.sparkSession
-        wanted = max(min(4 * shingles.count(), broadcast_bytes(spark) // 8), _FEWEST_CELLS)
-        cells = np.zeros(1 << (wanted.bit_length() - 1), np.int64)
-        cell = F.expr(f"shiftright(shingle, {_CELL_SHIFT}) & {len(cells) - 1}").alias("cell")
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {n}) & 63))" for n in _BIT_SHIFTS)
-        filled = shingles.groupBy(cell).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
-        cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-        self.widths, self.cells = widths, spark.sparkContext.broadcast(cells)
+    widths: list[int]
+    cells: Broadcast
 
     def _passing(self, shingles: np.ndarray) -> np.ndarray:
         cells = self.cells.value[(shingles >> _CELL_SHIFT) & (len(self.cells.value) - 1)]
@@ -138,6 +129,22 @@ class _Sieve:
         return tuple(found[:, np.argsort(found[1], kind="stable")])
 
 
+def _sieve_of(shingles: DataFrame, widths: list[int]) -> _Sieve:
+    """A sieve that passes every ``shingle`` of a table, and about 1 in 20,000 others.
+
+    It grows with the table up to the broadcast limit. Beyond that it passes more, which costs time
+    and changes no result.
+    """
+    spark = shingles.sparkSession
+    wanted = max(min(4 * shingles.count(), broadcast_bytes(spark) // 8), _FEWEST_CELLS)
+    cells = np.zeros(1 << (wanted.bit_length() - 1), np.int64)
+    cell = F.expr(f"shiftright(shingle, {_CELL_SHIFT}) & {len(cells) - 1}").alias("cell")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {n}) & 63))" for n in _BIT_SHIFTS)
+    filled = shingles.groupBy(cell).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return _Sieve(widths, spark.sparkContext.broadcast(cells))
+
+
 def _search(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, id_column: str, text_column: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -147,9 +154,9 @@ def _search(
     widths = windows.selectExpr(f"least(size(words), {rule.shingle_words})").distinct()
     widths = [width for (width,) in widths.collect()]
     tokens = windows.select("window", F.posexplode("shingles").alias("offset", "shingle"))
-    frequencies = _frequencies(corpus, _Sieve(tokens, widths))
+    frequencies = _frequencies(corpus, _sieve_of(tokens, widths))
     prefixes = _prefixes(windows, tokens.join(frequencies, "shingle", "left"), rule)
-    probed = _probe(corpus, _Sieve(prefixes, widths), rule)
+    probed = _probe(corpus, _sieve_of(prefixes, widths), rule)
     return probed, _summarize(_occurrences(probed, prefixes, rule), rule)
 
 
