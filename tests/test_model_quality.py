@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from panelrisk.queries import training
+from panelrisk.session import in_parallel
 from tests.support import auroc, data_dir
 
 FIT_ON_CORES = """
@@ -20,18 +21,24 @@ spark = build_session({"spark.master": f"local[{cores}]", "spark.driver.memory":
 boosted_model(spark, tables, trees=3).write.parquet(output)
 """
 
-
-@pytest.mark.parametrize(
-    "query",
-    [
-        training.logistic_model,
-        training.forest_model,
-        training.boosted_model,
-        training.boosted_deep_model,
-    ],
+MODELS = (
+    training.logistic_model,
+    training.forest_model,
+    training.boosted_model,
+    training.boosted_deep_model,
 )
-def test_a_model_ranks_the_hours_of_unseen_patients(spark, query):
-    scored = query(spark, data_dir("sf0.1")).toPandas()
+
+
+@pytest.fixture(scope="module")
+def scores(spark) -> dict:
+    """The result of each model's query. They are fitted side by side."""
+    results = in_parallel(spark, lambda query: query(spark, data_dir("sf0.1")).toPandas(), MODELS)
+    return dict(zip(MODELS, results))
+
+
+@pytest.mark.parametrize("query", MODELS)
+def test_a_model_ranks_the_hours_of_unseen_patients(scores, query):
+    scored = scores[query]
     train, test = (scored[scored.split == split] for split in ("train", "test"))
     assert test.patient_id[test.y_true == 1].nunique() >= 20
     assert train.y_prob[train.y_true == 1].mean() > 0.5
