@@ -52,11 +52,11 @@ def patient_cases(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(predictions, [*keys, "patient_id"], *peaks)
 
 
-def cases_by_level(predictions: DataFrame) -> DataFrame:
-    """Each model's row cases and patient cases, told apart by ``case_level``."""
-    cases = {"row": predictions, "patient": patient_cases(predictions, ["model_name"])}
+def cases_by_level(predictions: DataFrame, keys: Sequence[str] = ("model_name",)) -> DataFrame:
+    """Each group's row cases and patient cases, told apart by ``case_level``."""
+    cases = {"row": predictions, "patient": patient_cases(predictions, keys)}
     return union_all(
-        rows.selectExpr("model_name", f"'{level}' AS case_level", "y_true", "y_prob")
+        rows.selectExpr(*keys, f"'{level}' AS case_level", "y_true", "y_prob")
         for level, rows in cases.items()
     )
 

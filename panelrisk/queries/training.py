@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelrisk.functions.alerts import DEFAULT_THRESHOLD
 from panelrisk.functions.draws import DEFAULT_SEED
 from panelrisk.functions.sql import literal, look_up
-from panelrisk.learning import design, fitting, validation
+from panelrisk.learning import design, fitting, transfer, validation
 from panelrisk.learning.fitting import fit_all_rows
 from panelrisk.learning.learners import (
     BOOSTED,
@@ -180,6 +180,17 @@ def feature_ablation(
     )
 
 
+def cross_hospital_validation(spark: SparkSession, data_dir: str, trees: int = 100) -> DataFrame:
+    """Fits the final model at each hospital alone, and measures it at every hospital.
+
+    That is the deep boosted model without the admission time. A hospital whose training rows lack
+    one of the labels gets no model, but is still tested at.
+    """
+    splits = (read_features(spark, data_dir, split) for split in ("train", "test"))
+    scored = transfer.transfer_predictions(BOOSTED_DEEP_ABLATED, *splits, trees=trees)
+    return transfer.transfer_report(scored)
+
+
 def feature_importance(spark: SparkSession, data_dir: str, trees: int = 100) -> DataFrame:
     """Lists the 20 features whose splits gain most in freshly fitted boosted trees."""
     fitted = fit_all_rows(BOOSTED, read_features(spark, data_dir, "train"), trees=trees)

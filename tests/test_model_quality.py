@@ -32,8 +32,9 @@ MODELS = (
 @pytest.fixture(scope="module")
 def scores(spark) -> dict:
     """The result of each model's query. They are fitted side by side."""
-    results = in_parallel(spark, lambda query: query(spark, data_dir("sf0.1")).toPandas(), MODELS)
-    return dict(zip(MODELS, results))
+    queries = (*MODELS, training.cross_hospital_validation)
+    results = in_parallel(spark, lambda query: query(spark, data_dir("sf0.1")).toPandas(), queries)
+    return dict(zip(queries, results))
 
 
 @pytest.mark.parametrize("query", MODELS)
@@ -45,6 +46,13 @@ def test_a_model_ranks_the_hours_of_unseen_patients(scores, query):
     assert auroc(train.y_true, train.y_prob) > 0.8 and auroc(test.y_true, test.y_prob) > 0.7
 
 
+def test_the_final_model_carries_over_between_hospitals(scores):
+    report = scores[training.cross_hospital_validation]
+    rows, patients = (report[report.case_level == level] for level in ("row", "patient"))
+    assert len(rows) == len(patients) == 4 and patients.n_positives.min() >= 20
+    assert rows.auroc.min() > 0.7
+
+
 def test_a_fit_does_not_depend_on_the_number_of_cores(spark, tmp_path):
     tables, key = data_dir("sf0.1"), ["patient_id", "time_step"]
     command = [sys.executable, "-c", FIT_ON_CORES, "2", tables, f"{tmp_path}/scores"]
