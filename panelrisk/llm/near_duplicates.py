@@ -7,11 +7,11 @@ the threshold. A class is a connected component of such links.
 2. Nodes that agree in a band of their signatures share a bucket. Buckets with the same smallest
    node form a *neighbourhood*, so a text travels once for all the bands it shares with a partner.
 3. A task verifies a *tile* of bounded size, and returns a spanning forest and not all pairs.
-   A neighbourhood is one tile, or if it is crowded, many blocks that overlap a little.
-4. That usually leaves a crowd with one large class. Members with too much text of their own, such
-   as pages that share only a long notice, provably have no link. The other outsiders meet the
-   whole crowd, block against block, so no link is lost. Only this step can grow faster than the
-   corpus: with the product of those borderline texts and the size of their crowd.
+   A neighbourhood is one tile, or if it is crowded, many blocks that overlap a little and that
+   all hold the crowd's likeliest original.
+4. That usually leaves a crowd with one large class. Its outsiders then meet every block that
+   ``crowds`` cannot prove to be too far from them, so no link is lost. Only this step can grow
+   faster than the corpus, and only with texts that fall just short of each other.
 """
 
 from collections.abc import Iterable, Iterator
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from panelrisk.llm.arrays import per_text, struct_of, text_chunks
 from panelrisk.llm.components import connected_components
-from panelrisk.llm.probminhash import ROUNDING, Bags, Similarity, merge_labels, signatures
+from panelrisk.llm.crowds import hubs, outsider_seats, profiles
+from panelrisk.llm.probminhash import Bags, Similarity, merge_labels, signatures
 from panelrisk.llm.tables import attach, column, fingerprint, packed, text_of, unpacked, with_fields
 from panelrisk.operators.frames import stored
 from panelrisk.operators.joins import salted_join
@@ -96,22 +97,22 @@ def _corpus(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def _sketches(corpus: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's ``id``, ``fingerprint``, number of distinct ``shingles`` and ``signature``."""
+    """Each row's ``id``, ``fingerprint``, distinct ``shingles``, ``weight`` and ``signature``."""
 
     def sketch(texts: pa.Array) -> pa.Array:
         bags = Bags(texts, similarity.shingle_words)
-        tags = [row.tobytes() for row in signatures(bags, similarity)]
-        return struct_of(shingles=np.diff(bags.bounds), signature=pa.array(tags, pa.binary()))
+        tags = pa.array([row.tobytes() for row in signatures(bags, similarity)], pa.binary())
+        return struct_of(shingles=np.diff(bags.bounds), weight=bags.totals(), signature=tags)
 
-    sketched = with_fields(corpus, per_text(sketch, "shingles long, signature binary")("text"))
-    return stored(sketched.select("id", "fingerprint", "shingles", "signature"), "sketches")
+    sketched = per_text(sketch, "shingles long, weight long, signature binary")("text")
+    return stored(with_fields(corpus, sketched).drop("row", "text"), "sketches")
 
 
 def _classes(
     sketches: DataFrame, corpus: DataFrame, similarity: Similarity, block_texts: int
 ) -> DataFrame:
     """``fingerprint``, ``n_rows``, ``class_id`` and ``is_kept_text`` of texts that have a copy."""
-    distinct = sketches.groupBy("fingerprint", "shingles", "signature").agg(
+    distinct = sketches.groupBy("fingerprint", "shingles", "weight", "signature").agg(
         F.min("id").alias("id"), F.count("*").alias("n_rows")
     )
     nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
@@ -149,13 +150,14 @@ def _link(
     )
     crowded = stored(sizes.where("blocks > 1"), "crowded")
     members = salted_join(members, crowded, ["leader"], ["node"], "left", counted_in="n_members")
-    roots = connected_components(_verify(_first_seats(members), texts, similarity))
     if crowded.isEmpty():
-        return roots
-    crowds = members.where("blocks > 1").select("leader", "node", "places")
-    loners = _loners(texts.join(crowds, "node", "left_semi"), similarity)
-    crowds = stored(_with_root(crowds.join(loners, "node", "left_anti"), roots), "crowds")
-    seats = _outsider_seats(crowds, block_texts)
+        return connected_components(_verify(_first_seats(members), texts, similarity))
+    crowds = members.where("blocks > 1").select("leader", "blocks", "node", "places")
+    their_texts, their_nodes = (rows.join(crowds, "node", "left_semi") for rows in (texts, nodes))
+    crowds = stored(crowds.join(profiles(their_texts, their_nodes, similarity), "node"), "crowds")
+    seats = _first_seats(members).union(_seats(hubs(crowds), F.expr("sequence(0L, blocks - 1)")))
+    roots = connected_components(_verify(seats, texts, similarity))
+    seats = outsider_seats(_with_root(crowds, roots), similarity, block_texts)
     merged = connected_components(_verify(seats, texts, similarity))
     moved = roots.join(merged.selectExpr("node AS root", "root AS lower"), "root", "left")
     return moved.selectExpr("node", "coalesce(lower, root) AS root").union(merged)
@@ -181,68 +183,18 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity, block_texts: int)
     return stored(members.select("leader", "node", "places").distinct(), "neighbourhoods")
 
 
-def _block_among(blocks: Column | str) -> Column:
-    return F.pmod(F.xxhash64("leader", "node"), blocks)
-
-
 def _first_seats(members: DataFrame) -> DataFrame:
     """Seats each member in one block of its neighbourhood, and a few in a second one."""
-    home = _block_among(F.coalesce("blocks", F.lit(1)))
+    home = F.pmod(F.xxhash64("leader", "node"), F.coalesce("blocks", F.lit(1)))
     bridges = (home > 0) & (F.pmod(F.xxhash64("node"), F.lit(_BRIDGE_EVERY)) == 0)
     blocks = F.when(bridges, F.array(home, F.shiftright(home, 1))).otherwise(F.array(home))
-    seats = members.select("leader", "node", F.explode(blocks).alias("low_block"))
-    return seats.selectExpr("*", "low_block AS high_block", "node AS root", "node AS side")
-
+    return _seats(members, blocks)
 
-def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes with too much weight on shingles of their own to be linked to any of ``texts``."""
 
-    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            bags = Bags(chunk["text"], similarity.shingle_words)
-            owners = np.repeat(np.arange(len(chunk)), np.diff(bags.bounds))
-            shares = bags.weights / np.bincount(owners, bags.weights)[owners]
-            columns = [chunk["node"].take(owners), bags.shingles.view(np.int64), shares]
-            yield pa.record_batch(columns, names=["node", "shingle", "share"])
-
-    return (
-        texts.mapInArrow(weigh, "node long, shingle long, share double")
-        .groupBy("shingle")
-        .agg(F.count("*").alias("n"), F.max("node").alias("node"), F.max("share").alias("own"))
-        .where("n = 1")
-        .groupBy("node")
-        .agg(F.sum("own").alias("own"))
-        .where(1 - F.col("own") < similarity.threshold - ROUNDING)
-    )
-
-
-def _outsider_seats(crowds: DataFrame, block_texts: int) -> DataFrame:
-    """Seats the members outside a neighbourhood's largest class with every one of its blocks."""
-    classes = crowds.groupBy("leader", "root").agg(
-        F.sum("places").alias("places"), F.count("*").alias("n_members")
-    )
-    layouts = classes.groupBy("leader").agg(
-        F.max_by("root", "places").alias("core"),
-        F.ceil(F.max("places") / block_texts).alias("core_blocks"),
-        F.ceil((F.sum("places") - F.max("places")) / block_texts).alias("outer_blocks"),
-        F.sum("n_members").alias("n_members"),
-    )
-    layouts = stored(layouts.where("outer_blocks > 0"), "layouts")
-    members = salted_join(crowds, layouts, ["leader"], ["node"], counted_in="n_members")
-    block = F.when(F.expr("root = core"), F.col("outer_blocks") + _block_among("core_blocks"))
-    partners = "sequence(0L, outer_blocks + if(root = core, 0, core_blocks) - 1)"
-    return (
-        members.withColumn("block", block.otherwise(_block_among("outer_blocks")))
-        .withColumn("partner", F.explode(F.expr(partners)))
-        .selectExpr(
-            "leader",
-            "least(block, partner) AS low_block",
-            "greatest(block, partner) AS high_block",
-            "node",
-            "root",
-            "if(block = partner, node, block) AS side",
-        )
-    )
+def _seats(members: DataFrame, blocks: Column) -> DataFrame:
+    """Seats each member, as a class of its own, in each of its ``blocks``."""
+    seats = members.select("leader", F.explode(blocks).alias("low_block"), "node")
+    return seats.selectExpr("*", "low_block AS high_block", "node AS root", "node AS side")
 
 
 def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

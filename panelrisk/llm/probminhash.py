@@ -72,6 +72,10 @@ class Bags:
         self.shingles, self.weights = shingles[firsts[:-1]], np.diff(firsts)
         self.bounds = np.searchsorted(firsts, bounds)
 
+    def totals(self) -> np.ndarray:
+        """The sum of each text's weights."""
+        return np.diff(bounds_of(self.weights)[self.bounds])
+
     def each(self) -> list[Bag]:
         """One bag per text."""
         spans = pairwise(self.bounds.tolist())
