@@ -1,7 +1,8 @@
 """Helpers that the tests share."""
 
 import os
-from collections.abc import Iterator, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
@@ -13,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from panelrisk.session import BROADCAST_BYTES, GROUP_ROWS
+from panelrisk.session import BROADCAST_BYTES, GROUP_ROWS, in_parallel
 
 
 def data_dir(scale: str) -> str:
@@ -104,6 +105,46 @@ def small_limits(spark: SparkSession, group_rows: int = 4) -> AbstractContextMan
     return configured(spark, limits)
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Keeps making Spark forget all shuffle output, as it does that of a lost executor.
+
+    The pauses grow, so that every job ends. Fails unless some stage had to be run again.
+    """
+    outputs = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    status, finished, attempts = spark.sparkContext.statusTracker(), threading.Event(), set()
+
+    def lose() -> None:
+        pause = 0.3
+        while not finished.wait(pause):
+            stages = map(status.getStageInfo, status.getActiveStageIds())
+            attempts.update(stage.currentAttemptId for stage in stages if stage)
+            outputs.removeOutputsOnExecutor("driver")
+            pause *= 1.05
+
+    saboteur = threading.Thread(target=lose)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()
+    assert max(attempts, default=0) > 0, "No stage was run again"
+
+
+def assert_survive_losses(spark: SparkSession, queries: Sequence[Callable], folder: str) -> None:
+    """Each query gives its usual rows on the plans for huge data, while shuffles are being lost."""
+
+    def results() -> list[pa.Table]:
+        return in_parallel(spark, lambda query: query(spark, folder).toArrow(), queries)
+
+    usual = results()
+    with small_limits(spark, group_rows=50), losing_shuffles(spark):
+        troubled = results()
+    for found, wanted in zip(troubled, usual):
+        assert_same_rows(found, wanted)
+
+
 def write_hospital_folders(root: Path, files: Sequence[Mapping]) -> dict[str, str]:
     """Writes rows of ``patient_files`` as real files, and returns ``{hospital: folder}``."""
     for file in files:
