@@ -192,12 +192,14 @@ def _sample(
 
     label = column(label_column).cast("string").alias("label")
     labelled = docs.select(label, text_of(text_column).alias("text")).where("label IS NOT NULL")
-    counts = dict(collect_small(labelled.groupBy("label").count(), _MOST_LANGUAGES))
+    labelled = labelled.withColumn("draw", uniform(F.lit(training.seed), "text"))
+    # Copies share one draw. Counting them would thin a language's sample, or leave it none.
+    distinct = labelled.groupBy("label").agg(F.approx_count_distinct("draw"))
+    counts = dict(collect_small(distinct, _MOST_LANGUAGES))
     quota = max(1, training.sample_rows // max(1, len(counts)))
-    rates = constant({name: quota / rows for name, rows in counts.items()}, "map<string, double>")
+    rates = constant({name: quota / n for name, n in counts.items()}, "map<string, double>")
     sample = (
-        labelled.withColumn("draw", uniform(F.lit(training.seed), "text"))
-        .where(F.col("draw") < rates[F.col("label")])
+        labelled.where(F.col("draw") < rates[F.col("label")])
         .select("label", "draw", per_text(excerpt, "array<int>")("text").alias("subwords"))
         .distinct()
         .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("draw")))

@@ -58,6 +58,13 @@ def test_a_sampled_model_ignores_partitioning(labelled):
     np.testing.assert_array_equal(one.embeddings, other.embeddings)
 
 
+def test_a_language_of_few_much_copied_texts_is_learned(spark):
+    rows = [(n, prose(n, 20, LETTERS["aa"]), "aa") for n in range(100)]
+    rows += [(n, prose(n % 3, 20, LETTERS["bb"]), "bb") for n in range(100, 6000)]
+    model = train_language_model(documents(spark, rows), Training(sample_rows=20, steps=20))
+    assert model.languages == ("aa", "bb")
+
+
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
     docs = documents(spark, [(1, "words"), (2, "42")])
     found = sorted(identify_language(docs, train_language_model(docs)).collect())
