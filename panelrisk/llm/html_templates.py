@@ -8,12 +8,15 @@ from typing import NamedTuple
 
 from panelrisk.llm.html_tokens import Block, Element, Page
 
-# Prose inside <article> or <main> counts this many times when the main slot is chosen.
+# When the main slot is chosen, prose counts this many times inside the page's own <article> or
+# <main>, and in a box that holds the headline.
 _CONTENT_BONUS = 20
+_HEADLINE_BONUS = 3
 
 # A box or list is navigation if links hold more than this share of its characters.
 _LINK_SHARE = 0.6
 
+_SUBHEADS = ("h2", "h3", "h4", "h5", "h6")
 _ROOT = 0
 
 
@@ -153,6 +156,15 @@ class Template:
         """The prose that this element's slot usually holds, or 0 if it is no slot."""
         return self.slots.get(_slot(element.token, element.nth, self.fixed), 0)
 
+    def importance(self, box: Element) -> float:
+        """A slot's weight with its bonuses. One of many articles is a teaser or a comment."""
+        weight = self.weight(box)
+        if weight and box.in_content:
+            article = box.nearest_article()
+            is_listed = article and (article.token in self.repeated or article.token in self.fixed)
+            weight *= 1 if is_listed and not article.has_headline else _CONTENT_BONUS
+        return weight * (_HEADLINE_BONUS if box.has_headline and box.parent else 1)
+
     def fits(self, page: Page) -> bool:
         """Whether the page has the heaviest slot, and that slot is less than the whole page."""
         heaviest = max(self.slots.values(), default=None)
@@ -166,47 +178,68 @@ def main_text(page: Page, template: Template | None) -> str:
     if not template.slots:
         return ""
 
-    def importance(box: Element) -> tuple[float, int]:
-        bonus = _CONTENT_BONUS if box.in_content else 1
-        return bonus * template.weight(box), box.chars - box.link_chars
-
     def is_wanted(block: Block) -> bool:
         return not (block.element.is_furniture or block.token in template.constants)
 
-    main = max(page.elements, key=importance)
+    main = max(page.elements, key=lambda e: (template.importance(e), e.chars - e.link_chars))
     region, dropped = _region(page, template, main), _inserts(page, template, main)
     blocks = page.blocks[region.first : region.stop]
     if region.parent and not region.has_headline:
-        before = list(filter(is_wanted, page.blocks[region.parent.first : region.first]))
-        before = before if region.parent.parent else before[-1:]
-        headlines = [at for at, block in enumerate(before) if block.element.tag == "h1"]
-        blocks = before[headlines[-1] :] + blocks if headlines else blocks
-    return "\n\n".join(b.text for b in blocks if is_wanted(b) and b.element not in dropped)
+        before = filter(is_wanted, page.blocks[region.parent.first : region.first])
+        blocks = _from_headline(list(before), region.parent) + blocks
+    blocks = [block for block in blocks if is_wanted(block) and block.element not in dropped]
+    # A last heading in a box of its own names a list, as of comments, that this page leaves empty.
+    while blocks and (last := blocks[-1].element).tag in _SUBHEADS and last.nearest_box() != main:
+        blocks.pop()
+    return "\n\n".join(block.text for block in blocks)
+
+
+def _from_headline(before: list[Block], around: Element) -> list[Block]:
+    """The blocks ``before`` a body from its headline on: an h1, or else an h2 beside the body."""
+    before = before if around.parent else before[-1:]
+    elements = [block.element for block in before]
+    firsts = [at for at, element in enumerate(elements) if element.tag == "h1"]
+    seconds = [at for at, e in enumerate(elements) if e.tag == "h2" and e.parent is around]
+    return before[(firsts or seconds)[-1] :] if firsts or seconds else []
 
 
 def _region(page: Page, template: Template, main: Element) -> Element:
-    """The article around the main slot, or else the nearest element that holds all its fillings."""
+    """The article around the main slot, or else the nearest element that holds all its fillings.
+
+    A box like the main one continues it if it weighs half as much, or if it stands beside it under
+    the same name and holds paragraphs. A box with the headline is continued only by its siblings.
+    """
     half = template.weight(main) / 2
-    peers = sum(e.token == main.token and template.weight(e) >= half for e in page.elements)
-    region = next((element for element in main.lineage() if element.tag == "article"), main)
-    several = template.repeated | (template.fixed if peers > 1 else frozenset())
-    return next(element for element in region.lineage() if element.token not in several)
+    with_paragraphs = {element.parent for element in page.elements if element.tag == "p"}
+
+    def continues(box: Element) -> bool:
+        if box.parent is not main.parent:
+            return template.weight(box) >= half and not main.has_headline
+        return template.weight(box) >= half or (bool(box.words) and box in with_paragraphs)
+
+    fillings = [box for box in page.elements if box.token == main.token and continues(box)]
+    first, stop = fillings[0].first, fillings[-1].stop
+    around = (main.nearest_article() or main).lineage()
+    unique = (element for element in around if element.token not in template.repeated)
+    return next(element for element in unique if element.first <= first and stop <= element.stop)
 
 
 def _inserts(page: Page, template: Template, main: Element) -> set[Element]:
-    """The elements in boxes beside the main slot that carry a constant label or are all links."""
-    around_main = set(main.lineage())
-    labelled = {
-        next(element for element in block.element.lineage() if element.is_box)
-        for block in page.blocks
-        if block.token in template.constants
-    }
+    """The elements in boxes beside the main slot that carry a constant label or are all links.
+
+    Articles inside the main one are comments on it. They go too, with the box that lists them.
+    """
+    around_main, article = set(main.lineage()), main.nearest_article()
+    labelled = {b.element.nearest_box() for b in page.blocks if b.token in template.constants}
+    foreign = {box for box in labelled if box.token != main.token or main.has_headline}
+    for element in page.elements:
+        if article and element.tag == "article" and element.parent.nearest_article() is article:
+            foreign |= {element, element.parent.nearest_box()}
     dropped = set()
     for element in page.elements:
         is_list = element.tag in ("ul", "ol") or (element.is_box and element.tag != "td")
         is_links = is_list and element.link_chars > _LINK_SHARE * element.chars
-        is_insert = is_links or (element in labelled and element.token != main.token)
         is_spared = element in around_main or element.has_headline
-        if element.parent in dropped or (is_insert and not is_spared):
+        if element.parent in dropped or ((is_links or element in foreign) and not is_spared):
             dropped.add(element)
     return dropped

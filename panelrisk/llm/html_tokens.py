@@ -9,7 +9,7 @@ complement, hence negative.
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -54,6 +54,7 @@ _FURNITURE_WORDS = frozenset(
     side sidebar signup skip social sponsor sponsored subscribe toolbar topbar""".split()
 )
 _HEADER_WORDS = frozenset(("head", "header"))
+_ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
 
 _MARKUP = re.compile(
     r"""<(?: !-- .*? (?:-->|\Z)
@@ -73,11 +74,15 @@ _WRAPPER_CHARS = 200
 
 @dataclass(eq=False)
 class Element:
-    """An element, with the blocks ``first`` to just before ``stop`` and their characters."""
+    """An element, with the blocks ``first`` to just before ``stop`` and their characters.
+
+    ``words`` are those of its class, role and id.
+    """
 
     tag: str
     token: int
     parent: "Element | None"
+    words: Set[str] = frozenset()
     nth: int = 0
     first: int = 0
     stop: int = 0
@@ -93,6 +98,14 @@ class Element:
         """Whether it is a part of the layout, and not of the prose."""
         return self.parent is None or self.tag in _BOXES
 
+    def nearest_box(self) -> "Element":
+        """This element if it is a box, or else the innermost box around it."""
+        return next(element for element in self.lineage() if element.is_box)
+
+    def nearest_article(self) -> "Element | None":
+        """This element if it is an article, or else the innermost article around it."""
+        return next((element for element in self.lineage() if element.tag == "article"), None)
+
     def lineage(self) -> Iterator["Element"]:
         """This element and those around it, from the inside out."""
         element = self
@@ -206,10 +219,10 @@ class Page:
         self._end_block()
         parent = self._open[-1]
         name, words, is_hidden = _describe(attributes)
-        element = Element(tag, _hash(f"{tag} {name}", parent.token), parent)
+        element = Element(tag, _hash(f"{tag} {name}", parent.token), parent, words)
         is_main = tag == "main" or words == {"main"}
         is_header = tag == "header" or not _HEADER_WORDS.isdisjoint(words)
-        heads_article = parent.in_content or not words.isdisjoint(("article", "entry", "post"))
+        heads_article = parent.in_content or not _ARTICLE_WORDS.isdisjoint(words | parent.words)
         element.has_headline = is_main or tag == "h1"
         element.in_content = parent.in_content or is_main or tag == "article"
         element.is_furniture = is_hidden or tag in _FURNITURE_TAGS
@@ -273,11 +286,12 @@ class Page:
         self._pieces, self._link_chars = [], 0
 
     def _mark_furniture(self) -> None:
-        """A suspect element is furniture unless it wraps a headline and most of the page."""
+        """A suspect element is furniture unless it wraps all text, or most and a headline."""
         root = self.elements[0]
         most = max(_WRAPPER_CHARS, (root.chars - root.link_chars) / 2)
         for element in self.elements[1:]:
-            is_wrapper = element.has_headline and element.chars - element.link_chars > most
+            may_wrap = element.has_headline or element.chars == root.chars
+            is_wrapper = may_wrap and element.chars - element.link_chars > most
             if element.parent.is_furniture or (element.is_suspect and not is_wrapper):
                 element.is_furniture = True
 

@@ -1,5 +1,7 @@
 """Recovering known articles from pages. All sites and broken markup are made up for the tests."""
 
+from itertools import product
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -73,6 +75,53 @@ def test_articles_come_back_exactly_from_every_kind_of_site(spark):
     assert {row.page_id: row.text for row in found} == wanted
 
 
+# Layouts whose markup points away from the article, or fails to hold it together.
+MISLEADING = {
+    "bare-boxes": """<div><div>{menu}</div><div>We use cookies.</div></div>
+        <div><div><h1>{title}</h1>{body}</div><div><h3>Popular</h3><p>{aside}</p></div></div>
+        <div>{boxes}</div>""",
+    "second-level-title": """<div class="a1"><h1>Our site</h1>{menu}</div>
+        <div class="a2"><h2>{title}</h2><div class="a3">{body}</div></div><div>{aside}</div>""",
+    "comments-beside": """<main><article><h1>{title}</h1>{body}</article>
+        <section><h2>{aside}</h2>{articles}</section></main>""",
+    "comments-inside": """<article><h1>{title}</h1>{body}
+        <section><h2>{aside}</h2>{articles}</section></article>""",
+    "teasers": """<div class="b1"><h1>{title}</h1>{body}</div>
+        <div class="b2"><article>{aside}</article><article>{aside}</article></div>""",
+    "all-in-a-form": """<form><div class="c1">{menu}</div>
+        <div class="c2"><h2>{title}</h2>{body}</div><div class="c3">Imprint</div></form>""",
+    "named-for-its-sidebar": """<div class="layout sidebar-right">
+        <div><h2>{title}</h2>{body}</div><div class="sidebar">{aside}</div></div>""",
+    "cut-by-an-advert": """<div class="d1"><h1>{title}</h1><div class="d2">{opening}</div>
+        <div class="ad">{aside}</div><div class="d2">{ending}</div></div><div>{aside}</div>""",
+    "header-of-a-post": """<header>{menu}</header><div class="post">
+        <header><h1>{title}</h1></header><div>{body}</div></div><div>{aside}</div>""",
+}
+
+
+def test_articles_come_back_exactly_from_misleading_markup(spark):
+    rows, wanted = [], {}
+    for (host, layout), n in product(MISLEADING.items(), range(12)):
+        url, title = f"http://{host}.example/{n}", prose(f"title {n}", 5)
+        paragraphs = [prose(f"{url} {k}", 40) for k in range(2 + n % 4)]
+        comments = [f"<p>{prose(f'{url} says {k}', 150)}</p>" for k in range(n % 5)]
+        source = layout.format(
+            title=title,
+            body=each("p", paragraphs),
+            opening=each("p", paragraphs[:-1]),
+            ending=each("p", paragraphs[-1:]),
+            menu=links(n),
+            aside=prose(url, 12),
+            boxes=each("div", [prose(k + n, 20) for k in range(n % 4)]),
+            articles=each("article", comments),
+        )
+        rows.append((len(rows), url, source))
+        wanted[url] = "\n\n".join([title, *paragraphs])
+    found = extract_main_text(local_table(spark, rows, PAGES)).collect()
+    assert len(found) == len(rows)
+    assert not {row.url for row in found if row.text != wanted[row.url]}
+
+
 @pytest.mark.parametrize(
     ("source", "wanted"),
     [
