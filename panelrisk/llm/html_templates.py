@@ -2,11 +2,11 @@
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from panelrisk.llm.html_tokens import Block, Element, Page
+from panelrisk.llm.html_tokens import HEADINGS, Block, Element, Page
 
 # When the main slot is chosen, prose counts this many times inside the page's own <article> or
 # <main>, and in a box that holds the headline.
@@ -16,7 +16,10 @@ _HEADLINE_BONUS = 3
 # A box or list is navigation if links hold more than this share of its characters.
 _LINK_SHARE = 0.6
 
-_SUBHEADS = ("h2", "h3", "h4", "h5", "h6")
+# A name and a date take no more characters than this.
+_BYLINE_CHARS = 60
+
+_SUBHEADS = HEADINGS[1:]
 _ROOT = 0
 
 
@@ -171,10 +174,11 @@ class Template:
         return any(self.weight(element) == heaviest for element in page.elements[1:])
 
 
-def main_text(page: Page, template: Template | None) -> str:
+def main_text(page: Page, site: Template | None) -> str:
     """The blocks of a page's main slot and of the article around it, less the template's own."""
-    if template is None or not template.fits(page):
-        template = Template.of_page(page, template.constants if template else frozenset())
+    template = site
+    if site is None or not site.fits(page):
+        template = Template.of_page(page, site.constants if site else frozenset())
     if not template.slots:
         return ""
 
@@ -182,25 +186,36 @@ def main_text(page: Page, template: Template | None) -> str:
         return not (block.element.is_furniture or block.token in template.constants)
 
     main = max(page.elements, key=lambda e: (template.importance(e), e.chars - e.link_chars))
-    region, dropped = _region(page, template, main), _inserts(page, template, main)
-    blocks = page.blocks[region.first : region.stop]
+    region, dropped = _region(page, template, main), _inserts(page, template, site, main)
+    blocks = [block for block in page.blocks[region.first : region.stop] if is_wanted(block)]
     if region.parent and not region.has_headline:
-        before = filter(is_wanted, page.blocks[region.parent.first : region.first])
-        blocks = _from_headline(list(before), region.parent) + blocks
-    blocks = [block for block in blocks if is_wanted(block) and block.element not in dropped]
+        blocks = _opening(page, region, is_wanted) + blocks
+    blocks = [block for block in blocks if block.element not in dropped]
     # A last heading in a box of its own names a list, as of comments, that this page leaves empty.
     while blocks and (last := blocks[-1].element).tag in _SUBHEADS and last.nearest_box() != main:
         blocks.pop()
     return "\n\n".join(block.text for block in blocks)
 
 
-def _from_headline(before: list[Block], around: Element) -> list[Block]:
-    """The blocks ``before`` a body from its headline on: an h1, or else an h2 beside the body."""
-    before = before if around.parent else before[-1:]
-    elements = [block.element for block in before]
-    firsts = [at for at, element in enumerate(elements) if element.tag == "h1"]
-    seconds = [at for at, e in enumerate(elements) if e.tag == "h2" and e.parent is around]
-    return before[(firsts or seconds)[-1] :] if firsts or seconds else []
+def _opening(page: Page, body: Element, is_wanted: Callable[[Block], bool]) -> list[Block]:
+    """The headline of a ``body`` that holds none, and what stands between the two.
+
+    That is the last h1 in the element around the body, or else a lesser heading beside the body.
+    Failing both, a body that starts without a heading gets just the last h1 before it on the page.
+    """
+    around = body.parent
+    near = list(filter(is_wanted, page.blocks[around.first : body.first]))
+    near = near if around.parent else near[-1:]
+    elements = list(enumerate(block.element for block in near))
+    firsts = [at for at, e in elements if e.tag == "h1"]
+    seconds = [at for at, e in elements if e.tag == "h2" and e.parent is around]
+    adjacent = [at for at, e in elements[-1:] if e.tag in _SUBHEADS and e.parent is around]
+    if starts := firsts or seconds or adjacent:
+        return near[starts[-1] :]
+    lead = next(filter(is_wanted, page.blocks[body.first : body.stop]), None)
+    if lead is None or lead.element.tag in HEADINGS:
+        return []
+    return [b for b in page.blocks[: body.first] if b.element.tag == "h1" and is_wanted(b)][-1:]
 
 
 def _region(page: Page, template: Template, main: Element) -> Element:
@@ -224,17 +239,41 @@ def _region(page: Page, template: Template, main: Element) -> Element:
     return next(element for element in unique if element.first <= first and stop <= element.stop)
 
 
-def _inserts(page: Page, template: Template, main: Element) -> set[Element]:
+def _is_signed(page: Page, box: Element) -> bool:
+    """Whether a box has no heading, and a short line above its prose or in a box below it."""
+    if box.stop - box.first < 2 or page.blocks[box.first].element.tag in HEADINGS:
+        return False
+    first, last = page.blocks[box.first], page.blocks[box.stop - 1]
+    bylines = [first, last] if last.element.is_box else [first]
+    return any(len(block.text) <= _BYLINE_CHARS for block in bylines)
+
+
+def _inserts(page: Page, template: Template, site: Template | None, main: Element) -> set[Element]:
     """The elements in boxes beside the main slot that carry a constant label or are all links.
 
-    Articles inside the main one are comments on it. They go too, with the box that lists them.
+    Comments go too, with the box that lists them. They are articles inside the main one, or
+    signed, repeated boxes after its prose. Prose that is in no box at all ends where the ``site``
+    has its next slot.
     """
     around_main, article = set(main.lineage()), main.nearest_article()
+    own = (
+        at
+        for at, block in reversed(list(enumerate(page.blocks)))
+        if block.token not in template.constants and block.element.nearest_box().token == main.token
+    )
+    end = next(own, len(page.blocks))
     labelled = {b.element.nearest_box() for b in page.blocks if b.token in template.constants}
     foreign = {box for box in labelled if box.token != main.token or main.has_headline}
     for element in page.elements:
         if article and element.tag == "article" and element.parent.nearest_article() is article:
             foreign |= {element, element.parent.nearest_box()}
+        elif element.tag != "div" or element.first <= end:
+            continue
+        elif element.token in template.repeated:
+            if _is_signed(page, element):
+                foreign |= {element, element.parent.nearest_box()}
+        elif site and main.parent is None and site.weight(element):
+            foreign.add(element)
     dropped = set()
     for element in page.elements:
         is_list = element.tag in ("ul", "ol") or (element.is_box and element.tag != "td")

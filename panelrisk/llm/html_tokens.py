@@ -25,6 +25,7 @@ _PROSE = frozenset(
     p pre summary table tbody tfoot th thead tr ul""".split()
 )
 _BLOCKS = _BOXES | _PROSE
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _IGNORED = frozenset(
     "area base body col embed head html img input link meta param source track wbr".split()
 )
@@ -206,7 +207,7 @@ class Page:
         if self._muting_count:
             self._muting_count += tag == self._muting_tag
             return
-        _, words, is_hidden = _describe(attributes)
+        _, words, is_hidden = _describe(attributes, self._open[-1].tag)
         is_marked = not _FURNITURE_WORDS.isdisjoint(words) and not self._open_tags["pre"]
         if tag in _UNREAD or is_hidden or is_marked:
             self._muting_tag, self._muting_count, self._muting_depth = tag, 1, len(self._open)
@@ -218,7 +219,7 @@ class Page:
             self._pop()
         self._end_block()
         parent = self._open[-1]
-        name, words, is_hidden = _describe(attributes)
+        name, words, is_hidden = _describe(attributes, tag)
         element = Element(tag, _hash(f"{tag} {name}", parent.token), parent, words)
         is_main = tag == "main" or words == {"main"}
         is_header = tag == "header" or not _HEADER_WORDS.isdisjoint(words)
@@ -300,13 +301,17 @@ def _hash(text: str, seed: int) -> int:
     return xxh3_64_intdigest(text.encode(), seed) >> 2 << 1
 
 
-def _describe(attributes: str) -> tuple[str, set[str], bool]:
-    """An element's name without serial numbers, the words that label it, and if it is hidden."""
+def _describe(attributes: str, block_tag: str) -> tuple[str, set[str], bool]:
+    """An element's name without serial numbers, the words that label it, and if it is hidden.
+
+    An id on or in a heading repeats its text, as in ``side-effects``, and so labels nothing.
+    """
     if not attributes:
         return "", set(), False
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    names = " ".join(values.get(key, "") for key in ("class", "role", "id")).split()
+    keys = ("class", "role") if block_tag in HEADINGS else ("class", "role", "id")
+    names = " ".join(values.get(key, "") for key in keys).split()
     if not names:
         return "", set(), is_hidden
     words = _NAME_WORD.findall(_MODIFIER.sub("", " ".join(names)))

@@ -96,6 +96,19 @@ MISLEADING = {
         <div class="ad">{aside}</div><div class="d2">{ending}</div></div><div>{aside}</div>""",
     "header-of-a-post": """<header>{menu}</header><div class="post">
         <header><h1>{title}</h1></header><div>{body}</div></div><div>{aside}</div>""",
+    "deep-body": """<div id="e1"><h1>{title}</h1><div id="e2"><div>From our wiki</div>
+        <div id="e3"><div>{body}</div></div><div id="e4">{menu}</div></div></div>""",
+    "title-in-a-hero": """<div class="f1"><div><h1>{title}</h1></div></div>
+        <div class="f2"><div class="f3">{aside}</div><div class="f4">{body}</div></div>""",
+    "third-level-title": """<div class="g1"><h1>Our blog</h1></div>
+        <div class="g2"><h3>{title}</h3><div class="g3">{body}</div></div>""",
+    "no-box": """<div class="i1">{menu}</div><h1>{title}</h1>{body}
+        <div class="i2">{aside}</div><div class="i3">Imprint</div>""",
+    "comments-in-the-same-box": """<div class="j1">{menu}</div>
+        <div class="j2"><h1>{title}</h1>{body}<h3>What readers say</h3>{signed}</div>""",
+    "unmarked-comments-inside": """<article><h1>{title}</h1>{body}
+        <div><h3>{aside}</h3>{signed}</div></article>""",
+    "prose-in-trailing-boxes": "<article><h1>{title}</h1>{lead}{rest_in_boxes}</article>",
 }
 
 
@@ -114,6 +127,9 @@ def test_articles_come_back_exactly_from_misleading_markup(spark):
             aside=prose(url, 12),
             boxes=each("div", [prose(k + n, 20) for k in range(n % 4)]),
             articles=each("article", comments),
+            signed=each("div", [f"<b>{prose(text, 2)}</b>{text}" for text in comments]),
+            lead=each("p", paragraphs[:1]),
+            rest_in_boxes=each("div", [f"<p>{text}</p>" for text in paragraphs[1:]]),
         )
         rows.append((len(rows), url, source))
         wanted[url] = "\n\n".join([title, *paragraphs])
@@ -134,8 +150,9 @@ def test_articles_come_back_exactly_from_misleading_markup(spark):
         ("<nav>Home</nav><footer>Imprint</footer>", ""),
         (f"<form><h1>Whole page</h1><p>{'x' * 300}</form>", f"Whole page\n\n{'x' * 300}"),
         (f"{'<div>' * 5000}deep&#{'9' * 5000};", "deep\N{REPLACEMENT CHARACTER}"),
+        ("<h2 id=side-effects>One</h2><h3><b id=Search>Two</b></h3><p>Text", "One\n\nTwo\n\nText"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_a_page_on_its_own(source, wanted):
     assert main_text(Page(source), None) == wanted
