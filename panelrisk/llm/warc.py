@@ -15,7 +15,7 @@ import math
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, count, groupby
+from itertools import count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.llm.arrays import arrow_schema, text_chunks
+from panelrisk.llm.arrays import CHUNK_BYTES, arrow_schema, text_chunks
 from panelrisk.llm.splitters import KeyRange, cut_ranges, range_number, weigh_keys
 from panelrisk.llm.tables import attach, column, text_of
 from panelrisk.llm.warc_records import Capture, Record, info_record, page_record, read_records
@@ -40,7 +40,6 @@ _RECORD = """page_id long, url string, record_type string, record_id string, pay
 
 _HEADER_BYTES = 512
 _SMALLEST_SHARD_BYTES = 1 << 20
-_RECORDS_PER_BATCH = 256
 
 
 @dataclass(frozen=True)
@@ -115,7 +114,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """One row per response or revisit of an archive, with the fields of ``warc_records.Record``.
 
-    Files are streamed. Their sizes and record counts are checked against the manifest and each
+    Files are streamed. Their SHA-256 and record counts are checked against the manifest and each
     record against its digests, and any mismatch fails the job. Without ``payloads``, that column
     is null and the checks still run.
     """
@@ -125,7 +124,7 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
         entries = (entry for batch in batches for entry in batch.to_pylist())
         records = (record for entry in entries for record in _read_file(uri, entry))
         wanted = (record if payloads else record._replace(payload=None) for record in records)
-        for some in batched(wanted, _RECORDS_PER_BATCH):
+        for some in _in_chunks(wanted):
             yield pa.record_batch(list(zip(*some)), schema=schema)
 
     files = read_manifest(spark, folder).repartition(shuffle_partitions(spark), "file_name")
@@ -192,12 +191,41 @@ def _roll_files(
             return
 
 
+class _Checksummed(io.RawIOBase):
+    """A stream that keeps the ``checksum`` of all that was read from it."""
+
+    def __init__(self, source: pa.NativeFile):
+        self._source, self.checksum = source, hashlib.sha256()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: bytearray) -> int:
+        length = self._source.readinto(buffer)
+        self.checksum.update(memoryview(buffer)[:length])
+        return length
+
+
 def _read_file(uri: str, entry: dict) -> Iterator[Record]:
     system, root = fs.FileSystem.from_uri(uri)
-    path, seen = f"{root}/{entry['file_name']}", 0
-    with io.BufferedReader(system.open_input_stream(path, "gzip"), 1 << 18) as stream:
-        for record in read_records(stream):
-            seen += 1
-            yield record
-    if (seen, system.get_file_info(path).size) != (entry["records"], entry["bytes"]):
+    with system.open_input_stream(f"{root}/{entry['file_name']}", compression=None) as file:
+        source, seen = _Checksummed(file), 0
+        with io.BufferedReader(pa.input_stream(source, "gzip"), 1 << 18) as stream:
+            for record in read_records(stream):
+                seen += 1
+                yield record
+    if (seen, source.checksum.hexdigest()) != (entry["records"], entry["sha256"]):
         raise ValueError(f"{entry['file_name']} is not the file that the manifest lists")
+
+
+def _in_chunks(records: Iterable[Record]) -> Iterator[list[Record]]:
+    """Runs of records that end as soon as they hold ``CHUNK_BYTES``."""
+    chunk, size = [], 0
+    for record in records:
+        chunk.append(record)
+        size += _HEADER_BYTES + len(record.payload or b"")
+        if size >= CHUNK_BYTES:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
