@@ -2,9 +2,13 @@
 
 The model is that of A. Joulin et al., "Bag of Tricks for Efficient Text Classification" (2016).
 It is trained on a sample of fixed size. Prediction reads every text whole and needs no shuffle.
+
+Every word of a text enters the average, but its weight stops growing after a few occurrences. A
+phrase that is repeated a hundred times would otherwise outvote the prose around it.
 """
 
 import unicodedata
+from collections import Counter
 from dataclasses import dataclass, replace
 from itertools import pairwise, product
 
@@ -21,6 +25,7 @@ UNDETERMINED = "und"
 
 _MOST_LANGUAGES = 1000
 _LONGEST_SUBWORD = 4
+_HEAVIEST_WORD = 8
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 # A long training text contributes runs of this many subwords, spread evenly over all of it.
@@ -109,7 +114,7 @@ def identify_language(
     model = replace(model, embeddings=model.embeddings[:0])
 
     def identify(texts: pa.Array) -> pa.Array:
-        sums, subwords = _sum_over_subwords(texts.to_pylist(), logits)
+        sums, subwords = _sum_over_subwords(_damp_repeats(texts), logits)
         has_letter = subwords > 0
         best, score, rejected = np.zeros(len(texts), int), np.zeros(len(texts)), ~has_letter
         if model.languages:
@@ -149,6 +154,12 @@ def subword_buckets(texts: list[str], buckets: int) -> tuple[np.ndarray, np.ndar
     return found, np.searchsorted(kept, bounds_of([len(text) for text in lowered]))
 
 
+def _damp_repeats(texts: pa.Array) -> list[str]:
+    """Each text as a bag of its words, none of them more than ``_HEAVIEST_WORD`` times."""
+    bags = (Counter(text.split()).items() for text in texts.to_pylist())
+    return ["".join([f"{word} " * min(n, _HEAVIEST_WORD) for word, n in bag]) for bag in bags]
+
+
 def _sum_over_subwords(texts: list[str], logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's sums of its subwords' ``logits``, and their number. Long texts go in pieces."""
     cuts = [(row, at) for row, text in enumerate(texts) for at in range(0, len(text), CHUNK_BYTES)]
@@ -179,7 +190,7 @@ def _sample(
     run = min(_RUN, most)
 
     def excerpt(texts: pa.Array) -> pa.Array:
-        found, bounds = subword_buckets(texts.to_pylist(), 1 << training.bucket_bits)
+        found, bounds = subword_buckets(_damp_repeats(texts), 1 << training.bucket_bits)
         examples = []
         for start, stop in pairwise(bounds.tolist()):
             subwords = found[:, start:stop].T.ravel()

@@ -52,6 +52,13 @@ def test_odd_texts(spark, model):
     assert identify_language(documents(spark, []), model).collect() == []
 
 
+def test_a_repeated_phrase_does_not_outvote_the_prose(spark, model):
+    refrain = f" {prose('refrain', 3, LETTERS['cc'])} ñoq." * 200
+    rows = [(n, prose(n, 150, LETTERS[name]) + refrain, name) for n, name in enumerate(LETTERS)]
+    found = identify_language(documents(spark, rows), model).collect()
+    assert all(row.lang_pred == row.lang and not row.rejected for row in found)
+
+
 def test_a_sampled_model_ignores_partitioning(labelled):
     training = Training(sample_rows=90, steps=20)
     one, other = (train_language_model(labelled.repartition(n), training) for n in (1, 7))
