@@ -1,12 +1,14 @@
 """Attaching per-key facts to rows when one key may hold a large share of them."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.functions.sql import column_list
-from panelrisk.operators.frames import aggregate, checkpoint, exceeds
+from panelrisk.operators.frames import aggregate, checkpoint, collect_small, exceeds
 from panelrisk.session import broadcast_bytes, group_rows, shuffle_partitions
 
 # Room for one key or value in a broadcast hash table.
@@ -15,6 +17,10 @@ _BYTES_PER_FIELD = 48
 # The heaviest keys are salted. Any other key holds less than 1 / _SALTED_KEYS of the rows.
 _SALTED_KEYS = 10_000
 
+# Keys are covered by about this many ranges, told apart by at most this many first characters.
+_KEY_RANGES = 64
+_LONGEST_PREFIX = 24
+
 
 def fits_broadcast(frame: DataFrame, row_bytes: int | None = None) -> bool:
     """Whether a checkpointed table is small enough to copy to every executor."""
@@ -75,6 +81,19 @@ def salted_join(
     return dealt.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def key_ranges(keys: DataFrame, name: str) -> Column:
+    """A filter of bounded size that every value of the text column ``name`` passes.
+
+    It has a range for each prefix, of the greatest length that gives few enough. Ahead of a join
+    with ``keys``, it lets the scan of a table that is sorted by ``name`` skip most of its pages.
+    """
+    prefixes = [F.substring(name, 1, length) for length in range(_LONGEST_PREFIX + 1)]
+    counts = keys.agg(*(F.approx_count_distinct(prefix, 0.15) for prefix in prefixes)).first()
+    length = max(length for length, count in enumerate(counts) if count <= _KEY_RANGES)
+    ranges = collect_small(keys.groupBy(prefixes[length]).agg(F.min(name), F.max(name)))
+    return reduce(or_, (F.col(name).between(low, high) for _, low, high in ranges), F.lit(False))
+
+
 def join_patients(rows: DataFrame, patients: DataFrame, how: str = "inner") -> DataFrame:
     """Adds the columns of a table with one row per patient to each of their hourly rows."""
     return join_lookup(rows, patients, ["patient_id"], ["time_step"], how)

@@ -9,7 +9,8 @@ of its patient was handled cannot change what is already written. It is taken as
 is listed in the table ``out_of_order``; while that is empty, no result depends on the batches.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from panelrisk.model import StoredModel
 from panelrisk.operators import scoring
 from panelrisk.operators.cleaning import nan_as_null
 from panelrisk.operators.frames import checkpoint, keep, union_all
-from panelrisk.operators.joins import join_lookup, join_patients
+from panelrisk.operators.joins import join_lookup, join_patients, key_ranges
 from panelrisk.operators.ordering import with_prior_max
 from panelrisk.operators.preprocessing import FeatureRecipe
 from panelrisk.schema import ARRIVAL, KEYS, PANEL_KEYS, ROW_KEY, VARIABLES, declaration
@@ -66,13 +67,21 @@ def _mark_overtaken(messages: DataFrame, last_arrivals: DataFrame | None) -> Dat
     return join_patients(messages, last, "left").selectExpr("* EXCEPT (_last)", overtaken)
 
 
-def _remembered(table: LatestRows, messages: DataFrame, step_id: int) -> DataFrame | None:
-    """What earlier steps stored about the patients of these messages."""
-    rows = table.unmerged(messages.sparkSession, before=step_id)
-    if rows is None:
-        return None
+def _remembered(
+    tables: Sequence[LatestRows], messages: DataFrame, step_id: int
+) -> Iterator[DataFrame | None]:
+    """What earlier steps stored in each table about the patients of these messages.
+
+    Every file is sorted by patient, so only the pages near these patients' ids are read.
+    """
     patients = messages.select("patient_id").distinct()
-    return table.latest(join_lookup(rows, patients, ["patient_id"], spread_by=rows.columns))
+    nearby = cache(partial(key_ranges, messages, "patient_id"))
+    for table in tables:
+        rows = table.unmerged(messages.sparkSession, before=step_id)
+        if rows is not None:
+            theirs = join_lookup(rows.where(nearby()), patients, ["patient_id"], rows.columns)
+            rows = table.latest(theirs)
+        yield rows
 
 
 def _start_engineering(
@@ -90,7 +99,7 @@ def _start_engineering(
 
     def process(messages: DataFrame, step_id: int) -> None:
         rows = messages.where(_IS_IDENTIFIED)
-        past, last = (_remembered(table, rows, step_id) for table in (history, arrivals))
+        past, last = _remembered([history, arrivals], rows, step_id)
         marked = _mark_overtaken(_mark_late(rows, past), last)
         on_time = keep(marked.where("_late IS NULL"), *_MESSAGE_KEY, *recipe.variables)
         record = on_time if past is None else union_all([on_time, past])

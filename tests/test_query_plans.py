@@ -7,11 +7,14 @@ import pytest
 from panelrisk import clinical, schema
 from panelrisk.functions.sql import compiled_in_parts
 from panelrisk.operators import scoring, serving
-from panelrisk.operators.frames import checkpoint
+from panelrisk.operators.frames import checkpoint, local_table
+from panelrisk.operators.joins import key_ranges
 from panelrisk.queries import cohort, errors, preparation
 from panelrisk.sources import patient_files
 from panelrisk.sources.models import load_model
 from panelrisk.sources.tables import read_features, read_table
+from panelrisk.streaming.sinks import LatestRows
+from tests.support import configured
 
 
 @pytest.fixture
@@ -56,6 +59,25 @@ def test_filters_and_projections_reach_the_scan(spark, odd_dir, plan_of):
     assert read in plan_of(cohort.class_balance(spark, odd_dir))
 
 
+def test_the_history_of_patients_who_have_left_is_skipped(spark, tmp_path):
+    ids = spark.range(200_000).selectExpr("id", "printf('H%d_p%06d', id % 2, id) AS patient_id")
+    history = LatestRows(str(tmp_path), "id bigint, patient_id string", ["patient_id"], "id")
+    with configured(spark, {"parquet.page.row.count.limit": 500}):
+        history.merge(ids, batch_id=0)
+    nearby = history.read(spark).where(key_ranges(ids.where("id >= 197000"), "patient_id"))
+    assert len(nearby.collect()) == 3000
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 20_000
+
+
+@pytest.mark.parametrize(
+    "keys", [[], ["", None, "é", "😀", "￮", "it's"], [f"{'x' * 30}{n}" for n in range(500)]], ids=len
+)
+def test_key_ranges_lose_no_key(spark, keys):
+    table = local_table(spark, zip(keys), "key string")
+    assert {key for (key,) in table.where(key_ranges(table, "key")).collect()} == set(keys) - {None}
+
+
 def test_a_long_projection_can_be_kept_out_of_whole_stage_generation(spark, plan_of):
     fused = r"Project \[codegen id"
     assert re.search(fused, plan_of(spark.range(3).selectExpr("id + 1")))
