@@ -78,33 +78,41 @@ class Vocabulary:
         return Counts(cells // width, cells % width, counts)
 
 
-def telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
-    """Up to ``limit`` terms that mark the texts of ``examples`` whose ``label`` is above a half.
+def telling_terms(examples: DataFrame) -> DataFrame:
+    """Each ``term`` that marks the texts of ``examples`` whose ``label`` is above a half.
 
     A term must occur in two such texts, and in twice as large a share of them as of the others.
-    Terms are ranked by the standard score of the difference between those shares.
+    Its ``score`` is the standard score of the difference between those shares. ``marked_hits`` and
+    ``plain_hits`` count its occurrences in either kind of text, up to each text's ``wanted``.
     """
+    tallies = ("marked", "plain", "marked_hits", "plain_hits")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            words = Words(chunk["text"])
+            words, wanted = Words(chunk["text"]), chunk["wanted"].to_numpy()
             owners, is_marked = words.owners(), chunk["label"].to_numpy() > 0.5
             for terms, places in terms_of(words):
                 distinct, numbers = np.unique(terms, return_inverse=True)
-                pairs = np.sort(numbers * len(chunk) + owners[places])
-                numbers, texts = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], len(chunk))
-                marked = np.bincount(numbers[is_marked[texts]], minlength=len(distinct))
-                plain = np.bincount(numbers, minlength=len(distinct)) - marked
-                yield pa.record_batch({"term": distinct, "marked": marked, "plain": plain})
+                pairs, hits = np.unique(numbers * len(chunk) + owners[places], return_counts=True)
+                numbers, texts = np.divmod(pairs, len(chunk))
+                marks, hits = is_marked[texts], np.minimum(hits, wanted[texts])
+                amounts = (marks, ~marks, hits * marks, hits * ~marks)
+                sums = (np.bincount(numbers, amount).astype(np.int64) for amount in amounts)
+                yield pa.record_batch([distinct, *sums], ["term", *tallies])
 
     marked, plain = examples.selectExpr("count_if(label > 0.5)", "count_if(label <= 0.5)").first()
     totals = (
-        examples.select("text", "label")
-        .mapInArrow(count, "term long, marked long, plain long")
+        examples.select("text", "label", "wanted")
+        .mapInArrow(count, ", ".join(f"{name} long" for name in ("term", *tallies)))
         .groupBy("term")
-        .agg(F.sum("marked").alias("marked"), F.sum("plain").alias("plain"))
+        .agg(*(F.sum(name).alias(name) for name in tallies))
     )
     share, other_share = F.col("marked") / max(marked, 1), F.col("plain") / max(plain, 1)
     score = (share - other_share) / F.sqrt(F.col("marked") + F.col("plain"))
     telling = totals.where((F.col("marked") >= 2) & (share >= 2 * other_share))
-    return telling.orderBy(score.desc(), "term").limit(limit).toArrow()["term"].to_numpy()
+    return telling.select("term", score.alias("score"), "marked_hits", "plain_hits")
+
+
+def best_terms(telling: DataFrame, limit: int) -> np.ndarray:
+    """The ``limit`` terms with the highest scores among rows of :func:`telling_terms`."""
+    return telling.orderBy(F.desc("score"), "term").limit(limit).toArrow()["term"].to_numpy()

@@ -22,8 +22,17 @@ from pyspark.sql import functions as F
 from panelrisk.llm.arrays import lists_of, per_text, struct_of
 from panelrisk.llm.label_model import LabelModel, fit_label_model, logistic
 from panelrisk.llm.tables import column, text_of, with_fields
-from panelrisk.llm.terms import Counts, telling_terms, word_terms
-from panelrisk.llm.voters import LEXICONS, PATTERNS, RATES, Signs, Voters, learn_lexicon
+from panelrisk.llm.terms import Counts, best_terms, telling_terms, word_terms
+from panelrisk.llm.voters import (
+    LEXICONS,
+    MOST_REPEATS,
+    PATTERNS,
+    RATES,
+    Signs,
+    Voters,
+    evidence_of,
+    learn_lexicon,
+)
 from panelrisk.operators.frames import collect_small, local_table, stored, union_all
 
 # There are at most two to this power patterns of votes, whatever the corpus.
@@ -35,9 +44,10 @@ class Supervision:
     """The bounds and settings of training.
 
     Lexicons are learned from at most ``sample_rows`` labelled texts of each label, and the
-    classifier from as many likely toxic and as many likely clean texts. Each looks at no more than
-    ``candidate_terms`` terms. Those that reach ``min_evidence`` are dealt to ``learned_lexicons``
-    voters. ``penalty`` is the L1 penalty on the classifier's summed log loss.
+    classifier from as many likely toxic and as many likely clean texts. Each takes in
+    ``candidate_terms`` terms at a time, until no other reaches ``min_evidence`` on the toxic texts
+    still unexplained. The terms that explain them are dealt to ``learned_lexicons`` voters.
+    ``penalty`` is the L1 penalty on the classifier's summed log loss.
     """
 
     sample_rows: int = 3000
@@ -96,7 +106,8 @@ def train_toxicity_model(
     votes = stored(corpus.select("draw", _vote_pattern(voters).alias("pattern")), "votes")
     label_model, posteriors = _model_votes(votes, examples, voters)
     pupils = _posterior_examples(corpus, votes, posteriors, supervision)
-    readers = Voters(terms, patterns, telling_terms(pupils, supervision.candidate_terms))
+    _, candidates = _explain(pupils, supervision)
+    readers = Voters(terms, patterns, candidates)
     rows, features = _gather(pupils, readers, lambda signs: signs.features())
     weights, bias = _fit_classifier(features, rows, readers.n_features, supervision)
     return ToxicityModel(readers, label_model, weights, bias)
@@ -146,15 +157,51 @@ def _with_texts(sample: DataFrame, corpus: DataFrame) -> DataFrame:
 
 
 def _learned_lexicons(examples: DataFrame, supervision: Supervision) -> dict[str, np.ndarray]:
-    counters = Voters({}, {}, telling_terms(examples, supervision.candidate_terms))
-    rows, counts = _gather(examples, counters, lambda signs: signs.terms)
-    is_toxic, ways = rows["label"] == 1, supervision.learned_lexicons
-    terms = learn_lexicon(
-        counters.vocabulary.terms, counts, rows["n_words"], is_toxic, supervision.min_evidence
-    )
+    terms, _ = _explain(examples, supervision)
+    ways = supervision.learned_lexicons
     return {f"learned_{turn + 1}": terms[turn::ways] for turn in range(min(ways, len(terms)))}
 
 
+def _explain(examples: DataFrame, supervision: Supervision) -> tuple[np.ndarray, np.ndarray]:
+    """The lexicon that explains the toxic ``examples``, and the candidates it was picked from.
+
+    Near copies of one long text can fill a whole batch of candidates with harmless words. So the
+    texts that a lexicon leaves unexplained supply the next batch, until they have no term to add.
+    """
+    batch, least = supervision.candidate_terms, supervision.min_evidence
+    terms = best_terms(telling_terms(examples.withColumn("wanted", F.lit(MOST_REPEATS))), batch)
+    while True:
+        counters = Voters({}, {}, terms)
+        rows, counts = _gather(examples, counters, lambda signs: signs.terms)
+        terms, is_toxic = counters.vocabulary.terms, rows["label"] > 0.5
+        lexicon, wanted = learn_lexicon(terms, counts, rows["n_words"], is_toxic, least)
+        if not wanted.any() or not rows["n_words"][~is_toxic].any():
+            return lexicon, terms
+        known = local_table(examples.sparkSession, zip(terms.tolist()), "term long")
+        evident = _evident_terms(examples, rows, wanted, least)
+        more = best_terms(evident.join(F.broadcast(known), "term", "anti"), batch)
+        if not len(more):
+            return lexicon, terms
+        terms = np.concatenate([terms, more])
+
+
+def _evident_terms(
+    examples: DataFrame, rows: Mapping[str, np.ndarray], wanted: np.ndarray, min_evidence: float
+) -> DataFrame:
+    """The telling terms that reach ``min_evidence`` on the examples with hits still ``wanted``."""
+    is_clean = rows["label"] <= 0.5
+    words = rows["n_words"][wanted > 0].sum(), rows["n_words"][is_clean].sum()
+
+    @F.arrow_udf("double")
+    def evidence(in_toxic: pa.Array, in_clean: pa.Array) -> pa.Array:
+        return pa.array(evidence_of(in_toxic.to_numpy(), in_clean.to_numpy(), *words))
+
+    needs = zip(rows["draw"].tolist(), np.where(is_clean, MOST_REPEATS, wanted).tolist())
+    counted = local_table(examples.sparkSession, needs, "draw long, wanted int").where("wanted > 0")
+    telling = telling_terms(examples.join(F.broadcast(counted), "draw"))
+    return telling.where(evidence("marked_hits", "plain_hits") >= min_evidence)
+
+
 def _vote_pattern(voters: Voters) -> Column:
     """The votes on ``text`` as the bits of a number."""
     bits = 1 << np.arange(len(voters.names))
@@ -187,7 +234,7 @@ def _model_votes(
 def _gather(
     examples: DataFrame, voters: Voters, entries: Callable[[Signs], Counts]
 ) -> tuple[dict[str, np.ndarray], Counts]:
-    """Collects each example's ``label``, ``weight`` and ``n_words``, and its row of a matrix."""
+    """Collects each example's ``draw``, ``label``, ``weight``, ``n_words`` and row of a matrix."""
 
     def describe(texts: pa.Array) -> pa.Array:
         signs = voters.read(texts)
@@ -206,7 +253,8 @@ def _gather(
         pc.list_flatten(described["columns"]).to_numpy(),
         pc.list_flatten(described["values"]).to_numpy(),
     )
-    return {name: described[name].to_numpy() for name in ("label", "weight", "n_words")}, matrix
+    names = ("draw", "label", "weight", "n_words")
+    return {name: described[name].to_numpy() for name in names}, matrix
 
 
 def _margins(features: Counts, weights: np.ndarray, rows: int) -> np.ndarray:

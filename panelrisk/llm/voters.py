@@ -37,7 +37,7 @@ RATES = {"some_hits": (1, 500), "repeated_hits": (2, 250), "dense_hits": (2, 100
 _PASSAGE_WORDS = 200
 
 # A text counts at most this often for one term, so that a repeated line proves little.
-_MOST_REPEATS = 3
+MOST_REPEATS = 3
 
 
 class Signs(NamedTuple):
@@ -109,33 +109,42 @@ def _matching(texts: pa.Array, pattern: str) -> np.ndarray:
     return pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
 
 
+def evidence_of(
+    in_toxic: np.ndarray, in_clean: np.ndarray, toxic_words: int, clean_words: int
+) -> np.ndarray:
+    """The evidence for terms with so many occurrences in toxic and in clean texts.
+
+    It is the log likelihood ratio of those falling into toxic texts as often as they do, against
+    falling by length alone. A term that does not lean to the toxic texts gets minus infinity.
+    """
+    expected = (toxic_words + 1) / (toxic_words + 1 + clean_words)
+    share = (in_toxic + 1e-9) / (in_toxic + in_clean + 2e-9)
+    evidence = in_toxic * np.log(share / expected) + in_clean * np.log((1 - share) / (1 - expected))
+    return np.where(share > expected, evidence, -np.inf)
+
+
 def learn_lexicon(
     terms: np.ndarray,
     counts: Counts,
     n_words: np.ndarray,
     is_toxic: np.ndarray,
     min_evidence: float,
-) -> np.ndarray:
-    """Picks, best first, the ``terms`` that explain the toxic examples.
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``terms`` that explain the toxic examples, best first, and the hits each still lacks.
 
-    A term's evidence is the log likelihood ratio of its occurrences falling into toxic texts as
-    often as they do, against falling by length alone. A toxic text that has three hits is
-    explained and no longer counts, so the harmless words of a much-copied text are never picked.
+    Terms are picked by their evidence. A toxic text that has three hits is explained and no longer
+    counts, so the harmless words of a much-copied text are never picked.
     """
-    rows, columns, repeats = counts.rows, counts.columns, np.minimum(counts.values, _MOST_REPEATS)
+    rows, columns, repeats = counts.rows, counts.columns, np.minimum(counts.values, MOST_REPEATS)
     in_clean = np.bincount(columns, repeats * ~is_toxic[rows], len(terms))
     clean_words = n_words[~is_toxic].sum()
-    wanted, is_free, picked = _MOST_REPEATS * is_toxic, np.ones(len(terms), bool), []
+    wanted, is_free, picked = MOST_REPEATS * is_toxic, np.ones(len(terms), bool), []
     while clean_words and wanted.any() and is_free.any():
         still_open = wanted[rows] > 0
         rows, columns, repeats = rows[still_open], columns[still_open], repeats[still_open]
         in_toxic = np.bincount(columns, np.minimum(repeats, wanted[rows]), len(terms))
-        open_words = n_words[wanted > 0].sum() + 1
-        expected = open_words / (open_words + clean_words)
-        share = (in_toxic + 1e-9) / (in_toxic + in_clean + 2e-9)
-        evidence = in_toxic * np.log(share / expected)
-        evidence += in_clean * np.log((1 - share) / (1 - expected))
-        eligible = is_free & (share > expected) & (np.bincount(columns, minlength=len(terms)) > 1)
+        evidence = evidence_of(in_toxic, in_clean, n_words[wanted > 0].sum(), clean_words)
+        eligible = is_free & np.isfinite(evidence) & (np.bincount(columns, None, len(terms)) > 1)
         best = np.argmax(np.where(eligible, evidence + 1e-6 * specificity(terms), -1))
         if not eligible[best] or evidence[best] < min_evidence:
             break
@@ -143,4 +152,4 @@ def learn_lexicon(
         is_free[best] = False
         has_it = columns == best
         wanted[rows[has_it]] = np.maximum(wanted[rows[has_it]] - repeats[has_it], 0)
-    return terms[picked]
+    return terms[picked], wanted

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from panelrisk.llm.label_model import fit_label_model
+from panelrisk.llm.terms import word_terms
 from panelrisk.llm.toxicity import Supervision, score_toxicity, train_toxicity_model
 from panelrisk.llm.voters import PATTERNS, Voters
 from panelrisk.operators.frames import local_table
@@ -66,6 +67,27 @@ def test_labels_add_slang_but_not_the_words_of_a_much_copied_text(spark):
     assert [score >= 0.7 for score in scores] == [False] * 4 + [True] * 2
 
 
+def long_near_copies() -> list[str]:
+    copied = prose("long", 2000)
+    return [f"{edited(copied, n, 5)} idiot pathetic scum {'trash ' * 20}" for n in range(100)]
+
+
+def test_near_copies_of_a_long_text_do_not_crowd_out_the_slang_of_another_language(spark):
+    texts = [abusive(n, SLANG) if n % 20 == 0 else prose(n, 60) for n in range(900)]
+    docs = documents(spark, enumerate(texts + long_near_copies()))
+    marks = [(n, int(n % 20 == 0 or n >= 900)) for n in range(1000)]
+    model = train_toxicity_model(docs, local_table(spark, marks, "doc_id long, toxic int"))
+    toxic = model.score(pa.array([abusive(n, SLANG) for n in range(2000, 2020)]))
+    clean = model.score(pa.array([prose("long", 2000), *(prose(n, 60) for n in range(2000, 2020))]))
+    assert ((toxic >= 0.7).sum(), (clean >= 0.5).sum()) == (20, 0)
+
+
+def test_near_copies_of_a_long_text_do_not_hide_terms_from_the_classifier(spark):
+    texts = [f"{abusive(n, INSULTS)} zorx" if n % 20 == 0 else prose(n, 60) for n in range(900)]
+    model = train_toxicity_model(documents(spark, enumerate(texts + long_near_copies())))
+    assert word_terms("zorx")[0] in model.voters.vocabulary.terms
+
+
 def test_an_empty_corpus_gives_a_model_that_finds_nothing(spark):
     docs = documents(spark, [])
     model = train_toxicity_model(docs, local_table(spark, [], "doc_id long, toxic int"))
