@@ -8,6 +8,8 @@ This follows A. Arasu and H. Garcia-Molina, "Extracting Structured Data from Web
    inside another class. The valid classes, nested, are the template.
 3. What is left of a page fills the template's slots. The slot with the most prose across the host
    is the article.
+4. Pages without that slot have another layout. They form a new *family*, which goes through the
+   same steps as if it were a host, until no family is left.
 
 All pages of a host count, and no task sees more than a share of them. Semantic tags and class
 names mark the furniture whose text varies, and carry pages whose host has too few others.
@@ -22,23 +24,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.llm.arrays import arrow_schema, chunk_slices, per_text
-from panelrisk.llm.html_templates import Classes, Template, main_text
+from panelrisk.llm.html_templates import Classes, Template, main_text, template_for
 from panelrisk.llm.html_tokens import Page
 from panelrisk.llm.tables import attach, column, text_of
-from panelrisk.operators.frames import stored
+from panelrisk.operators.frames import stored, union_all
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)"
 
 _SKELETON = "page long, tokens array<long>, nths array<int>, weights array<int>"
-_SIGHTING = "host string, vector long, slot long, order array<long>, parent long, amount long"
+_TEMPLATE = "template string, main_slots array<long>"
+_SIGHTING = "family string, vector long, slot long, order array<long>, parent long, amount long"
 
 
 @dataclass(frozen=True)
 class Evidence:
-    """What it takes to believe that a class belongs to a host's template.
+    """What it takes to believe that a class belongs to a template.
 
-    It must occur on ``min_pages`` pages and on ``min_share`` of the host's pages, and be arranged
-    alike on ``min_agreement`` of those. Pages with the same article count once.
+    It must occur on ``min_pages`` pages and on ``min_share`` of the pages of its family, and be
+    arranged alike on ``min_agreement`` of those. Pages with the same article count once.
     """
 
     min_pages: int = 3
@@ -62,9 +65,9 @@ def extract_main_text(
     """
 
     def extract(sources: pa.Array, templates: pa.Array) -> pa.Array:
-        load = lru_cache(Template.from_json)
-        rows = zip(sources.to_pylist(), templates.to_pylist())
-        texts = [main_text(Page(source), template and load(template)) for source, template in rows]
+        load = lru_cache(lambda lines: list(map(Template.from_json, lines.splitlines())))
+        rows = zip(map(Page, sources.to_pylist()), templates.fill_null("").to_pylist())
+        texts = [main_text(page, template_for(page, load(lines))) for page, lines in rows]
         return pa.array(texts, pa.string())
 
     templates = deduce_templates(pages, evidence, url_column, html_column)
@@ -77,7 +80,7 @@ def extract_main_text(
     return attach(rows, templates, ["host"], ["id", "url"], "left").select(
         F.col("id").alias(id_column),
         F.col("url").alias(url_column),
-        per_text(extract, "string")("html", "template").alias("text"),
+        per_text(extract, "string")("html", "templates").alias("text"),
     )
 
 
@@ -87,27 +90,78 @@ def deduce_templates(
     url_column: str = "url",
     html_column: str = "html",
 ) -> DataFrame:
-    """The ``template``, as JSON, of each ``host`` with enough pages."""
-    skeletons = _skeletons(pages, url_column, html_column)
-    classes = _frequent_classes(skeletons, evidence)
-    sightings = _sightings(attach(skeletons, classes, ["host"], ["page"]))
+    """The ``templates`` of each ``host`` with enough pages, as lines of JSON, main layout first."""
+    skeletons = _skeletons(pages, url_column, html_column).withColumnRenamed("host", "family")
+    found = []
+    while not found or not skeletons.isEmpty():
+        tokens = _shared_tokens(skeletons, evidence)
+        templates = _templates(skeletons, _frequent_classes(tokens), evidence)
+        found.append(templates.withColumn("turn", F.lit(len(found))))
+        skeletons = _other_layouts(skeletons, tokens, templates, evidence)
+    ranked = F.expr("sort_array(collect_list(struct(turn, -family_pages AS rank, template)))")
+    hosts = union_all(found).groupBy(F.substring_index("family", "/", 1).alias("host"))
+    return hosts.agg(F.array_join(ranked["template"], "\n").alias("templates"))
+
+
+def _templates(skeletons: DataFrame, classes: DataFrame, evidence: Evidence) -> DataFrame:
+    """Per ``family``, its ``family_pages``, its ``template`` and that template's ``main_slots``."""
+    sightings = _sightings(attach(skeletons, classes, ["family"], ["page"]))
     amount = F.sum("amount").alias("amount")
-    totals = sightings.groupBy("host", "vector", "slot", "order", "parent").agg(amount)
+    totals = sightings.groupBy("family", "vector", "slot", "order", "parent").agg(amount)
     usual = F.max(F.struct("amount", "order", "parent")).alias("usual")
-    verdicts = totals.groupBy("host", "vector", "slot").agg(usual, amount)
+    verdicts = totals.groupBy("family", "vector", "slot").agg(usual, amount)
     holds = f"usual.order IS NOT NULL AND usual.amount >= {evidence.min_agreement} * amount"
-    findings = verdicts.groupBy("host").agg(
+    findings = verdicts.groupBy("family").agg(
         F.expr(f"collect_list(usual) FILTER (WHERE {holds}) AS valid"),
         F.expr("collect_list(struct(slot, amount AS prose)) FILTER (WHERE slot >= 0) AS slots"),
     )
+    kind = pa.struct(arrow_schema(_TEMPLATE))
 
-    @F.arrow_udf("string")
+    @F.arrow_udf(_TEMPLATE)
     def nest(*columns: pa.Array) -> pa.Array:
-        hosts = ([value.as_py() for value in host] for host in zip(*columns))
-        return pa.array([Template.of_site(*host).to_json() for host in hosts], pa.string())
+        nested = (Template.of_site(*(value.as_py() for value in row)) for row in zip(*columns))
+        return pa.array([(template.to_json(), template.main_slots()) for template in nested], kind)
 
-    template = nest("classes", "valid", "slots").alias("template")
-    return classes.join(findings, "host").select("host", template)
+    templates = classes.join(findings, "family").select(
+        "family",
+        F.array_max("classes.pages").alias("family_pages"),
+        nest("classes", "valid", "slots").alias("nested"),
+    )
+    return stored(templates.select("family", "family_pages", "nested.*"), "templates")
+
+
+def _other_layouts(
+    skeletons: DataFrame, tokens: DataFrame, templates: DataFrame, evidence: Evidence
+) -> DataFrame:
+    """The skeletons that their template does not fit, in new families named ``<old>/<box>``.
+
+    A template that fits no page may stand for many layouts, each too rare to show in it. Its pages
+    are then divided by their commonest box among those that were too rare. Each new family is
+    smaller than its old one, so the deduction ends.
+    """
+    slots = "zip_with(tokens, nths, (token, nth) -> token ^ shiftleft(nth, 1))"
+    judged = attach(skeletons, templates.drop("template"), ["family"], ["page"])
+    unfit = judged.where(f"NOT arrays_overlap({slots}, main_slots)").drop("main_slots")
+    unfit = stored(unfit, "unfit-skeletons")
+    if unfit.isEmpty():
+        return unfit.drop("family_pages")
+    stuck = unfit.groupBy("family", "family_pages").count().where("count = family_pages")
+    rare = attach(tokens.where("NOT is_frequent"), stuck.select("family"), ["family"], ["token"])
+    each = "inline(arrays_zip(tokens, nths, weights)) AS (token, nth, weight)"
+    starts_box = "token % 2 = 0 AND weight = 1 AND nth = 0"
+    boxes = unfit.selectExpr("family", "page", each).where(starts_box)
+    marks = (
+        attach(boxes, rare.select("family", "token", "pages"), ["family", "token"], ["page"])
+        .groupBy("family", "page")
+        .agg(F.max(F.struct("pages", "token"))["token"].alias("box"))
+    )
+    name = F.expr("concat(family, '/', coalesce(box, 0))")
+    divided = unfit.join(marks, ["family", "page"], "left").withColumn("family", name)
+    divided = stored(divided, "divided-skeletons")
+    sizes = divided.groupBy("family", "family_pages").count()
+    viable = sizes.where(f"count >= {evidence.min_pages} AND count < family_pages").select("family")
+    rest = attach(divided, viable, ["family"], ["page"]).select(skeletons.columns)
+    return stored(rest, "skeletons")
 
 
 def _host(url_column: str) -> Column:
@@ -130,32 +184,36 @@ def _skeletons(pages: DataFrame, url_column: str, html_column: str) -> DataFrame
     return stored(distinct.select("host", "skeleton.*"), "skeletons")
 
 
-def _frequent_classes(skeletons: DataFrame, evidence: Evidence) -> DataFrame:
-    """Per ``host``, the tokens of its frequent ``classes`` that include an element.
-
-    A host has at most its average page's tokens divided by ``min_share`` of them. Text that shares
-    its vector with no element is a passage that articles quote, and stays out of the template.
-    """
+def _shared_tokens(skeletons: DataFrame, evidence: Evidence) -> DataFrame:
+    """Each ``token`` on enough pages of a ``family``, and whether it ``is_frequent`` there."""
     each = "inline(arrays_zip(tokens, nths)) AS (token, nth)"
-    occurrences = skeletons.selectExpr("host", "page", each)
-    tokens = occurrences.groupBy("host", "token").agg(
+    occurrences = skeletons.selectExpr("family", "page", each)
+    tokens = occurrences.groupBy("family", "token").agg(
         F.expr("bit_xor(xxhash64(page, nth)) AS vector"),
         F.expr("count_if(nth = 0) AS pages"),
         F.expr("count(*) AS total"),
         F.expr("max(nth) + 1 AS most"),
     )
-    hosts = skeletons.groupBy("host").agg(F.count("*").alias("host_pages"))
-    hosts = hosts.where(F.col("host_pages") >= evidence.min_pages)
+    families = skeletons.groupBy("family").agg(F.count("*").alias("family_pages"))
+    families = families.where(F.col("family_pages") >= evidence.min_pages)
     tokens = stored(tokens.where(F.col("pages") >= evidence.min_pages), "shared-tokens")
-    frequent = attach(tokens, hosts, ["host"], ["token"]).where(
-        f"pages >= {evidence.min_share} * host_pages"
-    )
+    is_frequent = F.expr(f"pages >= {evidence.min_share} * family_pages")
+    return attach(tokens, families, ["family"], ["token"]).withColumn("is_frequent", is_frequent)
+
+
+def _frequent_classes(tokens: DataFrame) -> DataFrame:
+    """Per ``family``, the tokens of its frequent ``classes`` that include an element.
+
+    A family has at most its average page's tokens divided by ``min_share`` of them. Text that
+    shares its vector with no element is a passage that articles quote, and is no part of a class.
+    """
+    frequent = tokens.where("is_frequent")
     token = "struct(token, vector, pages, total, most, most > 1 AND total = pages * most AS fixed)"
-    classes = frequent.groupBy("host", "vector").agg(
+    classes = frequent.groupBy("family", "vector").agg(
         F.collect_list(F.expr(token)).alias("tokens"), F.min("token").alias("lowest")
     )
-    per_host = F.flatten(F.collect_list("tokens")).alias("classes")
-    return stored(classes.where("lowest < 0").groupBy("host").agg(per_host), "classes")
+    per_family = F.flatten(F.collect_list("tokens")).alias("classes")
+    return stored(classes.where("lowest < 0").groupBy("family").agg(per_family), "classes")
 
 
 def _sightings(skeletons: DataFrame) -> DataFrame:
@@ -164,14 +222,14 @@ def _sightings(skeletons: DataFrame) -> DataFrame:
 
     def rows_of(chunk: pa.RecordBatch) -> Iterator[tuple]:
         known = {}
-        columns = (chunk[name].to_pylist() for name in ("host", "tokens", "nths", "weights"))
-        for at, (host, tokens, nths, weights) in enumerate(zip(*columns)):
-            if host not in known:
-                known[host] = Classes(chunk["classes"][at].as_py())
-            for vector, arranged in known[host].arrangements(tokens).items():
-                yield host, vector, None, *(arranged or (None, None)), 1
-            for slot, prose in known[host].slot_prose(tokens, nths, weights).items():
-                yield host, None, slot, None, None, prose
+        columns = (chunk[name].to_pylist() for name in ("family", "tokens", "nths", "weights"))
+        for at, (family, tokens, nths, weights) in enumerate(zip(*columns)):
+            if family not in known:
+                known[family] = Classes(chunk["classes"][at].as_py())
+            for vector, arranged in known[family].arrangements(tokens).items():
+                yield family, vector, None, *(arranged or (None, None)), 1
+            for slot, prose in known[family].slot_prose(tokens, nths, weights).items():
+                yield family, None, slot, None, None, prose
 
     def look(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

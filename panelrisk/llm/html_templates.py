@@ -3,7 +3,7 @@
 import json
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from panelrisk.llm.html_tokens import HEADINGS, Block, Element, Page
@@ -168,12 +168,29 @@ class Template:
             weight *= 1 if is_listed and not article.has_headline else _CONTENT_BONUS
         return weight * (_HEADLINE_BONUS if box.has_headline and box.parent else 1)
 
+    def main_slots(self) -> list[int]:
+        """The slots of which a page needs one for the template to fit it."""
+        heaviest = max(self.slots.values(), default=None)
+        return sorted(slot for slot in self.slots.keys() - {_ROOT} if self.slots[slot] == heaviest)
+
     def fits(self, page: Page) -> bool:
         """Whether the page has the heaviest slot, and that slot is less than the whole page."""
         heaviest = max(self.slots.values(), default=None)
         return any(self.weight(element) == heaviest for element in page.elements[1:])
 
 
+def template_for(page: Page, templates: Sequence[Template]) -> Template | None:
+    """The first of a site's templates that fits a page, or else the one that knows most of it.
+
+    The first template comes from all pages of the site, so its constants hold for every layout.
+    """
+    if not templates:
+        return None
+    chosen = next((template for template in templates if template.fits(page)), None)
+    chosen = chosen or max(templates, key=lambda t: len(t.constants.intersection(page.tokens)))
+    return replace(chosen, constants=chosen.constants | templates[0].constants)
+
+
 def main_text(page: Page, site: Template | None) -> str:
     """The blocks of a page's main slot and of the article around it, less the template's own."""
     template = site

@@ -75,6 +75,21 @@ def test_articles_come_back_exactly_from_every_kind_of_site(spark):
     assert {row.page_id: row.text for row in found} == wanted
 
 
+def test_rare_layouts_of_a_host_get_templates_of_their_own(spark):
+    """One host has a layout on 9% of its pages. The other has twelve, none on a tenth of them."""
+    layouts = [("mixed", semantic_site, "q")] * 91 + [("mixed", unmarked_site, "q")] * 9
+    layouts += [("varied", unmarked_site, prefix) for prefix in "abcdefghijkl" for _ in range(10)]
+    rows, wanted = [], {}
+    for n, (host, site, prefix) in enumerate(layouts):
+        title = prose(f"title {n}", 5)
+        paragraphs = [prose(f"{n} {k}", 40) for k in range(2 + n % 3)]
+        source = site(n, title, paragraphs).replace('class="q', f'class="{prefix}')
+        rows.append((n, f"https://{host}.example/{n}", source))
+        wanted[n] = "\n\n".join([title, *paragraphs])
+    found = extract_main_text(local_table(spark, rows, PAGES)).collect()
+    assert sum(row.text == wanted[row.page_id] for row in found) == len(found) == len(rows)
+
+
 # Layouts whose markup points away from the article, or fails to hold it together.
 MISLEADING = {
     "bare-boxes": """<div><div>{menu}</div><div>We use cookies.</div></div>
