@@ -1,7 +1,8 @@
 """Language identification with averaged subword embeddings and a linear softmax.
 
 The model is that of A. Joulin et al., "Bag of Tricks for Efficient Text Classification" (2016).
-It is trained on a sample of fixed size. Prediction reads every text whole and needs no shuffle.
+It is trained and calibrated on the whole texts of a sample of fixed size. Prediction reads every
+text whole and needs no shuffle.
 
 Every word of a text enters the average, but its weight stops growing after a few occurrences. A
 phrase that is repeated a hundred times would otherwise outvote the prose around it.
@@ -9,17 +10,26 @@ phrase that is repeated a hundred times would otherwise outvote the prose around
 
 import unicodedata
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise, product
+from itertools import groupby, islice, pairwise, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.llm.arrays import CHUNK_BYTES, bounds_of, chunk_slices, per_text, runs, struct_of
+from panelrisk.llm.arrays import (
+    CHUNK_BYTES,
+    bounds_of,
+    chunk_slices,
+    per_text,
+    struct_of,
+    text_chunks,
+)
 from panelrisk.llm.tables import column, constant, text_of, uniform, with_fields
-from panelrisk.operators.frames import collect_small
+from panelrisk.operators.frames import collect_small, local_table, stored
 
 UNDETERMINED = "und"
 
@@ -28,21 +38,18 @@ _LONGEST_SUBWORD = 4
 _HEAVIEST_WORD = 8
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
-# A long training text contributes runs of this many subwords, spread evenly over all of it.
-_RUN = 64
-
 
 @dataclass(frozen=True)
 class Training:
     """The size of the model and of its training.
 
-    At most ``sample_rows`` distinct texts are drawn, in equal shares per language, and each gives
-    at most ``row_subwords`` subwords. Those two bound the memory that training needs. One in
-    ``calibrate_every`` of the texts is kept out of training to calibrate the scores.
+    At most ``sample_rows`` distinct texts are drawn, in equal shares per language. Each of the
+    ``steps`` takes ``batch_subwords`` subwords from anywhere in each of ``batch_rows`` texts, which
+    bounds the memory that training needs. One in ``calibrate_every`` of the texts is kept out of
+    training to calibrate the scores.
     """
 
     sample_rows: int = 12_000
-    row_subwords: int = 512
     calibrate_every: int = 10
     bucket_bits: int = 17
     dimensions: int = 16
@@ -84,7 +91,7 @@ def train_language_model(
     The model depends on those rows and the seed, not on their order or partitioning. Without any
     such row it knows no language.
     """
-    languages, labels, examples = _sample(docs, training, text_column, label_column)
+    languages, labels, sample = _sample(docs, training, text_column, label_column)
     generator = np.random.default_rng(training.seed)
     # Embeddings start at zero, so subwords never seen, as of an unknown script, favour nothing.
     embeddings = np.zeros((1 << training.bucket_bits, training.dimensions), np.float32)
@@ -95,8 +102,9 @@ def train_language_model(
     held_back = np.arange(1, len(labels) + 1) % training.calibrate_every == 0
     held_back &= np.bincount(labels)[labels] >= training.calibrate_every
     fitted, checked = np.flatnonzero(~held_back), np.flatnonzero(held_back)
-    _descend(model, [examples[row] for row in fitted], labels[fitted], training, generator)
-    return _calibrate(model, [examples[row] for row in checked], labels[checked])
+    batches = generator.choice(fitted, (training.steps, training.batch_rows))
+    _descend(model, _draw_subwords(sample, batches, training), labels[batches], training)
+    return _calibrate(model, sample, checked, labels)
 
 
 def identify_language(
@@ -184,22 +192,11 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 def _sample(
     docs: DataFrame, training: Training, text_column: str, label_column: str
-) -> tuple[tuple[str, ...], np.ndarray, list[np.ndarray]]:
-    """The languages, and for each sampled text its language's number and its subwords."""
-    most = training.row_subwords
-    run = min(_RUN, most)
+) -> tuple[tuple[str, ...], np.ndarray, DataFrame]:
+    """The languages, the language's number for each sampled ``row``, and each row's ``text``."""
 
-    def excerpt(texts: pa.Array) -> pa.Array:
-        found, bounds = subword_buckets(_damp_repeats(texts), 1 << training.bucket_bits)
-        examples = []
-        for start, stop in pairwise(bounds.tolist()):
-            subwords = found[:, start:stop].T.ravel()
-            subwords = subwords[subwords > 0].astype(np.int32)
-            if len(subwords) > most:
-                starts = np.linspace(0, len(subwords) - run, most // run, dtype=int)
-                subwords = subwords[runs(starts, np.full(len(starts), run))]
-            examples.append(subwords)
-        return pa.array(examples, pa.list_(pa.int32()))
+    def find_letters(texts: pa.Array) -> pa.Array:
+        return pa.array([any(map(str.isalpha, text)) for text in texts.to_pylist()], pa.bool_())
 
     label = column(label_column).cast("string").alias("label")
     labelled = docs.select(label, text_of(text_column).alias("text")).where("label IS NOT NULL")
@@ -209,60 +206,91 @@ def _sample(
     counts = dict(collect_small(distinct, _MOST_LANGUAGES))
     quota = max(1, training.sample_rows // max(1, len(counts)))
     rates = constant({name: quota / n for name, n in counts.items()}, "map<string, double>")
-    sample = (
-        labelled.where(F.col("draw") < rates[F.col("label")])
-        .select("label", "draw", per_text(excerpt, "array<int>")("text").alias("subwords"))
-        .distinct()
-        .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("draw")))
-        .where(F.col("rank") <= quota)
-        .toArrow()
-        .sort_by([("label", "ascending"), ("rank", "ascending")])
-    )
-    rows = zip(sample["label"].to_pylist(), sample["subwords"].to_numpy())
-    rows = [(name, subwords) for name, subwords in rows if len(subwords)]
-    languages = tuple(dict.fromkeys(name for name, _ in rows))
-    labels = np.array([languages.index(name) for name, _ in rows], int)
-    return languages, labels, [subwords for _, subwords in rows]
+    texts = stored(labelled.where(F.col("draw") < rates[F.col("label")]).distinct(), "sample")
+    lettered = per_text(find_letters, "boolean")("text")
+    drawn = sorted(texts.select("label", "draw", lettered).collect())
+    shares = (islice(rows, quota) for _, rows in groupby(drawn, lambda row: row.label))
+    keys = [(name, draw) for share in shares for name, draw, has_letter in share if has_letter]
+    languages = tuple(dict.fromkeys(name for name, _ in keys))
+    labels = np.array([languages.index(name) for name, _ in keys], int)
+    numbered = ((row, *key) for row, key in enumerate(keys))
+    rows = local_table(docs.sparkSession, numbered, "row long, label string, draw double")
+    return languages, labels, texts.join(F.broadcast(rows), ["label", "draw"]).select("row", "text")
+
+
+def _draw_subwords(sample: DataFrame, batches: np.ndarray, training: Training) -> np.ndarray:
+    """For each row number in ``batches``, random subwords from the whole of that row's text."""
+
+    def draw(texts: pa.Array, rows: pa.Array, visits: pa.Array) -> pa.Array:
+        found, bounds = subword_buckets(_damp_repeats(texts), 1 << training.bucket_bits)
+        drawn = []
+        for (start, stop), row, n in zip(pairwise(bounds), rows.to_pylist(), visits.to_pylist()):
+            subwords, generator = found[:, start:stop], np.random.default_rng([training.seed, row])
+            subwords = subwords[subwords > 0].astype(np.int32)
+            drawn.append(generator.choice(subwords, n * training.batch_subwords))
+        return pa.array(drawn, pa.list_(pa.int32()))
+
+    tally = Counter(batches.ravel().tolist()).items()
+    visits = local_table(sample.sparkSession, tally, "row long, visits long")
+    subwords = per_text(draw, "array<int>")("text", "row", "visits").alias("subwords")
+    visited = sample.join(F.broadcast(visits), "row")
+    by_row = visited.select("row", subwords).toArrow().sort_by("row")
+    drawn = np.empty((batches.size, training.batch_subwords), np.int32)
+    places = np.argsort(batches.ravel(), kind="stable")
+    drawn[places] = pc.list_flatten(by_row["subwords"]).to_numpy().reshape(drawn.shape)
+    return drawn.reshape(*batches.shape, training.batch_subwords)
 
 
 def _descend(
-    model: LanguageModel,
-    examples: list[np.ndarray],
-    labels: np.ndarray,
-    training: Training,
-    generator: np.random.Generator,
+    model: LanguageModel, subwords: np.ndarray, labels: np.ndarray, training: Training
 ) -> None:
     """Stochastic gradient descent on the cross-entropy, in place, at a linearly falling rate.
 
     A step sees only a few subwords of each text, which also teaches the model short texts.
     """
-    subwords, lengths = np.concatenate(examples), np.array([len(example) for example in examples])
-    starts, cells, width = bounds_of(lengths), model.embeddings.reshape(-1), training.dimensions
-    shape = (training.batch_rows, training.batch_subwords)
-    for step in range(training.steps):
+    cells, width = model.embeddings.reshape(-1), training.dimensions
+    for step, (drawn, truth) in enumerate(zip(subwords, labels)):
         rate = training.learning_rate * (1 - step / training.steps)
-        rows = generator.integers(len(labels), size=training.batch_rows)
-        drawn = subwords[starts[rows, None] + generator.integers(lengths[rows, None], size=shape)]
         hidden = model.embeddings[drawn].mean(axis=1)
         errors = _softmax(hidden @ model.weights)
-        errors[np.arange(len(rows)), labels[rows]] -= 1
+        errors[np.arange(len(truth)), truth] -= 1
         change = errors @ model.weights.T * (-rate / training.batch_subwords)
-        model.weights[:] -= rate * hidden.T @ errors / len(rows)
+        model.weights[:] -= rate * hidden.T @ errors / len(truth)
         places = drawn[:, :, None].astype(int) * width + np.arange(width)
         np.add.at(cells, places.ravel(), np.repeat(change, training.batch_subwords, axis=0).ravel())
 
 
 def _calibrate(
-    model: LanguageModel, examples: list[np.ndarray], labels: np.ndarray
+    model: LanguageModel, sample: DataFrame, held_back: np.ndarray, labels: np.ndarray
 ) -> LanguageModel:
-    """Scales the logits to the least log loss on held-back texts, each taken at many lengths."""
-    if not examples:
+    """Scales the logits to the least log loss on the ``held_back`` rows of the ``sample``.
+
+    Each text counts whole, as in prediction. Its beginnings of 2, 4, 8, ... characters count too,
+    since the sample may hold no short text.
+    """
+    if not len(held_back):
         return model
-    logits = model.embeddings @ model.weights
-    lengths = [np.unique(np.minimum(8 << np.arange(8), len(example))) for example in examples]
-    sums = np.concatenate([logits[e].cumsum(axis=0)[n - 1] for e, n in zip(examples, lengths)])
-    truth = np.repeat(labels, [len(n) for n in lengths])
-    lengths = np.concatenate(lengths)
+    logits = model.weights.T @ model.embeddings.T
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            texts = _damp_repeats(chunk["text"])
+            cuts = [(len(text) - 1).bit_length() for text in texts]
+            parts = [text[: 2 << k] for text, n in zip(texts, cuts) for k in range(n)]
+            sums, subwords = _sum_over_subwords(parts, logits)
+            rows = np.repeat(chunk["row"].to_numpy(), cuts)
+            yield pa.record_batch({"row": rows, "subwords": subwords, "sums": list(sums)})
+
+    rows = local_table(sample.sparkSession, zip(held_back.tolist()), "row long")
+    parts = (
+        sample.join(F.broadcast(rows), "row")
+        .mapInArrow(read, "row long, subwords long, sums array<double>")
+        .where("subwords > 0")
+        .toArrow()
+        .sort_by([("row", "ascending"), ("subwords", "ascending")])
+    )
+    sums = pc.list_flatten(parts["sums"]).to_numpy().reshape(len(parts), len(logits))
+    truth, lengths = labels[parts["row"].to_numpy()], parts["subwords"].to_numpy()
 
     def loss(candidate: LanguageModel) -> float:
         chances = candidate.probabilities(sums, lengths)[np.arange(len(truth)), truth]

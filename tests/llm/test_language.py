@@ -3,7 +3,13 @@
 import numpy as np
 import pytest
 
-from panelrisk.llm.language import Training, identify_language, train_language_model
+from panelrisk.llm.language import (
+    LanguageModel,
+    Training,
+    identify_language,
+    subword_buckets,
+    train_language_model,
+)
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
 LETTERS = {"aa": "aeinrstlmk", "bb": "aeinrstlöz", "cc": "aeinrstlñq"}
@@ -59,6 +65,27 @@ def test_a_repeated_phrase_does_not_outvote_the_prose(spark, model):
     assert all(row.lang_pred == row.lang and not row.rejected for row in found)
 
 
+def test_calibration_reads_held_back_texts_whole(spark, monkeypatch):
+    rows = [(n, prose(n, 1000, LETTERS[name]), name) for name in LETTERS for n in range(10)]
+    whole = {np.count_nonzero(subword_buckets([text], 1 << 17)[0]) for _, text, _ in rows}
+    seen, probabilities = set(), LanguageModel.probabilities
+
+    def recording(model, logit_sums, subwords):
+        seen.update(subwords.tolist())
+        return probabilities(model, logit_sums, subwords)
+
+    monkeypatch.setattr(LanguageModel, "probabilities", recording)
+    train_language_model(documents(spark, rows), Training(steps=20))
+    assert set(sorted(seen)[-3:]) <= whole and min(seen) < 16
+
+
+def test_training_draws_from_the_whole_of_a_long_text(spark):
+    rows = [(n, prose(n, 300, LETTERS[name]), name) for n, name in enumerate(LETTERS)]
+    buckets, _ = subword_buckets([text for _, text, _ in rows], 1 << 17)
+    model = train_language_model(documents(spark, rows), Training(steps=300))
+    assert model.embeddings[np.unique(buckets[buckets > 0])].any(axis=1).mean() == 1
+
+
 def test_a_sampled_model_ignores_partitioning(labelled):
     training = Training(sample_rows=90, steps=20)
     one, other = (train_language_model(labelled.repartition(n), training) for n in (1, 7))
