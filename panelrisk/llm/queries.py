@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from panelrisk.llm import (
     decontamination,
     html_extraction,
+    jaccard_join,
     language,
     licenses,
+    manifest,
     mixing,
     near_duplicates,
     neighbours,
     recipe,
     sharding,
+    spelling,
     toxicity,
     warc,
 )
@@ -135,3 +138,22 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
     return warc.read_warc(spark, folder, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def document_proofs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Writes the Merkle manifest of the documents, and gives each one's leaf and proof."""
+    folder = output or scratch_folder(spark, "manifest")
+    written = manifest.write_manifest(read_table(spark, data_dir, "documents"), folder)
+    proved = manifest.with_proofs(written, written.leaves)
+    return proved.selectExpr("id AS doc_id", "source", "leaf", "subroot", "root", "proof")
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the documents with seven letters or more, and its usual spelling."""
+    docs = read_table(spark, data_dir, "documents")
+    return spelling.spelling_variants(spelling.word_occurrences(docs))
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, where texts link that share 85% of their four-word shingles."""
+    return jaccard_join.similarity_components(read_table(spark, data_dir, "documents"))

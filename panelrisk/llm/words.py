@@ -14,6 +14,11 @@ from panelrisk.llm.arrays import GOLDEN, bounds_of, runs, scramble
 SPACE = ord(" ")
 
 _FOLD = bytes(b if b > 127 or chr(b).isalnum() else SPACE for b in range(256)).lower()
+
+# The rule under which only ASCII white space separates words. A hash cannot tell a NUL at the end
+# of a word from no byte, so NUL becomes "A", for which lower-casing has made room.
+BLANK_SEPARATED = b"A" + bytes(SPACE if 9 <= b <= 13 else b for b in range(1, 256)).lower()
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -27,15 +32,15 @@ class Words:
 
     ``data`` holds the lower-cased texts, byte for byte, with a space for every separator.
     ``starts`` and ``ends`` locate each word in it and ``text_starts`` each text. Text ``i`` has
-    the ``counts[i]`` words from ``bounds[i]`` on.
+    the ``counts[i]`` words from ``bounds[i]`` on. ``fold`` says what each byte becomes.
     """
 
-    def __init__(self, texts: pa.Array | Iterable[str | None]):
+    def __init__(self, texts: pa.Array | Iterable[str | None], fold: bytes = _FOLD):
         if not isinstance(texts, pa.Array):
             texts = pa.array(texts, pa.string())
         encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
         # The trailing spaces let eight bytes be read from any position in a word.
-        self.data = b" ".join([b"", *encoded, b" " * 8]).translate(_FOLD)
+        self.data = b" ".join([b"", *encoded, b" " * 8]).translate(fold)
         self.text_starts = 1 + bounds_of([len(text) + 1 for text in encoded])
         in_word = np.frombuffer(self.data, np.uint8) != SPACE
         edges = np.flatnonzero(in_word[1:] != in_word[:-1])

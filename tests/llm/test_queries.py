@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from panelrisk.llm import queries, queries_sql
+from panelrisk.llm.manifest import fold_proof
 from panelrisk.operators.frames import stored
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns
 from tests.support import assert_same_rows, auroc, data_dir, run_sql, write_rows
@@ -34,6 +35,24 @@ def test_the_contamination_report_equals_its_sql(spark, folder):
     assert any(wanted["contaminated"].to_pylist())
 
 
+def test_spelling_groups_equal_their_sql(spark, folder):
+    wanted = run_sql(folder, queries_sql.SPELLING_GROUPS)
+    assert_same_rows(queries.spelling_groups(spark, folder), wanted)
+    assert any(wanted["form"].to_pylist())
+
+
+def test_jaccard_components_equal_their_sql(spark, folder):
+    wanted = run_sql(folder, queries_sql.JACCARD_COMPONENTS)
+    assert_same_rows(queries.jaccard_components(spark, folder), wanted)
+    assert wanted["doc_id"] != wanted["component_id"]
+
+
+def test_every_document_has_a_proof_that_leads_to_the_root(spark, folder):
+    proved = queries.document_proofs(spark, folder)
+    valid = proved.where(fold_proof("leaf", "proof") == proved["root"])
+    assert sorted(valid.toPandas().doc_id) == sorted(table(folder, "documents").doc_id)
+
+
 def test_exact_license_phrases_equal_their_sql(spark, folder):
     report = queries.license_report(spark, folder).toArrow()
     wanted = run_sql(folder, queries_sql.EXACT_LICENSE_PHRASES)

@@ -4,6 +4,8 @@ from panelrisk.llm import queries
 from tests.support import assert_survive_losses, data_dir
 
 JOBS = (
+    queries.jaccard_components,
+    lambda spark, folder: queries.document_proofs(spark, folder).drop("proof"),
     queries.near_duplicate_classes,
     queries.source_mix,
     queries.toxicity_scores,
@@ -13,6 +15,7 @@ JOBS = (
     queries.embedding_neighbours,
     queries.archived_pages,
     queries.document_languages,
+    queries.spelling_groups,
 )
 
 
