@@ -183,7 +183,7 @@ def _one_of_equal_buckets(members: DataFrame) -> DataFrame:
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The ``tokens`` of each wanted ``node``. Of a text's rows, only those with its id are taken."""
+    """The ``tokens`` of each wanted ``node``. Of a text's rows, only those with its id count."""
 
     def tokens_of(texts: pa.Array) -> pa.Array:
         tokens, bounds = resemblance.shingle_sets(texts)

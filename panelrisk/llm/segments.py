@@ -77,7 +77,7 @@ class Resemblance:
         return segments - segments // -self.deletion_stride - self.units_needed(sizes)
 
     def entries(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The signatures of these sets in parts, each with the numbers of its sets and its codes."""
+        """The signatures of these sets in parts, each with its sets' numbers and its codes."""
         sizes, (part, whole) = np.diff(bounds), self.ratio
         own, lowest = (np.searchsorted(_BAND_TOPS, n) for n in (sizes, -(sizes * part // -whole)))
         for below in range(np.max(own - lowest, initial=0) + 1):

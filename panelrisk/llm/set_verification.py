@@ -4,8 +4,8 @@
 there. A pair is a candidate if it shares a bucket in which one of the two probes. ``sets`` holds
 each node's ``tokens``.
 
-Nodes are packed into *blocks* of bounded size, those with common buckets side by side. A *tile* is a
-pair of blocks, and a node has a seat in it only if it has a candidate in the other block. A pair of
+Nodes are packed into *blocks* of bounded size, those with common buckets side by side. A *tile* is
+a pair of blocks, and a node has a seat in it only if it has a candidate in the other block. A pair of
 near copies thus travels once, however many buckets it shares, and a task holds two blocks at most.
 """
 
@@ -118,11 +118,12 @@ def _in_blocks(members: DataFrame, block_tokens: int, rank: str) -> DataFrame:
 def _seats(placed: DataFrame, is_open: str) -> DataFrame:
     """Each ``other_block`` with a candidate of the node, where one of the two ``is_open``."""
     # A pair is due if the two have both bits between them.
-    typed = placed.selectExpr("bucket", "node", "block", f"int(probes) + 2 * int({is_open}) AS bits")
+    typed = placed.selectExpr("*", f"int(probes) + 2 * int({is_open}) AS bits")
     completed = "explode(filter(sequence(0, 3), theirs -> theirs | bits = 3)) AS bits"
     offers = typed.select("bucket", "block", "bits").distinct()
     offers = offers.selectExpr("bucket", "block AS other_block", completed).distinct()
-    return attach(typed, offers, ["bucket", "bits"], ["node"]).select("node", "block", "other_block")
+    seated = attach(typed, offers, ["bucket", "bits"], ["node"])
+    return seated.select("node", "block", "other_block")
 
 
 def _components(
