@@ -5,8 +5,8 @@ there. A pair is a candidate if it shares a bucket in which one of the two probe
 each node's ``tokens``.
 
 Nodes are packed into *blocks* of bounded size, those with common buckets side by side. A *tile* is
-a pair of blocks, and a node has a seat in it only if it has a candidate in the other block. A pair of
-near copies thus travels once, however many buckets it shares, and a task holds two blocks at most.
+a pair of blocks, and a node has a seat in it only if it has a candidate in the other block. Two
+near copies thus travel once, however many buckets they share, and a task holds two blocks at most.
 """
 
 from collections.abc import Callable, Sequence
