@@ -1,18 +1,25 @@
-"""Scoring requests: JSON bodies ``{"records": [{"patient_id": ..., "hr": 88, ...}, ...]}``."""
+"""Scoring requests: JSON bodies ``{"records": [{"patient_id": ..., "hr": 88, ...}, ...]}``.
+
+A body is parsed once, into a VARIANT. Its values keep their JSON types, and an absent key differs
+from a null, so every check is made on the structure and none on the text.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from panelrisk.functions.numbers import is_decimal
-from panelrisk.functions.sql import compiled_in_parts, is_in, literal, literal_array, quoted
+from panelrisk.functions.sql import compiled_in_parts, literal, literal_array, quoted
 
 REQUEST_KEY = ("request_id", "received_at")
 
-_STRICT_JSON = """map(
-    'allowSingleQuotes', 'false',
-    'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', 'corrupt')"""
+# Lets the last of a repeated key count, where Spark would refuse the whole document.
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+# Spark stops reading after the first JSON value. So the body is made the first item of a list
+# whose second item is a seal, which any text after the body breaks.
+_SEALED = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
+_IS_WHOLE = "try_variant_get(json, '$[1]', 'bigint') = xxhash64(body)"
 
 _STATUS_AND_REASON = """
     CASE WHEN records IS NULL OR exists(records, record -> record IS NULL)
@@ -25,63 +32,29 @@ _STATUS_AND_REASON = """
          ELSE ('ok', NULL) END
 """
 
-_IS_WHOLE = "json.corrupt IS NULL AND get(json.parts, 1).seal = string(hash(body))"
-
-# Spark renders a JSON number that is too large for a double like this, quotes included.
-_OVERFLOWS = ('"Infinity"', '"-Infinity"')
-
-
-def _parsed(records_type: str, body: str = "body") -> str:
-    """Parses the body as the first item of a list whose second item is a seal.
-
-    Spark stops reading after the first JSON value. Text that follows it breaks the seal instead of
-    going unnoticed.
-    """
-    sealed = f"""concat('{{"parts":[', {body}, ',{{"seal":', hash(body), '}}]}}')"""
-    schema = f"parts array<struct<records: {records_type}, seal: string>>, corrupt string"
-    return f"from_json({sealed}, {literal(schema)}, {_STRICT_JSON})"
-
+# Every number reads as a decimal, except one that is too large for a double.
+_IS_NUMBER = f"({is_decimal('string(value)')} OR schema_of_variant(value) = 'DOUBLE')"
 
-def _with_last_records_only() -> str:
-    """The body, cut down to its last ``records`` if it may have several.
 
-    Spark would reject it for the shape of an earlier one. Read as text, any shape will do, and a
-    string is spoiled first so that its content cannot pass for a list.
-    """
-    spoiled = f"regexp_replace(body, {literal(r'"records"\s*:\s*"')}, '$0?')"
-    last = f"""IF({_IS_WHOLE}, concat('{{"records":', json.parts[0].records, '}}'), NULL)"""
-    reduced = f"transform(array({_parsed('string', spoiled)}), json -> {last})[0]"
-    return f"""IF(regexp_count(body, '"records"') > 1, {reduced}, body)"""
+def _names_where(condition: str, record: str, features: Sequence[str]) -> str:
+    """The features whose ``value`` in the record meets the condition."""
+    values = f"array({', '.join(f'{record}.{quoted(name)}' for name in features)})"
+    name = f"IF({condition}, string({literal_array(features)}[place]), NULL)"
+    return f"array_compact(transform(cast({values} AS array<variant>), (value, place) -> {name}))"
 
 
 def _absent_features(features: Sequence[str]) -> str:
-    """The features that are a key in none of the ``records``.
-
-    A null and an absent key parse alike, so the body is read again for its keys, but only if the
-    first record leaves a doubt.
-    """
-    as_maps = f"{_parsed('array<map<string, string>>')}.parts[0].records"
-    keys = f"flatten(transform({as_maps}, record -> map_keys(record)))"
-    in_doubt = f"exists({_values_of('get(records, 0)', features)}, value -> value IS NULL)"
-    unseen = f"array_except({literal_array(features)}, {keys})"
-    return f"IF(size(records) > 0 AND {in_doubt}, {unseen}, array())"
+    """The features that are a key in none of the ``records``. Most often the first has them all."""
+    first = _names_where("value IS NULL", "get(records, 0)", features)
+    each = _names_where("value IS NULL", "record", features)
+    narrowed = f"IF(size(absent) = 0, absent, array_intersect(absent, {each}))"
+    return f"aggregate(records, {first}, (absent, record) -> {narrowed})"
 
 
 def _unreadable_features(features: Sequence[str]) -> str:
     """The features for which some of the ``records`` holds neither a number nor null."""
-    overflows = f"{is_in('value', _OVERFLOWS)} AND NOT contains(body, {literal(r'Infinity\"')})"
-    is_number = f"({is_decimal('value')} OR {overflows})"
-    name_if_wrong = f"IF(NOT {is_number}, {literal_array(features)}[place], NULL)"
-    wrong = f"transform({_values_of('record', features)}, (value, place) -> {name_if_wrong})"
-    return f"array_compact(array_distinct(flatten(transform(records, record -> {wrong}))))"
-
-
-def _as_double(value: str) -> str:
-    return f"""try_cast(replace({value}, '"', '') AS double)"""
-
-
-def _values_of(record: str, features: Sequence[str]) -> str:
-    return f"array({', '.join(f'{record}.{quoted(name)}' for name in features)})"
+    wrong = _names_where(f"NOT {_IS_NUMBER}", "record", features)
+    return f"array_distinct(flatten(transform(records, record -> {wrong})))"
 
 
 def request_records(requests: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -96,14 +69,16 @@ def request_records(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     - ``ok``.
 
     A faulty request is rejected whole: it gives a single row with ``record_no`` 0 and no values.
-    Keys are case-sensitive, and the last of a repeated key counts. A number beyond the range of a
-    double is infinite.
+    Keys are case-sensitive, however they are escaped. The last of a repeated key counts, for which
+    this turns on ``spark.sql.variant.allowDuplicateKeys`` in the session. A number beyond the range
+    of a double is infinite.
     """
+    requests.sparkSession.conf.set(_REPEATED_KEYS, "true")
     numeric = list(dict.fromkeys([*features, "iculos"]))
-    fields = ", ".join(f"{quoted(name)}: string" for name in ("patient_id", *numeric))
-    bodies = requests.selectExpr(*REQUEST_KEY, f"{_with_last_records_only()} AS body")
-    parsed = bodies.selectExpr("*", f"{_parsed(f'array<struct<{fields}>>')} AS json").selectExpr(
-        *REQUEST_KEY, "body", f"IF({_IS_WHOLE}, json.parts[0].records, NULL) AS records"
+    fields = ", ".join(f"{quoted(name)}: variant" for name in ("patient_id", *numeric))
+    listed = f"try_variant_get(json, '$[0].records', {literal(f'array<struct<{fields}>>')})"
+    parsed = requests.selectExpr("*", f"{_SEALED} AS json").selectExpr(
+        *REQUEST_KEY, f"IF({_IS_WHOLE}, {listed}, NULL) AS records"
     )
     checked = parsed.selectExpr(
         "*",
@@ -120,6 +95,6 @@ def request_records(requests: DataFrame, features: Sequence[str]) -> DataFrame:
         f"{compiled_in_parts('coalesce(at + 1, 0)')} AS record_no",
         "status",
         "reason",
-        "record.patient_id",
-        *(f"{_as_double(f'record.{quoted(name)}')} AS {quoted(name)}" for name in numeric),
+        "string(record.patient_id) AS patient_id",
+        *(f"try_cast(record.{quoted(name)} AS double) AS {quoted(name)}" for name in numeric),
     )

@@ -45,6 +45,8 @@ STATUS_OF_BODY = {
     f'{{"records": [{GOOD}], "records": null}}': "malformed",
     f'{{"records": 5, "records": {json.dumps(f"[{GOOD}]")}}}': "malformed",
     f'{{"records": 5, "records": [{GOOD}]}} junk': "malformed",
+    f'{{"records": [{GOOD}], "\\u0072ecords": 5}}': "malformed",
+    f'{{"records": [{GOOD}]}}]': "malformed",
     '{"records": []}': "empty",
     f'{{"records": [{GOOD}], "records": []}}': "empty",
     '{"records": [{}]}': "missing_feature",
@@ -59,6 +61,7 @@ STATUS_OF_BODY = {
     '{"records": [{"hr": "\\"Infinity\\"", "age": 2}]}': "bad_value",
     '{"records": [{"hr": "x", "age": 2, "hr": 1}]}': "ok",
     '{"records": [{"hr": 1e400, "age": -1e400}]}': "ok",
+    '{"records": 5, "\\u0072ecords": [{"hr": "x", "h\\u0072": 1, "age": 2}]}': "ok",
     f'{{"records": 5, "records": [{GOOD}]}}': "ok",
     f'{{"records": [1, [2]], "about": {{"records": "x"}}, "records": [{GOOD}]}}': "ok",
     '{"records": [{"hr": null, "age": null, "age": null}]}': "ok",
