@@ -12,6 +12,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 GROUP_ROWS = "spark.panelrisk.groupRows"
 BROADCAST_BYTES = "spark.panelrisk.broadcastBytes"
 STEP_ROWS = "spark.panelrisk.stepRows"
+MODEL_NODES = "spark.panelrisk.modelNodes"
+BUCKET_ROWS = "spark.panelrisk.bucketRows"
+WHOLE_FILE_BYTES = "spark.panelrisk.wholeFileBytes"
 
 _AT_START = {
     "spark.ui.enabled": "false",
@@ -22,14 +25,7 @@ _AT_START = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# Streams remember every id that they have seen, which belongs on disk and not on the heap.
-_UNLESS_SET = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_UNLESS_SET = {"spark.sql.session.timeZone": "UTC"}
 
 
 def build_session(options: dict[str, str] | None = None) -> SparkSession:
@@ -57,6 +53,21 @@ def step_rows(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get(STEP_ROWS, "200000000")))
 
 
+def model_nodes(spark: SparkSession) -> int:
+    """The most tree nodes that are held in memory at once, unless a single tree has more."""
+    return max(1, int(spark.conf.get(MODEL_NODES, "500000")))
+
+
+def bucket_rows(spark: SparkSession) -> int:
+    """About how many rows share a bucket in the tables that streams look things up in."""
+    return max(1, int(spark.conf.get(BUCKET_ROWS, "250000")))
+
+
+def whole_file_bytes(spark: SparkSession) -> int:
+    """The largest patient file that one task reads whole."""
+    return int(spark.conf.get(WHOLE_FILE_BYTES, str(16 * 2**20)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the cluster wants after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

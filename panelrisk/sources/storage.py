@@ -1,6 +1,7 @@
 """Small files and listings on any file system that Spark can read."""
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -14,13 +15,23 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def escape_glob(name: str) -> str:
+    """A pattern that matches just this name."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", name)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system's scheme, and with special characters encoded."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toUri().toASCIIString()
+
+
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """The URI under which PyArrow, on any machine, finds what Spark finds at ``path``.
 
     A path without a scheme belongs to Spark's default file system, not to a machine's own disk.
     """
-    system, located = _locate(spark, path)
-    scheme, _, rest = system.makeQualified(located).toUri().toASCIIString().partition(":")
+    scheme, _, rest = full_uri(spark, path).partition(":")
     return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
 
 

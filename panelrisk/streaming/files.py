@@ -45,8 +45,9 @@ def watch_folders(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         require_visible()
-        _load(output, clinical.HEADER_NAMES, batch, batch_id)
+        files = patient_files.with_large_files(checkpoint(batch), folders)
+        _load(output, clinical.HEADER_NAMES, files, batch_id)
 
     require_visible()
-    landing = patient_files.read_hospital_folders(spark, folders, streaming=True)
+    landing = patient_files.follow_hospital_folders(spark, folders)
     return start(landing, output, load, every)
