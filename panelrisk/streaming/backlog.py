@@ -7,7 +7,6 @@ first one that has no receipt.
 """
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +15,7 @@ from panelrisk.operators.frames import checkpoint
 from panelrisk.session import step_rows
 from panelrisk.sources import storage
 from panelrisk.sources.tables import read_table, write_table
+from panelrisk.streaming.runtime import Handler
 
 # Steps are numbered on from this many times their batch's id.
 _MOST_STEPS = 1 << 14
@@ -23,8 +23,6 @@ _MOST_STEPS = 1 << 14
 # Microseconds since 1970, whatever the session's time zone. A missing time comes first.
 _ARRIVAL = f"nvl(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', received_at), {-(2**62)})"
 
-Handler = Callable[[DataFrame, int], None]
-
 
 def in_steps(folder: str, handle_step: Handler) -> Handler:
     """A batch handler that gives ``handle_step`` ranges of ``received_at``, under rising ids.

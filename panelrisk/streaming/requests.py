@@ -6,9 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelrisk.model import StoredModel
 from panelrisk.operators import serving
-from panelrisk.operators.frames import checkpoint
-from panelrisk.streaming.runtime import once_each, start
-from panelrisk.streaming.sinks import LatestRows, append_batch
+from panelrisk.operators.frames import aggregate, checkpoint, use_all_cores
+from panelrisk.streaming.latest_rows import LatestRows
+from panelrisk.streaming.repeats import once_each
+from panelrisk.streaming.runtime import start
+from panelrisk.streaming.sinks import append_batch
 
 HOURLY_TOTALS = (
     "hour_start timestamp_ntz, n_requests bigint, n_rejected bigint, total_records bigint, "
@@ -17,7 +19,7 @@ HOURLY_TOTALS = (
 
 
 def _answers(requests: DataFrame, model: StoredModel) -> DataFrame:
-    return serving.answer_every_copy(once_each(requests, "request_id"), model)
+    return serving.answer_every_copy(use_all_cores(requests, ["request_id"]), model)
 
 
 def score_requests(
@@ -26,12 +28,12 @@ def score_requests(
     """Appends scored records to ``predictions``, and faulty requests to ``rejected``."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        answers = checkpoint(batch)
+        answers = checkpoint(_answers(batch, model))
         accepted = answers.where("status = 'ok'").drop("status", "reason")
         append_batch(serving.rejections(answers), folder, "rejected", batch_id)
         append_batch(accepted, folder, "predictions", batch_id)
 
-    return start(_answers(requests, model), folder, store, every)
+    return start(requests, folder, once_each(folder, "request_id", store), every)
 
 
 def hourly_totals(folder: str) -> LatestRows:
@@ -43,15 +45,23 @@ def total_alerts(
     requests: DataFrame, model: StoredModel, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Keeps totals of requests, rejections, records and alerts per clock hour of receipt."""
-    totals = (
-        _answers(requests, model)
-        .groupBy(F.window("received_at", "1 hour"))
-        .agg(
-            F.expr("count_if(record_no <= 1) AS n_requests"),
-            F.expr("count_if(status <> 'ok') AS n_rejected"),
-            F.expr("count_if(status = 'ok') AS total_records"),
-            F.expr("count_if(alert) AS total_alerts"),
+    table = hourly_totals(folder)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        totals = checkpoint(
+            _answers(batch, model)
+            .groupBy(F.window("received_at", "1 hour"))
+            .agg(
+                F.expr("count_if(record_no <= 1) AS n_requests"),
+                F.expr("count_if(status <> 'ok') AS n_rejected"),
+                F.expr("count_if(status = 'ok') AS total_records"),
+                F.expr("count_if(alert) AS total_alerts"),
+            )
+            .selectExpr("window.start AS hour_start", "* EXCEPT (window)")
         )
-        .selectExpr("window.start AS hour_start", "* EXCEPT (window)")
-    )
-    return start(totals, folder, hourly_totals(folder).merge, every, output_mode="update")
+        if (earlier := table.look_up(totals, before=batch_id)) is not None:
+            sums = (f"sum({name}) AS {name}" for name in totals.columns[1:])
+            totals = aggregate(totals.unionByName(earlier), table.keys, *sums)
+        table.merge(totals, batch_id)
+
+    return start(requests, folder, once_each(folder, "request_id", add), every)

@@ -1,16 +1,15 @@
-"""What all streaming jobs share: their source, the removal of repeats, and how they start."""
+"""What all streaming jobs share: their source, and how they start."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 # A large backlog is worked off in batches of this size, so that a stop loses little progress.
 BATCH_BYTES = 64 * 2**30
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
+# Takes a batch and its id.
+Handler = Callable[[DataFrame, int], None]
 
 
 def read_stream(
@@ -25,49 +24,15 @@ def read_stream(
     return reader.parquet(f"{parent or '.'}/{{{name}}}")
 
 
-def once_each(stream: DataFrame, key: str) -> DataFrame:
-    """Passes each key on once, however late it comes again.
-
-    There is no watermark, because it would drop late rows; the state store keeps every key. Unlike
-    an aggregate, a stream's ``dropDuplicates`` does not thin out copies before its shuffle. Tasks
-    do that first, one Arrow batch at a time, so that a flood of retries cannot swamp one of them.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
-
-
-def start(
-    stream: DataFrame,
-    folder: str,
-    handle_batch: Callable[[DataFrame, int], None],
-    every: str | None,
-    output_mode: str = "append",
-) -> StreamingQuery:
+def start(stream: DataFrame, folder: str, handle: Handler, every: str | None) -> StreamingQuery:
     """Starts a job that writes to ``folder``, or resumes the one that was stopped there.
 
     It takes a batch ``every`` interval, such as ``"1 minute"``. Without one, it works through what
-    has landed and ends. A batch may be replayed, so ``handle_batch`` must be idempotent.
+    has landed and ends. A batch may be replayed, so ``handle`` must be idempotent.
     """
-    adaptive = stream.sparkSession.conf.get(_ADAPTIVE)
-
-    def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
-        """A stateful stream turns adaptive execution off, also for the plain jobs in its sink."""
-        conf = batch.sparkSession.conf
-        for_stream = conf.get(_ADAPTIVE)
-        conf.set(_ADAPTIVE, adaptive)
-        try:
-            handle_batch(batch, batch_id)
-        finally:
-            conf.set(_ADAPTIVE, for_stream)
-
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(handle_adaptively)
-        .outputMode(output_mode)
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**trigger)
         .start()

@@ -5,7 +5,6 @@ never touches the rows of another batch.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,15 +13,18 @@ from panelrisk.sources import storage
 from panelrisk.sources.tables import table_path
 
 
-def _write_batch(frame: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(
+    frame: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()
+) -> None:
+    """Writes a batch's folder under ``path``, and marks it with ``_SUCCESS`` when it is whole."""
     writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     table = storage.claim(frame.sparkSession, path)
-    writer.parquet(f"{table}/batch_id={batch_id}", mode="overwrite")
+    writer.parquet(f"{table}/batch_id={batch_id}", "overwrite", list(partition_by) or None)
 
 
 def append_batch(frame: DataFrame, folder: str, name: str, batch_id: int) -> None:
     """Adds a batch's rows to the table ``name``."""
-    _write_batch(frame, table_path(folder, name), batch_id)
+    write_batch(frame, table_path(folder, name), batch_id)
 
 
 def read_appended(
@@ -32,76 +34,3 @@ def read_appended(
     if schema and not storage.exists(spark, table_path(folder, name)):
         return local_table(spark, [], schema)
     return spark.read.parquet(table_path(folder, name)).drop("batch_id")
-
-
-@dataclass(frozen=True)
-class LatestRows:
-    """A table that holds, per key, the ``depth`` rows with the highest ``version``.
-
-    Rewriting it for every batch would take time quadratic in its life. A batch therefore only adds
-    its own rows, and readers pick the latest. Once those additions outweigh the table, a batch
-    merges everything into a new *generation* folder. Older generations are no longer read.
-    """
-
-    path: str
-    schema: str
-    keys: Sequence[str]
-    version: str
-    depth: int = 1
-
-    def latest(self, rows: DataFrame) -> DataFrame:
-        """Picks the rows to hold. Spark limits each key within every task before it shuffles."""
-        order = f"PARTITION BY {', '.join(self.keys)} ORDER BY {self.version} DESC"
-        ranked = rows.selectExpr("*", f"row_number() OVER ({order}) AS _age")
-        return ranked.where(f"_age <= {self.depth}").drop("_age")
-
-    def merge(self, rows: DataFrame, batch_id: int) -> None:
-        """Inserts a batch's rows, which replace stored ones of a lower version."""
-        spark = rows.sparkSession
-        generation = self._generation(spark, before=batch_id)
-        if generation is not None and not self._is_outgrown(spark, generation):
-            _write_batch(self.latest(rows), self._folder(generation), batch_id)
-            return
-        if generation is not None:
-            rows = rows.unionByName(self.unmerged(spark, before=batch_id))
-        _write_batch(self.latest(rows), self._folder(batch_id), batch_id)
-
-    def unmerged(self, spark: SparkSession, before: int) -> DataFrame | None:
-        """What earlier batches stored, outdated rows included; None if there were none."""
-        generation = self._generation(spark, before)
-        if generation is None:
-            return None
-        stored = self._rows(spark, generation)
-        return stored.where(f"batch_id < {before}").drop("batch_id")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table as it is now. It starts empty."""
-        generation = self._generation(spark)
-        if generation is None:
-            return local_table(spark, [], self.schema)
-        stored = self._rows(spark, generation).drop("batch_id")
-        has_additions = len(storage.child_names(spark, self._folder(generation))) > 1
-        return self.latest(stored) if has_additions else stored
-
-    def _rows(self, spark: SparkSession, generation: int) -> DataFrame:
-        reader = spark.read.schema(f"{self.schema}, batch_id bigint")
-        return reader.parquet(self._folder(generation))
-
-    def _folder(self, generation: int) -> str:
-        return f"{self.path}/generation-{generation}"
-
-    def _base(self, generation: int) -> str:
-        return f"{self._folder(generation)}/batch_id={generation}"
-
-    def _generation(self, spark: SparkSession, before: float = float("inf")) -> int | None:
-        """The newest complete generation, which has the id of the batch that began it."""
-        names = storage.child_names(spark, self.path)
-        begun = [int(name.partition("-")[2]) for name in names if name.startswith("generation-")]
-        for generation in sorted(begun, reverse=True):
-            if generation < before and storage.exists(spark, f"{self._base(generation)}/_SUCCESS"):
-                return generation
-        return None
-
-    def _is_outgrown(self, spark: SparkSession, generation: int) -> bool:
-        base = storage.stored_bytes(spark, self._base(generation))
-        return storage.stored_bytes(spark, self._folder(generation)) >= 2 * base

@@ -9,8 +9,7 @@ of its patient was handled cannot change what is already written. It is taken as
 is listed in the table ``out_of_order``; while that is empty, no result depends on the batches.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import cache, partial
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,13 +19,15 @@ from panelrisk.model import StoredModel
 from panelrisk.operators import scoring
 from panelrisk.operators.cleaning import nan_as_null
 from panelrisk.operators.frames import checkpoint, keep, union_all
-from panelrisk.operators.joins import join_lookup, join_patients, key_ranges
+from panelrisk.operators.joins import join_lookup, join_patients
 from panelrisk.operators.ordering import with_prior_max
 from panelrisk.operators.preprocessing import FeatureRecipe
 from panelrisk.schema import ARRIVAL, KEYS, PANEL_KEYS, ROW_KEY, VARIABLES, declaration
 from panelrisk.streaming.backlog import in_steps
-from panelrisk.streaming.runtime import once_each, start
-from panelrisk.streaming.sinks import LatestRows, append_batch
+from panelrisk.streaming.latest_rows import LatestRows
+from panelrisk.streaming.repeats import once_each
+from panelrisk.streaming.runtime import start
+from panelrisk.streaming.sinks import append_batch
 
 _MESSAGE_KEY = ("message_id", *ROW_KEY)
 _ARRIVAL_ORDER = ("received_at", "message_id")
@@ -67,23 +68,6 @@ def _mark_overtaken(messages: DataFrame, last_arrivals: DataFrame | None) -> Dat
     return join_patients(messages, last, "left").selectExpr("* EXCEPT (_last)", overtaken)
 
 
-def _remembered(
-    tables: Sequence[LatestRows], messages: DataFrame, step_id: int
-) -> Iterator[DataFrame | None]:
-    """What earlier steps stored in each table about the patients of these messages.
-
-    Every file is sorted by patient, so only the pages near these patients' ids are read.
-    """
-    patients = messages.select("patient_id").distinct()
-    nearby = cache(partial(key_ranges, messages, "patient_id"))
-    for table in tables:
-        rows = table.unmerged(messages.sparkSession, before=step_id)
-        if rows is not None:
-            theirs = join_lookup(rows.where(nearby()), patients, ["patient_id"], rows.columns)
-            rows = table.latest(theirs)
-        yield rows
-
-
 def _start_engineering(
     feed: DataFrame,
     recipe: FeatureRecipe,
@@ -99,7 +83,7 @@ def _start_engineering(
 
     def process(messages: DataFrame, step_id: int) -> None:
         rows = messages.where(_IS_IDENTIFIED)
-        past, last = _remembered([history, arrivals], rows, step_id)
+        past, last = (table.look_up(rows, before=step_id) for table in (history, arrivals))
         marked = _mark_overtaken(_mark_late(rows, past), last)
         on_time = keep(marked.where("_late IS NULL"), *_MESSAGE_KEY, *recipe.variables)
         record = on_time if past is None else union_all([on_time, past])
@@ -113,7 +97,7 @@ def _start_engineering(
         arrivals.merge(keep(rows, "patient_id", *_ARRIVAL_ORDER), step_id)
         history.merge(keep(features, *ROW_KEY, *recipe.variables), step_id)
 
-    return start(once_each(feed, "message_id"), folder, in_steps(folder, process), every)
+    return start(feed, folder, in_steps(folder, once_each(folder, "message_id", process)), every)
 
 
 def engineer_features(

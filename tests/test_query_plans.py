@@ -10,10 +10,11 @@ from panelrisk.operators import scoring, serving
 from panelrisk.operators.frames import checkpoint, local_table
 from panelrisk.operators.joins import key_ranges
 from panelrisk.queries import cohort, errors, preparation
+from panelrisk.session import BUCKET_ROWS
 from panelrisk.sources import patient_files
 from panelrisk.sources.models import load_model
 from panelrisk.sources.tables import read_features, read_table
-from panelrisk.streaming.sinks import LatestRows
+from panelrisk.streaming.latest_rows import LatestRows
 from tests.support import configured
 
 
@@ -49,7 +50,7 @@ def test_scoring_stays_in_the_jvm_and_shuffles_nothing(spark, odd_dir, plan_of):
     answers = plan_of(serving.answer_every_copy(requests, model).where("status = 'ok'"))
     for plan in (answers, plan_of(scoring.score(read_features(spark, odd_dir), model))):
         assert steps(plan, "Exchange") == 0 and "Python" not in plan
-    assert answers.count("from_json(") == 3
+    assert answers.count(".parseJson(") == 1 and "from_json" not in answers
 
 
 def test_filters_and_projections_reach_the_scan(spark, odd_dir, plan_of):
@@ -70,6 +71,22 @@ def test_the_history_of_patients_who_have_left_is_skipped(spark, tmp_path):
     assert scan.metrics().apply("numOutputRows").value() < 20_000
 
 
+def test_a_few_random_patients_open_a_small_share_of_the_history(spark, tmp_path):
+    ids = spark.range(20_000).selectExpr("id", "md5(string(id % 10000)) AS patient_id")
+    history = LatestRows(str(tmp_path), "id bigint, patient_id string", ["patient_id"], "id")
+    with configured(spark, {BUCKET_ROWS: 100}):
+        history.merge(ids.where("id < 10000"), batch_id=0)
+        history.merge(ids.where("id >= 19950"), batch_id=1)
+    wanted = ids.where("id IN (3, 500, 9000, 9999)").select("patient_id")
+    found = history.look_up(wanted, before=2)
+    assert sorted(row.id for row in found.collect()) == [3, 500, 9000, 19999]
+    nearby = history.near(wanted, before=2)
+    nearby.collect()
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() <= 8
+    assert len(list(tmp_path.rglob("part-*"))) > 130
+
+
 @pytest.mark.parametrize(
     "keys", [[], ["", None, "é", "😀", "￮", "it's"], [f"{'x' * 30}{n}" for n in range(500)]], ids=len
 )

@@ -14,9 +14,10 @@ from panelrisk.operators.frames import local_table
 from panelrisk.operators.preprocessing import FeatureRecipe
 from panelrisk.queries import streams, streams_sql
 from panelrisk.schema import MONITOR_FEED, SCORE_REQUESTS
-from panelrisk.session import STEP_ROWS
+from panelrisk.session import BUCKET_ROWS, STEP_ROWS
 from panelrisk.sources.models import load_inputs, load_model
-from panelrisk.streaming import sinks, ward
+from panelrisk.streaming import repeats, sinks, ward
+from panelrisk.streaming.latest_rows import LatestRows
 from panelrisk.streaming.requests import score_requests
 from panelrisk.streaming.runtime import read_stream
 from tests import odd_tables
@@ -31,16 +32,6 @@ from tests.support import (
 )
 
 
-@pytest.fixture(autouse=True)
-def two_state_partitions(spark):
-    """Every partition opens its own state store on each of the many restarts below."""
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "2")
-    yield
-    spark.conf.set(key, before)
-
-
 def land(folder: Path, table: str, rows: list[dict]) -> None:
     """Adds one file to a table, dated clearly after the earlier ones."""
     target = folder / f"{table}.parquet"
@@ -60,11 +51,11 @@ def run_in_pieces(spark, tmp_path, monkeypatch):
     writing to the table ``last_write``.
     """
     copy_tables(tmp_path, *odd_tables.FIXED_TABLES)
-    write_batch, output = sinks._write_batch, str(tmp_path / "out")
+    write_batch, output = sinks.write_batch, str(tmp_path / "out")
 
     def run(query, table: str, pieces: list[list[dict]], last_write: str) -> str:
-        def write_then_crash(frame, path, batch_id):
-            write_batch(frame, path, batch_id)
+        def write_then_crash(frame, path, *others):
+            write_batch(frame, path, *others)
             if last_write in path.removeprefix(output):
                 raise RuntimeError("made-up crash")
 
@@ -75,7 +66,7 @@ def run_in_pieces(spark, tmp_path, monkeypatch):
             land(tmp_path, table, piece)
             if number == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                    patch.setattr(sinks, "_write_batch", write_then_crash)
+                    patch.setattr(sinks, "write_batch", write_then_crash)
                     query(spark, str(tmp_path), output)
             result = query(spark, str(tmp_path), output)
         assert result.dtypes == at_first.dtypes
@@ -146,7 +137,7 @@ def test_one_run_works_through_a_backlog_file_by_file(spark, tmp_path):
         land(tmp_path, "monitor_feed", piece)
     feed = read_stream(spark, f"{tmp_path}/monitor_feed.parquet", MONITOR_FEED, batch_bytes=1)
     recipe, output = FeatureRecipe.of_inputs(load_inputs(spark, str(tmp_path))), f"{tmp_path}/out"
-    with small_limits(spark, group_rows=16):
+    with small_limits(spark, group_rows=16), configured(spark, {BUCKET_ROWS: 3}):
         job = ward.engineer_features(feed, recipe, output)
         job.awaitTermination()
     assert job.lastProgress.batchId == 3
@@ -199,16 +190,39 @@ def test_a_message_that_lands_after_a_later_arrival_is_reported(spark, tmp_path)
     assert rows_of(reported) == [(1, "out_of_order")]
 
 
-def test_the_state_holds_each_request_once(spark, odd_dir, tmp_path):
+def test_seen_requests_are_in_a_table_and_not_in_the_streams_state(spark, odd_dir, tmp_path):
     requests = read_stream(spark, f"{odd_dir}/score_requests.parquet", SCORE_REQUESTS)
     job = score_requests(requests, load_model(spark, odd_dir), str(tmp_path))
     job.awaitTermination()
-    distinct = {request["request_id"] for request in odd_tables.score_requests()}
-    assert [state.numRowsTotal for state in job.lastProgress.stateOperators] == [len(distinct)]
+    assert job.lastProgress.stateOperators == []
+    distinct = {(request["request_id"],) for request in odd_tables.score_requests()}
+    assert rows_of(repeats.seen_ids(str(tmp_path), "request_id").read(spark)) == sorted(distinct)
+
+
+def test_a_very_late_repeat_counts_once_and_no_python_worker_sees_it(spark, tmp_path, monkeypatch):
+    passed, plans, checkpoint = {}, [], repeats.checkpoint
+
+    def planned(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(frame)
+
+    def note(rows, batch_id):
+        passed[batch_id] = sorted(row.id for row in planned(rows).collect())
+
+    monkeypatch.setattr(repeats, "checkpoint", planned)
+    handle, draw = repeats.once_each(str(tmp_path), "id", note), random.Random(16)
+    fresh = [sorted(draw.sample(range(-(10**15), 10**15), 200)) for _ in range(6)]
+    with configured(spark, {BUCKET_ROWS: 100}):
+        for batch_id in (0, 1, 2, 3, 3, 4, 5):
+            ids = fresh[batch_id] * 2 + fresh[0][:3] * 500 + fresh[max(batch_id - 1, 0)][:50]
+            handle(local_table(spark, zip(ids), "id bigint"), batch_id)
+    assert list(passed.values()) == fresh
+    assert len(list(tmp_path.glob("seen_ids/generation-*"))) > 1
+    assert not any("Python" in plan or "Arrow" in plan for plan in plans)
 
 
 def test_small_batches_are_added_and_only_sometimes_merged(spark, tmp_path):
-    table, wanted = sinks.LatestRows(str(tmp_path), "key int, version int", ["key"], "version"), {}
+    table, wanted = LatestRows(str(tmp_path), "key int, version int", ["key"], "version"), {}
     for batch_id in range(8):
         size = 2000 if batch_id == 0 else 700
         rows = [(key, (key + batch_id * 5) % 8) for key in range(size)]
