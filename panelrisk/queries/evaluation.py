@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelrisk.functions.draws import DEFAULT_SEED
 from panelrisk.functions.sql import literal
-from panelrisk.operators import metrics, selection, thresholds
+from panelrisk.operators import intervals, metrics, selection, thresholds
 from panelrisk.operators.frames import keep
 from panelrisk.plans.evaluate import evaluate_and_publish
 from panelrisk.queries.reporting import reported
@@ -83,6 +83,16 @@ def best_model(spark: SparkSession, data_dir: str, split: str = "test") -> DataF
     return selection.winners(metrics.metrics_by_level(scores, read_thresholds(spark, data_dir)))
 
 
+def model_confidence_intervals(
+    spark: SparkSession, data_dir: str, resamples: int = 1000, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Shows whether the winner's lead on the test patients is more than chance.
+
+    Gives 95% intervals for each model's AUROC and AUPRC, and for its gap to the winner.
+    """
+    return intervals.confidence_intervals(_scores(spark, data_dir, "test"), resamples, seed=seed)
+
+
 def evaluate_models(
     spark: SparkSession,
     data_dir: str,
