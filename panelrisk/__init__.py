@@ -1,3 +1,3 @@
 """Sepsis early warning on hourly intensive-care records, as Spark jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

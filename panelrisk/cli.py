@@ -18,8 +18,8 @@ from panelrisk.queries import (
     ingestion,
     preparation,
     profiling,
-    rehearsals,
     scoring,
+    short_runs,
     streams,
     training,
 )
@@ -36,7 +36,7 @@ _QUERY_MODULES = (
     correlation,
     preparation,
     training,
-    rehearsals,
+    short_runs,
     evaluation,
     errors,
     scoring,

@@ -2,13 +2,15 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.operators.frames import aggregate, checkpoint, keep
+from panelrisk.functions.sql import column_list
+from panelrisk.operators.frames import aggregate, checkpoint, collect_small, keep
 from panelrisk.operators.scaling import Scaler
 from panelrisk.schema import LABEL, ROW_KEY, require_columns
 
@@ -21,6 +23,11 @@ _PARTITION_ROWS = (30_000, 500_000)
 _ENOUGH_PARTITIONS = 256
 
 
+def content_hash(frame: DataFrame) -> str:
+    """An aggregate that hashes such rows in any order. The hashes of a table's parts add up."""
+    return f"string(sum(cast(xxhash64({column_list(frame.columns)}) AS decimal(38))))"
+
+
 def context_of(frame: DataFrame) -> list[str]:
     """Those :data:`CONTEXT` columns that the frame has."""
     return [name for name in CONTEXT if name in frame.columns]
@@ -49,19 +56,32 @@ class Design:
     inputs: Inputs
     class_counts: Mapping[int, Sequence[int]]
 
-    def without(self, fold: int | None) -> tuple[DataFrame, int, int]:
-        """The rows outside ``fold``, or all rows, and how many are negative and positive."""
+    def counts_without(self, fold: int | None) -> tuple[int, int]:
+        """How many of the rows outside ``fold`` are negative and positive; fails if none is."""
         kept = [counts for place, counts in self.class_counts.items() if place != fold]
         negatives, positives = (sum(counts[label] for counts in kept) for label in (0, 1))
         if negatives + positives == 0:
             raise ValueError("There are no training rows to fit on")
-        rows = self.rows if fold is None else self.rows.where(f"fold <> {fold}")
-        return rows, negatives, positives
+        return negatives, positives
+
+    def without(self, fold: int | None) -> DataFrame:
+        """The rows outside ``fold``, or all rows."""
+        return self.rows if fold is None else self.rows.where(f"fold <> {fold}")
 
     def held_out(self, fold: int) -> DataFrame:
         """The rows of ``fold``."""
         return self.rows.where(f"fold = {fold}")
 
+    def content(self, fold: int | None) -> list:
+        """What identifies the inputs, the rows outside ``fold`` and those within it."""
+        held_out = self._fold_hashes.get(fold, 0)
+        return [asdict(self.inputs), sum(self._fold_hashes.values()) - held_out, fold, held_out]
+
+    @cached_property
+    def _fold_hashes(self) -> dict[int, int]:
+        hashes = collect_small(aggregate(self.rows, ["fold"], content_hash(self.rows.drop("fold"))))
+        return {fold: int(total) for fold, total in hashes}
+
 
 def lay_out(train: DataFrame, inputs: Inputs, class_counts: Mapping[int, Sequence[int]]) -> Design:
     """Checkpoints training rows in a layout that depends only on their keys.

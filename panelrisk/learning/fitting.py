@@ -1,24 +1,22 @@
 """Fitting one model, scoring with it, and turning it into a stored model."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import ProbabilisticClassificationModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelrisk.functions.draws import DEFAULT_SEED
-from panelrisk.functions.sql import literal
+from panelrisk.functions.sql import literal, literal_array, ratio
 from panelrisk.learning.design import Design, Inputs, context_of, lay_out
 from panelrisk.learning.learners import Choices, Learner
-from panelrisk.model import CHANCE, LINEAR, MAX_NODES, TREE_MEAN, ModelInput, Node, StoredModel
-from panelrisk.operators.frames import collect_columnar
+from panelrisk.model import CHANCE, LINEAR, SUPPLIED, TREE_MEAN, ModelInput, StoredModel
 from panelrisk.operators.scaling import Scaler
-from panelrisk.operators.scoring import chance_score
+from panelrisk.operators.scoring import chance_score, positive_share
 from panelrisk.schema import LABEL, feature_columns
 from panelrisk.session import scratch_folder
+from panelrisk.sources.trees import tree_fields
 
 # The part of MLlib's saved ensembles that is read back. Python offers no other way to the nodes.
 _SAVED_NODES = """treeID int, nodeData struct<
@@ -29,12 +27,12 @@ _SAVED_NODES = """treeID int, nodeData struct<
 
 @dataclass(frozen=True)
 class Fitted:
-    """An MLlib model together with the inputs and the choices that it was fitted with."""
+    """A Spark ML model together with the inputs and the choices that it was fitted with."""
 
     learner: Learner
     choices: Choices
     inputs: Inputs
-    model: ProbabilisticClassificationModel
+    model: Model
 
     def predict(self, frame: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """Scores unscaled rows: their context and ``carry`` columns, ``y_true`` and ``y_prob``."""
@@ -43,8 +41,7 @@ class Fitted:
     def predict_assembled(self, rows: DataFrame) -> DataFrame:
         """Scores rows of a design."""
         kept = [name for name in rows.columns if name != "features"]
-        probability = vector_to_array(F.col("probability"))[1].alias("y_prob")
-        scored = self.model.transform(rows).select(*kept, probability)
+        scored = self.model.transform(rows).select(*kept, positive_share().alias("y_prob"))
         return scored.withColumnRenamed(LABEL, "y_true")
 
     def coefficients(self) -> dict[str, float]:
@@ -55,83 +52,86 @@ class Fitted:
         """Each feature's share of a tree model's gain."""
         return self._by_feature(self.model.featureImportances)
 
-    def to_stored(
-        self, spark: SparkSession, fill_values: Mapping[str, float] | None = None
-    ) -> StoredModel:
-        """The same model as plain data, which carries its scaling and scores unscaled rows."""
-        name, kind = self.learner.name, self.learner.kind
+    def to_stored(self, spark: SparkSession, as_table: bool = False) -> StoredModel:
+        """The same model in the form that is saved, which scores unscaled rows.
+
+        Trees stay in a node table if they are many, or if ``as_table`` asks for that.
+        """
+        kind, features, terms = self.learner.kind, self.inputs.features, self.inputs.scaler.terms
         weights = self.coefficients() if kind == LINEAR else {}
         inputs = [
-            ModelInput(
-                feature,
-                (fill_values or {}).get(feature),
-                *self.inputs.scaler.terms.get(feature, (0.0, 1.0)),
-                weights.get(feature, 0.0),
-            )
-            for feature in self.inputs.features
+            ModelInput(name, None, *terms.get(name, (0.0, 1.0)), weights.get(name, 0.0))
+            for name in features
         ]
         metadata = {"settings": {**self.learner.defaults, **self.choices}}
         if kind == LINEAR:
-            return StoredModel(name, kind, inputs, self.model.intercept, metadata=metadata)
-        nodes, roots = self._nodes(spark)
-        metadata["importances"] = self.importances()
-        return StoredModel(name, kind, inputs, nodes=nodes, roots=roots, metadata=metadata)
+            fields = {"base_margin": self.model.intercept}
+        elif kind == SUPPLIED:
+            fields = {"classifier": scratch_folder(spark, "classifier")}
+            PipelineModel([self.model]).save(fields["classifier"])
+        else:
+            fields = tree_fields(self._nodes(spark), features, as_table)
+            metadata["importances"] = self.importances()
+        return StoredModel(self.learner.name, kind, inputs, metadata=metadata, **fields)
 
     def _by_feature(self, vector) -> dict[str, float]:
         return dict(zip(self.inputs.features, vector.toArray().tolist(), strict=True))
 
-    def _nodes(self, spark: SparkSession) -> tuple[list[Node], list[int]]:
+    def _nodes(self, spark: SparkSession) -> DataFrame:
+        """The trees as rows of ``sources.trees.NODES``."""
         folder = scratch_folder(spark, "ensemble")
         self.model.save(folder)
         saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/data")
-        flat = saved.selectExpr("treeID AS tree", "nodeData.*").selectExpr(
-            "* EXCEPT (split)",
-            "split.featureIndex AS feature",
-            "get(split.leftCategoriesOrThreshold, 0) AS split_value",
-        )
-        rows = sorted(collect_columnar(flat, MAX_NODES), key=lambda row: (row.tree, row.id))
-        place = {(row.tree, row.id): index for index, row in enumerate(rows)}
-        tree_weights = self.model.treeWeights
-
-        def leaf_value(row) -> float:
-            if self.learner.kind == TREE_MEAN:
-                return row.impurityStats[1] / (sum(row.impurityStats) or 1.0)
+        if self.learner.kind == TREE_MEAN:
+            value = ratio("get(impurityStats, 1)", "impurityStats[0] + get(impurityStats, 1)")
+        else:
             # MLlib's boosted margin is half the log-odds.
-            return 2 * tree_weights[row.tree] * row.prediction
-
-        def node_of(index: int, row) -> Node:
-            if row.leftChild < 0:
-                return Node(0, 0.0, True, index, index, leaf_value(row), row.rawCount)
-            left, right = place[row.tree, row.leftChild], place[row.tree, row.rightChild]
-            # Training sees no nulls, so a null goes where most training rows went.
-            missing_left = rows[left].rawCount >= rows[right].rawCount
-            return Node(row.feature, row.split_value, missing_left, left, right, 0.0, row.rawCount)
-
-        nodes = [node_of(index, row) for index, row in enumerate(rows)]
-        return nodes, [place[tree, 0] for tree in range(len(tree_weights))]
+            value = f"2 * {literal_array(self.model.treeWeights)}[treeID] * prediction"
+        # Training sees no nulls, so a null goes where most rows went. A left child comes next.
+        went_left = "lead(rawCount) OVER (PARTITION BY treeID ORDER BY id)"
+        rooted = saved.selectExpr("treeID", "bigint(treeID) << 32 AS root_id", "nodeData.*")
+        return rooted.selectExpr("*", "leftChild < 0 AS is_leaf").selectExpr(
+            "root_id + id AS node_id",
+            "root_id",
+            "is_leaf",
+            f"nvl(get({literal_array(self.inputs.features)}, split.featureIndex), '') feature_name",
+            "IF(is_leaf, 0D, split.leftCategoriesOrThreshold[0]) AS split_value",
+            f"is_leaf OR 2 * {went_left} >= rawCount AS missing_left",
+            "root_id + IF(is_leaf, id, leftChild) AS left_id",
+            "root_id + IF(is_leaf, id, rightChild) AS right_id",
+            f"IF(is_leaf, {value}, 0D) AS leaf_value",
+            "rawCount AS cover",
+        )
 
 
 def inputs_of(learner: Learner, features: Sequence[str], scaler: Scaler) -> Inputs:
     """What ``learner`` sees of the features."""
     used = tuple(name for name in features if name not in learner.excluded)
-    return Inputs(used, scaler if learner.kind == LINEAR else Scaler())
+    return Inputs(used, scaler if learner.scaled else Scaler())
 
 
 def scaler_for(learners: Sequence[Learner], train: DataFrame) -> Scaler:
     """The scaling of the training rows, if any of the learners needs one."""
-    needed = any(learner.kind == LINEAR for learner in learners)
+    needed = any(learner.scaled for learner in learners)
     return Scaler.fit(train, feature_columns(train)) if needed else Scaler()
 
 
+def prepare(
+    learner: Learner, choices: Choices, design: Design, seed: int, held_out: int | None = None
+) -> tuple[Estimator, tuple[float, float]]:
+    """The estimator that :func:`fit` runs, and the row weights of labels 0 and 1."""
+    negatives, positives = design.counts_without(held_out)
+    negative, positive = weights = learner.weights(negatives, positives)
+    return learner.estimator(choices, negative * negatives + positive * positives, seed), weights
+
+
 def fit(
     learner: Learner, choices: Choices, design: Design, seed: int, held_out: int | None = None
 ) -> Fitted:
     """Fits on the design's rows outside fold ``held_out``, with class weights from those rows."""
-    rows, negatives, positives = design.without(held_out)
-    negative, positive = learner.weights(negatives, positives)
-    estimator = learner.estimator(choices, negative * negatives + positive * positives, seed)
+    estimator, (negative, positive) = prepare(learner, choices, design, seed, held_out)
     weight = f"IF({LABEL} = 1, {literal(positive)}, {literal(negative)}) AS weight"
-    model = estimator.fit(rows.selectExpr(LABEL, "features", weight))
+    model = estimator.fit(design.without(held_out).selectExpr(LABEL, "features", weight))
     return Fitted(learner, choices, design.inputs, model)
 
 

@@ -7,16 +7,12 @@ from dataclasses import dataclass, replace
 from itertools import product
 from typing import Any
 
-from pyspark.ml.classification import (
-    Classifier,
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 
 from panelrisk import clinical
 from panelrisk.learning.design import balanced_weights, ratio_weights
-from panelrisk.model import LINEAR, TREE_MEAN, TREE_SUM
+from panelrisk.model import LINEAR, SUPPLIED, TREE_MEAN, TREE_SUM
 from panelrisk.schema import LABEL
 from panelrisk.settings import TREE_BINS, TrainSettings
 
@@ -35,9 +31,17 @@ def _tree_shape(chosen: Choices) -> dict[str, float]:
     }
 
 
+def _connected(estimator: Estimator, seed: int) -> Estimator:
+    """A copy that is told of the label, the weights and the seed, as far as it takes them."""
+    if isinstance(estimator, Pipeline):
+        return Pipeline(stages=[_connected(stage, seed) for stage in estimator.getStages()])
+    wanted = (_COLUMNS | {"seed": seed}).items()
+    return estimator.copy({estimator.getParam(n): to for n, to in wanted if estimator.hasParam(n)})
+
+
 @dataclass(frozen=True)
 class Learner:
-    """A model family. Only the linear one sees scaled features."""
+    """A model family. It sees all features but the ``excluded``, as they are or ``scaled``."""
 
     name: str
     kind: str
@@ -45,10 +49,30 @@ class Learner:
     grid: Mapping[str, Sequence]
     weights: Callable[[int, int], tuple[float, float]] = balanced_weights
     excluded: tuple[str, ...] = ()
-
-    def estimator(self, choices: Choices, total_weight: float, seed: int) -> Classifier:
-        """The MLlib estimator for the defaults overridden by ``choices``."""
+    scaled: bool = False
+    classifier: Callable[..., Estimator] | None = None
+
+    @classmethod
+    def supplied(
+        cls,
+        name: str,
+        classifier: Callable[..., Estimator],
+        grid: Mapping[str, Sequence],
+        scaled: bool = False,
+    ) -> "Learner":
+        """A family of the caller's own. ``classifier`` takes a point of the ``grid`` as keywords.
+
+        It returns any Spark ML estimator or pipeline that reads the vector ``features``, and whose
+        model adds the vector ``probability`` and can be saved. An estimator's class will do. If it
+        takes row weights, it gets those that balance the classes. Settings must be JSON values.
+        """
+        return cls(name, SUPPLIED, {}, grid, scaled=scaled, classifier=classifier)
+
+    def estimator(self, choices: Choices, total_weight: float, seed: int) -> Estimator:
+        """The Spark ML estimator for the defaults overridden by ``choices``."""
         chosen = {**self.defaults, **choices}
+        if self.kind == SUPPLIED:
+            return _connected(self.classifier(**chosen), seed)
         if self.kind == LINEAR:
             # MLlib averages the loss where the inverse strength multiplies its sum.
             return LogisticRegression(
@@ -75,7 +99,7 @@ class Learner:
     def draw_candidates(self, settings: TrainSettings, seed: int) -> list[dict[str, Any]]:
         """Different points of the grid, in a repeatable random order."""
         grid = dict(self.grid)
-        if "trees" in grid:
+        if self.kind != SUPPLIED and "trees" in grid:
             scale = settings.forest_scale if self.kind == TREE_MEAN else settings.boosting_scale
             grid["trees"] = sorted({math.ceil(scale * trees) for trees in grid["trees"]})
             grid["bins"] = [settings.tree_bins]
@@ -106,6 +130,7 @@ LOGISTIC = Learner(
     LINEAR,
     defaults={"penalty": "l2", "inverse_strength": 1.0, "iterations": 500, "tolerance": 1e-3},
     grid={"penalty": ("l1", "l2"), "inverse_strength": (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)},
+    scaled=True,
 )
 FOREST = Learner(
     "forest",

@@ -10,10 +10,8 @@ LINEAR = "linear"
 TREE_SUM = "tree_sum"
 TREE_MEAN = "tree_mean"
 CHANCE = "chance"
-KINDS = (LINEAR, TREE_SUM, TREE_MEAN, CHANCE)
-
-# Every executor holds a copy of the model. At this size, that takes about 300 MB.
-MAX_NODES = 5_000_000
+SUPPLIED = "supplied"
+KINDS = (LINEAR, TREE_SUM, TREE_MEAN, CHANCE, SUPPLIED)
 
 
 class ModelInput(NamedTuple):
@@ -47,6 +45,14 @@ class Node(NamedTuple):
         return self.left == self.right
 
 
+class NodeTable(NamedTuple):
+    """Trees that stay in a Parquet table of nodes, as ``sources.trees`` writes it."""
+
+    path: str
+    n_trees: int
+    n_nodes: int
+
+
 @dataclass(frozen=True)
 class StoredModel:
     """A model with its ordered inputs and alert threshold.
@@ -58,6 +64,10 @@ class StoredModel:
     - ``tree_sum``: the margin is ``base_margin`` plus the leaves reached.
     - ``tree_mean``: the probability is the mean of the leaves reached.
     - ``chance``: the score is 1 with the probability of ``base_margin``, and otherwise 0.
+    - ``supplied``: the Spark ML pipeline saved at ``classifier`` gives the probability, from each
+      ``(value - center) / spread``. A missing value counts as its ``fill_value`` or ``center``.
+
+    Trees are either listed in ``nodes`` and ``roots``, or lie in a ``node_table`` of any size.
     """
 
     name: str
@@ -68,16 +78,18 @@ class StoredModel:
     roots: Sequence[int] = ()
     threshold: float = DEFAULT_THRESHOLD
     metadata: Mapping[str, Any] = field(default_factory=dict)
+    node_table: NodeTable | None = None
+    classifier: str | None = None
 
     def __post_init__(self) -> None:
         if self.kind not in KINDS:
             raise ValueError(f"Model {self.name} is of unknown kind {self.kind!r}")
         if self.kind != CHANCE and not self.inputs:
             raise ValueError(f"Model {self.name} has no feature list")
-        if self.has_trees and not self.roots:
+        if self.has_trees and not self.n_trees:
             raise ValueError(f"Model {self.name} has no trees")
-        if len(self.nodes) > MAX_NODES:
-            raise ValueError(f"Model {self.name} has more than {MAX_NODES} nodes")
+        if self.kind == SUPPLIED and not self.classifier:
+            raise ValueError(f"Model {self.name} has no classifier")
 
     @property
     def features(self) -> list[str]:
@@ -88,3 +100,13 @@ class StoredModel:
     def has_trees(self) -> bool:
         """Whether this is a tree ensemble."""
         return self.kind in (TREE_SUM, TREE_MEAN)
+
+    @property
+    def n_trees(self) -> int:
+        """How many trees there are, listed or in a table."""
+        return self.node_table.n_trees if self.node_table else len(self.roots)
+
+    @property
+    def n_nodes(self) -> int:
+        """How many nodes there are, listed or in a table."""
+        return self.node_table.n_nodes if self.node_table else len(self.nodes)

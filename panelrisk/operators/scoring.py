@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.functions.alerts import risk_level
 from panelrisk.functions.draws import DEFAULT_SEED, uniform_draw
 from panelrisk.functions.sql import compiled_in_parts, literal, measurement, quoted, sum_of
-from panelrisk.model import CHANCE, LINEAR, TREE_MEAN, Node, StoredModel
+from panelrisk.model import CHANCE, LINEAR, SUPPLIED, TREE_MEAN, ModelInput, StoredModel
 from panelrisk.operators.frames import with_columns
+from panelrisk.operators.traversal import leaf_sum
 from panelrisk.schema import ROW_KEY, require_columns
 
 VERDICT = ("sepsis_probability", "threshold", "alert", "risk_level")
@@ -58,15 +58,19 @@ def with_probability(
         return with_columns(rows, {column: chance_score(rate, seed, keys)})
 
     kept = [quoted(name) for name in rows.columns if name != column]
+    if model.kind == SUPPLIED:
+        classified = PipelineModel.load(model.classifier).transform(_as_vectors(rows, model))
+        return classified.select(*(f"_row.{name}" for name in kept), positive_share().alias(column))
+
     inputs = (f"{measurement(name)} AS _x{index}" for index, name in enumerate(model.features))
     if model.kind == LINEAR:
         total = F.expr(_linear_sum(model))
-    elif len(model.nodes) <= COMPILED_NODES:
+    elif 0 < len(model.nodes) <= COMPILED_NODES:
         total = F.expr(_compiled_leaf_sum(model))
     else:
-        total = _traversed_leaf_sum(rows.sparkSession, model)
+        total = leaf_sum(rows.sparkSession, model, [f"_x{at}" for at in range(len(model.inputs))])
     if model.kind == TREE_MEAN:
-        probability = f"_total / {len(model.roots)}"
+        probability = f"_total / {model.n_trees}"
     else:
         probability = _sigmoid(f"{literal(float(model.base_margin))} + _total")
     summed = rows.selectExpr(*kept, *inputs).withColumn("_total", total)
@@ -78,13 +82,21 @@ def chance_score(rate: str, seed: int, keys: Sequence[str] = ROW_KEY) -> str:
     return f"IF({uniform_draw(keys, 'chance', seed)} < {rate}, 1D, 0D)"
 
 
-def broadcast_nodes(spark: SparkSession, model: StoredModel) -> Broadcast:
-    """Sends the trees, at most ``MAX_NODES``, to all tasks: an array per field, and ``parent``."""
-    nodes = {name: np.array(values) for name, values in zip(Node._fields, zip(*model.nodes))}
-    inner = np.flatnonzero(nodes["left"] != nodes["right"])
-    parent = np.full(len(model.nodes), -1)
-    parent[nodes["left"][inner]] = parent[nodes["right"][inner]] = inner
-    return spark.sparkContext.broadcast(nodes | {"parent": parent})
+def positive_share() -> Column:
+    """The probability of label 1 in what a Spark ML classifier has scored."""
+    return vector_to_array(F.col("probability"))[1]
+
+
+def _as_vectors(rows: DataFrame, model: StoredModel) -> DataFrame:
+    """The ``features``, and all else in ``_row``, where no classifier's column can clash."""
+
+    def value(item: ModelInput) -> str:
+        stand_in = literal(float(item.center if item.fill_value is None else item.fill_value))
+        filled = f"coalesce({measurement(item.name)}, {stand_in})"
+        return f"({filled} - {literal(item.center)}) / {literal(item.spread)}"
+
+    values = F.expr(f"array({', '.join(map(value, model.inputs))})")
+    return rows.select(F.struct("*").alias("_row"), array_to_vector(values).alias("features"))
 
 
 def _sigmoid(margin: str) -> str:
@@ -117,25 +129,3 @@ def _compiled_leaf_sum(model: StoredModel) -> str:
         return f"IF({value} <= {split}, {reached(node.left)}, {reached(node.right)})"
 
     return compiled_in_parts(sum_of([reached(root) for root in model.roots]))
-
-
-def _traversed_leaf_sum(spark: SparkSession, model: StoredModel) -> Column:
-    shared, roots = broadcast_nodes(spark, model), list(model.roots)
-
-    @F.arrow_udf("double")
-    def leaf_sum(*columns: pa.Array) -> pa.Array:
-        feature, split, missing_left, left, right, leaf_value, *_ = shared.value.values()
-        values = np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
-        total = np.zeros(values.shape[1])
-        for root in roots:
-            rows, at = np.arange(total.size), np.full(total.size, root)
-            while rows.size:
-                arrived = left[at] == right[at]
-                total[rows[arrived]] += leaf_value[at[arrived]]
-                rows, at = rows[~arrived], at[~arrived]
-                value = values[feature[at], rows]
-                goes_left = np.where(np.isnan(value), missing_left[at], value <= split[at])
-                at = np.where(goes_left, left[at], right[at])
-        return pa.array(total)
-
-    return leaf_sum(*(f"_x{index}" for index in range(len(model.inputs))))

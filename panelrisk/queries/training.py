@@ -8,6 +8,7 @@ from panelrisk.functions.alerts import DEFAULT_THRESHOLD
 from panelrisk.functions.draws import DEFAULT_SEED
 from panelrisk.functions.sql import literal, look_up
 from panelrisk.learning import design, fitting, transfer, validation
+from panelrisk.learning.discriminant import LinearDiscriminant
 from panelrisk.learning.fitting import fit_all_rows
 from panelrisk.learning.learners import (
     BOOSTED,
@@ -17,14 +18,21 @@ from panelrisk.learning.learners import (
     LOGISTIC,
     Learner,
 )
-from panelrisk.operators import attribution, metrics, scoring
+from panelrisk.operators import attribution, metrics, scoring, traversal
 from panelrisk.operators.frames import keep, local_table, use_all_cores
-from panelrisk.plans import stages, train
+from panelrisk.plans import serve, stages, train
 from panelrisk.schema import LABEL, ROW_KEY
 from panelrisk.session import scratch_folder
 from panelrisk.settings import InputSettings, Settings, TrainSettings
 from panelrisk.sources.models import load_bundle, save_bundle
 from panelrisk.sources.tables import read_features, write_report
+from panelrisk.sources.trees import read_node_table
+
+_SPLITS = ("train", "test")
+
+DISCRIMINANT = Learner.supplied(
+    "discriminant", LinearDiscriminant, {"shrinkage": (0.01, 0.1, 0.5, 0.9)}
+)
 
 
 def _fit_and_score(
@@ -108,6 +116,23 @@ def model_bundle_reload(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def export_tree_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, trees: int = 200
+) -> DataFrame:
+    """Saves the largest forest of the search grid as a table of nodes, and returns that table.
+
+    The bundle goes to ``model``. It is then loaded from there alone, and scores the test rows.
+    """
+    rows, folder = read_features(spark, data_dir), output or scratch_folder(spark, "export")
+    training, test = (use_all_cores(rows, ROW_KEY).where(rows.split == s) for s in _SPLITS)
+    fitted = fit_all_rows(FOREST, training, trees=trees, depth=20, leaf_rows=1)
+    forest = traversal.with_covers(fitted.to_stored(spark, as_table=True), training)
+    save_bundle(spark, forest, f"{folder}/model")
+    reloaded = load_bundle(spark, f"{folder}/model")
+    serve.score_features(test, reloaded, folder)
+    return read_node_table(spark, reloaded.node_table).drop("missing_left")
+
+
 def out_of_fold_scores(spark: SparkSession, data_dir: str, trees: int = 100) -> DataFrame:
     """Scores each training row with boosted trees that were fitted without its patient."""
     rows = read_features(spark, data_dir, "train")
@@ -129,7 +154,9 @@ def logistic_search(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Tries ten penalties and strengths for the logistic model, each on the same five folds."""
-    trials = validation.search(read_features(spark, data_dir, "train"), [LOGISTIC], settings, seed)
+    rows = read_features(spark, data_dir, "train")
+    folder = output or scratch_folder(spark, "search")
+    trials = validation.search(rows, [LOGISTIC], settings, seed, folder)
     results = validation.search_table(spark, trials).selectExpr(
         "candidate_no",
         "get_json_object(settings, '$.penalty') AS penalty",
@@ -138,7 +165,7 @@ def logistic_search(
         "mean_score",
         "is_best",
     )
-    write_report(results, output or scratch_folder(spark, "search"), "search")
+    write_report(results, folder, "search")
     return results
 
 
@@ -151,9 +178,10 @@ def tree_search(
 ) -> DataFrame:
     """Tries random settings for the forest and both boosted families, all on the same folds."""
     rows = read_features(spark, data_dir, "train")
-    trials = validation.search(rows, [FOREST, BOOSTED, BOOSTED_DEEP], settings, seed)
+    folder = output or scratch_folder(spark, "search")
+    trials = validation.search(rows, [FOREST, BOOSTED, BOOSTED_DEEP], settings, seed, folder)
     results = validation.search_table(spark, trials)
-    write_report(results, output or scratch_folder(spark, "search"), "search", ["model_name"])
+    write_report(results, folder, "search", ["model_name"])
     return results
 
 
@@ -186,7 +214,7 @@ def cross_hospital_validation(spark: SparkSession, data_dir: str, trees: int = 1
     That is the deep boosted model without the admission time. A hospital whose training rows lack
     one of the labels gets no model, but is still tested at.
     """
-    splits = (read_features(spark, data_dir, split) for split in ("train", "test"))
+    splits = (read_features(spark, data_dir, split) for split in _SPLITS)
     scored = transfer.transfer_predictions(BOOSTED_DEEP_ABLATED, *splits, trees=trees)
     return transfer.transfer_report(scored)
 
@@ -220,6 +248,27 @@ def train_models(
     )
 
 
+def train_custom_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: TrainSettings = TrainSettings(),
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Takes a linear discriminant through the training job, as any classifier can be taken.
+
+    ``plans.train.train_all`` does the same for every ``Learner.supplied``.
+    """
+    rows, folder = read_features(spark, data_dir), output or scratch_folder(spark, "training")
+    alone = replace(settings, models=(DISCRIMINANT.name,))
+    predictions = train.train_all(rows, folder, alone, seed, supplied=[DISCRIMINANT])
+    chosen = train.load_trained(spark, folder, DISCRIMINANT.name).metadata["settings"]
+    shrinkage = f"{literal(chosen['shrinkage'])} AS shrinkage"
+    return predictions.selectExpr(
+        *ROW_KEY, "split", "fold", shrinkage, "y_true", "y_prob", "threshold", "y_pred"
+    )
+
+
 def run_all_stages(
     spark: SparkSession,
     data_dir: str,

@@ -47,7 +47,7 @@ ARRIVAL = "message_id bigint, received_at timestamp_ntz"
 MONITOR_FEED = f"{ARRIVAL}, {PANEL_KEYS}, {declaration(VARIABLES)}"
 PREDICTIONS = (
     "patient_id string, time_step bigint, iculos int, hospital string, y_true int, "
-    "y_prob double, y_pred int, model_name string, split string"
+    "y_prob double, y_pred int, fold int, model_name string, split string"
 )
 
 

@@ -50,7 +50,8 @@ class TrainSettings:
     ``forest_scale`` and ``boosting_scale`` multiply the tree counts of the search grids. The
     search ranks candidates by ``search_metric``. It regularises boosted trees by trying the least
     rows per leaf in ``boosting_leaf_rows`` and the least gains per split in ``boosting_min_gains``.
-    Trees cut each feature into ``tree_bins`` bins.
+    Trees cut each feature into ``tree_bins`` bins. Finished fits are kept in the folder
+    ``fit_store``, which jobs can share, or else under each job's own output.
     """
 
     models: Sequence[str] = ALL_MODELS
@@ -67,6 +68,7 @@ class TrainSettings:
     threshold_metric: str = "f1"
     thresholds: Sequence[float] = THRESHOLDS
     parallel_fits: int = 8
+    fit_store: str | None = None
 
 
 @dataclass(frozen=True)

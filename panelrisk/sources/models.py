@@ -1,22 +1,25 @@
 """Saving, loading and publishing models.
 
 A model lives either in a *bundle*, a folder with one ``model.json``, or in a *registry*, a folder
-with the tables ``model_cards``, ``model_inputs`` and ``tree_nodes`` for several models. A bundle is
-a single document, so that replacing it can never pair new trees with an old threshold.
+with the tables ``model_cards``, ``model_inputs`` and ``tree_nodes`` for several models. A bundle's
+node table or classifier lies in a new subfolder each time, and ``model.json``, which names it, is
+written last. So replacing a bundle can never pair new trees with an old threshold.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 
 from panelrisk.functions.alerts import DEFAULT_THRESHOLD
 from panelrisk.functions.sql import literal
-from panelrisk.model import KINDS, MAX_NODES, ModelInput, Node, StoredModel
-from panelrisk.operators.frames import collect_columnar, collect_small
+from panelrisk.model import KINDS, TREE_MEAN, TREE_SUM, ModelInput, Node, NodeTable, StoredModel
+from panelrisk.operators.frames import collect_small
 from panelrisk.session import in_parallel
-from panelrisk.sources import storage
+from panelrisk.sources import storage, trees
 from panelrisk.sources.tables import read_table, table_path
 
 # The registry model that answers requests unless another is named.
@@ -27,24 +30,35 @@ _REGISTRY = {
     "model_cards": "model_name string, model_kind string, threshold double, base_margin double",
     "model_inputs": "model_name string, feature_name string, ordinal bigint, fill_value double, "
     "center double, spread double, weight double",
-    "tree_nodes": "model_name string, node_id bigint, root_id bigint, is_leaf boolean, "
-    "feature_name string, split_value double, missing_left boolean, left_id bigint, "
-    "right_id bigint, leaf_value double, cover bigint",
+    "tree_nodes": f"model_name string, {trees.NODES}",
 }
 
 
 def save_bundle(spark: SparkSession, model: StoredModel, folder: str) -> None:
-    """Writes the model with its inputs, scaling, threshold and metadata."""
+    """Writes the model with its inputs, scaling, threshold and metadata. It needs no other file."""
     document = vars(model) | {"inputs": [item._asdict() for item in model.inputs]}
+    if model.node_table:
+        name, nodes = f"nodes-{uuid.uuid4().hex}", trees.read_node_table(spark, model.node_table)
+        copied = trees.write_node_table(nodes, f"{folder}/{name}")
+        document["node_table"] = copied._asdict() | {"path": name}
+    if model.classifier:
+        document["classifier"] = name = f"classifier-{uuid.uuid4().hex}"
+        PipelineModel.load(model.classifier).save(f"{folder}/{name}")
     storage.write_json(spark, f"{folder}/{_BUNDLE_FILE}", document, indent=None)
 
 
 def load_bundle(spark: SparkSession, folder: str) -> StoredModel:
-    """Reads a bundle; fails if the folder has no model or the model no feature list."""
-    document = storage.read_json(spark, f"{folder}/{_BUNDLE_FILE}")
-    inputs = [ModelInput(**item) for item in document.get("inputs", ())]
-    nodes = [Node(*node) for node in document.get("nodes", ())]
-    return StoredModel(**document | {"inputs": inputs, "nodes": nodes})
+    """Reads a bundle; fails if it has no model or no feature list, or has lost nodes."""
+    fields = storage.read_json(spark, f"{folder}/{_BUNDLE_FILE}")
+    fields["inputs"] = [ModelInput(**item) for item in fields.get("inputs", ())]
+    fields["nodes"] = [Node(*node) for node in fields.get("nodes", ())]
+    if table := fields.get("node_table"):
+        fields["node_table"] = table = NodeTable(**table | {"path": f"{folder}/{table['path']}"})
+        if trees.read_node_table(spark, table).count() != table.n_nodes:
+            raise ValueError(f"{table.path} does not hold the model's {table.n_nodes} nodes")
+    if fields.get("classifier"):
+        fields["classifier"] = f"{folder}/{fields['classifier']}"
+    return StoredModel(**fields)
 
 
 def publish(spark: SparkSession, model: StoredModel, folder: str, rule: Mapping[str, Any]) -> None:
@@ -68,22 +82,22 @@ def load_registry(
     spark: SparkSession, folder: str, name: str | None = None, kinds: Sequence[str] = KINDS
 ) -> list[StoredModel]:
     """Loads a registry's models of the given ``kinds``: all of them, or the one called ``name``."""
-    condition = "true" if name is None else f"model_name = {literal(name)}"
 
-    def rows_of(table: str) -> list[tuple]:
-        stored = read_table(spark, folder, table, _REGISTRY[table])
-        return collect_columnar(stored.where(condition), MAX_NODES)
+    def rows_of(table: str, model_name: str | None = name) -> DataFrame:
+        rows = read_table(spark, folder, table, _REGISTRY[table])
+        return rows if model_name is None else rows.where(f"model_name = {literal(model_name)}")
 
-    cards, inputs, nodes = in_parallel(spark, rows_of, _REGISTRY)
-    return [
-        _assemble(
-            card,
-            _inputs_of(card.model_name, inputs),
-            [row for row in nodes if row.model_name == card.model_name],
-        )
-        for card in sorted(cards, key=lambda card: card.model_name)
-        if card.model_kind in kinds
-    ]
+    def assemble(card: tuple) -> StoredModel:
+        own, fields = _inputs_of(card.model_name, inputs), {}
+        if card.model_kind in (TREE_SUM, TREE_MEAN):
+            nodes = rows_of("tree_nodes", card.model_name).drop("model_name")
+            fields = trees.tree_fields(nodes, [item.name for item in own])
+        fields["threshold"] = DEFAULT_THRESHOLD if card.threshold is None else card.threshold
+        return StoredModel(card.model_name, card.model_kind, own, card.base_margin, **fields)
+
+    cards, inputs = in_parallel(spark, collect_small, map(rows_of, ("model_cards", "model_inputs")))
+    wanted = (card for card in cards if card.model_kind in kinds)
+    return in_parallel(spark, assemble, sorted(wanted, key=lambda card: card.model_name))
 
 
 def read_thresholds(spark: SparkSession, folder: str) -> dict[str, float]:
@@ -109,26 +123,3 @@ def _inputs_of(name: str, rows: Sequence[tuple]) -> list[ModelInput]:
         for row in sorted(rows, key=lambda row: (row.ordinal, row.feature_name))
         if row.model_name == name
     ]
-
-
-def _assemble(card: tuple, inputs: Sequence[ModelInput], nodes: Sequence[tuple]) -> StoredModel:
-    nodes = sorted(nodes, key=lambda row: row.node_id)
-    input_at = {item.name: place for place, item in enumerate(inputs)}
-    node_at = {row.node_id: place for place, row in enumerate(nodes)}
-    unlisted = sorted({row.feature_name for row in nodes if not row.is_leaf} - set(input_at))
-    if unlisted:
-        raise ValueError(f"The feature list of model {card.model_name} lacks {', '.join(unlisted)}")
-
-    def node_of(row: tuple) -> Node:
-        test = (0 if row.is_leaf else input_at[row.feature_name], row.split_value, row.missing_left)
-        return Node(*test, node_at[row.left_id], node_at[row.right_id], row.leaf_value, row.cover)
-
-    return StoredModel(
-        name=card.model_name,
-        kind=card.model_kind,
-        inputs=inputs,
-        base_margin=card.base_margin,
-        nodes=[node_of(row) for row in nodes],
-        roots=sorted({node_at[row.root_id] for row in nodes}),
-        threshold=DEFAULT_THRESHOLD if card.threshold is None else card.threshold,
-    )

@@ -64,13 +64,21 @@ def write_table(
 
 
 def write_report(
-    frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+    frame: DataFrame,
+    folder: str,
+    name: str,
+    partition_by: Sequence[str] = (),
+    keep_others: bool = False,
 ) -> None:
-    """Writes the CSV report ``name`` in place of its earlier version. Lists are written as JSON."""
+    """Writes the CSV report ``name`` in place of its earlier version. Lists are written as JSON.
+
+    With ``keep_others``, only the partitions for which ``frame`` has rows are replaced.
+    """
     lists = [column for column, kind in frame.dtypes if kind.startswith("array")]
     flat = with_columns(frame, {column: f"to_json({quoted(column)})" for column in lists})
     writer = flat.write.partitionBy(*partition_by) if partition_by else flat.write
     path = claim(frame.sparkSession, f"{folder}/{name}.csv")
+    writer = writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     writer.csv(path, mode="overwrite", header=True, escape='"')
 
 

@@ -5,8 +5,6 @@ from dataclasses import replace
 from functools import partial
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 import pytest
 
 from panelrisk.learning import fitting, validation
@@ -23,36 +21,6 @@ FEATURES = ["hr", "lactate", "hosp_adm_time", "gender", "ph", "iculos"]
 SMALL_SEARCH = TrainSettings(candidates=2, folds=2, forest_scale=0.1, boosting_scale=0.01)
 
 
-@pytest.fixture(scope="module")
-def cohort() -> pd.DataFrame:
-    """Made-up patients whose pulse and lactate rise with the label. ``ph`` is constant."""
-    draw = np.random.default_rng(13)
-    patient, step = np.divmod(np.arange(1800), 12)
-    label = ((patient % 4 == 0) & (step >= 8)).astype(np.int32)
-    return pd.DataFrame(
-        {
-            "patient_id": [f"p{number}" for number in patient],
-            "hospital": "A",
-            "time_step": step + 1,
-            "split": np.where(patient % 5 == 0, "test", "train"),
-            "hr": np.round(draw.normal(80 + 22 * label, 10)),
-            "lactate": np.round(draw.lognormal(0.3 + 0.7 * label, 0.5), 1),
-            "hosp_adm_time": -np.round(draw.exponential(50, 150))[patient],
-            "gender": (patient % 3 == 0).astype(np.int32),
-            "ph": 7.4,
-            "iculos": draw.integers(1, 50, 1800, dtype=np.int32),
-            "sepsis_label": label,
-        }
-    )
-
-
-@pytest.fixture(scope="module")
-def cohort_dir(spark, cohort, tmp_path_factory) -> str:
-    folder = str(tmp_path_factory.mktemp("cohort"))
-    write_table(spark.createDataFrame(pa.Table.from_pandas(cohort)), folder, "feature_rows")
-    return folder
-
-
 @pytest.mark.parametrize("learner", [LOGISTIC, FOREST, BOOSTED, BOOSTED_DEEP], ids=lambda x: x.name)
 def test_a_learner_generalises_and_its_stored_form_scores_alike(spark, cohort_dir, learner):
     rows = read_features(spark, cohort_dir)

@@ -9,7 +9,7 @@ import pytest
 
 from panelrisk import cli
 from panelrisk.plans import stages
-from panelrisk.queries import ingestion_sql, rehearsals, scoring, training
+from panelrisk.queries import ingestion_sql, scoring, short_runs, training
 from panelrisk.settings import (
     ALL_MODELS,
     EvaluateSettings,
@@ -63,8 +63,8 @@ def test_from_raw_files_to_a_model_that_scores_raw_rows(spark, tmp_path, capsys)
     )
 
 
-def test_a_rehearsal_trains_all_models_and_publishes_a_learner(spark, tmp_path):
-    scored = rehearsals.rehearse_stages(spark, data_dir("sf0.01"), str(tmp_path)).toPandas()
+def test_a_short_run_trains_all_models_and_publishes_a_learner(spark, tmp_path):
+    scored = short_runs.short_stages(spark, data_dir("sf0.01"), str(tmp_path)).toPandas()
     assert {path.name for path in tmp_path.glob("training/models/*")} == set(ALL_MODELS)
     assert set(scored.model_name) < set(ALL_MODELS) - {"baseline"}
     assert auroc(scored.sepsis_label, scored.sepsis_probability) > 0.7
