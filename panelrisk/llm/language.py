@@ -4,15 +4,17 @@ The model is that of A. Joulin et al., "Bag of Tricks for Efficient Text Classif
 It is trained and calibrated on the whole texts of a sample of fixed size. Prediction reads every
 text whole and needs no shuffle.
 
-Every word of a text enters the average, but its weight stops growing after a few occurrences. A
-phrase that is repeated a hundred times would otherwise outvote the prose around it.
+A softmax over languages alone would give every text to one of them. So the model has one more
+class, *noise*, learned from random letters. Probability that goes there lowers a text's score.
 """
 
+import random
+import string
 import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby, islice, pairwise, product
+from itertools import cycle, groupby, islice, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +35,11 @@ from panelrisk.operators.frames import collect_small, local_table, stored
 
 UNDETERMINED = "und"
 
-_MOST_LANGUAGES = 1000
+MOST_LANGUAGES = 1000
+
 _LONGEST_SUBWORD = 4
-_HEAVIEST_WORD = 8
+_NOISE_WORDS = 100
+_LATIN_1_LETTERS = "".join(filter(str.islower, map(chr, range(256))))
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -46,7 +50,7 @@ class Training:
     At most ``sample_rows`` distinct texts are drawn, in equal shares per language. Each of the
     ``steps`` takes ``batch_subwords`` subwords from anywhere in each of ``batch_rows`` texts, which
     bounds the memory that training needs. One in ``calibrate_every`` of the texts is kept out of
-    training to calibrate the scores.
+    training to calibrate the scores. Noise is drawn from each of the ``noise_alphabets`` in turn.
     """
 
     sample_rows: int = 12_000
@@ -57,6 +61,7 @@ class Training:
     batch_rows: int = 64
     batch_subwords: int = 32
     learning_rate: float = 0.5
+    noise_alphabets: tuple[str, ...] = (string.ascii_lowercase, _LATIN_1_LETTERS)
     seed: int = 42
 
 
@@ -65,7 +70,8 @@ class LanguageModel:
     """Subword ``embeddings``, the softmax's ``weights``, and the calibration of its scores.
 
     The logits of a text with ``n`` subwords are scaled by ``sharpness * n / (n + half_length)``,
-    since an average of few subwords deserves less trust.
+    since an average of few subwords deserves less trust. The last class, after all ``languages``,
+    is noise.
     """
 
     languages: tuple[str, ...]
@@ -89,16 +95,22 @@ def train_language_model(
     """Learns from the rows that have a label and a letter, and from none of their other columns.
 
     The model depends on those rows and the seed, not on their order or partitioning. Without any
-    such row it knows no language.
+    such row it knows no language. More than ``MOST_LANGUAGES`` labels are an error, as such a
+    column holds something else.
     """
     languages, labels, sample = _sample(docs, training, text_column, label_column)
     generator = np.random.default_rng(training.seed)
     # Embeddings start at zero, so subwords never seen, as of an unknown script, favour nothing.
     embeddings = np.zeros((1 << training.bucket_bits, training.dimensions), np.float32)
-    weights = generator.normal(0, training.dimensions**-0.5, (training.dimensions, len(languages)))
+    shape = training.dimensions, len(languages) + 1
+    weights = generator.normal(0, training.dimensions**-0.5, shape)
     model = LanguageModel(languages, embeddings, weights.astype(np.float32))
     if not languages:
         return model
+    noise = _noise(max(len(labels) // len(languages), training.calibrate_every), training)
+    noise_rows = enumerate(noise, start=len(labels))
+    sample = sample.union(local_table(docs.sparkSession, noise_rows, "row long, text string"))
+    labels = np.append(labels, [len(languages)] * len(noise))
     held_back = np.arange(1, len(labels) + 1) % training.calibrate_every == 0
     held_back &= np.bincount(labels)[labels] >= training.calibrate_every
     fitted, checked = np.flatnonzero(~held_back), np.flatnonzero(held_back)
@@ -113,20 +125,22 @@ def identify_language(
     """Adds ``lang_pred``, its calibrated probability ``score``, and ``rejected``.
 
     A text is rejected unless its score is above ``min_score``; by default, unless the prediction
-    is more likely right than wrong. A text that is null or has no letter is ``und``, scores 0 and
-    is rejected. A model without languages calls all texts ``und`` and rejects only those. Ties go
-    to the first language by code point. Columns named like the new ones are replaced.
+    is more likely than all other languages and noise together. Every subword of a text counts, as
+    often as it occurs. A text that is null or has no letter is ``und``, scores 0 and is rejected.
+    A model without languages calls all texts ``und`` and rejects only those. Ties go to the first
+    language by code point. Repeated rows each get their answer, an empty table stays empty, and
+    columns named like the new ones are replaced.
     """
     # The model is linear, so tasks can average each subword's logits in place of its embedding.
     logits = model.weights.T @ model.embeddings.T
     model = replace(model, embeddings=model.embeddings[:0])
 
     def identify(texts: pa.Array) -> pa.Array:
-        sums, subwords = _sum_over_subwords(_damp_repeats(texts), logits)
+        sums, subwords = _sum_over_subwords(texts.to_pylist(), logits)
         has_letter = subwords > 0
         best, score, rejected = np.zeros(len(texts), int), np.zeros(len(texts)), ~has_letter
         if model.languages:
-            chances = has_letter[:, None] * model.probabilities(sums, subwords)
+            chances = has_letter[:, None] * model.probabilities(sums, subwords)[:, :-1]
             best, score = has_letter * (1 + chances.argmax(axis=1)), chances.max(axis=1)
             rejected |= score <= min_score
         names = pa.array([UNDETERMINED, *model.languages])
@@ -162,10 +176,14 @@ def subword_buckets(texts: list[str], buckets: int) -> tuple[np.ndarray, np.ndar
     return found, np.searchsorted(kept, bounds_of([len(text) for text in lowered]))
 
 
-def _damp_repeats(texts: pa.Array) -> list[str]:
-    """Each text as a bag of its words, none of them more than ``_HEAVIEST_WORD`` times."""
-    bags = (Counter(text.split()).items() for text in texts.to_pylist())
-    return ["".join([f"{word} " * min(n, _HEAVIEST_WORD) for word, n in bag]) for bag in bags]
+def _noise(count: int, training: Training) -> list[str]:
+    """Texts of random letters, in words of random lengths."""
+    draw, alphabets = random.Random(training.seed), islice(cycle(training.noise_alphabets), count)
+
+    def word(letters: str) -> str:
+        return "".join(draw.choices(letters, k=draw.randint(1, 12)))
+
+    return [" ".join(word(letters) for _ in range(_NOISE_WORDS)) for letters in alphabets]
 
 
 def _sum_over_subwords(texts: list[str], logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -203,7 +221,7 @@ def _sample(
     labelled = labelled.withColumn("draw", uniform(F.lit(training.seed), "text"))
     # Copies share one draw. Counting them would thin a language's sample, or leave it none.
     distinct = labelled.groupBy("label").agg(F.approx_count_distinct("draw"))
-    counts = dict(collect_small(distinct, _MOST_LANGUAGES))
+    counts = dict(collect_small(distinct, MOST_LANGUAGES))
     quota = max(1, training.sample_rows // max(1, len(counts)))
     rates = constant({name: quota / n for name, n in counts.items()}, "map<string, double>")
     texts = stored(labelled.where(F.col("draw") < rates[F.col("label")]).distinct(), "sample")
@@ -222,7 +240,7 @@ def _draw_subwords(sample: DataFrame, batches: np.ndarray, training: Training) -
     """For each row number in ``batches``, random subwords from the whole of that row's text."""
 
     def draw(texts: pa.Array, rows: pa.Array, visits: pa.Array) -> pa.Array:
-        found, bounds = subword_buckets(_damp_repeats(texts), 1 << training.bucket_bits)
+        found, bounds = subword_buckets(texts.to_pylist(), 1 << training.bucket_bits)
         drawn = []
         for (start, stop), row, n in zip(pairwise(bounds), rows.to_pylist(), visits.to_pylist()):
             subwords, generator = found[:, start:stop], np.random.default_rng([training.seed, row])
@@ -274,8 +292,8 @@ def _calibrate(
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            texts = _damp_repeats(chunk["text"])
-            cuts = [(len(text) - 1).bit_length() for text in texts]
+            texts = chunk["text"].to_pylist()
+            cuts = [max(len(text) - 1, 1).bit_length() for text in texts]
             parts = [text[: 2 << k] for text, n in zip(texts, cuts) for k in range(n)]
             sums, subwords = _sum_over_subwords(parts, logits)
             rows = np.repeat(chunk["row"].to_numpy(), cuts)

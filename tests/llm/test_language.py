@@ -1,9 +1,14 @@
 """Language identification on made-up languages that differ in some of their letters."""
 
+import re
+import string
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from panelrisk.llm.language import (
+    MOST_LANGUAGES,
     LanguageModel,
     Training,
     identify_language,
@@ -58,11 +63,40 @@ def test_odd_texts(spark, model):
     assert identify_language(documents(spark, []), model).collect() == []
 
 
-def test_a_repeated_phrase_does_not_outvote_the_prose(spark, model):
-    refrain = f" {prose('refrain', 3, LETTERS['cc'])} ñoq." * 200
-    rows = [(n, prose(n, 150, LETTERS[name]) + refrain, name) for n, name in enumerate(LETTERS)]
-    found = identify_language(documents(spark, rows), model).collect()
-    assert all(row.lang_pred == row.lang and not row.rejected for row in found)
+def test_scores_are_a_plain_average_and_softmax_over_all_subwords(spark, model):
+    def bucket(subword: str) -> int:
+        hashed = 0
+        for letter in subword:
+            hashed = ((hashed ^ hashed >> 15) + ord(letter) + 1) * 0x9E3779B1 % 2**32
+        return max(hashed >> 15, 1)
+
+    texts = [prose(n, 1 + n, "aeinrstl") for n in range(20)] + ["Tal, 7 tal! " * 60 + "mak"]
+    for row in identify_language(documents(spark, enumerate(texts)), model).collect():
+        words = [f"\0{word}\0" for word in re.findall("[a-z]+", row.text.lower())]
+        cuts = (w[at : at + n] for w in words for n in range(1, 5) for at in range(len(w) - n + 1))
+        buckets = [bucket(subword) for subword in cuts if subword != "\0"]
+        trust = model.sharpness * len(buckets) / (len(buckets) + model.half_length)
+        raised = np.exp(trust * model.embeddings[buckets].mean(axis=0, dtype=float) @ model.weights)
+        assert row.lang_pred == model.languages[raised[:-1].argmax()]
+        assert row.score == pytest.approx(raised[:-1].max() / raised.sum(), abs=1e-4)
+
+
+def test_random_letters_are_rejected(spark, model):
+    texts = [prose(n, 5 + n, string.ascii_lowercase) for n in range(200)]
+    found = identify_language(documents(spark, enumerate(texts)), model).toPandas()
+    assert found.rejected.mean() > 0.95 and set(found.lang_pred) <= set(LETTERS)
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = replace(model, embeddings=np.zeros_like(model.embeddings))
+    row = identify_language(documents(spark, [(1, "word")]), undecided).first()
+    assert (row.lang_pred, row.score, row.rejected) == ("aa", 0.25, True)
+
+
+def test_too_many_labels_are_an_error(spark):
+    docs = documents(spark, [(n, "word", str(n)) for n in range(MOST_LANGUAGES + 1)])
+    with pytest.raises(ValueError, match=f"at most {MOST_LANGUAGES}"):
+        train_language_model(docs)
 
 
 def test_calibration_reads_held_back_texts_whole(spark, monkeypatch):
