@@ -12,7 +12,8 @@ This follows A. Arasu and H. Garcia-Molina, "Extracting Structured Data from Web
    same steps as if it were a host, until no family is left.
 
 All pages of a host count, and no task sees more than a share of them. Semantic tags and class
-names mark the furniture whose text varies, and carry pages whose host has too few others.
+names mark the furniture whose text varies, and carry pages whose host has too few others. No name
+can remove the element that holds the main slot.
 """
 
 from collections.abc import Iterable, Iterator
@@ -61,7 +62,9 @@ def extract_main_text(
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined in page order by an empty line. Null or empty HTML, and a page with nothing but
     furniture, give an empty text. A page whose URL is null or has no host is judged on its own.
-    Repeated rows are each returned, ids may be null, and other columns are ignored.
+    Pages of any length are parsed whole. Of two equally heavy slots, the one with more prose on the
+    page is the main one, and then the earlier. Repeated rows are each returned, ids may be null,
+    other columns are ignored, and an empty table gives no rows.
     """
 
     def extract(sources: pa.Array, templates: pa.Array) -> pa.Array:

@@ -13,13 +13,11 @@ from panelrisk.llm.html_tokens import HEADINGS, Block, Element, Page
 _CONTENT_BONUS = 20
 _HEADLINE_BONUS = 3
 
-# A box or list is navigation if links hold more than this share of its characters.
-_LINK_SHARE = 0.6
+_SUBHEADS = HEADINGS[1:]
 
-# A name and a date take no more characters than this.
-_BYLINE_CHARS = 60
+# Text in these names what follows it. It belongs to the article even if every page has it.
+_LABELS = (*_SUBHEADS, "caption", "dt", "summary", "th")
 
-_SUBHEADS = HEADINGS[1:]
 _ROOT = 0
 
 
@@ -94,13 +92,14 @@ class Template:
     """What the pages of a site have in common.
 
     ``constants`` are the text tokens of valid classes. ``repeated`` elements occur a varying
-    number of times and ``fixed`` ones several times but always equally often. ``slots`` maps each
-    slot to the prose that it usually holds.
+    number of times and ``fixed`` ones several times but always equally often. No page lacks the
+    ``required`` ones among the repeated. ``slots`` maps each slot to the prose it usually holds.
     """
 
     constants: frozenset[int]
     repeated: frozenset[int]
     fixed: frozenset[int]
+    required: frozenset[int]
     slots: dict[int, float]
 
     @classmethod
@@ -127,6 +126,7 @@ class Template:
             frozenset(token for row in valid for token in row["order"] if _is_text(token)),
             frozenset(token for token in repeated if token >= 0),
             frozenset(row["token"] for row in tokens if row["fixed"] and row["token"] >= 0),
+            frozenset(t for t, row in repeated.items() if t >= 0 and row["pages"] == site_pages),
             {row["slot"]: row["prose"] / fillings.get(row["slot"], site_pages) for row in slots},
         )
 
@@ -142,7 +142,7 @@ class Template:
                 box = box_of[block.element].token
                 prose[box] += block.prose / (counts[box] if box in records else 1)
         repeated = frozenset(token for token, count in counts.items() if count > 1)
-        return cls(constants, repeated, frozenset(), prose)
+        return cls(constants, repeated, frozenset(), frozenset(), prose)
 
     def to_json(self) -> str:
         """The template as text, for a table."""
@@ -159,14 +159,18 @@ class Template:
         """The prose that this element's slot usually holds, or 0 if it is no slot."""
         return self.slots.get(_slot(element.token, element.nth, self.fixed), 0)
 
-    def importance(self, box: Element) -> float:
-        """A slot's weight with its bonuses. One of many articles is a teaser or a comment."""
-        weight = self.weight(box)
-        if weight and box.in_content:
+    def importance(self, box: Element) -> tuple[bool, float]:
+        """Whether a slot lies in an article with the headline, and then its weight with bonuses.
+
+        One of many articles is a teaser or a comment.
+        """
+        weight, is_declared = self.weight(box), False
+        if weight and box.in_content and not box.is_furniture:
             article = box.nearest_article()
+            is_declared = bool(article and article.has_headline)
             is_listed = article and (article.token in self.repeated or article.token in self.fixed)
-            weight *= 1 if is_listed and not article.has_headline else _CONTENT_BONUS
-        return weight * (_HEADLINE_BONUS if box.has_headline and box.parent else 1)
+            weight *= 1 if is_listed and not is_declared else _CONTENT_BONUS
+        return is_declared, weight * (_HEADLINE_BONUS if box.has_headline and box.parent else 1)
 
     def main_slots(self) -> list[int]:
         """The slots of which a page needs one for the template to fit it."""
@@ -203,17 +207,37 @@ def main_text(page: Page, site: Template | None) -> str:
         return not (block.element.is_furniture or block.token in template.constants)
 
     main = max(page.elements, key=lambda e: (template.importance(e), e.chars - e.link_chars))
+    if main.is_furniture and any(e.in_content and not e.is_furniture for e in page.elements):
+        return main_text(page, replace(template, slots={}))
+    page.clear(main)
     region, dropped = _region(page, template, main), _inserts(page, template, site, main)
-    blocks = [block for block in page.blocks[region.first : region.stop] if is_wanted(block)]
+    blocks = [b for b in page.blocks[region.first : region.stop] if not b.element.is_furniture]
     if region.parent and not region.has_headline:
         blocks = _opening(page, region, is_wanted) + blocks
-    blocks = [block for block in blocks if block.element not in dropped]
+    blocks = _without_constants([b for b in blocks if b.element not in dropped], template)
     # A last heading in a box of its own names a list, as of comments, that this page leaves empty.
     while blocks and (last := blocks[-1].element).tag in _SUBHEADS and last.nearest_box() != main:
         blocks.pop()
     return "\n\n".join(block.text for block in blocks)
 
 
+def _without_constants(blocks: Sequence[Block], template: Template) -> list[Block]:
+    """Leaves out the template's own text, except for labels of article text that follows them."""
+    kept = []
+    for block in reversed(blocks):
+        is_own = block.token not in template.constants
+        if is_own or (block.element.tag in _LABELS and kept and _labels(block, kept[-1])):
+            kept.append(block)
+    return kept[::-1]
+
+
+def _labels(label: Block, following: Block) -> bool:
+    """Whether a block lies in the box of the label before it, and starts no section as high."""
+    starts_anew = following.element.tag in HEADINGS and following.element.tag <= label.element.tag
+    box = next(e for e in label.element.lineage() if e.is_box and e.stop - e.first > 1)
+    return not starts_anew and box in following.element.lineage()
+
+
 def _opening(page: Page, body: Element, is_wanted: Callable[[Block], bool]) -> list[Block]:
     """The headline of a ``body`` that holds none, and what stands between the two.
 
@@ -241,61 +265,85 @@ def _region(page: Page, template: Template, main: Element) -> Element:
     A box like the main one continues it if it weighs half as much, or if it stands beside it under
     the same name and holds paragraphs. A box with the headline is continued only by its siblings.
     """
-    half = template.weight(main) / 2
+    half, sections = template.weight(main) / 2, _sections(page, main)
     with_paragraphs = {element.parent for element in page.elements if element.tag == "p"}
 
     def continues(box: Element) -> bool:
+        if box.token != main.token:
+            return False
         if box.parent is not main.parent:
             return template.weight(box) >= half and not main.has_headline
         return template.weight(box) >= half or (bool(box.words) and box in with_paragraphs)
 
-    fillings = [box for box in page.elements if box.token == main.token and continues(box)]
+    fillings = [box for box in page.elements if box in sections or continues(box)]
     first, stop = fillings[0].first, fillings[-1].stop
     around = (main.nearest_article() or main).lineage()
     unique = (element for element in around if element.token not in template.repeated)
     return next(element for element in unique if element.first <= first and stop <= element.stop)
 
 
+def _sections(page: Page, main: Element) -> set[Element]:
+    """If the main slot is a section under a headline, all beside it that begin as it does."""
+
+    def form(box: Element) -> tuple:
+        return box.parent, box.tag, box.first < box.stop and page.blocks[box.first].element.tag
+
+    parent, _, lead = wanted = form(main)
+    if lead not in _SUBHEADS or not (parent and parent.parent and parent.has_headline):
+        return set()
+    return {box for box in page.elements if form(box) == wanted}
+
+
 def _is_signed(page: Page, box: Element) -> bool:
-    """Whether a box has no heading, and a short line above its prose or in a box below it."""
+    """Whether a box has no heading, and begins or ends with a bare line that is no sentence."""
     if box.stop - box.first < 2 or page.blocks[box.first].element.tag in HEADINGS:
         return False
-    first, last = page.blocks[box.first], page.blocks[box.stop - 1]
-    bylines = [first, last] if last.element.is_box else [first]
-    return any(len(block.text) <= _BYLINE_CHARS for block in bylines)
+    ends = page.blocks[box.first], page.blocks[box.stop - 1]
+    return any(block.element.is_box and not block.text.endswith((".", "?", "!")) for block in ends)
 
 
 def _inserts(page: Page, template: Template, site: Template | None, main: Element) -> set[Element]:
-    """The elements in boxes beside the main slot that carry a constant label or are all links.
+    """The unmarked elements that are no part of the article. None lies amid the main slot's prose.
 
-    Comments go too, with the box that lists them. They are articles inside the main one, or
-    signed, repeated boxes after its prose. Prose that is in no box at all ends where the ``site``
-    has its next slot.
+    Comments go with the box that lists them. They are articles inside the main one, or signed,
+    repeated boxes after its prose that some pages lack. An ``<article>`` loses nothing else.
+    Without one, boxes go that are all links, or that carry a constant label and are no section.
+    Prose that is in no box at all ends where the ``site`` has its next slot.
     """
-    around_main, article = set(main.lineage()), main.nearest_article()
-    own = (
-        at
-        for at, block in reversed(list(enumerate(page.blocks)))
-        if block.token not in template.constants and block.element.nearest_box().token == main.token
-    )
-    end = next(own, len(page.blocks))
+    article, sections = main.nearest_article(), _sections(page, main)
+
+    def is_own(block: Block) -> bool:
+        box = block.element.nearest_box()
+        is_main = box is main or (box.token == main.token and not main.has_headline)
+        return is_main and block.token not in template.constants and not block.element.is_links
+
+    own = [at for at, block in enumerate(page.blocks) if is_own(block)] or [len(page.blocks)]
     labelled = {b.element.nearest_box() for b in page.blocks if b.token in template.constants}
-    foreign = {box for box in labelled if box.token != main.token or main.has_headline}
-    for element in page.elements:
-        if article and element.tag == "article" and element.parent.nearest_article() is article:
-            foreign |= {element, element.parent.nearest_box()}
-        elif element.tag != "div" or element.first <= end:
-            continue
-        elif element.token in template.repeated:
-            if _is_signed(page, element):
-                foreign |= {element, element.parent.nearest_box()}
-        elif site and main.parent is None and site.weight(element):
-            foreign.add(element)
-    dropped = set()
+
+    def is_comment(element: Element) -> bool:
+        if article and element.tag == "article":
+            return element.parent.nearest_article() is article
+        is_optional = element.token in template.repeated and element.token not in template.required
+        is_after = element.tag == "div" and element.first > own[-1]
+        return is_after and is_optional and _is_signed(page, element)
+
+    def is_foreign(element: Element) -> bool:
+        if article or element.tag in ("section", "td") or element in sections:
+            return False
+        is_menu = element.is_links and (element.is_box or element.tag in menu_lists)
+        has_label = element in labelled and (element.token != main.token or main.has_headline)
+        is_next_slot = site and not main.parent and element.first > own[-1] and site.weight(element)
+        return bool(is_menu or has_label or (is_next_slot and element.token not in site.repeated))
+
+    # A list of links in the main slot's own box is its content, unless that box is the whole page.
+    menu_lists = () if main.parent else ("ul", "ol")
+    comments = set(filter(is_comment, page.elements))
+    comments |= {comment.parent.nearest_box() for comment in comments}
+    around_main, dropped = set(main.lineage()), set()
     for element in page.elements:
-        is_list = element.tag in ("ul", "ol") or (element.is_box and element.tag != "td")
-        is_links = is_list and element.link_chars > _LINK_SHARE * element.chars
-        is_spared = element in around_main or element.has_headline
-        if element.parent in dropped or ((is_links or element in foreign) and not is_spared):
+        is_amid = own[0] < element.first and element.stop <= own[-1]
+        is_spared = is_amid or element in around_main or element.has_headline
+        goes = not is_spared and (element in comments or is_foreign(element))
+        if goes or element.parent in dropped:
             dropped.add(element)
     return dropped

@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Set
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -45,7 +46,8 @@ _ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
-# Tags, and words in a class, id or role, with which authors mark what surrounds an article.
+# Tags, and the nouns of class names, ids and roles, with which authors mark what surrounds an
+# article. A name's noun is its last word, but for words that only describe the layout.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts alertdialog aside banner breadcrumb
@@ -54,6 +56,11 @@ _FURNITURE_WORDS = frozenset(
     pager pagination popup promo recommended related replies reply respond search share sharing
     side sidebar signup skip social sponsor sponsored subscribe toolbar topbar""".split()
 )
+_LAYOUT_WORDS = frozenset(
+    """area bar block body bottom box buttons column container content form inner item items left
+    link links list main outer panel posts primary right row secondary section slot stories text top
+    unit widget widgets wrap wrapper""".split()
+)
 _HEADER_WORDS = frozenset(("head", "header"))
 _ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
 
@@ -69,15 +76,18 @@ _MODIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)-\S*")
 _NAME_WORD = re.compile(r"(?<![0-9])(?:[A-Z]?[a-z]++|[A-Z]++)(?![0-9]+[a-z])")
 _SERIAL = re.compile(r"(?<=[-_])[0-9]+|[0-9]{3,}")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{32,};?")
+_LETTER_OR_DIGIT = re.compile(r"\w")
 
-_WRAPPER_CHARS = 200
+# To a site's template, prose that only a name or a form marks as furniture counts this much less.
+_DOUBT = 50
 
 
 @dataclass(eq=False)
 class Element:
     """An element, with the blocks ``first`` to just before ``stop`` and their characters.
 
-    ``words`` are those of its class, role and id.
+    ``words`` are those of its class, role and id. It ``is_apart`` if it or an element around it is
+    hidden or has a furniture tag. If it only ``is_suspect``, it may yet prove to wrap the article.
     """
 
     tag: str
@@ -89,8 +99,10 @@ class Element:
     stop: int = 0
     chars: int = 0
     link_chars: int = 0
+    is_links: bool = True
     has_headline: bool = False
     in_content: bool = False
+    is_apart: bool = False
     is_suspect: bool = False
     is_furniture: bool = False
 
@@ -128,6 +140,12 @@ class Block(NamedTuple):
         """Its characters outside links, or none if it is marked as furniture."""
         return 0 if self.element.is_furniture else len(self.text) - self.link_chars
 
+    @property
+    def weight(self) -> int:
+        """What it adds to its slot. Suspect text counts too, so a template can overrule a name."""
+        is_doubted = self.element.is_furniture and not self.element.is_apart
+        return (len(self.text) - self.link_chars) // _DOUBT if is_doubted else self.prose
+
 
 class Page:
     """A parsed page.
@@ -154,6 +172,14 @@ class Page:
         while self._open:
             self._pop()
         self._mark_furniture()
+        self.clear(max(self.elements, key=self._claims().get))
+
+    def clear(self, article: Element) -> None:
+        """Lifts the suspicion from this element and those around it."""
+        if article.is_furniture:
+            for element in article.lineage():
+                element.is_suspect = False
+            self._mark_furniture()
 
     def identity(self) -> int:
         """A hash that pages with the same article share, whatever surrounds it."""
@@ -164,7 +190,7 @@ class Page:
     def weights(self) -> list[int]:
         """For each token, the prose of a text, 1 for the start of a box, and otherwise 0."""
         return [
-            part.prose if isinstance(part, Block) else int(part is not None and part.is_box)
+            part.weight if isinstance(part, Block) else int(part is not None and part.is_box)
             for part in self.parts
         ]
 
@@ -202,13 +228,17 @@ class Page:
         self._pieces.append(text)
         if self._link_depth:
             self._link_chars += len(text.strip())
+        elif _LETTER_OR_DIGIT.search(text):
+            self._open[-1].is_links = False
 
     def _start_inline(self, tag: str, attributes: str) -> None:
         if self._muting_count:
             self._muting_count += tag == self._muting_tag
             return
-        _, words, is_hidden = _describe(attributes, self._open[-1].tag)
-        is_marked = not _FURNITURE_WORDS.isdisjoint(words) and not self._open_tags["pre"]
+        *_, nouns, is_hidden = _describe(attributes, self._open[-1].tag)
+        # Within a sentence, a name says what the words are about, and not what they are for.
+        in_prose = not self._open[-1].is_box or any(map(str.strip, reversed(self._pieces)))
+        is_marked = not in_prose and not _FURNITURE_WORDS.isdisjoint(nouns)
         if tag in _UNREAD or is_hidden or is_marked:
             self._muting_tag, self._muting_count, self._muting_depth = tag, 1, len(self._open)
         elif tag == "a" and "href" in attributes.lower():
@@ -219,17 +249,17 @@ class Page:
             self._pop()
         self._end_block()
         parent = self._open[-1]
-        name, words, is_hidden = _describe(attributes, tag)
+        name, words, nouns, is_hidden = _describe(attributes, tag)
         element = Element(tag, _hash(f"{tag} {name}", parent.token), parent, words)
         is_main = tag == "main" or words == {"main"}
-        is_header = tag == "header" or not _HEADER_WORDS.isdisjoint(words)
+        is_header = tag == "header" or not _HEADER_WORDS.isdisjoint(nouns)
         heads_article = parent.in_content or not _ARTICLE_WORDS.isdisjoint(words | parent.words)
         element.has_headline = is_main or tag == "h1"
         element.in_content = parent.in_content or is_main or tag == "article"
-        element.is_furniture = is_hidden or tag in _FURNITURE_TAGS
+        element.is_apart = parent.is_apart or is_hidden or tag in _FURNITURE_TAGS
         element.is_suspect = (
             tag == "form"
-            or not _FURNITURE_WORDS.isdisjoint(words)
+            or not _FURNITURE_WORDS.isdisjoint(nouns)
             or (is_header and not heads_article)
         )
         self._push(element)
@@ -267,6 +297,7 @@ class Page:
         if parent := element.parent:
             parent.chars += element.chars
             parent.link_chars += element.link_chars
+            parent.is_links &= element.is_links
             parent.has_headline |= element.has_headline
         if len(self._open) < self._link_depth:
             self._link_depth = 0
@@ -287,32 +318,57 @@ class Page:
         self._pieces, self._link_chars = [], 0
 
     def _mark_furniture(self) -> None:
-        """A suspect element is furniture unless it wraps all text, or most and a headline."""
-        root = self.elements[0]
-        most = max(_WRAPPER_CHARS, (root.chars - root.link_chars) / 2)
         for element in self.elements[1:]:
-            may_wrap = element.has_headline or element.chars == root.chars
-            is_wrapper = may_wrap and element.chars - element.link_chars > most
-            if element.parent.is_furniture or (element.is_suspect and not is_wrapper):
-                element.is_furniture = True
+            marks = element.is_apart, element.is_suspect, element.parent.is_furniture
+            element.is_furniture = any(marks)
+
+    def _claims(self) -> dict[Element, tuple[int, bool]]:
+        """How plainly the markup names each element as the article. Among equals, the unmarked win.
+
+        No length enters this, so a short article in a misnamed wrapper counts like a long one.
+        """
+        rank = dict.fromkeys(self.elements, 0)
+        articles = [e for e in self.elements if e.tag == "article" and not e.is_apart]
+        if len(articles) == 1:
+            rank[articles[0]] = 1
+        has_rival = any(block.prose for block in self.blocks)
+        for heading, body in pairwise(block.element for block in self.blocks):
+            if heading.tag not in HEADINGS or body.tag in HEADINGS or body.is_links:
+                continue
+            if heading.tag == "h1" and not any(map(_is_banner, heading.lineage())):
+                rank[heading] = 4
+            elif [heading.nearest_article()] == articles:
+                rank[heading] = 3
+            elif not (heading.is_furniture and has_rival):
+                rank[heading] = 2
+        rank |= {e: 5 for e in self.elements if e.in_content and e.has_headline}
+        rank |= {e: 6 for e in self.elements if e.in_content and e.tag == "h1"}
+        return {e: (0 if e.is_apart else n, not e.is_furniture) for e, n in rank.items()}
+
+
+def _is_banner(element: Element) -> bool:
+    names = element.words | {element.tag}
+    return element.is_suspect and not names.isdisjoint({*_HEADER_WORDS, "banner", "masthead"})
 
 
 def _hash(text: str, seed: int) -> int:
     return xxh3_64_intdigest(text.encode(), seed) >> 2 << 1
 
 
-def _describe(attributes: str, block_tag: str) -> tuple[str, set[str], bool]:
-    """An element's name without serial numbers, the words that label it, and if it is hidden.
+def _describe(attributes: str, block_tag: str) -> tuple[str, set[str], set[str], bool]:
+    """An element's name without serial numbers, its words and nouns, and whether it is hidden.
 
-    An id on or in a heading repeats its text, as in ``side-effects``, and so labels nothing.
+    The noun of ``ad-slot`` is ``ad``, and that of ``side-effects`` is ``effects``. An id on or in
+    a heading repeats its text, and so labels nothing.
     """
     if not attributes:
-        return "", set(), False
+        return "", set(), set(), False
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     keys = ("class", "role") if block_tag in HEADINGS else ("class", "role", "id")
-    names = " ".join(values.get(key, "") for key in keys).split()
-    if not names:
-        return "", set(), is_hidden
-    words = _NAME_WORD.findall(_MODIFIER.sub("", " ".join(names)))
-    return _SERIAL.sub("", names[0]), {word.lower() for word in words}, is_hidden
+    names, words, nouns = " ".join(values.get(key, "") for key in keys).split(), set(), set()
+    for name in names:
+        parts = [word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", name))]
+        words.update(parts)
+        nouns.update([word for word in parts if word not in _LAYOUT_WORDS][-1:])
+    return _SERIAL.sub("", names[0]) if names else "", words, nouns, is_hidden

@@ -1,12 +1,15 @@
 """Recovering known articles from pages. All sites and broken markup are made up for the tests."""
 
+import re
+from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from panelrisk.llm.html_extraction import extract_main_text
+from panelrisk.llm import html_extraction
+from panelrisk.llm.html_extraction import Evidence, extract_main_text
 from panelrisk.llm.html_templates import Arrangement, Classes, main_text
 from panelrisk.llm.html_tokens import Page
 from panelrisk.operators.frames import local_table
@@ -153,6 +156,62 @@ def test_articles_come_back_exactly_from_misleading_markup(spark):
     assert not {row.url for row in found if row.text != wanted[row.url]}
 
 
+# Articles, in square brackets, of which every word must stay. Each {} is a text of its own.
+WHOLE = {
+    "in-a-form": "<p>Imprint</p><form>[<article><h1>{}</h1><p>{}</p></article>]</form>",
+    "untitled-in-a-form": "<p>Imprint</p><form>[<article><p>{}</p></article>]</form>",
+    "misnamed-wrapper": """<div class="layout sidebar-right">[<article><h1>{}</h1><p>{}</p>
+        </article>]</div><div class="x">{long}</div>""",
+    "interview": """[<article><h1>{}</h1><p>{} {} {}</p>{questions}</article>]""",
+    "linked-list": """[<div><h1>{}</h1><p>{}</p><ul><li><a href=x>{}</a><li><a href=y>{}</a></ul>
+        <p>{}</p><ol><li><a href=z>{}</a></ol></div>]""",
+    "fixed-sections": """[<article><h1>{}</h1><section class="a"><h2>Abstract</h2><p>{}</section>
+        <div class="b"><h2>Methods</h2><p>{}</div><div class="c"><h2>Results</h2><p>{} {}</div>]""",
+    "fixed-sections-unmarked": """[<div><h1>{}</h1><div class="a"><h2>Abstract</h2><p>{}</div>
+        <div class="b"><h2>Methods</h2><p>{} {} {} {}</div><div class="c"><h2>Results</h2><p>{}]""",
+    "recurring-labels": """[<div><h1>{}</h1><h2>Ingredients</h2><ul><li>{}</ul><h2>Method</h2>
+        <h3>First</h3><p>{}</p><dl><dt>Time<dd>{}</dl>]<h2>More from us</h2></div>""",
+    "misleading-names": """[<article><h1>{}</h1><p>{} <span class="share-price">{}</span> {}
+        <p><b class="market-share">{}</b> {}<section id="side-effects"><p>{}</section>]
+        <div class="share-buttons">{}</div></article>""",
+}
+
+
+def test_no_length_and_no_name_costs_an_article_its_text(spark):
+    rows, wanted = [], {}
+    for (name, layout), words, n in product(WHOLE.items(), (3, 60), range(12)):
+        url = f"http://{name}-{words}.example/{n}"
+        texts = [prose(f"{url} {k}", words) for k in range(24)]
+        turns = [f"<b>{prose(text, 2)}</b><p>{text}</p>" for text in texts[-2 - n % 3 :]]
+        source = layout.format(*texts, long=prose(url, 3000), questions=each("div", turns))
+        rows.append((len(rows), url, re.sub(r"[][]", "", source)))
+        wanted[url] = re.sub("<.*?>", " ", re.search(r"(?s)\[(.*)]", source)[1]).split()
+    found = extract_main_text(local_table(spark, rows, PAGES)).collect()
+    assert not {row.url for row in found if row.text.split() != wanted[row.url]}
+
+
+def test_a_sites_template_overrules_a_misleading_name(spark):
+    layout = '<title>Page {}</title><p>About us</p><div class="page-sidebar"><p>{}</p></div>'
+    texts = [prose(n, 40) for n in range(5)]
+    rows = [(n, f"http://a.example/{n}", layout.format(n, text)) for n, text in enumerate(texts)]
+    found = sorted(extract_main_text(local_table(spark, rows, PAGES)).collect())
+    assert [row.text for row in found] == texts
+    assert main_text(Page(rows[0][2]), None) == "About us"
+
+
+def test_classes_equal_a_plain_grouping_by_occurrence_vector(spark):
+    sources = [unmarked_site(n, prose(n, 3), [prose(-n, 9)] * (1 + n % 3)) for n in range(15)]
+    counts, wanted = [Counter(Page(source).tokens) for source in sources], defaultdict(set)
+    for token in set().union(*counts):
+        if sum(token in page for page in counts) >= Evidence().min_pages:
+            wanted[tuple(page[token] for page in counts)].add(token)
+    pages = local_table(spark, [(1, "http://a.example", source) for source in sources], PAGES)
+    skeletons = html_extraction._skeletons(pages.repartition(4), "url", "html")
+    tokens = html_extraction._shared_tokens(skeletons.selectExpr("*", "host family"), Evidence())
+    found = tokens.groupBy("vector").agg({"token": "collect_set"}).collect()
+    assert sorted(sorted(row[1]) for row in found) == sorted(map(sorted, wanted.values()))
+
+
 @pytest.mark.parametrize(
     ("source", "wanted"),
     [
