@@ -11,7 +11,7 @@ No text is shuffled but those of two bounded samples, and scoring needs no shuff
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from panelrisk.llm.tables import column, text_of, with_fields
 from panelrisk.llm.terms import Counts, best_terms, telling_terms, word_terms
 from panelrisk.llm.voters import (
     LEXICONS,
-    MOST_REPEATS,
+    PATTERN_PRIORS,
     PATTERNS,
     RATES,
     Signs,
@@ -47,14 +47,20 @@ class Supervision:
     classifier from as many likely toxic and as many likely clean texts. Each takes in
     ``candidate_terms`` terms at a time, until no other reaches ``min_evidence`` on the toxic texts
     still unexplained. The terms that explain them are dealt to ``learned_lexicons`` voters.
-    ``penalty`` is the L1 penalty on the classifier's summed log loss.
+    While terms are picked, a text gives each at most ``most_repeats`` hits, so that a repeated line
+    proves little; scoring counts all. ``penalty`` is the L1 penalty on the classifier's summed log
+    loss. A pattern's entry in ``pattern_priors``, or a half, weighs like ``prior_texts`` texts, so
+    a pattern counts even if the corpus never shows it, and enough texts can overrule it.
     """
 
     sample_rows: int = 3000
     candidate_terms: int = 2048
     min_evidence: float = 12.0
     learned_lexicons: int = 4
+    most_repeats: int = 3
     penalty: float = 0.5
+    pattern_priors: Mapping[str, float] = field(default_factory=PATTERN_PRIORS.copy)
+    prior_texts: float = 20.0
     steps: int = 500
     seed: int = 42
 
@@ -109,7 +115,7 @@ def train_toxicity_model(
     _, candidates = _explain(pupils, supervision)
     readers = Voters(terms, patterns, candidates)
     rows, features = _gather(pupils, readers, lambda signs: signs.features())
-    weights, bias = _fit_classifier(features, rows, readers.n_features, supervision)
+    weights, bias = _fit_classifier(features, rows, readers, supervision)
     return ToxicityModel(readers, label_model, weights, bias)
 
 
@@ -169,16 +175,17 @@ def _explain(examples: DataFrame, supervision: Supervision) -> tuple[np.ndarray,
     texts that a lexicon leaves unexplained supply the next batch, until they have no term to add.
     """
     batch, least = supervision.candidate_terms, supervision.min_evidence
-    terms = best_terms(telling_terms(examples.withColumn("wanted", F.lit(MOST_REPEATS))), batch)
+    repeats = supervision.most_repeats
+    terms = best_terms(telling_terms(examples.withColumn("wanted", F.lit(repeats))), batch)
     while True:
         counters = Voters({}, {}, terms)
         rows, counts = _gather(examples, counters, lambda signs: signs.terms)
         terms, is_toxic = counters.vocabulary.terms, rows["label"] > 0.5
-        lexicon, wanted = learn_lexicon(terms, counts, rows["n_words"], is_toxic, least)
+        lexicon, wanted = learn_lexicon(terms, counts, rows["n_words"], is_toxic, least, repeats)
         if not wanted.any() or not rows["n_words"][~is_toxic].any():
             return lexicon, terms
         known = local_table(examples.sparkSession, zip(terms.tolist()), "term long")
-        evident = _evident_terms(examples, rows, wanted, least)
+        evident = _evident_terms(examples, rows, wanted, supervision)
         more = best_terms(evident.join(F.broadcast(known), "term", "anti"), batch)
         if not len(more):
             return lexicon, terms
@@ -186,7 +193,7 @@ def _explain(examples: DataFrame, supervision: Supervision) -> tuple[np.ndarray,
 
 
 def _evident_terms(
-    examples: DataFrame, rows: Mapping[str, np.ndarray], wanted: np.ndarray, min_evidence: float
+    examples: DataFrame, rows: Mapping[str, np.ndarray], wanted: np.ndarray, limits: Supervision
 ) -> DataFrame:
     """The telling terms that reach ``min_evidence`` on the examples with hits still ``wanted``."""
     is_clean = rows["label"] <= 0.5
@@ -196,10 +203,10 @@ def _evident_terms(
     def evidence(in_toxic: pa.Array, in_clean: pa.Array) -> pa.Array:
         return pa.array(evidence_of(in_toxic.to_numpy(), in_clean.to_numpy(), *words))
 
-    needs = zip(rows["draw"].tolist(), np.where(is_clean, MOST_REPEATS, wanted).tolist())
+    needs = zip(rows["draw"].tolist(), np.where(is_clean, limits.most_repeats, wanted).tolist())
     counted = local_table(examples.sparkSession, needs, "draw long, wanted int").where("wanted > 0")
     telling = telling_terms(examples.join(F.broadcast(counted), "draw"))
-    return telling.where(evidence("marked_hits", "plain_hits") >= min_evidence)
+    return telling.where(evidence("marked_hits", "plain_hits") >= limits.min_evidence)
 
 
 def _vote_pattern(voters: Voters) -> Column:
@@ -262,12 +269,14 @@ def _margins(features: Counts, weights: np.ndarray, rows: int) -> np.ndarray:
 
 
 def _fit_classifier(
-    features: Counts, rows: Mapping[str, np.ndarray], width: int, supervision: Supervision
+    features: Counts, rows: Mapping[str, np.ndarray], voters: Voters, supervision: Supervision
 ) -> tuple[np.ndarray, float]:
     """Logistic regression on probabilistic labels, by projected gradient steps scaled as in Adam.
 
     Weights are never negative, so harmless words cannot be added to cancel an insult.
     """
+    width, patterns, matched = voters.n_features, list(voters.pattern_columns.values()), np.log(2)
+    believed = [supervision.pattern_priors.get(name, 0.5) for name in voters.pattern_columns]
     labels, importance = rows["label"], rows["weight"] / rows["weight"].min(initial=np.inf)
     prior = (importance @ labels + 0.01) / (importance.sum() + 1)
     parameters = np.append(np.zeros(width), np.log(prior / (1 - prior)))
@@ -277,6 +286,8 @@ def _fit_classifier(
         errors = importance * (logistic(margins) - labels)
         slopes = np.bincount(features.columns, features.values * errors[features.rows], width)
         gradient = np.append(slopes + supervision.penalty, errors.sum())
+        alone = logistic(parameters[-1] + matched * parameters[patterns])
+        gradient[patterns] += supervision.prior_texts * matched * (alone - believed)
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.95 * energy + 0.05 * gradient**2
         pace = 0.2 * (1 - step / supervision.steps)
         parameters -= pace * momentum / (np.sqrt(energy) + 1e-9)

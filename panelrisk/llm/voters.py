@@ -1,6 +1,7 @@
 """Cheap, noisy signs of abusive text: word lists, patterns, and lists learned from examples."""
 
 from collections.abc import Mapping, Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -30,15 +31,15 @@ PATTERNS = {
     "masked_profanity": r"(?i)\b(?:f[*#@]+c?k|sh[*!1]t|b[*!1]tch|a[$*]{2}hole|[i1]d[i1]0t)",
 }
 
+# How likely a text is to be toxic if it matches this pattern and shows no other sign.
+PATTERN_PRIORS = {"name_calling": 0.4, "dismissal": 0.5, "threat": 0.9, "masked_profanity": 0.6}
+
 # Voters on the hits of all lexicons together: so many at least, and one in so many words.
 RATES = {"some_hits": (1, 500), "repeated_hits": (2, 250), "dense_hits": (2, 100)}
 
 # A classifier's rates are counted per passage of so many words.
 _PASSAGE_WORDS = 200
 
-# A text counts at most this often for one term, so that a repeated line proves little.
-MOST_REPEATS = 3
-
 
 class Signs(NamedTuple):
     """What a chunk of texts shows: counts of terms, hits per lexicon, and matches per pattern.
@@ -89,6 +90,7 @@ class Voters:
         for member, terms in zip(self._members, lexicons.values()):
             member[:] = np.isin(self.vocabulary.terms, terms)
         self._members[-1] = self._members.any(axis=0)
+        self.pattern_columns = dict(zip(patterns, count(2 * len(self._members))))
         self.n_features = 2 * len(self._members) + len(patterns) + len(self.vocabulary.terms)
 
     def read(self, texts: pa.Array) -> Signs:
@@ -129,16 +131,17 @@ def learn_lexicon(
     n_words: np.ndarray,
     is_toxic: np.ndarray,
     min_evidence: float,
+    most_repeats: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ``terms`` that explain the toxic examples, best first, and the hits each still lacks.
 
-    Terms are picked by their evidence. A toxic text that has three hits is explained and no longer
-    counts, so the harmless words of a much-copied text are never picked.
+    Terms are picked by their evidence. A toxic text with ``most_repeats`` hits is explained and no
+    longer counts, so the harmless words of a much-copied text are never picked.
     """
-    rows, columns, repeats = counts.rows, counts.columns, np.minimum(counts.values, MOST_REPEATS)
+    rows, columns, repeats = counts.rows, counts.columns, np.minimum(counts.values, most_repeats)
     in_clean = np.bincount(columns, repeats * ~is_toxic[rows], len(terms))
     clean_words = n_words[~is_toxic].sum()
-    wanted, is_free, picked = MOST_REPEATS * is_toxic, np.ones(len(terms), bool), []
+    wanted, is_free, picked = most_repeats * is_toxic, np.ones(len(terms), bool), []
     while clean_words and wanted.any() and is_free.any():
         still_open = wanted[rows] > 0
         rows, columns, repeats = rows[still_open], columns[still_open], repeats[still_open]

@@ -1,6 +1,7 @@
 """Weak supervision. The abusive texts, and the slang in them, are made up for the tests."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,19 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_any_label():
         assert tree.parents.tolist() == [-1, -1, -1, -1, -1, 4] and tree.correlations[4, 5] > 0.99
 
 
+def test_posteriors_equal_those_of_the_enumerated_joint_distribution():
+    votes = np.array(list(product((0, 1), repeat=4)))
+    counts = np.random.default_rng(7).integers(1, 50, 16) * (1 + 9 * (votes[:, 0] == votes[:, 1]))
+    model = fit_label_model(votes, counts, votes.mean(axis=1), np.zeros(16, bool))
+    joint = np.tile([1 - model.prior, model.prior], (16, 1))
+    for (row, cast), (label, tree) in product(enumerate(votes), enumerate(model.trees)):
+        for voter, parent in enumerate(tree.parents):
+            fires = tree.firing[voter, cast[parent] if parent >= 0 else 0]
+            joint[row, label] *= fires if cast[voter] else 1 - fires
+    assert joint.sum() == pytest.approx(1)
+    assert model.posterior(votes) == pytest.approx(joint[:, 1] / joint.sum(axis=1))
+
+
 def test_patterns_vote_on_phrases():
     texts = ["You are nothing but trouble", "SHUT UP", "I will hurt you", "sh!t", "shut upstairs"]
     assert Voters({}, PATTERNS).read(pa.array(texts)).matches.tolist() == np.eye(5, 4).tolist()
@@ -47,6 +61,9 @@ def test_voters_alone_teach_the_classifier(spark):
     model = train_toxicity_model(documents(spark, enumerate(texts)))
     toxic, clean = model.score(pa.array([abusive(-1, INSULTS), prose(-1, 60)]))
     assert clean < 0.1 and toxic > 0.7
+    unseen = ["I will kill you. You deserve to die. Go to hell.", "You are such a good friend."]
+    threat, praise = model.score(pa.array(unseen))
+    assert praise < 0.7 < threat
 
 
 def test_labels_add_slang_but_not_the_words_of_a_much_copied_text(spark):
