@@ -1,8 +1,8 @@
 """Nearest neighbours by cosine, with one vantage-point tree per shard.
 
-Vectors are dealt by hash into shards of bounded size, and queries into blocks. A task searches one
-tree with one block, and only its ``k`` best rows per query are shuffled and merged. Neither side is
-broadcast or collected, and equal vectors and repeated rows spread over shards like any others.
+Vectors are dealt by hash into shards of bounded size, so equal vectors and repeated rows spread
+like any others. Once built, the trees are never shuffled. Queries come to them as broadcasts, in
+batches whose size is measured, and only a tree's ``k`` best rows per query are shuffled and merged.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from panelrisk.llm.tables import attach, column, number_repeats, packed, unpacked
 from panelrisk.llm.vantage_tree import Search, VantageTree
-from panelrisk.operators.frames import stored
-from panelrisk.session import shuffle_partitions
+from panelrisk.operators.frames import collect_small, stored, union_all
+from panelrisk.operators.ordering import with_running_sums
+from panelrisk.session import broadcast_bytes
 
 _TREE = "dimensions int, shard long, leaf_rows long, ids binary, vectors binary, radii binary"
 _BLOCK = "dimensions int, block long, query_keys binary, query_ids binary, query_vectors binary"
@@ -79,17 +80,26 @@ def nearest_neighbours(
             query_vectors=_matrix(rows),
         )
 
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(len(batch)):
-                yield _search_tree(batch[at : at + 1].to_pylist()[0], k, relaxation)
+    def answer(batch: DataFrame) -> DataFrame:
+        shared = index.sparkSession.sparkContext.broadcast(batch.toArrow().to_pylist())
+
+        def search(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (part.slice(at, 1) for part in parts for at in range(len(part))):
+                (tree,) = row.to_pylist()
+                for block in shared.value:
+                    if block["dimensions"] == tree["dimensions"]:
+                        yield _search_tree(tree | block, k, relaxation)
+
+        nearest_first = Window.partitionBy("query_id", "key").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first).alias("rank")
+        ranked = index.mapInArrow(search, _FOUND).select("query_id", rank, "vec_id", "score")
+        best = stored(ranked.where(F.col("rank") <= k), "neighbours")
+        shared.destroy()
+        return best
 
     dealt = _deal(_usable(queries, id_column, vector_column).distinct(), block_rows)
     blocks = stored(dealt.groupBy("dimensions", "part").applyInArrow(pack, _BLOCK), "query-blocks")
-    found = _pair_up(index, blocks).mapInArrow(search, _FOUND)
-    nearest_first = Window.partitionBy("query_id", "key").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(nearest_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return union_all(map(answer, _batches(blocks)))
 
 
 def recall(found: DataFrame, truth: DataFrame) -> float:
@@ -119,16 +129,14 @@ def _deal(rows: DataFrame, part_rows: int) -> DataFrame:
     return dealt.withColumn("part", F.pmod(F.xxhash64("key", "copy"), "parts"))
 
 
-def _pair_up(index: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each tree beside each block of its vectors' length, dealt to tasks pair by pair."""
-
-    def for_each(rows: DataFrame, others: DataFrame, own: str, other: str) -> DataFrame:
-        return attach(rows, others.select("dimensions", other), ["dimensions"], [own])
-
-    pair = ["dimensions", "shard", "block"]
-    tasks = shuffle_partitions(index.sparkSession)
-    trees = for_each(index, blocks, "shard", "block").repartition(tasks, *pair)
-    return trees.join(for_each(blocks, index, "block", "shard").hint("merge"), pair)
+def _batches(blocks: DataFrame) -> Iterator[DataFrame]:
+    """The blocks in one or more batches, each within a block of the session's broadcast limit."""
+    names, limit = ["dimensions", "block"], max(broadcast_bytes(blocks.sparkSession), 1)
+    size = "bigint(length(query_keys)) + length(query_ids) + length(query_vectors) AS size"
+    lined_up = with_running_sums(blocks.selectExpr(*names, size), [], names, ["size"])
+    places = lined_up.selectExpr(*names, f"(size_through - size) div {limit} AS batch")
+    for (batch,) in sorted(collect_small(places.select("batch").distinct())) or [(0,)]:
+        yield blocks.join(places.where(f"batch = {batch}"), names, "left_semi")
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

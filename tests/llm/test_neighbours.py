@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from panelrisk.llm import neighbours
 from panelrisk.llm.neighbours import build_index, nearest_neighbours, recall
 from panelrisk.llm.vantage_tree import Search, VantageTree
 from panelrisk.operators.frames import local_table
@@ -37,6 +38,21 @@ def test_factor_one_is_exact_across_shards_and_blocks_with_ties(spark):
     assert recall(wanted.where("rank > 1"), wanted) == pytest.approx(0.8)
 
 
+def test_the_trees_are_never_shuffled_however_many_blocks_there_are(spark, monkeypatch):
+    vectors = np.random.default_rng(3).normal(size=(320, 4))
+    table = local_table(spark, enumerate(vectors.tolist()), VECTORS)
+    index, plans, stored = build_index(table, shard_rows=100), [], neighbours.stored
+
+    def planned(frame, purpose):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return stored(frame, purpose)
+
+    monkeypatch.setattr(neighbours, "stored", planned)
+    assert nearest_neighbours(index, table, 2, block_rows=20).count() == 640
+    (search,) = [plan for plan in plans if "radii" in plan]
+    assert "Exchange" not in search[search.index("MapInArrow") :] and "Join" not in search
+
+
 def test_relaxing_saves_work_and_bounds_the_error():
     vectors, ids = np.random.default_rng(2).normal(size=(4000, 8)), np.arange(4000)
     tree = VantageTree.build(ids, vectors, leaf_rows=16)
