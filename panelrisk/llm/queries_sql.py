@@ -101,3 +101,14 @@ reached AS (
 SELECT doc_id, n AS n_shingles, min(place) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+ARCHIVED_PAGES = """
+SELECT page_id, payload_bytes, payload_digest,
+    CASE WHEN is_revisit THEN 'revisit' ELSE 'response' END AS record_type,
+    CASE WHEN is_revisit THEN original END AS refers_to
+FROM (
+    SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+        max(page_id) OVER (PARTITION BY payload) AS original,
+        payload_bytes >= 1000 AND page_id < original AS is_revisit
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages))
+"""

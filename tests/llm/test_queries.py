@@ -107,9 +107,8 @@ def test_every_document_gets_a_shard_and_a_share_of_the_mix(spark, folder):
 
 
 def test_archived_pages_keep_their_digests(spark, folder):
-    wanted = "SELECT page_id, strlen(html) payload_bytes, sha1(html) payload_digest FROM pages"
-    found = queries.archived_pages(spark, folder).drop("record_type", "refers_to")
-    assert_same_rows(found, run_sql(folder, wanted))
+    wanted = run_sql(folder, queries_sql.ARCHIVED_PAGES)
+    assert_same_rows(queries.archived_pages(spark, folder), wanted)
 
 
 def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
@@ -130,6 +129,17 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
     assert docs.select("shard", "slot").distinct().count() == 42
 
 
+def test_every_stage_reads_a_very_long_text_to_its_end(spark, tmp_path):
+    body, item = prose("long", 90_000), prose("item", 6000)
+    write_rows(tmp_path, "benchmark", [{"item_id": 1, "text": item}])
+    texts = [body, edited(body, 1, 50), f"{prose('other', 90_000)} {item}"]
+    texts += [f"{body[:200_000]} {prose('unlike', 60_000)}", *(prose(n, 100) for n in range(20))]
+    rows = [{"doc_id": n, "text": text, "lang": "aa"} for n, text in enumerate(texts)]
+    write_rows(tmp_path, "documents", rows)
+    kept = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "text").collect()
+    assert dict(kept) == {n: text for n, text in enumerate(texts) if n not in (1, 2)}
+
+
 def test_the_pipeline_repeats_documents_of_heavy_sources(spark):
     found = corpus_pipeline.run(spark, data_dir("sf0.001")).toPandas()
     assert 1 < found.doc_id.value_counts().max() <= 3
