@@ -37,10 +37,12 @@ def _has_large_group(frame: DataFrame, keys: Sequence[str]) -> bool:
     return not aggregate(frame, keys, "count(*) AS _rows").where(f"_rows > {limit}").isEmpty()
 
 
-def _slice_if_large(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _slice_if_large(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], always: bool = False
+) -> DataFrame:
     """Checkpoints ``frame``, with a slice number if some group is too large for one task."""
     frame = checkpoint(frame)
-    if not _has_large_group(frame, keys):
+    if not (always or _has_large_group(frame, keys)):
         return frame
     ranges = [
         F.desc(term.removesuffix(" DESC")) if term.endswith(" DESC") else F.asc(term)
@@ -53,10 +55,17 @@ def _slice_if_large(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def with_running_sums(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    amounts: Sequence[str],
+    always_slice: bool = False,
 ) -> DataFrame:
-    """Adds ``<amount>_through``, the sum up to and including the row, and ``<amount>_total``."""
-    rows = _slice_if_large(frame, keys, order)
+    """Adds ``<amount>_through``, the sum up to and including the row, and ``<amount>_total``.
+
+    ``always_slice`` saves the pass that looks for a large group, where one is to be expected.
+    """
+    rows = _slice_if_large(frame, keys, order, always_slice)
     if _SLICE not in rows.columns:
         return rows.selectExpr(
             "*",
