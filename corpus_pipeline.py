@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and
 returns the documents that go on, with their own columns. The last adds ``shard`` and ``slot``.
 
+Every stage reads texts of any length whole, turns an empty table into an empty table, and passes
+extra columns on whatever their names. Nulls in a column that a stage does not read don't matter.
+
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 """
 
@@ -24,29 +27,48 @@ from panelrisk.sources.tables import read_table
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents without letters, and those whose language stays in doubt."""
+    """Drops the documents without letters, and those whose language stays in doubt.
+
+    Null and empty texts go, as do random letters and ties between languages. A document with a null
+    ``lang`` is judged but not learned from. Repeated rows share one verdict.
+    """
     identified = identify_language(packed(docs, text=F.col("text")), language_model(docs))
     return unpacked(identified.where("NOT rejected"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each class of exact and near copies."""
+    """Keeps the document with the smallest id of each class of exact and near copies.
+
+    Null ids come last, content decides between equal ids, and of a repeated row one stays. A null
+    text is empty, and a text without words is a copy only of equal texts.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents of which a twentieth or more is benchmark text."""
+    """Drops the documents of which a twentieth or more is benchmark text.
+
+    Exactly a twentieth goes. Null and empty texts stay, and repeated rows share one verdict.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes each document up to three times, so that every source reaches its target in words."""
+    """Takes each document up to three times, so that every source reaches its target in words.
+
+    The null source is a source like any other, and null and empty texts have no words. Repeated
+    rows are drawn for one by one, and a rerun breaks every tie alike.
+    """
     rows = packed(docs, doc_id=F.col("doc_id"), source=F.col("source"), size=word_count())
     return unpacked(repeat_rows(mix_sources(rows, source_weights(docs), "size")))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffles the documents into shards of near-equal bytes."""
+    """Shuffles the documents into shards of near-equal bytes.
+
+    A null text weighs like an empty one. Every row gets a slot of its own, also among equal rows,
+    and columns named ``shard`` or ``slot`` are replaced.
+    """
     return assign_shards(docs, SHARDS, record_bytes())
 
 
