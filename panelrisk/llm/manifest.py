@@ -197,7 +197,7 @@ def _numbered(leaves: DataFrame, order: Sequence[str]) -> DataFrame:
     """Adds each leaf's ``position`` in its tree, from 0, and the tree's ``n_leaves``."""
     # Equal rows may take each other's positions. Telling them apart lets many tasks share them.
     apart = leaves.selectExpr("*", "1L AS ones", "monotonically_increasing_id() AS arrival")
-    counted = with_running_sums(apart, ["tree"], [*order, "arrival"], ["ones"])
+    counted = with_running_sums(apart, ["tree"], [*order, "arrival"], ["ones"], always_slice=True)
     numbers = "ones_through - 1 AS position", "ones_total AS n_leaves"
     return counted.selectExpr(*leaves.columns, *numbers)
 
