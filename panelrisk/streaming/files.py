@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelrisk import clinical
 from panelrisk.operators.frames import checkpoint
-from panelrisk.sources import patient_files
+from panelrisk.sources import patient_files, storage
 from panelrisk.streaming.runtime import start
 from panelrisk.streaming.sinks import append_batch
 
@@ -34,20 +34,23 @@ def watch_folders(
 ) -> StreamingQuery:
     """:func:`ingest_files` on ``{hospital: folder}``.
 
-    A stream cannot read a file whose name begins with a dot or an underscore. Rather than lose
-    that patient, the job fails and names the file, at its start or with its next batch.
+    A stream cannot read a file whose name begins with a dot or an underscore, and a name with a
+    wildcard character makes Spark deliver other files twice. Rather than lose or double a patient,
+    the job fails and names the file, at its start or with its next batch.
     """
 
-    def require_visible() -> None:
+    def require_plain_names() -> None:
         for folder in folders.values():
             if hidden := patient_files.hidden_files(spark, folder):
                 raise ValueError(f"Rename these files to begin with a letter: {', '.join(hidden)}")
+            if wild := storage.matching_files(spark, rf"{folder}/*[\[\]\{{\}}\*\?]*"):
+                raise ValueError(f"Rename these files without []{{}}*?: {', '.join(wild)}")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        require_visible()
+        require_plain_names()
         files = patient_files.with_large_files(checkpoint(batch), folders)
         _load(output, clinical.HEADER_NAMES, files, batch_id)
 
-    require_visible()
+    require_plain_names()
     landing = patient_files.follow_hospital_folders(spark, folders)
     return start(landing, output, load, every)

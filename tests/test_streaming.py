@@ -32,6 +32,16 @@ from tests.support import (
 )
 
 
+@pytest.fixture(autouse=True)
+def two_partitions(spark):
+    """The many restarts below run many small jobs, which are quicker with few tasks."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2")
+    yield
+    spark.conf.set(key, before)
+
+
 def land(folder: Path, table: str, rows: list[dict]) -> None:
     """Adds one file to a table, dated clearly after the earlier ones."""
     target = folder / f"{table}.parquet"
