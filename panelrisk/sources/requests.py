@@ -1,7 +1,8 @@
 """Scoring requests: JSON bodies ``{"records": [{"patient_id": ..., "hr": 88, ...}, ...]}``.
 
-A body is parsed once, into a VARIANT. Its values keep their JSON types, and an absent key differs
-from a null, so every check is made on the structure and none on the text.
+A body is parsed once, into a VARIANT, and no check looks at its text. Values are taken from it as
+strings, which is quick. Only where those leave a doubt are they taken again with their JSON types,
+under which an absent key differs from a null.
 """
 
 from collections.abc import Sequence
@@ -36,25 +37,37 @@ _STATUS_AND_REASON = """
 _IS_NUMBER = f"({is_decimal('string(value)')} OR schema_of_variant(value) = 'DOUBLE')"
 
 
-def _names_where(condition: str, record: str, features: Sequence[str]) -> str:
-    """The features whose ``value`` in the record meets the condition."""
-    values = f"array({', '.join(f'{record}.{quoted(name)}' for name in features)})"
+def _records(keys: Sequence[str], kind: str) -> str:
+    """The body's records with these keys, each of the type ``kind``."""
+    fields = ", ".join(f"{quoted(name)}: {kind}" for name in ("patient_id", *keys))
+    return f"try_variant_get(json, '$[0].records', {literal(f'array<struct<{fields}>>')})"
+
+
+def _values(record: str, features: Sequence[str]) -> str:
+    return f"array({', '.join(f'{record}.{quoted(name)}' for name in features)})"
+
+
+def _features_where(condition: str, features: Sequence[str]) -> str:
+    """The features whose typed ``value`` meets the condition in some record."""
+    values = f"cast({_values('record', features)} AS array<variant>)"
     name = f"IF({condition}, string({literal_array(features)}[place]), NULL)"
-    return f"array_compact(transform(cast({values} AS array<variant>), (value, place) -> {name}))"
+    names = f"record -> transform({values}, (value, place) -> {name})"
+    per_record = f"transform({_records(features, 'variant')}, {names})"
+    return f"array_compact(array_distinct(flatten({per_record})))"
 
 
 def _absent_features(features: Sequence[str]) -> str:
-    """The features that are a key in none of the ``records``. Most often the first has them all."""
-    first = _names_where("value IS NULL", "get(records, 0)", features)
-    each = _names_where("value IS NULL", "record", features)
-    narrowed = f"IF(size(absent) = 0, absent, array_intersect(absent, {each}))"
-    return f"aggregate(records, {first}, (absent, record) -> {narrowed})"
+    """The features that are a key in none of the ``records``."""
+    in_doubt = f"exists({_values('get(records, 0)', features)}, value -> value IS NULL)"
+    present = _features_where("value IS NOT NULL", features)
+    return f"IF({in_doubt}, array_except({literal_array(features)}, {present}), array())"
 
 
 def _unreadable_features(features: Sequence[str]) -> str:
     """The features for which some of the ``records`` holds neither a number nor null."""
-    wrong = _names_where(f"NOT {_IS_NUMBER}", "record", features)
-    return f"array_distinct(flatten(transform(records, record -> {wrong})))"
+    is_odd = f"exists({_values('record', features)}, value -> NOT {is_decimal('value')})"
+    wrong = _features_where(f"NOT {_IS_NUMBER}", features)
+    return f"IF(exists(records, record -> {is_odd}), {wrong}, array())"
 
 
 def request_records(requests: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -75,10 +88,8 @@ def request_records(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     requests.sparkSession.conf.set(_REPEATED_KEYS, "true")
     numeric = list(dict.fromkeys([*features, "iculos"]))
-    fields = ", ".join(f"{quoted(name)}: variant" for name in ("patient_id", *numeric))
-    listed = f"try_variant_get(json, '$[0].records', {literal(f'array<struct<{fields}>>')})"
     parsed = requests.selectExpr("*", f"{_SEALED} AS json").selectExpr(
-        *REQUEST_KEY, f"IF({_IS_WHOLE}, {listed}, NULL) AS records"
+        *REQUEST_KEY, "json", f"IF({_IS_WHOLE}, {_records(numeric, 'string')}, NULL) AS records"
     )
     checked = parsed.selectExpr(
         "*",
@@ -95,6 +106,6 @@ def request_records(requests: DataFrame, features: Sequence[str]) -> DataFrame:
         f"{compiled_in_parts('coalesce(at + 1, 0)')} AS record_no",
         "status",
         "reason",
-        "string(record.patient_id) AS patient_id",
+        "record.patient_id",
         *(f"try_cast(record.{quoted(name)} AS double) AS {quoted(name)}" for name in numeric),
     )
