@@ -72,9 +72,13 @@ def benchmark_overlaps(
 
     Null and empty texts have no words, on either side. Results depend on the text alone, so null
     and repeated document ids pass through. Items that share an id are listed once; an item without
-    one hits words but is not listed. An empty benchmark hits nothing. Other columns are ignored.
+    one hits words but is not listed. An empty benchmark hits nothing, and an empty ``docs`` gives
+    no rows. Texts of any length are read whole. Other columns are ignored.
     """
-    probed, hits = _search(docs, benchmark, rule, id_column, text_column)
+    windows = _windows(benchmark, rule)
+    probed, occurrences = _search(docs, windows, rule, id_column, text_column)
+    occurrences = stored(occurrences, "occurrences")
+    hits = _summarize(occurrences, rule).join(_items(occurrences, windows), "fingerprint")
     rows = probed.select("id", "fingerprint", "n_words")
     return attach(rows, hits, ["fingerprint"], ["id"], "left").select(
         F.col("id").alias(id_column),
@@ -94,7 +98,8 @@ def drop_contaminated(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`benchmark_overlaps` finds uncontaminated."""
-    _, hits = _search(docs, benchmark, rule, id_column, text_column)
+    _, occurrences = _search(docs, _windows(benchmark, rule), rule, id_column, text_column)
+    hits = _summarize(occurrences, rule)
     rows = packed(docs, id=column(id_column), fingerprint=fingerprint(text_of(text_column)))
     banned = hits.where("contaminated").select("fingerprint", "contaminated")
     marked = attach(rows, banned, ["fingerprint"], ["id"], "left")
@@ -146,22 +151,22 @@ def _sieve_of(shingles: DataFrame, widths: list[int]) -> _Sieve:
 
 
 def _search(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, id_column: str, text_column: str
+    docs: DataFrame, windows: DataFrame, rule: OverlapRule, id_column: str, text_column: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Every document with its probes, and the hits of each distinct text that has any."""
+    """Every document with its probes, and the stretches that contain a window."""
     corpus = docs.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
-    windows = _windows(benchmark, rule)
+    windows = stored(windows.drop("item_id").distinct(), "distinct-windows")
     widths = windows.selectExpr(f"least(size(words), {rule.shingle_words})").distinct()
     widths = [width for (width,) in widths.collect()]
     tokens = windows.select("window", F.posexplode("shingles").alias("offset", "shingle"))
     frequencies = _frequencies(corpus, _sieve_of(tokens, widths))
     prefixes = _prefixes(windows, tokens.join(frequencies, "shingle", "left"), rule)
     probed = _probe(corpus, _sieve_of(prefixes, widths), rule)
-    return probed, _summarize(_occurrences(probed, prefixes, rule), rule)
+    return probed, _occurrences(probed, prefixes, rule)
 
 
 def _windows(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Each distinct ``window`` with its ``words``, its ``shingles`` and its ``item_ids``."""
+    """A row per ``item_id`` and ``window``, with the window's ``words`` and ``shingles``."""
 
     def split(texts: pa.Array) -> pa.Array:
         words = Words(texts)
@@ -182,10 +187,8 @@ def _windows(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
             f"slice(shingles, start, {length - rule.shingle_words + 1}) AS shingles",
         )
         .where("size(words) > 0")
-        .groupBy("words", "shingles")
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    return stored(windows.withColumn("window", F.monotonically_increasing_id()), "windows")
+    return stored(windows.withColumn("window", fingerprint(F.array_join("words", " "))), "windows")
 
 
 def _frequencies(corpus: DataFrame, sieve: _Sieve) -> DataFrame:
@@ -207,7 +210,7 @@ def _prefixes(windows: DataFrame, tokens: DataFrame, rule: OverlapRule) -> DataF
     needed = F.expr(f"greatest(int(ceil(size(tokens) * {rule.containment}D - 1e-9)), 1)")
     prefixes = windows.join(ranked, "window").withColumn("needed", needed)
     prefix = "inline(slice(tokens, 1, size(tokens) - needed + 1))"
-    prefixes = prefixes.selectExpr("words", "item_ids", "needed", prefix)
+    prefixes = prefixes.selectExpr("window", "words", "needed", prefix)
     return stored(prefixes.where("frequency > 0").drop("frequency"), "prefixes")
 
 
@@ -237,7 +240,7 @@ def _probe(corpus: DataFrame, sieve: _Sieve, rule: OverlapRule) -> DataFrame:
 
 
 def _occurrences(probed: DataFrame, prefixes: DataFrame, rule: OverlapRule) -> DataFrame:
-    """The stretches, from word ``start`` on, that contain a window."""
+    """The stretches, of ``length`` words from ``start`` on, that contain a ``window``."""
     probes = probed.selectExpr("fingerprint", "n_words", "inline(probes)")
     width = f"least(size(words), {rule.shingle_words})"
     shared = f"""size(filter(sequence(1, size(words) - {width} + 1),
@@ -247,9 +250,20 @@ def _occurrences(probed: DataFrame, prefixes: DataFrame, rule: OverlapRule) -> D
         attach(probes, prefixes, ["shingle"], ["fingerprint", "position"])
         .withColumn("start", F.expr("position - offset"))
         .where(f"CASE WHEN {fits} THEN {shared} ELSE 0 END >= needed")
+        .selectExpr("fingerprint", "n_words", "window", "start", "size(words) AS length")
     )
 
 
+def _items(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each text's ``item_ids``. They are looked up last, as very many items may share a window."""
+    found = occurrences.select("fingerprint", "window").distinct()
+    owners = windows.select("window", "item_id").distinct()
+    owners = attach(owners, found.select("window").distinct(), ["window"], ["item_id"])
+    named = attach(found, owners, ["window"], ["fingerprint"])
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    return named.groupBy("fingerprint").agg(item_ids)
+
+
 def _summarize(occurrences: DataFrame, rule: OverlapRule) -> DataFrame:
     """Merges each text's occurrences, of which it has no more than its length allows."""
     covered = "flatten(transform(stretches, s -> sequence(s.start, s.start + s.length - 1)))"
@@ -258,15 +272,11 @@ def _summarize(occurrences: DataFrame, rule: OverlapRule) -> DataFrame:
     span = "(first, last) -> named_struct('start', first, 'end', last + 1)"
     return (
         occurrences.groupBy("fingerprint", "n_words")
-        .agg(
-            F.expr("collect_set(struct(start, size(words) AS length)) AS stretches"),
-            F.expr("sort_array(array_distinct(flatten(collect_set(item_ids)))) AS item_ids"),
-        )
+        .agg(F.expr("collect_set(struct(start, length)) AS stretches"))
         .withColumn("hit", F.expr(f"sort_array(array_distinct({covered}))"))
         .selectExpr(
             "fingerprint",
             "bigint(size(hit)) AS n_hit",
-            "item_ids",
             f"zip_with({firsts}, {lasts}, {span}) AS spans",
             f"100L * size(hit) >= {rule.contaminated_pct} * n_words AS contaminated",
         )
