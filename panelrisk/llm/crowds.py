@@ -4,6 +4,10 @@ A shingle that only one text has can be in no overlap. Counting those once gives
 *profile*: ``own``, the share of its ``weight`` that lies on them, and ``shared``, the number of its
 other distinct shingles. Profiles point to the member that the others were most likely copied from,
 and bound the similarity of whole groups of members without comparing any text.
+
+Shingles that the same texts have, each as often as the next, form a *trait*: the fixed text of a
+form is one, and so is each value of a field. Adding up a trait's weights changes no probability
+Jaccard, so the members that do have to meet bring their traits and not their texts.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.llm.arrays import text_chunks
+from panelrisk.llm.components import connected_components
 from panelrisk.llm.probminhash import ROUNDING, Bags, Similarity
+from panelrisk.llm.tables import attach
 from panelrisk.operators.frames import aggregate, stored
 from panelrisk.operators.joins import salted_join
 from panelrisk.operators.ordering import with_running_sums
@@ -23,9 +29,34 @@ from panelrisk.operators.ordering import with_running_sums
 _STRATA = 64
 
 
-def profiles(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The profile of each of ``nodes`` that has enough in common with ``texts`` to have a link."""
+def find_traits(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each trait's smallest ``shingle``, its ``n_shingles`` and the number of its ``holders``.
 
+    Where there is one holder, it is ``node``, and has each of the shingles ``repeats`` times.
+    """
+    facts = {
+        "vector": "bit_xor(xxhash64(node, repeats))",
+        "holders": "count(*)",
+        "node": "max(node)",
+        "repeats": "max(repeats)",
+    }
+    named = (f"{fact} AS {name}" for name, fact in facts.items())
+    shingles = aggregate(_held_shingles(texts, similarity), ["shingle"], *named)
+    traits = aggregate(shingles, list(facts), "min(shingle) AS shingle", "count(*) AS n_shingles")
+    return stored(traits.drop("vector"), "traits")
+
+
+def trait_bags(texts: DataFrame, traits: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` with its ``traits`` in ascending order, and their ``weights``."""
+    names = traits.select("shingle", "n_shingles", "holders")
+    held = _held_shingles(texts, similarity)
+    held = attach(held, names, ["shingle"], ["node"], counted_in="holders")
+    bag = "sort_array(collect_list(struct(shingle, repeats * n_shingles AS weight))) AS bag"
+    bags = aggregate(held, ["node"], bag)
+    return bags.selectExpr("node", "bag.shingle AS traits", "bag.weight AS weights")
+
+
+def _held_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             bags = Bags(chunk["text"], similarity.shingle_words)
@@ -33,10 +64,13 @@ def profiles(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Data
             columns = [chunk["node"].take(owners), bags.shingles.view(np.int64), bags.weights]
             yield pa.record_batch(columns, names=["node", "shingle", "repeats"])
 
-    held = texts.mapInArrow(weigh, "node long, shingle long, repeats long")
-    holders = ("count(*) AS holders", "max(node) AS node", "max(repeats) AS repeats")
-    unshared = aggregate(held, ["shingle"], *holders).where("holders = 1")
-    owned = aggregate(unshared, ["node"], "sum(repeats) AS own_weight", "count(*) AS own_shingles")
+    return texts.mapInArrow(weigh, "node long, shingle long, repeats long")
+
+
+def profiles(traits: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The profile of each of ``nodes`` that shares enough of its ``traits`` to have a link."""
+    totals = "sum(repeats * n_shingles) AS own_weight", "sum(n_shingles) AS own_shingles"
+    owned = aggregate(traits.where("holders = 1"), ["node"], *totals)
     profiled = nodes.join(owned, "node", "left").selectExpr(
         "node",
         "weight",
@@ -53,7 +87,7 @@ def hubs(crowds: DataFrame) -> DataFrame:
 
 def outsider_seats(crowds: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     """Seats the members outside a crowd's largest class with each block that may hold a partner."""
-    members = _stratified(crowds, block_texts)
+    members = _stratified(_pooled(crowds.drop("blocks")), block_texts)
     strata = aggregate(
         members,
         ["leader", "stratum"],
@@ -88,16 +122,46 @@ def outsider_seats(crowds: DataFrame, similarity: Similarity, block_texts: int)
     )
 
 
+def _cores(crowds: DataFrame, *keys: str) -> DataFrame:
+    """The crowds of several classes: the largest, ``core``, and the ``pairs`` with an outsider."""
+    classes = aggregate(crowds, [*keys, "root"], "sum(places) AS places", "count(*) AS n")
+    pairs = "(sum(places) - max(places)) * sum(places) AS pairs"
+    totals = "max_by(root, places) AS core", "count(*) AS n_classes", "sum(n) AS n_members", pairs
+    return aggregate(classes, keys, *totals).where("n_classes > 1")
+
+
+def _divided(crowds: DataFrame) -> DataFrame:
+    """The members of the crowds of several classes, with their crowd's ``core``."""
+    cores = stored(_cores(crowds, "leader"), "cores")
+    return salted_join(crowds, cores, ["leader"], ["node"], counted_in="n_members")
+
+
+def _pooled(crowds: DataFrame) -> DataFrame:
+    """Makes one crowd of those that share members, wherever that leaves fewer pairs to meet.
+
+    A family of similar texts fills many buckets, and would otherwise meet once in each of them.
+    """
+    members = stored(_divided(crowds).select(crowds.columns), "divided-crowds")
+    # A node is in at most one crowd per band.
+    homes = aggregate(members, ["node"], "collect_list(leader) AS leaders", "min(leader) AS parent")
+    links = homes.selectExpr("explode(leaders) AS node", "parent").where("node != parent")
+    pools = connected_components(links.distinct()).selectExpr("node AS leader", "root AS pool")
+    members = attach(members, pools, ["leader"], ["node"], "left")
+    members = members.withColumn("pool", F.coalesce("pool", "leader"))
+    apart = aggregate(_cores(members, "pool", "leader"), ["pool"], "sum(pairs) AS pairs_apart")
+    together = _cores(members.drop("leader").distinct(), "pool")
+    paying = together.join(apart, "pool").selectExpr("pool", "pairs < pairs_apart AS pays")
+    members = attach(members, paying, ["pool"], ["node"])
+    members = members.withColumn("leader", F.expr("if(pays, pool, leader)"))
+    return stored(members.select(crowds.columns).distinct(), "pooled-crowds")
+
+
 def _stratified(crowds: DataFrame, block_texts: int) -> DataFrame:
     """The crowds of several classes, with a ``block`` and a ``stratum`` in the order of profiles.
 
     Both numbers are negative in a crowd's largest class, and count from 0 among its outsiders.
     """
-    classes = aggregate(crowds, ["leader", "root"], "sum(places) AS places", "count(*) AS n")
-    totals = ("max_by(root, places) AS core", "count(*) AS n_classes", "sum(n) AS n_members")
-    divided = stored(aggregate(classes, ["leader"], *totals).where("n_classes > 1"), "cores")
-    members = salted_join(crowds, divided, ["leader"], ["node"], counted_in="n_members")
-    members = members.withColumn("in_core", F.expr("root = core"))
+    members = _divided(crowds).withColumn("in_core", F.expr("root = core"))
     by_profile = ["own", "shared", "node"]
     ranked = with_running_sums(members, ["leader", "in_core"], by_profile, ["places"])
     block = f"floor((places_through - places) / {block_texts})"

@@ -11,11 +11,12 @@ the threshold. A class is a connected component of such links.
    all hold the crowd's likeliest original.
 4. That usually leaves a crowd with one large class. Its outsiders then meet every block that
    ``crowds`` cannot prove to be too far from them, so no link is lost. Only this step can grow
-   faster than the corpus, and only with texts that fall just short of each other.
+   faster than the corpus, and only with texts that fall just short of each other. It moves no
+   text, but stored signatures and the traits that ``crowds`` condenses the texts to.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -23,10 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.llm.arrays import per_text, struct_of, text_chunks
+from panelrisk.llm.arrays import bounds_of, per_text, struct_of, text_chunks
 from panelrisk.llm.components import connected_components
-from panelrisk.llm.crowds import hubs, outsider_seats, profiles
-from panelrisk.llm.probminhash import Bags, Similarity, merge_labels, signatures
+from panelrisk.llm.crowds import find_traits, hubs, outsider_seats, profiles, trait_bags
+from panelrisk.llm.probminhash import Bag, Bags, Similarity, merge_labels, signatures
 from panelrisk.llm.tables import attach, column, fingerprint, packed, text_of, unpacked, with_fields
 from panelrisk.operators.frames import stored
 from panelrisk.operators.joins import salted_join
@@ -41,6 +42,9 @@ _BRIDGE_EVERY = 8
 
 _TILE = ["leader", "low_block", "high_block"]
 
+# Rows of seats, with the bag and the signature of each.
+_Seated = Iterator[tuple[pa.RecordBatch, list[Bag], np.ndarray]]
+
 
 def near_duplicate_classes(
     docs: DataFrame,
@@ -54,8 +58,9 @@ def near_duplicate_classes(
     ``keep`` says whether the row has that smallest id. A text shorter than a shingle is one
     shingle. A null text is empty, and a text without words is a copy only of equal texts. Classes
     depend on texts alone: rows with null or repeated ids are classed like any other, and a class
-    with only null ids has a null ``class_id``. Other columns are ignored. ``block_texts`` bounds
-    what one task holds, and never changes the result.
+    with only null ids has a null ``class_id``. Texts of any length are read whole, other
+    columns are ignored, and an empty table gives no rows. ``block_texts`` bounds what one task
+    holds, and never changes the result.
     """
     corpus = _corpus(docs, id_column, text_column).drop("row")
     sketches = _sketches(corpus, similarity)
@@ -151,14 +156,19 @@ def _link(
     crowded = stored(sizes.where("blocks > 1"), "crowded")
     members = salted_join(members, crowded, ["leader"], ["node"], "left", counted_in="n_members")
     if crowded.isEmpty():
-        return connected_components(_verify(_first_seats(members), texts, similarity))
+        return connected_components(_verify(_first_seats(members), texts, _from_texts, similarity))
     crowds = members.where("blocks > 1").select("leader", "blocks", "node", "places")
     their_texts, their_nodes = (rows.join(crowds, "node", "left_semi") for rows in (texts, nodes))
-    crowds = stored(crowds.join(profiles(their_texts, their_nodes, similarity), "node"), "crowds")
+    traits = find_traits(their_texts, similarity)
+    crowds = stored(crowds.join(profiles(traits, their_nodes, similarity), "node"), "crowds")
     seats = _first_seats(members).union(_seats(hubs(crowds), F.expr("sequence(0L, blocks - 1)")))
-    roots = connected_components(_verify(seats, texts, similarity))
+    roots = connected_components(_verify(seats, texts, _from_texts, similarity))
+
     seats = outsider_seats(_with_root(crowds, roots), similarity, block_texts)
-    merged = connected_components(_verify(seats, texts, similarity))
+    seated = stored(seats.select("node").distinct(), "seated")
+    bags = trait_bags(texts.join(seated, "node", "left_semi"), traits, similarity)
+    signed = bags.join(nodes.join(seated, "node", "left_semi").select("node", "signature"), "node")
+    merged = connected_components(_verify(seats, signed, _from_traits, similarity))
     moved = roots.join(merged.selectExpr("node AS root", "root AS lower"), "root", "left")
     return moved.selectExpr("node", "coalesce(lower, root) AS root").union(merged)
 
@@ -197,15 +207,33 @@ def _seats(members: DataFrame, blocks: Column) -> DataFrame:
     return seats.selectExpr("*", "low_block AS high_block", "node AS root", "node AS side")
 
 
-def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links (``node``, ``parent``) between the roots that each tile shows to be connected."""
+def _from_texts(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> _Seated:
+    for chunk in text_chunks(batches):
+        bags = Bags(chunk["text"], similarity.shingle_words)
+        yield chunk, bags.each(), signatures(bags, similarity)
+
+
+def _from_traits(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> _Seated:
+    for batch in batches:
+        traits, weights = (batch[name].flatten().to_numpy() for name in ("traits", "weights"))
+        spans = pairwise(bounds_of(batch["traits"].value_lengths().to_numpy()).tolist())
+        bags = [Bag(traits[start:stop], weights[start:stop]) for start, stop in spans]
+        tags = np.frombuffer(b"".join(batch["signature"].to_pylist()), "<u2")
+        yield batch, bags, tags.reshape(-1, similarity.registers)
+
+
+def _verify(
+    seats: DataFrame, contents: DataFrame, read: Callable[..., _Seated], similarity: Similarity
+) -> DataFrame:
+    """Links (``node``, ``parent``) between the roots that each tile shows to be connected.
+
+    ``contents`` holds what each node brings to its seats, which ``read`` turns into bags.
+    """
 
     def members(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for chunk in text_chunks(batches):
-            bags = Bags(chunk["text"], similarity.shingle_words)
-            tiles = zip(*(chunk[name].to_pylist() for name in _TILE))
-            facts = chunk["root"].to_pylist(), chunk["side"].to_pylist()
-            yield from zip(tiles, bags.each(), signatures(bags, similarity), *facts)
+        for rows, bags, tags in read(batches, similarity):
+            tiles = zip(*(rows[name].to_pylist() for name in _TILE))
+            yield from zip(tiles, bags, tags, rows["root"].to_pylist(), rows["side"].to_pylist())
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = set()
@@ -218,5 +246,5 @@ def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         if links:
             yield pa.record_batch(list(zip(*links)), names=["node", "parent"])
 
-    tiles = seats.join(texts, "node").drop("node").repartition(*_TILE).sortWithinPartitions(*_TILE)
-    return tiles.mapInArrow(verify, "node long, parent long")
+    tiles = seats.join(contents, "node").drop("node").repartition(*_TILE)
+    return tiles.sortWithinPartitions(*_TILE).mapInArrow(verify, "node long, parent long")
