@@ -1,15 +1,19 @@
 """A finished fit is never made again, and is never mistaken for another."""
 
 import json
+import shutil
 import threading
 import time
 from dataclasses import replace
 
 import pytest
+from pyspark.ml import Pipeline
 
 from panelrisk.learning import fitting, validation
-from panelrisk.learning.fit_store import Fit, FitStore
+from panelrisk.learning.discriminant import LinearDiscriminant
+from panelrisk.learning.fit_store import Fit, FitStore, fingerprint
 from panelrisk.learning.learners import BOOSTED, BOOSTED_DEEP, BOOSTED_DEEP_ABLATED, FOREST
+from panelrisk.operators import thresholds
 from panelrisk.operators.frames import with_columns
 from panelrisk.operators.scaling import Scaler
 from panelrisk.plans import train
@@ -92,6 +96,46 @@ def test_a_fingerprint_follows_data_and_settings_and_nothing_else(spark, cohort_
     assert len({each.fingerprint() for each in [fit, *different]}) == 1 + len(different)
 
 
+def test_a_fingerprint_follows_the_code_of_a_supplied_classifier():
+    def of_class_with(method) -> str:
+        supplied = type("Supplied", (LinearDiscriminant,), {"_fit": method})
+        return fingerprint(Pipeline(stages=[supplied()]))
+
+    first = of_class_with(lambda self, rows: rows.limit(10))
+    assert first == of_class_with(lambda self, rows: rows.limit(10))
+    assert first != of_class_with(lambda self, rows: rows.limit(20))
+    assert first != of_class_with(lambda self, rows: rows.offset(10))
+
+
+def test_a_fit_whose_files_are_gone_is_made_again(spark, cohort_dir, tmp_path, fits):
+    folds = validation.Folds.of(read_features(spark, cohort_dir, "train"), 2)
+    fit = Fit(FOREST, {"trees": 2}, folds.designs([FOREST], Scaler())[FOREST.name], 1, fold=0)
+    scores = FitStore(spark, f"{tmp_path}/whole", 1).held_out_scores(fit)
+    without_files = shutil.ignore_patterns("*-*")
+    shutil.copytree(tmp_path / "whole", tmp_path / "records", ignore=without_files)
+    store = FitStore(spark, f"{tmp_path}/records", 1)
+    assert len(list(tmp_path.glob("records/scores/*.json"))) == 1
+    for _ in range(2):
+        assert_same_rows(store.held_out_scores(fit), scores)
+    assert len(fits) == 2
+
+
+def test_a_stop_after_a_new_sweep_voids_the_old_model(spark, cohort_dir, tmp_path, monkeypatch):
+    settings = replace(SMALL, models=("boosted",), candidates=1)
+    training.train_models(spark, cohort_dir, str(tmp_path), settings)
+
+    def stop(*_) -> None:
+        raise RuntimeError("made-up stop")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="made-up"):
+        patched.setattr(thresholds, "best_of_sweep", stop)
+        coarser = replace(settings, thresholds=(0.1, 0.9, 0.1))
+        training.train_models(spark, cohort_dir, str(tmp_path), coarser)
+    assert len(read_csv_report(tmp_path, "threshold_sweep")) == 9
+    training.train_models(spark, cohort_dir, str(tmp_path), settings)
+    assert len(read_csv_report(tmp_path, "threshold_sweep")) == 91
+
+
 def test_a_model_is_committed_while_another_still_searches(spark, cohort_dir, tmp_path, fits):
     settings = replace(SMALL, models=("forest", "boosted"))
     receipt, was_committed = tmp_path / "finished" / "forest.json", threading.Event()
