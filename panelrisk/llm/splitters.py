@@ -23,6 +23,9 @@ _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _DRAWS_PER_PIECE = 24
 _MOST_PIECES = 4096
 
+# The driver and every task hold all splitters. At a million rows each, this is a trillion rows.
+MOST_RANGES = 1 << 20
+
 
 @dataclass(frozen=True)
 class KeyRange:
@@ -43,11 +46,14 @@ def weigh_keys(records: DataFrame) -> DataFrame:
     return stored(records.groupBy("key", "tie").agg(*totals), "keys")
 
 
-def cut_ranges(keys: DataFrame, pieces: Callable[[KeyRange], int]) -> list[KeyRange]:
+def cut_ranges(
+    keys: DataFrame, pieces: Callable[[KeyRange], int], most_ranges: int = MOST_RANGES
+) -> list[KeyRange]:
     """Starts with one range, and subdivides ranges until ``pieces`` asks for no more than one.
 
     ``keys`` comes from :func:`weigh_keys`, with positive sizes. Each pass measures all ranges
-    exactly and samples only the overfull ones. Nothing but one row per range is collected.
+    exactly and samples only the overfull ones. Nothing but one row per range is collected, and a
+    pass that asks for more than ``most_ranges`` fails before it collects any.
     """
     splitters = []
     for attempt in count():
@@ -55,6 +61,8 @@ def cut_ranges(keys: DataFrame, pieces: Callable[[KeyRange], int]) -> list[KeyRa
         wanted = [min(pieces(span), _MOST_PIECES) if span.is_divisible else 1 for span in ranges]
         if max(wanted, default=1) <= 1:
             return ranges
+        if sum(wanted) > most_ranges:
+            raise ValueError(f"{sum(wanted)} ranges are over {most_ranges}; ask for larger ones")
         drawn = _draw_splitters(keys, ranges, wanted, attempt)
         splitters = sorted(drawn.union(span.start for span in ranges[1:]))
 

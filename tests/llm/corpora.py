@@ -5,6 +5,7 @@ import re
 import string
 from collections.abc import Iterable, Sequence
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,16 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
+def chained_hash(seed: int, *values: int | str) -> int:
+    """Spark's ``xxhash64`` of an int, and then of longs and strings."""
+    state = xxhash.xxh64_intdigest(seed.to_bytes(4, "little", signed=True), 42)
+    for value in values:
+        is_text = isinstance(value, str)
+        encoded = value.encode() if is_text else value.to_bytes(8, "little", signed=True)
+        state = xxhash.xxh64_intdigest(encoded, state)
+    return state - (state >> 63 << 64)
+
+
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Rows of ``doc_id``, ``text`` and optionally ``lang`` and ``source``, in three partitions."""
     return local_table(spark, [(*row, None, None)[:4] for row in rows], DOCUMENTS).repartition(3)

@@ -1,6 +1,8 @@
 """A mix meets its targets, and still gives every document its fair chance."""
 
+import math
 import random
+from collections import defaultdict
 
 import pandas as pd
 import pytest
@@ -8,7 +10,7 @@ import pytest
 from panelrisk.llm.mixing import mix_sources, repeat_rows
 from panelrisk.llm.recipe import source_weights, word_count
 from panelrisk.operators.frames import local_table
-from tests.llm.corpora import documents, with_clashing_columns
+from tests.llm.corpora import chained_hash, documents, with_clashing_columns
 from tests.support import small_limits
 
 SIZED = "doc_id long, source string, words long"
@@ -45,6 +47,44 @@ def test_sources_meet_capped_targets_through_a_deep_tree(spark):
     assert set(found.copies[found.source == "capped later"]) == {3}
 
 
+def copies_by_duelling(sizes: dict[int, int], rate: float, fan_in: int) -> dict[int, int]:
+    """Pivotal rounding of the rows with these keys, one duel after the other."""
+    mass = {key: rate % 1 * size for key, size in sizes.items()}
+    undecided, level = list(sizes), 0
+    while len(undecided) > 1:
+        level, groups = level + 1, defaultdict(list)
+        for key in sorted(undecided, key=lambda key: (-sizes[key], key)):
+            groups[chained_hash(level, key, 1) % math.ceil(len(sizes) / fan_in**level)].append(key)
+        undecided = []
+        for holder, *challengers in groups.values():
+            for rival in challengers:
+                gain = min(sizes[holder] - mass[holder], mass[rival])
+                loss = min(sizes[rival] - mass[rival], mass[holder])
+                draw = chained_hash(-level, rival, 1) % 2**64 / 2**64
+                moved = gain if draw * (gain + loss) < loss else -loss
+                mass[holder], mass[rival] = mass[holder] + moved, mass[rival] - moved
+                holder = rival if mass[holder] in (0, sizes[holder]) else holder
+            if mass[holder]:
+                undecided.append(holder)
+    return {key: int(rate) + (2 * mass[key] >= size) for key, size in sizes.items()}
+
+
+def test_copies_equal_those_of_duelling_one_by_one(spark):
+    draw = random.Random(6)
+    rows = [(n, "only", draw.randint(1, 60)) for n in range(500)]
+    mixed = mix_sources(local_table(spark, rows, SIZED), {"only": 1}, "words", 1.375, fan_in=5)
+    keys = [chained_hash(42, "=only", doc_id) for doc_id, _, _ in rows]
+    wanted = copies_by_duelling({key: row[2] for key, row in zip(keys, rows)}, 1.375, fan_in=5)
+    assert [row.copies for row in sorted(mixed.collect())] == [wanted[key] for key in keys]
+
+
+def test_a_very_long_text_is_counted_and_taken_whole(spark):
+    docs = documents(spark, [(1, "word " * 500_000, None, "s"), (2, "two words", None, "s")])
+    mixed = mix_sources(docs, {"s": 1}, word_count(), budget_share=2.0)
+    found = sorted(mixed.selectExpr("size", "copies", "length(text)").collect())
+    assert [tuple(row) for row in found] == [(2, 2, 9), (500_000, 2, 2_500_000)]
+
+
 def test_the_chance_of_a_copy_does_not_depend_on_size(spark):
     rows = [(n, "only", (1, 10, 100)[n % 3]) for n in range(18_000)]
     mixed = mix_sources(local_table(spark, rows, SIZED), {"only": 1}, "words", budget_share=0.3)

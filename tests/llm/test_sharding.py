@@ -9,7 +9,7 @@ from panelrisk.llm.recipe import record_bytes
 from panelrisk.llm.sharding import assign_shards, write_shards
 from panelrisk.llm.splitters import cut_ranges, weigh_keys
 from panelrisk.operators.frames import local_table
-from tests.llm.corpora import documents, with_clashing_columns
+from tests.llm.corpora import chained_hash, documents, with_clashing_columns
 from tests.support import small_limits
 
 
@@ -37,6 +37,19 @@ def test_shards_have_equal_bytes_and_keep_small_groups_whole(spark, capsys):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_without_tolerance_shards_equal_cutting_one_sorted_list(spark):
+    draw = random.Random(5)
+    texts = [f"{n} {'x' * draw.randint(0, 80)}" for n in range(1500)]
+    found = assign_shards(documents(spark, enumerate(texts)), 9, record_bytes(), tolerance=1e-9)
+    total, before, filled, wanted = sum(len(text) + 8 for text in texts), 0, [0] * 9, {}
+    for text in sorted(texts, key=lambda text: chained_hash(42, text)):
+        size = len(text) + 8
+        shard = (before + size // 2) * 9 // total
+        wanted[text] = shard, filled[shard]
+        before, filled[shard] = before + size, filled[shard] + 1
+    assert {row.text: (row.shard, row.slot) for row in found.collect()} == wanted
+
+
 def test_a_hot_text_and_a_hot_row_are_spread_over_shards(spark):
     rows = [(n, f"text {n}") for n in range(900)] + [(n, "the same") for n in range(900, 1800)]
     docs = with_clashing_columns(documents(spark, rows + [(None, None)] * 900))
@@ -63,6 +76,12 @@ def test_overfull_ranges_are_subdivided_down_to_single_records(spark):
     assert [span.rows for span in ranges if span.size > 100] == [1, 1]
 
 
+def test_more_ranges_than_the_driver_may_hold_are_refused(spark):
+    keys = weigh_keys(spark.range(500).selectExpr("id AS key", "0L AS tie", "1L AS size"))
+    with pytest.raises(ValueError, match="500 ranges are over 100"):
+        cut_ranges(keys, lambda span: span.rows, most_ranges=100)
+
+
 def test_shards_are_written_as_folders(spark, tmp_path):
     docs = documents(spark, ((n, f"text {n}") for n in range(60)))
     write_shards(assign_shards(docs, 3, record_bytes()), f"{tmp_path}/shards")
