@@ -47,7 +47,8 @@ def mix_sources(
     The null source is a source like any other. A source without a positive weight gets nothing. A
     size that is null or negative is 0, and such rows get no copy. Rows with null or repeated ids
     are each drawn on their own. The result depends only on the rows and the arguments. Columns
-    named like the new ones are replaced, and all others pass through.
+    named like the new ones are replaced, and all others pass through. A row is taken whole or not
+    at all, however large, and an empty table stays empty.
     """
     if fan_in < 2 or budget_share < 0 or max_epochs < 0:
         raise ValueError("fan_in must be at least 2, and the budget and epochs not negative")
