@@ -24,6 +24,7 @@ from panelrisk.operators.ordering import with_running_sums
 _GRAINS = 1 << 24
 
 _ROW_KEY = ["key", "copy"]
+_ADDED = ["size", "source_size", "target", "copies"]
 
 
 def mix_sources(
@@ -74,8 +75,9 @@ def mix_sources(
     drawn = units.join(raised, _ROW_KEY, "left").withColumn(
         "copies", F.expr("if(size > 0, floor(rate) + coalesce(extra, 0), 0)")
     )
-    mixed = rows.select("row", *_ROW_KEY).join(drawn, _ROW_KEY)
-    return unpacked(mixed, "size", "source_size", "target", "copies")
+    drawn = drawn.select(*_ROW_KEY, *_ADDED, F.lit(1).alias("n_rows"))
+    mixed = attach(rows.select("row", *_ROW_KEY), drawn, _ROW_KEY, _ROW_KEY, counted_in="n_rows")
+    return unpacked(mixed, *_ADDED)
 
 
 def repeat_rows(mixed: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ import pytest
 
 from panelrisk.llm.mixing import mix_sources, repeat_rows
 from panelrisk.llm.recipe import source_weights, word_count
-from panelrisk.operators.frames import local_table
+from panelrisk.operators.frames import local_table, stored
 from tests.llm.corpora import chained_hash, documents, with_clashing_columns
-from tests.support import small_limits
+from tests.support import configured, small_limits
 
 SIZED = "doc_id long, source string, words long"
 
@@ -78,6 +78,15 @@ def test_copies_equal_those_of_duelling_one_by_one(spark):
     assert [row.copies for row in sorted(mixed.collect())] == [wanted[key] for key in keys]
 
 
+def test_texts_stay_in_place_while_the_draws_fit_a_broadcast(spark):
+    docs = stored(documents(spark, [(n, "some words", None, "s") for n in range(20)]), "docs")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        mixed = mix_sources(docs, {"s": 1}, word_count(), budget_share=1.5)
+        plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert sum(row.copies for row in mixed.collect()) == 30
+
+
 def test_a_very_long_text_is_counted_and_taken_whole(spark):
     docs = documents(spark, [(1, "word " * 500_000, None, "s"), (2, "two words", None, "s")])
     mixed = mix_sources(docs, {"s": 1}, word_count(), budget_share=2.0)
