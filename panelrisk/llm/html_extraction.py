@@ -27,15 +27,20 @@ from pyspark.sql import functions as F
 from panelrisk.llm.arrays import arrow_schema, chunk_slices, per_text
 from panelrisk.llm.html_templates import Classes, Template, main_text, template_for
 from panelrisk.llm.html_tokens import Page
-from panelrisk.llm.tables import attach, column, text_of
+from panelrisk.llm.tables import attach, column, fingerprint, text_of
 from panelrisk.operators.frames import stored, union_all
 
+HOST_BYTES = 1 << 16
+
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)"
 
 _SKELETON = "page long, tokens array<long>, nths array<int>, weights array<int>"
 _TEMPLATE = "template string, main_slots array<long>"
 _SIGHTING = "family string, vector long, slot long, order array<long>, parent long, amount long"
 
+# What each token of a skeleton is called as a slot. A first occurrence is the token itself.
+_SLOTS = "zip_with(tokens, nths, (token, nth) -> token ^ shiftleft(nth, 1))"
+
 
 @dataclass(frozen=True)
 class Evidence:
@@ -56,6 +61,7 @@ def extract_main_text(
     id_column: str = "page_id",
     url_column: str = "url",
     html_column: str = "html",
+    host_bytes: int = HOST_BYTES,
 ) -> DataFrame:
     """The id, the URL and the ``text`` of each row of ``pages``.
 
@@ -65,6 +71,9 @@ def extract_main_text(
     Pages of any length are parsed whole. Of two equally heavy slots, the one with more prose on the
     page is the main one, and then the earlier. Repeated rows are each returned, ids may be null,
     other columns are ignored, and an empty table gives no rows.
+
+    Up to ``host_bytes`` of them, all templates of a host travel with each of its pages. Beyond
+    that, a join finds the few that bear on a page. This never changes the result.
     """
 
     def extract(sources: pa.Array, templates: pa.Array) -> pa.Array:
@@ -80,7 +89,7 @@ def extract_main_text(
         _host(url_column).alias("host"),
         text_of(html_column).alias("html"),
     )
-    return attach(rows, templates, ["host"], ["id", "url"], "left").select(
+    return _with_templates(rows, templates, host_bytes).select(
         F.col("id").alias(id_column),
         F.col("url").alias(url_column),
         per_text(extract, "string")("html", "templates").alias("text"),
@@ -93,7 +102,10 @@ def deduce_templates(
     url_column: str = "url",
     html_column: str = "html",
 ) -> DataFrame:
-    """The ``templates`` of each ``host`` with enough pages, as lines of JSON, main layout first."""
+    """A row per layout of each ``host`` with enough pages: its ``template`` and ``main_slots``.
+
+    The template is JSON. ``rank`` orders the layouts of a host, the main one first.
+    """
     skeletons = _skeletons(pages, url_column, html_column).withColumnRenamed("host", "family")
     found = []
     while not found or not skeletons.isEmpty():
@@ -101,9 +113,50 @@ def deduce_templates(
         templates = _templates(skeletons, _frequent_classes(tokens), evidence)
         found.append(templates.withColumn("turn", F.lit(len(found))))
         skeletons = _other_layouts(skeletons, tokens, templates, evidence)
-    ranked = F.expr("sort_array(collect_list(struct(turn, -family_pages AS rank, template)))")
-    hosts = union_all(found).groupBy(F.substring_index("family", "/", 1).alias("host"))
-    return hosts.agg(F.array_join(ranked["template"], "\n").alias("templates"))
+    return union_all(found).selectExpr(
+        "substring_index(family, '/', 1) AS host",
+        "struct(turn, -family_pages AS rarity, family) AS rank",
+        "template",
+        "main_slots",
+    )
+
+
+def _with_templates(rows: DataFrame, templates: DataFrame, host_bytes: int) -> DataFrame:
+    """Adds the ``templates`` that each page chooses from. They don't grow with its host."""
+    too_many = F.expr(f"count(*) > 1 AND sum(octet_length(template)) > {host_bytes} AS is_varied")
+    varied = stored(templates.groupBy("host").agg(too_many).where("is_varied"), "varied-hosts")
+    spread_by = ["id", "url"]
+    if varied.isEmpty():
+        return attach(rows, _listed(templates, "host"), ["host"], spread_by, "left")
+    marked = attach(rows, varied, ["host"], spread_by, "left")
+    per_host = _listed(templates.join(varied, "host", "left_anti"), "host")
+    plain = attach(marked.where("is_varied IS NULL"), per_host, ["host"], spread_by, "left")
+    others = marked.where("is_varied").withColumn("source", fingerprint(F.col("html")))
+    per_page = _shortlists(others, templates.join(varied, "host", "left_semi"))
+    return plain.unionByName(attach(others, per_page, ["host", "source"], spread_by).drop("source"))
+
+
+def _shortlists(rows: DataFrame, templates: DataFrame) -> DataFrame:
+    """Per ``host`` and ``source``, the ``templates`` that can decide what becomes of that page.
+
+    A *clue* is a main slot or a constant, and leads to the first template that has it. Every page
+    and every template also has the clue 0, which thus leads to the host's main layout.
+    """
+    clues = "concat(array(0L), main_slots, from_json(template, 'constants array<long>').constants)"
+    offered = templates.selectExpr("host", "rank", f"explode({clues}) AS clue")
+    firsts = offered.groupBy("host", "clue").agg(F.min("rank").alias("rank"))
+    outlined = rows.select("host", "source", _outline()).select("host", "source", "skeleton.*")
+    shown = outlined.selectExpr("host", "source", f"array_append({_SLOTS}, 0L) AS clues").distinct()
+    shown = stored(shown, "clues").selectExpr("host", "source", "explode(clues) AS clue")
+    wanted = attach(shown, firsts, ["host", "clue"], ["source"]).drop("clue").distinct()
+    named = attach(wanted, templates.drop("main_slots"), ["host", "rank"], ["source"])
+    return _listed(named, "host", "source")
+
+
+def _listed(templates: DataFrame, *keys: str) -> DataFrame:
+    """The ``templates`` of each key as lines, in the order of their ranks."""
+    ranked = F.expr("sort_array(collect_list(struct(rank, template)))")
+    return templates.groupBy(*keys).agg(F.array_join(ranked["template"], "\n").alias("templates"))
 
 
 def _templates(skeletons: DataFrame, classes: DataFrame, evidence: Evidence) -> DataFrame:
@@ -142,9 +195,8 @@ def _other_layouts(
     are then divided by their commonest box among those that were too rare. Each new family is
     smaller than its old one, so the deduction ends.
     """
-    slots = "zip_with(tokens, nths, (token, nth) -> token ^ shiftleft(nth, 1))"
     judged = attach(skeletons, templates.drop("template"), ["family"], ["page"])
-    unfit = judged.where(f"NOT arrays_overlap({slots}, main_slots)").drop("main_slots")
+    unfit = judged.where(f"NOT arrays_overlap({_SLOTS}, main_slots)").drop("main_slots")
     unfit = stored(unfit, "unfit-skeletons")
     if unfit.isEmpty():
         return unfit.drop("family_pages")
@@ -171,18 +223,21 @@ def _host(url_column: str) -> Column:
     return F.nullif(F.lower(F.regexp_extract(text_of(url_column), _HOST, 1)), F.lit(""))
 
 
-def _skeletons(pages: DataFrame, url_column: str, html_column: str) -> DataFrame:
-    """The tokens of one page per ``host`` and article, which take a fraction of the HTML's room."""
+def _outline() -> Column:
+    """The ``skeleton`` of the column ``html``."""
     kind = pa.struct(arrow_schema(_SKELETON))
 
     def outline(sources: pa.Array) -> pa.Array:
         parsed = map(Page, sources.to_pylist())
         return pa.array([(p.identity(), p.tokens, p.nths, p.weights()) for p in parsed], kind)
 
+    return per_text(outline, _SKELETON)("html").alias("skeleton")
+
+
+def _skeletons(pages: DataFrame, url_column: str, html_column: str) -> DataFrame:
+    """The tokens of one page per ``host`` and article, which take a fraction of the HTML's room."""
     hosted = pages.select(_host(url_column).alias("host"), text_of(html_column).alias("html"))
-    outlined = hosted.where("host IS NOT NULL").select(
-        "host", per_text(outline, _SKELETON)("html").alias("skeleton")
-    )
+    outlined = hosted.where("host IS NOT NULL").select("host", _outline())
     distinct = outlined.groupBy("host", "skeleton.page").agg(F.min("skeleton").alias("skeleton"))
     return stored(distinct.select("host", "skeleton.*"), "skeletons")
 

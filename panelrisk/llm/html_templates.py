@@ -184,15 +184,16 @@ class Template:
 
 
 def template_for(page: Page, templates: Sequence[Template]) -> Template | None:
-    """The first of a site's templates that fits a page, or else the one that knows most of it.
+    """The first of a site's templates that fits a page, or else the first with all their constants.
 
     The first template comes from all pages of the site, so its constants hold for every layout.
     """
     if not templates:
         return None
     chosen = next((template for template in templates if template.fits(page)), None)
-    chosen = chosen or max(templates, key=lambda t: len(t.constants.intersection(page.tokens)))
-    return replace(chosen, constants=chosen.constants | templates[0].constants)
+    lenders = [chosen] if chosen else templates
+    constants = templates[0].constants.union(*(template.constants for template in lenders))
+    return replace(chosen or templates[0], constants=constants)
 
 
 def main_text(page: Page, site: Template | None) -> str:

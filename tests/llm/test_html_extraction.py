@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from panelrisk.llm import html_extraction
 from panelrisk.llm.html_extraction import Evidence, extract_main_text
-from panelrisk.llm.html_templates import Arrangement, Classes, main_text
+from panelrisk.llm.html_templates import Arrangement, Classes, Template, main_text, template_for
 from panelrisk.llm.html_tokens import Page
 from panelrisk.operators.frames import local_table
 from tests.llm.corpora import prose, with_clashing_columns
@@ -93,6 +93,38 @@ def test_rare_layouts_of_a_host_get_templates_of_their_own(spark):
     assert sum(row.text == wanted[row.page_id] for row in found) == len(found) == len(rows)
 
 
+def test_a_page_of_a_varied_host_gets_only_the_templates_that_bear_on_it(spark, monkeypatch):
+    rows, wanted = [], []
+    for n, prefix in enumerate("abcd" * 5 + "z" * 5):
+        title, paragraphs = prose(f"title {n}", 5), [prose(f"{n} {k}", 60) for k in range(3)]
+        source = f"""<div class="{prefix}0">{prose(prefix, 400)}</div>
+            <div class="{prefix}1"><h1>{title}</h1>{each("p", paragraphs)}</div>"""
+        rows.append((n, f"https://{'plain' if prefix == 'z' else 'varied'}.example/{n}", source))
+        wanted.append((n, "\n\n".join([title, *paragraphs])))
+    notices = "".join(f'<div class="{prefix}0">{prose(prefix, 400)}</div>' for prefix in "bc")
+    rows += [(30, "https://varied.example/odd", f"{notices}<section><p>No layout fits")] * 2
+    rows += [(31, "https://varied.example/none", None), (32, None, "<p>No host")]
+    wanted += [(30, "No layout fits"), (30, "No layout fits"), (31, ""), (32, "No host")]
+    seen, shortlists = {}, html_extraction._shortlists
+
+    def recording(pages, templates):
+        seen.update(templates=templates, lists=shortlists(pages, templates))
+        return seen["lists"]
+
+    monkeypatch.setattr(html_extraction, "_shortlists", recording)
+    found = extract_main_text(local_table(spark, rows, PAGES), host_bytes=0).collect()
+    assert sorted((row.page_id, row.text) for row in found) == wanted
+    lengths = {len(row.templates.splitlines()) for row in seen["lists"].collect()}
+    assert lengths == {1, 2} and seen["templates"].count() == 4
+
+
+def test_a_page_that_no_template_fits_loses_the_constants_of_all():
+    page = Page("<div><p>Our notice</p><p>Our other notice</p><p>The story</p></div>")
+    none = frozenset()
+    templates = [Template(frozenset([b.token]), none, none, none, {}) for b in page.blocks[:2]]
+    assert main_text(page, template_for(page, templates)) == "The story"
+
+
 # Layouts whose markup points away from the article, or fails to hold it together.
 MISLEADING = {
     "bare-boxes": """<div><div>{menu}</div><div>We use cookies.</div></div>
