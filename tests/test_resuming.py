@@ -120,6 +120,18 @@ def test_a_fit_whose_files_are_gone_is_made_again(spark, cohort_dir, tmp_path, f
     assert len(fits) == 2
 
 
+def test_a_model_whose_predictions_are_gone_is_committed_again(spark, cohort_dir, tmp_path):
+    settings = replace(SMALL, models=("baseline",))
+    whole = training.train_models(spark, cohort_dir, f"{tmp_path}/whole", settings)
+    without_predictions = shutil.ignore_patterns("model_name=baseline")
+    shutil.copytree(tmp_path / "whole", tmp_path / "rest", ignore=without_predictions)
+    assert_same_rows(training.train_models(spark, cohort_dir, f"{tmp_path}/rest", settings), whole)
+    files = "rest/predictions.parquet/*/*/part-*"
+    saved = sorted(tmp_path.glob(files))
+    training.train_models(spark, cohort_dir, f"{tmp_path}/rest", settings)
+    assert saved and saved == sorted(tmp_path.glob(files))
+
+
 def test_a_stop_after_a_new_sweep_voids_the_old_model(spark, cohort_dir, tmp_path, monkeypatch):
     settings = replace(SMALL, models=("boosted",), candidates=1)
     training.train_models(spark, cohort_dir, str(tmp_path), settings)
