@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
-from panelrisk.learning import binning, design, fitting
+from panelrisk.learning import binning, fitting, validation
 from panelrisk.learning.learners import BOOSTED, BOOSTED_DEEP, Learner
+from panelrisk.operators.scaling import Scaler
 from panelrisk.schema import ROW_KEY
 from panelrisk.sources.tables import read_features
 
@@ -21,12 +22,18 @@ def test_without_draws_the_model_equals_that_of_mllib(spark, cohort_dir):
 
 
 def test_boosted_trees_do_not_depend_on_the_layout(spark, cohort_dir, monkeypatch):
-    def nodes() -> list:
-        fitted = fitting.fit_all_rows(BOOSTED, read_features(spark, cohort_dir), trees=6)
-        return fitted.to_stored(spark).nodes
+    def nodes(partitions: int) -> list:
+        rows = read_features(spark, cohort_dir).repartition(partitions, "hr")
+        return fitting.fit_all_rows(BOOSTED, rows, trees=6).to_stored(spark).nodes
 
-    in_one_block = nodes()
-    monkeypatch.setattr(design, "_PARTITION_ROWS", (600, 600))
+    in_one_block = nodes(1)
     monkeypatch.setattr(binning, "_PIECE_ROWS", 100)
     monkeypatch.setattr(binning, "_BLOCK_ROWS", 200)
-    assert nodes() == in_one_block
+    assert nodes(5) == in_one_block
+
+
+def test_the_design_of_trees_is_a_table_without_vectors(spark, cohort_dir):
+    folds = validation.Folds.of(read_features(spark, cohort_dir, "train"), 2)
+    rows = folds.designs([BOOSTED], Scaler())[BOOSTED.name].rows
+    assert dict(rows.dtypes)["features"] == "array<double>"
+    assert rows.inputFiles() and rows.count() == 1440
