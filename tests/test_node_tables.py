@@ -9,13 +9,14 @@ import pytest
 
 from panelrisk.learning import fitting
 from panelrisk.learning.learners import FOREST
-from panelrisk.operators import attribution, scoring
+from panelrisk.operators import attribution, scoring, traversal
 from panelrisk.queries import scoring as queries
 from panelrisk.queries import streams, training
 from panelrisk.schema import ROW_KEY
 from panelrisk.session import MODEL_NODES
 from panelrisk.sources.models import load_bundle, load_model, publish, save_bundle
 from panelrisk.sources.tables import read_features
+from panelrisk.sources.trees import read_node_table
 from tests.support import assert_same_rows, auroc, configured
 
 
@@ -80,3 +81,14 @@ def test_exported_nodes_give_the_covers_and_the_written_predictions(
     written = written.merge(cohort.assign(wanted=total / 10), on=ROW_KEY)
     assert len(written) == 360 and auroc(written.sepsis_label, written.wanted) > 0.8
     np.testing.assert_allclose(written.sepsis_probability, written.wanted, rtol=0, atol=1e-12)
+
+
+def test_covers_are_the_same_if_a_task_cannot_hold_them_all(spark, cohort_dir, monkeypatch):
+    rows = read_features(spark, cohort_dir)
+    with configured(spark, {MODEL_NODES: 300, "spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
+        forest = fitting.fit_all_rows(FOREST, rows, trees=4, depth=20, leaf_rows=1).to_stored(spark)
+        usual = traversal.with_covers(forest, rows)
+        monkeypatch.setattr(traversal, "_COVERS_AT_ONCE", 1)
+        monkeypatch.setattr(traversal, "_ROWS_AT_ONCE", 100)
+        piecemeal = traversal.with_covers(forest, rows)
+    assert_same_rows(*(read_node_table(spark, each.node_table) for each in (piecemeal, usual)))
