@@ -1,6 +1,8 @@
 """Steps that a search repeats many times start no more tasks than their rows need."""
 
+from panelrisk.learning.design import Inputs, lay_out
 from panelrisk.operators import ordering
+from panelrisk.operators.scaling import Scaler
 from panelrisk.session import GROUP_ROWS
 from tests.support import configured
 
@@ -10,3 +12,10 @@ def test_slices_follow_the_rows_and_not_the_shuffle_setting(spark):
         sliced = ordering._slice_if_large(spark.range(3000), [], ["id"])
     sizes = [size for _, size in sliced.groupBy("_slice").count().collect()]
     assert len(sizes) == 6 and sum(sizes) == 3000 and max(sizes) <= 1000
+
+
+def test_partitions_of_a_design_grow_before_they_multiply(spark):
+    columns = "string(id div 40) AS patient_id", "id % 40 AS time_step", "id % 90 AS hr"
+    rows = spark.range(300_000).selectExpr(*columns, "int(id % 2) AS sepsis_label")
+    design = lay_out(rows, Inputs(["hr"], Scaler()), {0: (150_000, 150_000)})
+    assert design.rows.rdd.getNumPartitions() == 4 and design.rows.count() == 300_000
