@@ -1,5 +1,8 @@
 """Steps that a search repeats many times start no more tasks than their rows need."""
 
+from pyspark.sql import functions as F
+
+from panelrisk.learning import validation
 from panelrisk.learning.design import Inputs, lay_out
 from panelrisk.operators import ordering
 from panelrisk.operators.scaling import Scaler
@@ -19,3 +22,13 @@ def test_partitions_of_a_design_grow_before_they_multiply(spark):
     rows = spark.range(300_000).selectExpr(*columns, "int(id % 2) AS sepsis_label")
     design = lay_out(rows, Inputs(["hr"], Scaler()), {0: (150_000, 150_000)})
     assert design.rows.rdd.getNumPartitions() == 4 and design.rows.count() == 300_000
+
+
+def test_a_fold_report_computes_its_predictions_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: computed.add(1) or True, "boolean")
+    columns = "int(id % 2) fold", "string(id div 4) patient_id", "int(id > 9) y_true"
+    predictions = spark.range(20).where(counted("id")).selectExpr(*columns, "id / 20 AS y_prob")
+    report = validation.fold_report(predictions, folds=2).collect()
+    assert [(row.n_rows, row.fold_score) for row in report] == [(10, 1), (10, 1)]
+    assert computed.value == 20
