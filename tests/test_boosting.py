@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
-from panelrisk.learning import binning, fitting, validation
+from panelrisk.learning import binning, boosting, fitting, validation
 from panelrisk.learning.learners import BOOSTED, BOOSTED_DEEP, Learner
 from panelrisk.operators.scaling import Scaler
 from panelrisk.schema import ROW_KEY
@@ -37,3 +37,27 @@ def test_the_design_of_trees_is_a_table_without_vectors(spark, cohort_dir):
     rows = folds.designs([BOOSTED], Scaler())[BOOSTED.name].rows
     assert dict(rows.dtypes)["features"] == "array<double>"
     assert rows.inputFiles() and rows.count() == 1440
+
+
+def test_no_pass_has_to_unpack_the_cached_rows(spark, cohort_dir, monkeypatch):
+    levels = []
+
+    def noting_the_level(blocks, count):
+        levels.append(blocks.getStorageLevel())
+        return binning.add_up(blocks, count)
+
+    monkeypatch.setattr(boosting, "add_up", noting_the_level)
+    fitting.fit_all_rows(BOOSTED, read_features(spark, cohort_dir), trees=6, depth=1)
+    assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)] * 6
+
+
+def test_histograms_that_are_added_up_in_parts_give_the_same_trees(spark, cohort_dir, monkeypatch):
+    def nodes() -> list:
+        rows = read_features(spark, cohort_dir)
+        return fitting.fit_all_rows(BOOSTED, rows, trees=2).to_stored(spark).nodes
+
+    at_once = nodes()
+    monkeypatch.setattr(binning, "_PIECE_ROWS", 20)
+    monkeypatch.setattr(binning, "_BLOCK_ROWS", 20)
+    monkeypatch.setattr(boosting, "_EXACT_ROWS", 40)
+    assert nodes() == at_once
