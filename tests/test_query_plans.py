@@ -6,6 +6,8 @@ import pytest
 
 from panelrisk import clinical, schema
 from panelrisk.functions.sql import compiled_in_parts
+from panelrisk.learning.fitting import fit_all_rows
+from panelrisk.learning.learners import BOOSTED
 from panelrisk.operators import scoring, serving
 from panelrisk.operators.frames import checkpoint, local_table
 from panelrisk.operators.joins import key_ranges
@@ -13,9 +15,9 @@ from panelrisk.queries import cohort, errors, preparation
 from panelrisk.session import BUCKET_ROWS
 from panelrisk.sources import patient_files
 from panelrisk.sources.models import load_model
-from panelrisk.sources.tables import read_features, read_table
+from panelrisk.sources.tables import read_features, read_table, write_table
 from panelrisk.streaming.latest_rows import LatestRows
-from tests.support import configured
+from tests.support import configured, rows_of
 
 
 @pytest.fixture
@@ -101,3 +103,17 @@ def test_a_long_projection_can_be_kept_out_of_whole_stage_generation(spark, plan
     in_parts = spark.range(3).selectExpr(compiled_in_parts("id + 1"))
     assert not re.search(fused, plan_of(in_parts))
     assert [number for (number,) in in_parts.collect()] == [1, 2, 3]
+
+
+def test_fitted_trees_score_wide_rows_by_methods_that_the_jvm_compiles(spark, tmp_path, capsys):
+    values = (f"double(hash(id, {number})) AS x{number}" for number in range(57))
+    keys = "string(id) AS patient_id", "1L AS time_step", "int(id % 2) AS sepsis_label"
+    rows = write_table(spark.range(200).selectExpr(*keys, *values), str(tmp_path), "wide")
+    fitted = fit_all_rows(BOOSTED, rows, trees=1)
+    plain, assembled = fitted.predict(rows), fitted.predict_assembled(fitted.inputs.assemble(rows))
+    assert rows_of(plain) == rows_of(assembled)
+    for scored in (plain, assembled):
+        scored.explain("codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+        # The JVM only interprets a method of more bytes.
+        assert max(map(int, sizes)) <= 8000
