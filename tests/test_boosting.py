@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import DataFrameWriter
 
 from panelrisk.learning import binning, boosting, fitting, validation
-from panelrisk.learning.learners import BOOSTED, BOOSTED_DEEP, Learner
+from panelrisk.learning.learners import BOOSTED, BOOSTED_DEEP, BOOSTED_DEEP_ABLATED, Learner
 from panelrisk.operators.scaling import Scaler
 from panelrisk.schema import ROW_KEY
 from panelrisk.sources.tables import read_features
@@ -61,3 +62,18 @@ def test_histograms_that_are_added_up_in_parts_give_the_same_trees(spark, cohort
     monkeypatch.setattr(binning, "_BLOCK_ROWS", 20)
     monkeypatch.setattr(boosting, "_EXACT_ROWS", 40)
     assert nodes() == at_once
+
+
+def test_a_single_fit_stores_no_copy_of_its_rows(spark, cohort_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda _, path: written.append(path))
+    fitted = fitting.fit_all_rows(BOOSTED, read_features(spark, cohort_dir, "train"), trees=1)
+    assert not written and sum(fitted.importances().values()) == pytest.approx(1)
+
+
+def test_trees_with_different_features_share_the_table_of_their_folds(spark, cohort_dir):
+    train = read_features(spark, cohort_dir, "train")
+    designs = validation.Folds.of(train, 2).designs([BOOSTED, BOOSTED_DEEP_ABLATED], Scaler())
+    full, ablated = (set(design.rows.inputFiles()) for design in designs.values())
+    assert full == ablated != set(train.inputFiles())
+    assert [len(design.rows.first().features) for design in designs.values()] == [6, 5]
