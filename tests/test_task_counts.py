@@ -1,8 +1,10 @@
 """Steps that a search repeats many times start no more tasks than their rows need."""
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from panelrisk.learning import validation
+from panelrisk.learning import binning, validation
 from panelrisk.learning.design import Inputs, lay_out
 from panelrisk.operators import ordering
 from panelrisk.operators.scaling import Scaler
@@ -32,3 +34,17 @@ def test_a_fold_report_computes_its_predictions_once(spark):
     report = validation.fold_report(predictions, folds=2).collect()
     assert [(row.n_rows, row.fold_score) for row in report] == [(10, 1), (10, 1)]
     assert computed.value == 20
+
+
+@pytest.mark.parametrize(("partitions", "stages"), [(1, 1), (3, 2)])
+def test_the_counts_of_a_lone_task_are_not_shuffled(spark, partitions, stages):
+    context, group = spark.sparkContext, f"adding up {partitions}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        numbers = context.parallelize(range(9), partitions)
+        assert binning.add_up(numbers, lambda own: np.array([sum(own)])).tolist() == [36]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    (job,) = context.statusTracker().getJobIdsForGroup(group)
+    assert len(context.statusTracker().getJobInfo(job).stageIds) == stages
