@@ -10,7 +10,7 @@ from panelrisk.model import ModelInput
 from panelrisk.operators import checks
 from panelrisk.operators.cleaning import CLINICAL_RULES, clean
 from panelrisk.operators.frames import local_table, with_columns
-from panelrisk.operators.preprocessing import FeatureRecipe, decide_preprocessing
+from panelrisk.operators.preprocessing import FeatureRecipe, decide_preprocessing, fill_once
 from panelrisk.operators.scaling import Scaler
 from panelrisk.plans import prepare
 from panelrisk.queries import preparation, preparation_sql
@@ -189,3 +189,14 @@ def test_robust_scaling(spark, raw, scaled):
         return Scaler.fit(frame, ["x"]).apply(frame, ["x"])
 
     assert column_after(spark, scale, "x", raw) == pytest.approx(scaled)
+
+
+@pytest.mark.parametrize("window", [1, 4, 5000])
+def test_the_filled_table_needs_no_column_per_flag_or_count(spark, window):
+    names = [*clinical.TREND_VITALS, *(f"x{number}" for number in range(64))]
+    values = (f"IF(hash(id, '{name}') % 4 = 0, double(id), NULL) AS {name}" for name in names)
+    panel = spark.range(40).selectExpr("string(id % 4) AS patient_id", "id AS time_step", *values)
+    filled = fill_once(panel, names, window)
+    assert len(filled.columns) - len(panel.columns) <= 2 * len(clinical.TREND_VITALS) + 6
+    recipe = FeatureRecipe(names, dict.fromkeys(names, 7.5), names, clinical.TREND_VITALS, window)
+    assert_same_rows(recipe.finish(filled), recipe.apply(panel))
